@@ -1,0 +1,26 @@
+-- uses: station_hour_weather, smoke_trajectories, grid_cells
+WITH releases AS (
+    SELECT h.station_id, h.hour_start, h.pm25_max, min(b.pm25) AS background
+    FROM station_hour_weather h
+    JOIN station_hour_weather b ON b.station_id = h.station_id
+        AND b.hour_start BETWEEN h.hour_start - INTERVAL 23 HOUR AND h.hour_start
+    WHERE h.pm25_max > 150
+    GROUP BY ALL
+), puffs AS (
+    SELECT
+        *,
+        sqrt(15 ^ 2 + (1.8 * step) ^ 2) AS sigma,
+        12742 * asin(least(1, sqrt(sin(radians(grid_lat - latitude) / 2) ^ 2
+            + cos(radians(latitude)) * cos(radians(grid_lat)) * sin(radians(grid_lon - longitude) / 2) ^ 2))) AS km,
+        (pm25_max - background) * (15 / sigma) ^ 2 * exp(-((km / sigma) ^ 2) / 2) * exp(-step / 48) AS smoke
+    FROM smoke_trajectories
+    JOIN releases USING (station_id, hour_start)
+    JOIN grid_cells ON grid_lat BETWEEN latitude - 1 AND latitude + 1
+    WHERE step > 0
+)
+SELECT
+    hour_start AS issue_hour, step AS lead_hours, position_time AS forecast_time, grid_lat, grid_lon,
+    count(*) AS plumes, max(smoke) AS smoke_pm25, max(background + smoke) AS expected_pm25
+FROM puffs
+WHERE km <= 3 * sigma
+GROUP BY ALL
