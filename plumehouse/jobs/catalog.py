@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from plumehouse.jobs import Report, job
 from plumehouse.sources.catalog import declare_namespace, declare_table, qualified_name
-from plumehouse.sources.filesystem import Location
 from plumehouse.sources.lake import LAYOUT, Lake
 
 
@@ -16,16 +15,15 @@ def register_tables(spark: SparkSession, lake_root: str, namespace: str = "plume
     """Declare every stored table of the lake anew, with all its partitions. Files stay as they are."""
     lake = Lake(lake_root)
     declare_namespace(spark, namespace, f"{lake_root}/warehouse")
-    stored = [name for name in LAYOUT if Location(spark, lake.path(name)).exists()]
+    stored = lake.stored(spark)
     for name in stored:
-        _, table = LAYOUT[name]
-        declare_table(spark, qualified_name(namespace, name), table, lake.path(name))
+        declare_table(spark, qualified_name(namespace, name), LAYOUT[name].table, lake.path(name))
     return {"declared": stored, "not_stored": [name for name in LAYOUT if name not in stored]}
 
 
 def partition_counts(spark: SparkSession, namespace: str, name: str) -> DataFrame:
     """The rows that SQL sees in each partition of a declared table."""
-    _, table = LAYOUT[name]
-    parts = [F.concat(F.lit(f"{key}="), F.coalesce(F.col(key).cast("string"), F.lit("null"))) for key in table.partition_by]
-    counts = spark.table(qualified_name(namespace, name)).groupBy(*table.partition_by).agg(F.count("*").alias("row_count"))
+    keys = LAYOUT[name].table.partition_by
+    parts = [F.concat(F.lit(f"{key}="), F.coalesce(F.col(key).cast("string"), F.lit("null"))) for key in keys]
+    counts = spark.table(qualified_name(namespace, name)).groupBy(*keys).agg(F.count("*").alias("row_count"))
     return counts.select(F.lit(name).alias("table_name"), F.concat_ws("/", *parts).alias("partition_name"), "row_count")

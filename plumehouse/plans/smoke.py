@@ -15,6 +15,7 @@ from plumehouse.functions.values import settled
 from plumehouse.operators.components import with_proximity_component
 from plumehouse.operators.spatial import within_km
 from plumehouse.operators.tiles import NEIGHBOURHOOD
+from plumehouse.plans.fact import fact_asof_weather
 from plumehouse.plans.readings import timed
 from plumehouse.plans.weather import WIND, wind_components, with_wind
 from plumehouse.schemas import POSITION
@@ -24,10 +25,11 @@ STATION_HOUR = ["station_id", "hour_start"]
 _OTHER = ["other_latitude", "other_longitude"]
 
 
-def station_hours(as_of: DataFrame) -> DataFrame:
-    """Plausible PM2.5 with its mean wind and temperature, per station and UTC hour, from readings with as-of weather."""
+def station_hours(readings: DataFrame, wide: DataFrame, whereabouts: DataFrame | None = None) -> DataFrame:
+    """Plausible PM2.5 with the mean wind and temperature known at the time, per station and UTC hour."""
+    plausible = air.is_plausible_pm25()
     hours = (
-        with_wind(as_of.where(air.is_plausible_pm25()))
+        with_wind(fact_asof_weather(readings.where(plausible), wide, (whereabouts or readings).where(plausible)))
         .groupBy("station_id", hour_start("timestamp").alias("hour_start"))
         .agg(
             *[F.min_by(name, "record_id").alias(name) for name in POSITION],

@@ -3,3 +3,23 @@
 The folder holds each landed table as ``<name>.parquet``. Reports derive the layers that they need on the way. Where
 the product is a job or a stream consumer, the function runs it into a scratch folder and returns what it stored.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries of this package: its public functions that start with the arguments ``spark`` and ``data_dir``."""
+    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

@@ -6,7 +6,6 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plumehouse import schemas
 from plumehouse.jobs import refine
@@ -83,8 +82,7 @@ class Landing:
 
     @cached_property
     def station_hours(self) -> DataFrame:
-        pm25 = F.col("parameter") == "pm25"
-        return smoke.station_hours(fact.fact_asof_weather(self.readings.where(pm25), self.wide, self.whereabouts.where(pm25)))
+        return smoke.station_hours(self.readings, self.wide, self.whereabouts)
 
 
 class Workspace(Landing):

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NullType, StructType
 
 from plumehouse import schemas
+from plumehouse.sources.filesystem import Location
 from plumehouse.sources.table import Table
 
 RAW_READINGS = Table(schemas.columns(schemas.RAW_READINGS, ingest_date=schemas.DATE), ("ingest_date",))
@@ -19,16 +21,22 @@ DIM_STATION = Table(schemas.DIM_STATION)
 DIM_DATE = Table(schemas.DIM_DATE)
 DIM_POLLUTANT = Table(schemas.DIM_POLLUTANT)
 
-# Each table's catalog name, with its folder and declaration.
+
+class Entry(NamedTuple):
+    folder: str
+    table: Table
+
+
+# The tables by their catalog names.
 LAYOUT = {
-    "raw_readings": ("raw/readings", RAW_READINGS),
-    "raw_weather": ("raw/weather", RAW_WEATHER),
-    "refine_readings": ("refined/readings", REFINED_READINGS),
-    "refine_weather": ("refined/weather", REFINED_WEATHER),
-    "curated_fact": ("curated/fact", FACT),
-    "dim_station": ("curated/dim_station", DIM_STATION),
-    "dim_date": ("curated/dim_date", DIM_DATE),
-    "dim_pollutant": ("curated/dim_pollutant", DIM_POLLUTANT),
+    "raw_readings": Entry("raw/readings", RAW_READINGS),
+    "raw_weather": Entry("raw/weather", RAW_WEATHER),
+    "refine_readings": Entry("refined/readings", REFINED_READINGS),
+    "refine_weather": Entry("refined/weather", REFINED_WEATHER),
+    "curated_fact": Entry("curated/fact", FACT),
+    "dim_station": Entry("curated/dim_station", DIM_STATION),
+    "dim_date": Entry("curated/dim_date", DIM_DATE),
+    "dim_pollutant": Entry("curated/dim_pollutant", DIM_POLLUTANT),
 }
 
 
@@ -43,21 +51,25 @@ class Lake:
         return f"{self.root}/curated"
 
     def path(self, name: str) -> str:
-        folder, _ = LAYOUT[name]
-        return f"{self.root}/{folder}"
+        return f"{self.root}/{LAYOUT[name].folder}"
+
+    def stored(self, spark: SparkSession) -> list[str]:
+        """The names of the tables that have been written."""
+        return [name for name in LAYOUT if Location(spark, self.path(name)).exists()]
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        _, table = LAYOUT[name]
-        return table.read(spark, self.path(name))
+        return LAYOUT[name].table.read(spark, self.path(name))
 
     def overwrite(self, name: str, rows: DataFrame) -> int:
-        _, table = LAYOUT[name]
-        return table.overwrite(rows, self.path(name))
+        return LAYOUT[name].table.overwrite(rows, self.path(name))
 
     def written_schema(self, spark: SparkSession, name: str) -> StructType:
-        """The schema that a table's files and folder names really have. The declaration only fills in what they
-        can't show: everything if there are no files, and the type of a partition key that is null throughout."""
-        _, table = LAYOUT[name]
+        """The schema that a table's files and folder names really have.
+
+        The declaration only fills in what they can't show: everything if there are no files, and the type of a
+        partition key that is null throughout.
+        """
+        table = LAYOUT[name].table
         if self.read(spark, name).isEmpty():
             return table.schema
         found = spark.read.load(self.path(name), table.format).schema

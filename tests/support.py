@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import inspect
 import os
-import pkgutil
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -18,24 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from plumehouse import queries
-
 
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The library's end-to-end queries by name."""
-    modules = [import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__)]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    }
-
-
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a landing folder."""
     with duckdb.connect() as connection:
@@ -76,7 +60,7 @@ def arrow_table(rows: list[tuple], schema: StructType) -> pa.Table:
 
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as sorted tuples, nulls last, with timestamps as naive UTC."""
-    table = _naive(result.toArrow())
+    table = without_zones(result.toArrow())
     return [tuple(row.values()) for row in table.sort_by([(name, "ascending") for name in table.column_names]).to_pylist()]
 
 
@@ -108,14 +92,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def _naive(table: pa.Table) -> pa.Table:
+def without_zones(table: pa.Table) -> pa.Table:
     fields = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
     return table.cast(pa.schema(fields))
 
 
 def _comparable(result: DataFrame | pa.Table) -> pa.Table:
     """Sorted by the exact columns first, and then by the doubles without their last digits."""
-    table = _naive(result.toArrow() if isinstance(result, DataFrame) else result)
+    table = without_zones(result.toArrow() if isinstance(result, DataFrame) else result)
     exact = {name: table[name] for name in table.column_names if not pa.types.is_floating(table[name].type)}
     coarse = {name: table[name].cast(pa.float32(), safe=False) for name in table.column_names if name not in exact}
     keys = pa.table(exact | coarse)
