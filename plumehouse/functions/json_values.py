@@ -6,6 +6,8 @@ text is parsed into variants instead, which remember that "151" is a string and
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
@@ -34,35 +36,36 @@ _PIECE = rf'(?s)(?=.)(?:"(?:[^"\\]++|\\.)*+"?|[^"}}]++|\}}(?![{WHITE_SPACE}]*+\{
 
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'object', 'array' or 'null'; null for an absent value."""
-    return lookup(_JSON_TYPES, F.substring(F.schema_of_variant(value), 1, 3))
+    return lookup(_JSON_TYPES, _type_prefix(value))
 
 
 def declared_json_type(data_type: DataType) -> str:
     return "string" if isinstance(data_type, StringType) else "number"
 
 
-def json_string(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def json_string(value: Column, path: str = "$") -> Column:
+    """The JSON string at ``path``. It goes by way of bytes, to which no other JSON type can be cast."""
+    return F.try_variant_get(value, path, "binary").cast("string")
 
 
 def json_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def json_number(value: Column, quoted_too: bool = False) -> Column:
-    """A JSON number as a double; with ``quoted_too``, also a string that spells one."""
+def json_number(value: Column, path: str = "$", quoted_too: bool = False) -> Column:
+    """The JSON number at ``path`` as a double; with ``quoted_too``, also a string that spells one."""
     numeric = [prefix for prefix, name in _JSON_TYPES.items() if name == "number"]
-    number = F.when(F.substring(F.schema_of_variant(value), 1, 3).isin(numeric), value.try_cast("double"))
-    return number.otherwise(parse_number(json_string(value))) if quoted_too else number
+    is_number = _type_prefix(F.try_variant_get(value, path, "variant")).isin(numeric)
+    number = F.when(is_number, F.try_variant_get(value, path, "double"))
+    return number.otherwise(parse_number(json_string(value, path))) if quoted_too else number
 
 
 def json_fields(document: Column, schema: StructType, quoted_numbers: bool = False) -> dict[str, Column]:
     """The top-level fields that ``schema`` declares as strings or doubles; null if absent or of another type."""
     fields = {}
     for field in schema:
-        value = F.try_variant_get(document, f"$.{field.name}", "variant")
-        is_text = declared_json_type(field.dataType) == "string"
-        fields[field.name] = json_string(value) if is_text else json_number(value, quoted_numbers)
+        path, is_text = f"$.{field.name}", declared_json_type(field.dataType) == "string"
+        fields[field.name] = json_string(document, path) if is_text else json_number(document, path, quoted_numbers)
     return fields
 
 
@@ -79,8 +82,8 @@ def sole_object(text: Column) -> Column:
     """
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.filter(F.array(sealed), lambda parsed: F.try_variant_get(parsed, "$[1]", "bigint") == seal)
-    return F.when(_opens_object(text), F.try_variant_get(F.get(intact, 0), "$[0]", "variant"))
+    intact = _only_if(sealed, lambda parsed: F.try_variant_get(parsed, "$[1]", "bigint") == seal)
+    return F.when(_opens_object(text), F.try_variant_get(intact, "$[0]", "variant"))
 
 
 def split_objects(text: Column) -> Column:
@@ -89,9 +92,23 @@ def split_objects(text: Column) -> Column:
 
 
 def base64_text(data: Column) -> Column:
-    """The text in padded standard base64 of UTF-8; else null. Spark's own decoder also accepts looser spellings."""
-    well_formed = (F.octet_length(data) % 4 == 0) & data.rlike(r"^[A-Za-z0-9+/]*+={0,2}\z")
-    return F.when(well_formed, F.try_validate_utf8(F.unbase64(data).cast("string")))
+    """The text in padded standard base64 of UTF-8; else null.
+
+    Spark's decoder also accepts white space and missing padding. Either leaves fewer bytes than the length promises.
+    """
+    padding = data.endswith("=").cast("int") + data.endswith("==").cast("int")
+    promised = F.octet_length(data) / 4 * 3 - padding
+    text = F.try_validate_utf8(F.try_to_binary(data, F.lit("base64")).cast("string"))
+    return _only_if(text, lambda decoded: F.octet_length(decoded) == promised)
+
+
+def _only_if(value: Column, condition: Callable[[Column], Column]) -> Column:
+    """``when(condition(value), value)`` without computing the value a second time."""
+    return F.get(F.filter(F.array(value), condition), 0)
+
+
+def _type_prefix(value: Column) -> Column:
+    return F.substring(F.schema_of_variant(value), 1, 3)
 
 
 def _opens_object(text: Column) -> Column:

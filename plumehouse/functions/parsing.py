@@ -34,7 +34,10 @@ def finite_or_null(number: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """Finite decimal text, with optional sign, exponent and surrounding spaces."""
-    return F.when(_spelled(text, _DECIMAL), finite_or_null(text.try_cast("double")))
+    # Comparisons settle most texts at a fraction of the pattern's cost. Letters sort after ':', and so start no
+    # number. Between a sign or digit and a last digit, the cast is too generous only with hexadecimal.
+    plain = (text >= "+") & F.substring(text, -1, 1).between("0", "9") & ~text.contains("x") & ~text.contains("X")
+    return F.when((text < ":") & (plain | _spelled(text, _DECIMAL)), finite_or_null(text.try_cast("double")))
 
 
 def parse_integer(text: Column, data_type: str = "bigint") -> Column:

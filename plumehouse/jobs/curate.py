@@ -5,17 +5,16 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from plumehouse.jobs import Report, job
 from plumehouse.plans import dimensions
-from plumehouse.plans.fact import curated_fact
-from plumehouse.plans.weather import weather_wide
+from plumehouse.plans.fact import Interpolation, curated_fact
+from plumehouse.plans.weather import Forecasts
 from plumehouse.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, columns
 from plumehouse.session import side_by_side
 from plumehouse.sources import lake
-from plumehouse.sources.scratch import materialize
 from plumehouse.sources.table import Table, days_in
 from plumehouse.sources.updates import not_among
 
@@ -36,38 +35,31 @@ STATION_VERSIONS = Table(
 
 @job
 def build_fact(
-    spark: SparkSession,
-    refined_readings: str,
-    refined_weather: str,
-    fact: str,
-    variable: str = "temp_2m",
-    wrap: bool = False,
+    spark: SparkSession, refined_readings: str, refined_weather: str, fact: str, method: Interpolation = Interpolation()
 ) -> Report:
-    """Replace the fact table: each reading with ``variable`` interpolated from its nearest forecast cells."""
+    """Replace the fact table: each reading with a variable interpolated from its nearest forecast cells."""
     readings = lake.REFINED_READINGS.read(spark, refined_readings)
-    rows = _fact_rows(readings, refined_weather, variable, wrap)
+    rows = curated_fact(readings, Forecasts(lake.REFINED_WEATHER.read(spark, refined_weather)), method)
     total, written = side_by_side(spark, readings.count, lambda: lake.FACT.overwrite(rows, fact))
     return {"rows_written": written, "readings_without_cell": total - written}
 
 
 @job
 def extend_fact(
-    spark: SparkSession,
-    new_readings: str,
-    refined_weather: str,
-    fact: str,
-    variable: str = "temp_2m",
-    wrap: bool = False,
+    spark: SparkSession, new_readings: str, refined_weather: str, fact: str, method: Interpolation = Interpolation()
 ) -> Report:
     """Add refined readings of any age to the fact table. Partitions that gain rows get new files; no file changes.
 
     Rows that are already stored are left out, so a repeated or interrupted run adds exactly what is missing.
     """
     readings = lake.REFINED_READINGS.read_if_present(spark, new_readings)
-    offered = materialize(_fact_rows(readings, refined_weather, variable, wrap))
-    days = days_in(offered.select(F.to_date("event_date").alias("day")), "day")
+    offered, days = side_by_side(
+        spark,
+        lambda: curated_fact(readings, Forecasts(lake.REFINED_WEATHER.read(spark, refined_weather)), method),
+        lambda: days_in(readings, F.to_date("timestamp")),
+    )
     missing = not_among(offered, lake.FACT.read_days(spark, fact, days), ["record_id"])
-    return {"rows_written": lake.FACT.append(missing, fact), "days_touched": len(days)}
+    return {"rows_written": lake.FACT.append(missing, fact), "days_checked": len(days)}
 
 
 @job
@@ -106,8 +98,3 @@ def build_station_versions(spark: SparkSession, refined_readings: str, station_v
     """Replace the versioned station dimension."""
     versions = dimensions.station_versions(lake.REFINED_READINGS.read(spark, refined_readings))
     return {"rows_written": STATION_VERSIONS.overwrite(versions, station_versions)}
-
-
-def _fact_rows(readings: DataFrame, refined_weather: str, variable: str, wrap: bool) -> DataFrame:
-    weather = lake.REFINED_WEATHER.read(readings.sparkSession, refined_weather)
-    return curated_fact(readings, weather_wide(weather), variable, wrap)

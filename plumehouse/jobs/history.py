@@ -11,10 +11,9 @@ from plumehouse.operators.ranking import first_rows
 from plumehouse.plans import history
 from plumehouse.session import side_by_side
 from plumehouse.sources.gzip_tree import GzipTree
+from plumehouse.sources.lake import HISTORY_ROWS, REFINED_HISTORY
 from plumehouse.sources.table import Table
 
-HISTORY_ROWS = Table(schemas.HISTORY_ROWS)
-REFINED_HISTORY = Table(schemas.REFINED_HISTORY, ("year", "month"))
 QUARANTINE = Table(schemas.columns(schemas.HISTORY_ROWS, reason=schemas.STRING, copies=schemas.BIGINT))
 
 EXTRACT_CAP = 3_000_000

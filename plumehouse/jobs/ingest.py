@@ -12,8 +12,9 @@ from plumehouse import schemas
 from plumehouse.jobs import Report, job, log
 from plumehouse.plans import api_pages, messages
 from plumehouse.schemas import BIGINT, INT, STRING, TIMESTAMP, columns
-from plumehouse.session import side_by_side
+from plumehouse.session import shuffle_partitions, side_by_side
 from plumehouse.sources import lake
+from plumehouse.sources.filesystem import leaves_cores_idle
 from plumehouse.sources.table import Table
 
 API_PAGES = Table(schemas.API_PAGES)
@@ -28,10 +29,16 @@ DECODED_WEATHER = replace(
 )
 
 
+def read_pages(spark: SparkSession, pages: str) -> DataFrame:
+    """The landed API pages, in enough pieces for all cores to parse them."""
+    landed = API_PAGES.read(spark, pages)
+    return landed.repartition(shuffle_partitions(spark), "page_id") if leaves_cores_idle(spark, pages) else landed
+
+
 @job
 def publish_api_pages(spark: SparkSession, pages: str, outbox: str, source_name: str = api_pages.FEED_NAME) -> Report:
     """Publish the readings on landed API pages as JSON lines keyed by location. Bad pages are counted, not fatal."""
-    opened = api_pages.open_pages(API_PAGES.read(spark, pages))
+    opened = api_pages.open_pages(read_pages(spark, pages))
     # The sort below samples its input before it shuffles, and the report reads it once more.
     polled = api_pages.typed_results(opened, source_name).persist()
     try:

@@ -33,9 +33,7 @@ NOTICES = Table(columns(run_id=STRING, level=STRING, stage=STRING, message=STRIN
 STAGE_GROUPS = [
     ["decode_latest_cycle"],
     ["refine_weather", "refine_readings"],
-    ["quality_report"],
-    ["curated_fact"],
-    ["dim_station", "dim_date", "dim_pollutant"],
+    ["quality_report", "curated_fact", "dim_station", "dim_date", "dim_pollutant"],
 ]
 STAGES = [stage for group in STAGE_GROUPS for stage in group]
 ADVISORY_STAGE = "quality_report"

@@ -18,16 +18,14 @@ from plumehouse.models.linear import LinearModel
 from plumehouse.plans.dimensions import dim_station
 from plumehouse.plans.readings import hourly_means
 from plumehouse.plans.smoke import station_hours
-from plumehouse.plans.weather import weather_wide
+from plumehouse.plans.weather import Forecasts
 from plumehouse.schemas import BIGINT, BOOLEAN, DOUBLE, DOUBLES, INT, STRING, TIMESTAMP, columns
 from plumehouse.sources import lake
 from plumehouse.sources.scratch import materialize
 from plumehouse.sources.table import Table
 
 _STATION_HOUR = columns(station_id=STRING, hour_start=TIMESTAMP)
-_HOURLY_MEASURES = ["latitude", "longitude", "pm25", "pm25_max", "wind_u_10m", "wind_v_10m", "wind_speed", "temp_2m"]
 
-STATION_HOURS = Table(columns(_STATION_HOUR, **dict.fromkeys(_HOURLY_MEASURES, DOUBLE)))
 NEXT_DAY_PREDICTIONS = Table(
     columns(_STATION_HOUR, target_hour=TIMESTAMP, current_pm25=DOUBLE, actual_pm25=DOUBLE, predicted_pm25=DOUBLE)
 )
@@ -39,15 +37,15 @@ STATION_CLUSTERS = Table(columns(station_id=STRING, level=DOUBLE, cluster=INT, d
 @job
 def build_station_hours(spark: SparkSession, refined_readings: str, refined_weather: str, hours: str) -> Report:
     """Replace the table of hourly PM2.5 and weather per station, which both predictors learn from."""
-    wide = weather_wide(lake.REFINED_WEATHER.read(spark, refined_weather))
-    rows = station_hours(lake.REFINED_READINGS.read(spark, refined_readings), wide)
-    return {"rows_written": STATION_HOURS.overwrite(rows, hours)}
+    forecasts = Forecasts(lake.REFINED_WEATHER.read(spark, refined_weather))
+    rows = station_hours(lake.REFINED_READINGS.read(spark, refined_readings), forecasts)
+    return {"rows_written": lake.STATION_HOURS.overwrite(rows, hours)}
 
 
 @job
 def train_next_day_model(spark: SparkSession, hours: str, model: str, predictions: str, split: datetime) -> Report:
     """Learn to predict PM2.5 one day ahead, and report its error beside that of assuming no change."""
-    examples = materialize(next_day.examples(STATION_HOURS.read(spark, hours)))
+    examples = materialize(next_day.examples(lake.STATION_HOURS.read(spark, hours)))
     next_day.train(examples, split).save(spark, model)
     scored = next_day.predict(examples.where(F.col("hour_start") >= utc_literal(split)), LinearModel.load(spark, model))
     return {"rows_written": NEXT_DAY_PREDICTIONS.overwrite(scored, predictions), **next_day.errors(scored)}
@@ -56,7 +54,7 @@ def train_next_day_model(spark: SparkSession, hours: str, model: str, prediction
 @job
 def train_hazard_risk_model(spark: SparkSession, hours: str, model: str, predictions: str, split: datetime) -> Report:
     """Learn the risk of turning hazardous within six hours, and report how well it ranks and is calibrated."""
-    examples = materialize(hazard_risk.examples(STATION_HOURS.read(spark, hours)))
+    examples = materialize(hazard_risk.examples(lake.STATION_HOURS.read(spark, hours)))
     training = hazard_risk.training_examples(examples, split)
     hazard_risk.train(training).save(spark, model)
     scored = hazard_risk.predict(examples.where(F.col("hour_start") >= utc_literal(split)), LinearModel.load(spark, model))

@@ -56,22 +56,20 @@ def nearest(
     count: int,
     radius: float,
     wrap: bool = False,
-    ties: Sequence[str] | None = None,
-    per: Sequence[str] = (),
 ) -> DataFrame:
-    """For each of the distinct points, its ``count`` nearest targets within ``radius`` planar degrees.
+    """For each of the distinct points, its ``count`` nearest targets within ``radius`` planar degrees, with weights.
 
-    ``rank`` numbers them by ``dist_deg``, then by the target columns ``ties`` (by default its coordinates), separately
-    for each value of the target columns ``per``. ``distance_km`` is the great-circle distance and ``weight`` the
-    inverse-square weight for interpolating.
+    ``rank`` numbers them by ``dist_deg``, then by the target's coordinates. Ranking happens where the pairs are made.
     """
     pairs = within_degrees(points, point_at, targets, target_at, radius, wrap)
-    ranked = top_per_group(pairs, [*point_at, *per, *NEIGHBOURHOOD], ["dist_deg", *(ties or target_at)], count)
-    return (
-        ranked.drop(*NEIGHBOURHOOD)
-        .withColumn("distance_km", haversine_km(*map(F.col, [*point_at, *target_at])))
-        .withColumn("weight", inverse_square_weight(F.col("distance_km")))
-    )
+    ranked = top_per_group(pairs, [*point_at, *NEIGHBOURHOOD], ["dist_deg", *target_at], count)
+    return with_weights(ranked.drop(*NEIGHBOURHOOD), point_at, target_at)
+
+
+def with_weights(pairs: DataFrame, point_at: Sequence[str], target_at: Sequence[str]) -> DataFrame:
+    """Add each pair's great-circle ``distance_km``, and its inverse-square ``weight`` for interpolating."""
+    measured = pairs.withColumn("distance_km", haversine_km(*map(F.col, [*point_at, *target_at])))
+    return measured.withColumn("weight", inverse_square_weight(F.col("distance_km")))
 
 
 def within_km(

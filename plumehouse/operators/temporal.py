@@ -44,12 +44,10 @@ def validity_slots(
     spans = versions.where(F.col(time).isNotNull()).withColumns(
         {"valid_from": F.unix_micros(time), "valid_until": F.least(F.unix_micros(successor), F.unix_micros(expiry) + 1)}
     )
+    slots = F.sequence(floor_divide(start, _SLOT_MICROS), floor_divide(end - 1, _SLOT_MICROS))
     slot_start = F.col("slot") * _SLOT_MICROS
-    return (
-        spans.where(start < end)
-        .withColumn("slot", F.explode(F.sequence(floor_divide(start, _SLOT_MICROS), floor_divide(end - 1, _SLOT_MICROS))))
-        .withColumns({"valid_from": F.greatest(start, slot_start), "valid_until": F.least(end, slot_start + _SLOT_MICROS)})
-    )
+    clipped = {"valid_from": F.greatest(start, slot_start), "valid_until": F.least(end, slot_start + _SLOT_MICROS)}
+    return spans.where(start < end).withColumn("slot", F.explode(slots)).withColumns(clipped)
 
 
 def overlay(slots: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,16 +55,14 @@ def overlay(slots: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Afterwards two spans of a key are identical or disjoint, so grouping by span combines what holds simultaneously.
     """
-    ends = F.collect_set(F.array("valid_from", "valid_until")).over(Window.partitionBy(*keys, "slot"))
-    own = F.filter(F.array_distinct(F.flatten("_cuts")), lambda cut: cut.between(F.col("valid_from"), F.col("valid_until")))
-    count = F.size("_cuts") - 1
-    pieces = F.arrays_zip(F.slice("_cuts", 1, count).alias("valid_from"), F.slice("_cuts", 2, count).alias("valid_until"))
+    spans = F.collect_set(F.array("valid_from", "valid_until")).over(Window.partitionBy(*keys, "slot"))
+    cuts, start = F.col("_cuts"), F.col("_start")
     return (
-        slots.withColumn("_cuts", ends)
-        .withColumn("_cuts", F.sort_array(own))
-        .drop("valid_from", "valid_until")
-        .select("*", F.inline(pieces))
-        .drop("_cuts")
+        slots.withColumn("_cuts", F.sort_array(F.array_distinct(F.flatten(spans))))
+        .select("*", F.posexplode(cuts).alias("_place", "_start"))
+        .where((F.col("valid_from") <= start) & (start < F.col("valid_until")))
+        .withColumns({"valid_from": start, "valid_until": F.get(cuts, F.col("_place") + 1)})
+        .drop("_cuts", "_place", "_start")
     )
 
 

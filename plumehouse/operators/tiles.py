@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumehouse.operators.lookup import join_summary
 from plumehouse.session import shuffle_partitions
 
 # Joined pairs are partitioned by these columns, which are constant for a point. Grouping by them as well as by the
@@ -22,6 +21,10 @@ NEIGHBOURHOOD = ["_tile", "_part"]
 
 POINTS_PER_PART = 1000
 
+# The most crowded tiles are split, up to this many. That bounds the broadcast list of them to under a megabyte, and
+# any other tile, which is joined in one piece, holds too small a share of the points to delay the job.
+SPLIT_TILES = 10_000
+
 # Up to three tile numbers share a 64-bit id. Tiles this far apart get the same id, which only adds candidates.
 TILES_PER_AXIS = 2**21
 
@@ -67,11 +70,11 @@ def join_tiles(
     """
     tile, keys = [*within, "_tile"], [*within, *NEIGHBOURHOOD]
     sizes = points.groupBy(*tile).agg(F.ceil(F.count("*") / POINTS_PER_PART).alias("_parts"))
-    crowded = sizes.where(F.col("_parts") > 1)
+    crowded = F.broadcast(sizes.where(F.col("_parts") > 1).orderBy(F.desc("_parts"), *tile).limit(SPLIT_TILES))
     parts, width = F.coalesce("_parts", F.lit(1)), shuffle_partitions(points.sparkSession)
 
     def split(rows: DataFrame, part: Column) -> DataFrame:
-        salted = join_summary(rows, crowded, tile, "left").withColumn("_part", part).drop("_parts")
+        salted = rows.join(crowded, tile, "left").withColumn("_part", part).drop("_parts")
         return salted.repartition(width, *keys)
 
     ours = split(points, F.pmod(F.xxhash64(*points.columns), parts))

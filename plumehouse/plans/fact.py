@@ -10,6 +10,7 @@ cheaper to scan than the readings themselves; surplus rows in it change nothing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,31 +21,52 @@ from plumehouse.functions.values import weighted_mean
 from plumehouse.operators import temporal
 from plumehouse.operators.lookup import attach, join_summary
 from plumehouse.operators.ranking import first_per_group
-from plumehouse.plans.cells import nearest_cells
+from plumehouse.plans.cells import CELLS_PER_POSITION, nearest_cells
 from plumehouse.plans.readings import positions, timed
-from plumehouse.plans.weather import VARIABLES, WIDE_KEY, WIND, current_conditions, grid_cells
+from plumehouse.plans.weather import VARIABLES, WIND, Forecasts, current_conditions
 from plumehouse.schemas import CELL, CYCLE, FACT, POSITION
 from plumehouse.sources.scratch import materialize_all
 
 AS_OF_VARIABLES = ["temp_2m", *WIND, "pressure_msl", "precip_total"]
 
 
+@dataclass(frozen=True)
+class Interpolation:
+    """How the fact table gets its forecast value.
+
+    With ``wrap``, cells across the date line count as near. With ``missing_as_zero``, a forecast that lacks the
+    ``variable`` keeps its weight in the divisor, where otherwise it is left out.
+    """
+
+    variable: str = "temp_2m"
+    wrap: bool = False
+    missing_as_zero: bool = False
+
+    def __post_init__(self) -> None:
+        if self.variable not in VARIABLES:
+            raise ValueError(f"unknown forecast variable {self.variable!r}; choose one of {', '.join(VARIABLES)}")
+
+
 def curated_fact(
     readings: DataFrame,
-    wide: DataFrame,
-    variable: str = "temp_2m",
-    wrap: bool = False,
+    forecasts: Forecasts,
+    method: Interpolation = Interpolation(),
     whereabouts: DataFrame | None = None,
 ) -> DataFrame:
-    """Every reading in range of a cell, with ``variable`` interpolated over all forecasts of its nearest cells."""
-    if variable not in VARIABLES:
-        raise ValueError(f"unknown forecast variable {variable!r}; choose one of {', '.join(VARIABLES)}")
+    """Every reading in range of a cell, with a variable interpolated over all forecasts of its nearest cells."""
+    variable = method.variable
+    if method.missing_as_zero:
+        values, estimate = forecasts.wide([variable]), _interpolated(variable, counted="forecasts")
+    else:
+        # A cell without a value adds nothing, but still takes its place among the nearest.
+        values = forecasts.having([variable]).unionByName(forecasts.cells(), allowMissingColumns=True)
+        estimate = _interpolated(variable)
     nearest = {"nearest_grid_lat": "grid_lat", "nearest_grid_lon": "grid_lon", "distance_km": "distance_km"}
     per_position = (
-        nearest_cells(positions(whereabouts or readings), _cell_totals(wide, [variable]), wrap=wrap)
+        nearest_cells(positions(whereabouts or readings), _cell_totals(values, [variable]), wrap=method.wrap)
         .groupBy(*POSITION)
         .agg(
-            _interpolated(variable).alias("forecast_value"),
+            estimate.alias("forecast_value"),
             *[F.min_by(source, "cell_rank").alias(name) for name, source in nearest.items()],
         )
         .withColumn("region", region(*map(F.col, POSITION)))
@@ -80,24 +102,23 @@ def interpolate_all_variables(places: DataFrame, wide: DataFrame) -> DataFrame:
     return per_position.agg(F.array(*map(estimate, VARIABLES)).alias("all")).select(*POSITION, F.inline("all"))
 
 
-def fact_for_cycle(readings: DataFrame, cycle: DataFrame, whereabouts: DataFrame | None = None) -> DataFrame:
-    """Every reading with all variables of one ``cycle`` of wide weather, using only the cells present in it."""
-    forecasts = [_interpolated(variable).alias(f"forecast_{variable}") for variable in VARIABLES]
-    cells = nearest_cells(positions(whereabouts or readings), _cell_totals(cycle, VARIABLES, by=CYCLE))
-    per_position = cells.groupBy(*POSITION, *CYCLE).agg(*forecasts)
+def fact_latest_cycle(readings: DataFrame, forecasts: Forecasts, whereabouts: DataFrame | None = None) -> DataFrame:
+    """Every reading with all variables of the newest cycle, using only the cells present in it."""
+    estimates = [_interpolated(variable).alias(f"forecast_{variable}") for variable in VARIABLES]
+    totals = _cell_totals(forecasts.newest_cycle().wide(), VARIABLES, by=CYCLE)
+    per_position = nearest_cells(positions(whereabouts or readings), totals).groupBy(*POSITION, *CYCLE).agg(*estimates)
     measured = readings.select(*POSITION, "record_id", "station_id", "parameter", F.col("value").alias("actual_value"))
     return attach(measured, per_position, POSITION).drop(*POSITION)
 
 
-def fact_nearest_forecast(readings: DataFrame, wide: DataFrame, whereabouts: DataFrame | None = None) -> DataFrame:
+def fact_nearest_forecast(readings: DataFrame, forecasts: Forecasts, whereabouts: DataFrame | None = None) -> DataFrame:
     """Every timed reading with the temperature forecast closest in time at its nearest cell, however far off."""
-    wanted, wide = materialize_all(_slots_in_use(whereabouts or readings), wide.select(*WIDE_KEY, "temp_2m"))
-    nearest = nearest_cells(positions(wanted), grid_cells(wide), count=1).select(*POSITION, *CELL)
-    wanted = wanted.join(nearest, POSITION)
-
-    usable = wide.where(F.col("forecast_time").isNotNull() & F.col("temp_2m").isNotNull())
-    forecasts = first_per_group(usable, [*CELL, "forecast_time"], [F.desc(name) for name in CYCLE]).drop(*CYCLE)
-    candidates = temporal.nearest_candidates(wanted, forecasts, CELL, "forecast_time")
+    newest_first = [F.desc(name) for name in CYCLE]
+    wanted, versions = materialize_all(
+        _cells_by_slot(whereabouts or readings, forecasts, count=1).drop("weight"),
+        first_per_group(forecasts.having(["temp_2m"]), [*CELL, "forecast_time"], newest_first).drop(*CYCLE),
+    )
+    candidates = temporal.nearest_candidates(wanted, versions, CELL, "forecast_time")
     per_slot = join_summary(wanted, candidates, [*CELL, "slot"]).drop(*CELL)
 
     matched = attach(_with_slot(readings), per_slot, [*POSITION, "slot"]).withColumn(
@@ -115,15 +136,14 @@ def fact_nearest_forecast(readings: DataFrame, wide: DataFrame, whereabouts: Dat
     )
 
 
-def fact_asof_weather(readings: DataFrame, wide: DataFrame, whereabouts: DataFrame | None = None) -> DataFrame:
+def fact_asof_weather(readings: DataFrame, forecasts: Forecasts, whereabouts: DataFrame | None = None) -> DataFrame:
     """Every timed reading with the conditions last known at its nearest cells when it was taken.
 
     The weather at a position changes only when one of its cells gets a new forecast or an old one expires. So each
     slot in use is cut at those instants and interpolated once per piece, and a reading just finds its piece.
     """
-    wanted, wide = materialize_all(_slots_in_use(whereabouts or readings), wide.select(*WIDE_KEY, *AS_OF_VARIABLES))
-    weights = nearest_cells(positions(wanted), grid_cells(wide)).select(*POSITION, *CELL, "weight")
-    contributions = wanted.join(weights, POSITION).join(current_conditions(wide, AS_OF_VARIABLES), [*CELL, "slot"])
+    conditions = current_conditions(forecasts.wide(AS_OF_VARIABLES))
+    contributions = _cells_by_slot(whereabouts or readings, forecasts).join(conditions, [*CELL, "slot"])
     pieces = (
         temporal.overlay(contributions, POSITION)
         .groupBy(*POSITION, "slot", "valid_from", "valid_until")
@@ -157,5 +177,7 @@ def _with_slot(readings: DataFrame) -> DataFrame:
     return timed(readings).withColumn("slot", temporal.slot_of("timestamp"))
 
 
-def _slots_in_use(readings: DataFrame) -> DataFrame:
-    return _with_slot(readings).select(*POSITION, "slot").distinct()
+def _cells_by_slot(readings: DataFrame, forecasts: Forecasts, count: int = CELLS_PER_POSITION) -> DataFrame:
+    """Each position's nearest cells and their weights, once for every slot in which it has readings."""
+    weights = nearest_cells(positions(readings), forecasts.cells(), count).select(*POSITION, *CELL, "weight")
+    return _with_slot(readings).select(*POSITION, "slot").distinct().join(weights, POSITION)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from plumehouse.functions.times import cycle_start, hours_between
 from plumehouse.functions.values import weighted_mean
 from plumehouse.plans.cells import CELLS_PER_POSITION, nearest_cells
-from plumehouse.plans.weather import CYCLE_HOURS, GRID_STEP_DEGREES, VARIABLES, WIDE_KEY, grid_cells, typed_weather
+from plumehouse.plans.weather import CYCLE_HOURS, GRID_STEP_DEGREES, VARIABLES, WIDE_KEY, Forecasts, typed_weather
 from plumehouse.schemas import CELL, CYCLE, POSITION
-from plumehouse.sources.scratch import materialize
+from plumehouse.sources.scratch import materialize, materialize_all
 
 # Cell coordinates have two decimals, so in hundredths of a degree they are exact integers.
 _STEP = round(GRID_STEP_DEGREES * 100)
@@ -76,10 +76,9 @@ def skill_by_lead(raw: DataFrame) -> DataFrame:
     )
 
 
-def cross_validation(wide: DataFrame) -> DataFrame:
+def cross_validation(forecasts: Forecasts) -> DataFrame:
     """Predict each grid value from the cells around it, by the nearest alone and by distance weighting."""
-    wide = materialize(wide)
-    cells = grid_cells(wide)
+    cells = forecasts.cells()
     # Every cell is its own nearest, so one more rank fetches the truth along with the neighbours.
     around = nearest_cells(cells.toDF(*POSITION), cells, CELLS_PER_POSITION + 1)
     rank = F.col("cell_rank")
@@ -94,7 +93,8 @@ def cross_validation(wide: DataFrame) -> DataFrame:
         )
 
     cases = (
-        wide.dropna(subset=WIDE_KEY)
+        forecasts.wide()
+        .dropna(subset=WIDE_KEY)
         .join(around, CELL)
         .groupBy(*POSITION, "forecast_time", *CYCLE)
         .agg(F.array(*map(case, VARIABLES)).alias("cases"))
@@ -105,13 +105,13 @@ def cross_validation(wide: DataFrame) -> DataFrame:
     return cases.groupBy("variable").agg(F.count("*").alias("cases"), *errors)
 
 
-def fill_gaps(wide: DataFrame, variable: str = "temp_2m") -> DataFrame:
+def fill_gaps(forecasts: Forecasts, variable: str = "temp_2m") -> DataFrame:
     """Fill the holes in each cycle's analysis from their edges inward; one row per hole, null if never reached.
 
     A hole takes the mean of its known neighbours as soon as it has any, so all of them became known in the step just
     before. Only that frontier has to offer values, and the known interior of the grid takes no part in the iteration.
     """
-    gaps, known = _gaps_and_known(materialize(wide.select(*WIDE_KEY, F.col(variable).alias("value"))))
+    gaps, known = _gaps_and_known(forecasts, variable)
     rims = gaps.select(*CYCLE, F.inline(_neighbours()))
     state = gaps.unionByName(known.join(rims, _LATTICE, "left_semi"), allowMissingColumns=True)
 
@@ -125,16 +125,17 @@ def fill_gaps(wide: DataFrame, variable: str = "temp_2m") -> DataFrame:
             break
         finished.append(state.where(filled_in < step))
         state = state.where(filled_in.isNull() | (filled_in == step))
-    return reduce(DataFrame.unionByName, finished, state).select(*CYCLE, *CELL, F.col("value").alias(variable), filled_in)
+    holes = reduce(DataFrame.unionByName, finished, state)
+    return holes.select(*CYCLE, *CELL, F.col("value").alias(variable), filled_in)
 
 
-def _gaps_and_known(values: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _gaps_and_known(forecasts: Forecasts, variable: str) -> tuple[DataFrame, DataFrame]:
     lattice = {axis: F.rint(F.col(name) * 100).try_cast("bigint") for axis, name in zip("yx", CELL)}
-    dated = values.dropna(subset=CYCLE)
-    known = dated.where(F.col("value").isNotNull() & (F.col("forecast_time") == _cycle_start()))
+    analysis = forecasts.having([variable]).where(F.col("forecast_time") == _cycle_start())
+    known, cycles = materialize_all(analysis.withColumnRenamed(variable, "value"), forecasts.cycles())
     # A cell is expected in every cycle. The list of cycles grows by four entries a day.
-    cycles = dated.agg(F.collect_set(F.struct(*CYCLE))).scalar()
-    gaps = grid_cells(values).withColumn("cycles", cycles).select(*CELL, F.inline("cycles"))
+    all_cycles = cycles.agg(F.collect_list(F.struct(*CYCLE))).scalar()
+    gaps = forecasts.cells().withColumn("cycles", all_cycles).select(*CELL, F.inline("cycles"))
     return (
         materialize(gaps.join(known, [*CYCLE, *CELL], "left_anti").withColumns(lattice)),
         known.withColumns(lattice).select(*_LATTICE, "value", F.lit(0).alias("fill_round")),

@@ -10,10 +10,11 @@ from plumehouse.functions.times import HOUR, period_number
 from plumehouse.functions.values import settled, weighted_mean
 from plumehouse.operators.lookup import join_summary
 from plumehouse.operators.ranking import top_per_group
-from plumehouse.operators.spatial import nearest
+from plumehouse.operators.spatial import with_weights, within_degrees
 from plumehouse.plans.cells import SEARCH_RADIUS_DEGREES
 from plumehouse.plans.readings import timed
 from plumehouse.schemas import CELL, POSITION, SERIES
+from plumehouse.sources.scratch import materialize
 
 # The pollutants for which cities restrict traffic.
 TRAFFIC_POLLUTANTS = ["pm25", "pm10", "no2"]
@@ -121,10 +122,15 @@ def exceedance_rates(readings: DataFrame, pollutants: DataFrame) -> DataFrame:
 
 
 def pollution_surface(daily: DataFrame, cells: DataFrame, count: int = 4) -> DataFrame:
-    """Daily PM2.5 on the forecast grid, weighted by distance from each cell's ``count`` nearest reporting stations."""
+    """Daily PM2.5 on the forecast grid, weighted by distance from each cell's ``count`` nearest reporting stations.
+
+    Stations crowd and cells don't, so the stations are the side of the join that is split. Each task then passes on
+    only its own few nearest stations per cell.
+    """
     # Stations on one mast tie for every cell, so only the first few of them can ever be chosen.
-    contenders = top_per_group(daily, ["day", *POSITION], ["station_id"], count).drop("rank")
-    chosen = nearest(cells, CELL, contenders, POSITION, count, SEARCH_RADIUS_DEGREES, ties=["station_id"], per=["day"])
+    contenders = materialize(top_per_group(daily, ["day", *POSITION], ["station_id"], count).drop("rank"))
+    pairs = within_degrees(contenders, POSITION, cells, CELL, SEARCH_RADIUS_DEGREES)
+    chosen = with_weights(top_per_group(pairs, [*CELL, "day"], ["dist_deg", "station_id"], count), CELL, POSITION)
     return chosen.groupBy(*CELL, "day").agg(
         F.count("*").cast("int").alias("stations_used"),
         weighted_mean(F.col("daily_mean"), F.col("weight")).alias("pm25"),

@@ -14,14 +14,7 @@ from plumehouse.functions.wind import KMH_PER_METRE_PER_SECOND
 from plumehouse.operators.spatial import within_km
 from plumehouse.operators.temporal import as_of_join
 from plumehouse.plans.smoke import STATION_HOUR, is_hazardous_hour
-from plumehouse.plans.weather import (
-    GRID_STEP_DEGREES,
-    WIND,
-    current_conditions,
-    grid_cells,
-    wind_components,
-    with_wind,
-)
+from plumehouse.plans.weather import GRID_STEP_DEGREES, WIND, Forecasts, current_conditions, wind_components
 from plumehouse.schemas import CELL, POSITION
 from plumehouse.sources.scratch import materialize
 
@@ -54,7 +47,7 @@ class PuffModel:
         return dilution * F.exp(-F.pow(distance_km / sigma, 2) / 2 - hours / self.lifetime_hours)
 
 
-def trajectories(parcels: DataFrame, wide: DataFrame, steps: int = 12) -> DataFrame:
+def trajectories(parcels: DataFrame, forecasts: Forecasts, steps: int = 12) -> DataFrame:
     """Move parcels from their position at ``hour_start`` in steps of an hour; one row per parcel and ``step`` reached.
 
     Each step takes the wind last forecast for the parcel's grid cell, and a parcel without one stops for good. The
@@ -62,7 +55,7 @@ def trajectories(parcels: DataFrame, wide: DataFrame, steps: int = 12) -> DataFr
     """
     parcels = materialize(parcels)
     horizon = plus_hours(parcels.agg(F.max("hour_start")).scalar(), F.lit(steps))
-    winds = materialize(current_conditions(with_wind(wide), WIND, expiry=horizon).drop("forecast_time"))
+    winds = materialize(current_conditions(forecasts.having(WIND), expiry=horizon).drop("forecast_time"))
 
     carried = [name for name in parcels.columns if name not in POSITION]
     path = F.col("path")
@@ -74,23 +67,27 @@ def trajectories(parcels: DataFrame, wide: DataFrame, steps: int = 12) -> DataFr
         wrap_longitude(lon + east_kmh / (KM_PER_DEGREE * F.cos(F.radians(lat)))).alias("longitude"),
     )
     can_move = east_kmh.isNotNull() & (F.abs(lat) <= POLAR_LIMIT)
+    path_after_step = F.when(can_move, F.concat(path, F.array(next_position))).otherwise(path)
 
     moving = parcels.select(*carried, F.array(F.struct(*POSITION)).alias("path"))
     now = plus_hours(F.col("hour_start"), F.array_size(path) - 1)
     for _ in range(steps):
         blown = as_of_join(moving.withColumns({**cell, "now": now}), winds, CELL, "now")
-        moving = blown.select(*carried, F.when(can_move, F.array_append(path, next_position)).otherwise(path).alias("path"))
+        moving = blown.select(*carried, path_after_step.alias("path"))
 
     reached = moving.select(*carried, F.posexplode(path).alias("step", "position"))
-    return reached.select(*carried, "step", plus_hours(F.col("hour_start"), F.col("step")).alias("position_time"), "position.*")
+    position_time = plus_hours(F.col("hour_start"), F.col("step")).alias("position_time")
+    return reached.select(*carried, "step", position_time, "position.*")
 
 
-def smoke_trajectories(hours: DataFrame, wide: DataFrame, steps: int = 12) -> DataFrame:
+def smoke_trajectories(hours: DataFrame, forecasts: Forecasts, steps: int = 12) -> DataFrame:
     """The way of the air from each hazardous station-hour."""
-    return trajectories(hours.where(is_hazardous_hour()).select(*STATION_HOUR, *POSITION), wide, steps)
+    return trajectories(hours.where(is_hazardous_hour()).select(*STATION_HOUR, *POSITION), forecasts, steps)
 
 
-def plume_forecast(hours: DataFrame, wide: DataFrame, steps: int = 12, model: PuffModel = PuffModel()) -> DataFrame:
+def plume_forecast(
+    hours: DataFrame, forecasts: Forecasts, steps: int = 12, model: PuffModel = PuffModel()
+) -> DataFrame:
     """The PM2.5 expected in the grid cells that smoke will pass, per hour of issue and lead time.
 
     Each hazardous station-hour releases a puff of its peak's excess over the station's background, the lowest hourly
@@ -99,12 +96,12 @@ def plume_forecast(hours: DataFrame, wide: DataFrame, steps: int = 12, model: Pu
     """
     last_day = Window.partitionBy("station_id").orderBy(period_number("hour_start", HOUR)).rangeBetween(-23, 0)
     releases = hours.withColumn("background", F.min("pm25").over(last_day)).where(is_hazardous_hour())
-    paths = trajectories(releases.select("hour_start", *POSITION, "pm25_max", "background"), wide, steps)
+    paths = trajectories(releases.select("hour_start", *POSITION, "pm25_max", "background"), forecasts, steps)
     puffs = materialize(paths.where(F.col("step") > 0))
 
     age, distance = F.col("step"), F.col("distance_km")
     smoke = (F.col("pm25_max") - F.col("background")) * model.remaining_share(age, distance)
-    covered = within_km(puffs, POSITION, grid_cells(wide), CELL, model.reach_km(steps))
+    covered = within_km(puffs, POSITION, forecasts.cells(), CELL, model.reach_km(steps))
     return (
         covered.where(distance <= model.edge_in_sigmas * model.sigma_km(age))
         .groupBy(

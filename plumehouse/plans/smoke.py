@@ -17,7 +17,7 @@ from plumehouse.operators.spatial import within_km
 from plumehouse.operators.tiles import NEIGHBOURHOOD
 from plumehouse.plans.fact import fact_asof_weather
 from plumehouse.plans.readings import timed
-from plumehouse.plans.weather import WIND, wind_components, with_wind
+from plumehouse.plans.weather import WIND, Forecasts, wind_components, with_wind
 from plumehouse.schemas import POSITION
 from plumehouse.sources.scratch import materialize, materialize_all
 
@@ -25,11 +25,11 @@ STATION_HOUR = ["station_id", "hour_start"]
 _OTHER = ["other_latitude", "other_longitude"]
 
 
-def station_hours(readings: DataFrame, wide: DataFrame, whereabouts: DataFrame | None = None) -> DataFrame:
+def station_hours(readings: DataFrame, forecasts: Forecasts, whereabouts: DataFrame | None = None) -> DataFrame:
     """Plausible PM2.5 with the mean wind and temperature known at the time, per station and UTC hour."""
     plausible = air.is_plausible_pm25()
     hours = (
-        with_wind(fact_asof_weather(readings.where(plausible), wide, (whereabouts or readings).where(plausible)))
+        with_wind(fact_asof_weather(readings.where(plausible), forecasts, (whereabouts or readings).where(plausible)))
         .groupBy("station_id", hour_start("timestamp").alias("hour_start"))
         .agg(
             *[F.min_by(name, "record_id").alias(name) for name in POSITION],

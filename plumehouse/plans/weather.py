@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -59,31 +60,46 @@ def refine_weather(raw: DataFrame) -> DataFrame:
     return first_per_group(typed_weather(raw), [*POSITION, "variable", *CYCLE], order).select(REFINED_WEATHER.names)
 
 
-def weather_wide(weather: DataFrame) -> DataFrame:
-    """One row per cell, forecast time and cycle, with a column per variable.
+def weather_wide(weather: DataFrame, variables: Sequence[str] = tuple(VARIABLES)) -> DataFrame:
+    """One row per cell, forecast time and cycle, with a column for each of the ``variables``.
 
-    Conditional aggregates do this in one shuffle where ``pivot`` needs two, and unused variables are pruned away.
+    Conditional aggregates do this in one shuffle where ``pivot`` needs two.
     """
-    values = [F.min(F.when(F.col("variable") == name, F.col("value"))).alias(name) for name in VARIABLES]
-    return on_grid(weather).groupBy(*WIDE_KEY).agg(*values)
+    values = [F.min(F.when(F.col("variable") == name, F.col("value"))).alias(name) for name in variables]
+    return _on_grid(weather).groupBy(*WIDE_KEY).agg(*values)
 
 
-def on_grid(weather: DataFrame) -> DataFrame:
-    return weather.where(F.col("grid_lat").isNotNull() & F.col("grid_lon").isNotNull())
+class Forecasts:
+    """Refined weather, in the shapes that joins need. Each shape reads only the rows and columns that it depends on.
+
+    The ``outline`` is any table with the same cells and cycles. Pass one if it is cheaper to scan than the weather.
+    """
+
+    def __init__(self, weather: DataFrame, outline: DataFrame | None = None) -> None:
+        self.weather = weather
+        self._outline = _on_grid(weather if outline is None else outline)
 
+    def cells(self) -> DataFrame:
+        return self._outline.select(*CELL).distinct()
 
-def grid_cells(weather: DataFrame) -> DataFrame:
-    """The distinct cells of refined or wide weather."""
-    return on_grid(weather).select(*CELL).distinct()
+    def cycles(self) -> DataFrame:
+        return self._outline.select(*CYCLE).distinct().dropna()
 
+    def wide(self, variables: Sequence[str] = tuple(VARIABLES)) -> DataFrame:
+        """A row for every forecast, even if it has none of the ``variables``."""
+        return weather_wide(self.weather, variables)
 
-def newest_cycle(weather: DataFrame) -> DataFrame:
-    """The refined rows of the newest cycle. The cycle becomes a constant filter, which prunes a stored table."""
-    known = on_grid(weather).where(F.col("cycle_date").isNotNull() & F.col("cycle_hour").isNotNull())
-    (newest,) = known.agg(F.max(F.struct(*CYCLE))).first()
-    if newest is None:
-        return weather.limit(0)
-    return weather.where((F.col("cycle_date") == newest.cycle_date) & (F.col("cycle_hour") == newest.cycle_hour))
+    def having(self, variables: Sequence[str]) -> DataFrame:
+        """The rows of ``wide`` that have all of the ``variables``. Other variables are filtered out at the scan."""
+        wanted = self.weather.where(F.col("variable").isin(*variables))
+        return weather_wide(wanted, variables).dropna(subset=list(variables))
+
+    def newest_cycle(self) -> Forecasts:
+        """Only the newest cycle. It becomes a constant filter, which prunes a stored table's folders."""
+        (newest,) = self.cycles().agg(F.max(F.struct(*CYCLE))).first()
+        day, hour = newest or (None, None)
+        in_cycle = (F.col("cycle_date") == day) & (F.col("cycle_hour") == hour)
+        return Forecasts(self.weather.where(in_cycle), self._outline.where(in_cycle))
 
 
 def wind_components() -> tuple[Column, Column]:
@@ -96,18 +112,22 @@ def with_wind(rows: DataFrame) -> DataFrame:
     return rows.where(u.isNotNull() & v.isNotNull())
 
 
-def wind_vectors(wide: DataFrame) -> DataFrame:
+def wind_vectors(forecasts: Forecasts) -> DataFrame:
     """Wind speed, and the direction that the wind comes from, for each cell and forecast."""
     u, v = wind_components()
-    return with_wind(wide).select(
+    return forecasts.having(WIND).select(
         *WIDE_KEY, wind.speed(u, v).alias("wind_speed"), wind.origin_degrees(u, v).alias("wind_from_deg")
     )
 
 
-def current_conditions(wide: DataFrame, variables: list[str], expiry: Column | None = None) -> DataFrame:
+def current_conditions(wide: DataFrame, expiry: Column | None = None) -> DataFrame:
     """Each cell's forecasts as validity slots: a forecast holds until the next one, and the newest cycle wins.
 
     A forecast expires after its shelf life, unless another ``expiry`` is given.
     """
     expiry = F.col("forecast_time") + F.lit(FORECAST_SHELF_LIFE) if expiry is None else expiry
-    return validity_slots(wide.select(*WIDE_KEY, *variables), CELL, "forecast_time", CYCLE, expiry).drop(*CYCLE)
+    return validity_slots(wide, CELL, "forecast_time", CYCLE, expiry).drop(*CYCLE)
+
+
+def _on_grid(weather: DataFrame) -> DataFrame:
+    return weather.where(F.col("grid_lat").isNotNull() & F.col("grid_lon").isNotNull())

@@ -8,13 +8,14 @@ from plumehouse.jobs import history as jobs
 from plumehouse.plans import history_reports
 from plumehouse.plans.history import union_with_live
 from plumehouse.queries.landing import Landing, Workspace
+from plumehouse.sources.lake import HISTORY_ROWS
 
 
 def refine_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history: typed, in UTC and without its unusable rows."""
     work = Workspace(spark, data_dir)
-    jobs.refine_history(spark, work.path("history_rows"), work.output("history"), work.output("quarantine"))
-    return jobs.REFINED_HISTORY.read(spark, work.output("history"))
+    jobs.refine_history(spark, work.path("history_rows"), work.lake.path("refine_history"), work.output("quarantine"))
+    return work.lake.read(spark, "refine_history")
 
 
 def history_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def history_capped_copy(spark: SparkSession, data_dir: str, cap: int = jobs.EXTR
     """A stored, repeatable extract of at most ``cap`` archive rows, still as text."""
     work = Workspace(spark, data_dir)
     jobs.extract_history(spark, work.path("history_rows"), work.output("extract"), cap)
-    return jobs.HISTORY_ROWS.read(spark, work.output("extract"))
+    return HISTORY_ROWS.read(spark, work.output("extract"))
 
 
 def history_live_union(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def guideline_exceedance_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def pollution_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily PM2.5 interpolated from the stations onto the forecast grid."""
     landing = Landing(spark, data_dir)
-    return live_reports.pollution_surface(daily_pm25(landing.readings, landing.stations), landing.cells)
+    return live_reports.pollution_surface(daily_pm25(landing.readings, landing.stations), landing.forecasts.cells())
 
 
 def region_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,4 +77,4 @@ def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_pollution_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each station's pollutants respond to wind, temperature, pressure and rain."""
     landing = Landing(spark, data_dir)
-    return fact_reports.weather_response(fact_asof_weather(landing.readings, landing.wide, landing.whereabouts))
+    return fact_reports.weather_response(fact_asof_weather(landing.readings, landing.forecasts, landing.whereabouts))

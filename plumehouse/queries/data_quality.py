@@ -79,7 +79,7 @@ def colocated_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_cycle_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which forecast cycles are missing or only partly landed, per variable."""
-    return forecast_checks.cycle_completeness(Landing(spark, data_dir).weather)
+    return forecast_checks.cycle_completeness(Landing(spark, data_dir).forecasts.weather)
 
 
 def forecast_skill_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +89,9 @@ def forecast_skill_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interpolation_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether weighting four cells predicts a grid value better than taking the nearest one."""
-    return forecast_checks.cross_validation(Landing(spark, data_dir).wide)
+    return forecast_checks.cross_validation(Landing(spark, data_dir).forecasts)
 
 
 def grid_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each cycle's temperature grid, filled from their edges inward."""
-    return forecast_checks.fill_gaps(Landing(spark, data_dir).wide)
+    return forecast_checks.fill_gaps(Landing(spark, data_dir).forecasts)

@@ -20,7 +20,8 @@ def ingest_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the poll's pages were read, failed or were unreadable, per day and pollutant."""
-    return api_pages.poll_outcomes(api_pages.open_pages(Landing(spark, data_dir).table("api_pages")))
+    pages = ingest.read_pages(spark, Landing(spark, data_dir).path("api_pages"))
+    return api_pages.poll_outcomes(api_pages.open_pages(pages))
 
 
 def decode_latest_cycle(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

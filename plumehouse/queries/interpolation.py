@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumehouse.plans import cells, fact, weather
+from plumehouse.plans import cells, fact
 from plumehouse.plans.readings import positions
 from plumehouse.queries.landing import Landing
 
@@ -12,47 +12,46 @@ from plumehouse.queries.landing import Landing
 def cells_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forecast cell within two degrees of each sensor position."""
     landing = Landing(spark, data_dir)
-    return cells.cells_within_radius(positions(landing.readings), landing.cells)
+    return cells.cells_within_radius(positions(landing.readings), landing.forecasts.cells())
 
 
 def nearest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor position's four nearest cells, with distances and interpolation weights."""
     landing = Landing(spark, data_dir)
-    return cells.nearest_cells(positions(landing.readings), landing.cells)
+    return cells.nearest_cells(positions(landing.readings), landing.forecasts.cells())
 
 
 def nearest_cells_wrapped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four nearest cells when longitudes wrap at the date line, and where that changes the choice."""
     landing = Landing(spark, data_dir)
-    return cells.nearest_cells_wrapped(positions(landing.readings), landing.cells)
+    return cells.nearest_cells_wrapped(positions(landing.readings), landing.forecasts.cells())
 
 
 def stations_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations and readings that the fact table loses because no cell is in range."""
     landing = Landing(spark, data_dir)
-    return cells.stations_without_weather(landing.readings, landing.cells)
+    return cells.stations_without_weather(landing.readings, landing.forecasts.cells())
 
 
 def interpolate_all_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eight variables at each sensor position, under both ways of weighting missing values."""
     landing = Landing(spark, data_dir)
-    return fact.interpolate_all_variables(positions(landing.readings), landing.wide)
+    return fact.interpolate_all_variables(positions(landing.readings), landing.forecasts.wide())
 
 
 def fact_latest_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with all variables of the newest forecast cycle."""
     landing = Landing(spark, data_dir)
-    cycle = weather.weather_wide(weather.newest_cycle(landing.weather))
-    return fact.fact_for_cycle(landing.readings, cycle, landing.whereabouts)
+    return fact.fact_latest_cycle(landing.readings, landing.forecasts, landing.whereabouts)
 
 
 def fact_nearest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with the forecast closest in time at its nearest cell."""
     landing = Landing(spark, data_dir)
-    return fact.fact_nearest_forecast(landing.readings, landing.wide, landing.whereabouts)
+    return fact.fact_nearest_forecast(landing.readings, landing.forecasts, landing.whereabouts)
 
 
 def fact_asof_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with the interpolated conditions last known when it was taken."""
     landing = Landing(spark, data_dir)
-    return fact.fact_asof_weather(landing.readings, landing.wide, landing.whereabouts)
+    return fact.fact_asof_weather(landing.readings, landing.forecasts, landing.whereabouts)

@@ -22,7 +22,6 @@ _SCHEMAS = {
     "raw_readings": schemas.RAW_READINGS,
     "raw_weather": schemas.RAW_WEATHER,
     "grid_messages": schemas.GRID_MESSAGES,
-    "api_pages": schemas.API_PAGES,
     "stream_records": schemas.STREAM_RECORDS,
     "history_rows": schemas.HISTORY_ROWS,
     "catalog_columns": schemas.CATALOG_COLUMNS,
@@ -30,7 +29,10 @@ _SCHEMAS = {
 
 
 class Landing:
-    """The landed tables in ``folder``. Derived layers are plans, so each report prunes them to what it reads."""
+    """The landed tables in ``folder``. Derived layers are plans, so each report prunes them to what it reads.
+
+    If ``folder`` is the root of a lake, the layers that the jobs have stored there are read instead of derived.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = configure(spark)
@@ -40,49 +42,52 @@ class Landing:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return Table(_SCHEMAS[name]).read(self.spark, self.path(name))
+        return self.stored(name) or Table(_SCHEMAS[name]).read(self.spark, self.path(name))
+
+    def stored(self, name: str) -> DataFrame | None:
+        lake = Lake(self.folder)
+        return lake.read(self.spark, name) if lake.holds(self.spark, name) else None
 
     @cached_property
     def readings(self) -> DataFrame:
-        return readings.refine_readings(self.table("raw_readings"))
+        return self.stored("refine_readings") or readings.refine_readings(self.table("raw_readings"))
 
     @cached_property
     def whereabouts(self) -> DataFrame:
-        """The readings with their resends still in: enough to tell where weather is needed, at no shuffle."""
-        return readings.standardise(self.table("raw_readings"))
+        """The readings, perhaps with their resends still in: enough to tell where weather is needed, at no shuffle."""
+        return self.stored("refine_readings") or readings.standardise(self.table("raw_readings"))
 
     @cached_property
     def stations(self) -> DataFrame:
-        return dimensions.dim_station(self.readings)
+        return self.stored("dim_station") or dimensions.dim_station(self.readings)
 
     @cached_property
     def hourly(self) -> DataFrame:
         return readings.hourly_means(self.readings)
 
     @cached_property
-    def weather(self) -> DataFrame:
-        return weather.refine_weather(self.table("raw_weather"))
-
-    @cached_property
-    def wide(self) -> DataFrame:
-        return weather.weather_wide(self.weather)
-
-    @cached_property
-    def cells(self) -> DataFrame:
-        """The grid's cells. Deduplication removes none, so it is skipped."""
-        return weather.grid_cells(weather.typed_weather(self.table("raw_weather")))
+    def forecasts(self) -> weather.Forecasts:
+        if stored := self.stored("refine_weather"):
+            return weather.Forecasts(stored)
+        # Deduplication removes no cell and no cycle, so listing those can do without it.
+        raw = self.table("raw_weather")
+        return weather.Forecasts(weather.refine_weather(raw), outline=weather.typed_weather(raw))
 
     @cached_property
     def history(self) -> DataFrame:
-        return history.refine_history(self.table("history_rows"))
+        return self.stored("refine_history") or history.refine_history(self.table("history_rows"))
 
     @cached_property
     def fact(self) -> DataFrame:
-        return fact.curated_fact(self.readings, self.wide, whereabouts=self.whereabouts)
+        return self.stored("curated_fact") or fact.curated_fact(
+            self.readings, self.forecasts, whereabouts=self.whereabouts
+        )
 
     @cached_property
     def station_hours(self) -> DataFrame:
-        return smoke.station_hours(self.readings, self.wide, self.whereabouts)
+        return self.stored("station_hour_weather") or smoke.station_hours(
+            self.readings, self.forecasts, self.whereabouts
+        )
 
 
 class Workspace(Landing):
@@ -108,7 +113,7 @@ class Workspace(Landing):
 
     def store_weather(self) -> str:
         """Write the refined weather to the scratch lake, and return its location."""
-        self.lake.overwrite("refine_weather", self.weather)
+        self.lake.overwrite("refine_weather", self.forecasts.weather)
         return self.lake.path("refine_weather")
 
     def store_refined_layer(self) -> list[str]:

@@ -32,5 +32,5 @@ def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_hours(work: Workspace) -> str:
-    training.STATION_HOURS.overwrite(work.station_hours, work.output("station_hours"))
-    return work.output("station_hours")
+    work.lake.overwrite("station_hour_weather", work.station_hours)
+    return work.lake.path("station_hour_weather")

@@ -34,12 +34,12 @@ def refine_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refined weather with one row per cell, forecast time and cycle, and a column per variable."""
-    return Landing(spark, data_dir).wide
+    return Landing(spark, data_dir).forecasts.wide()
 
 
 def wind_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wind speed and direction for every cell and forecast."""
-    return weather.wind_vectors(Landing(spark, data_dir).wide)
+    return weather.wind_vectors(Landing(spark, data_dir).forecasts)
 
 
 def hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,10 +38,10 @@ def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def smoke_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The air from each hazardous hour, followed through the forecast wind for up to twelve hours."""
     landing = Landing(spark, data_dir)
-    return plumes.smoke_trajectories(landing.station_hours, landing.wide)
+    return plumes.smoke_trajectories(landing.station_hours, landing.forecasts)
 
 
 def plume_concentration_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PM2.5 that smoke plumes are expected to bring to each grid cell in the next twelve hours."""
     landing = Landing(spark, data_dir)
-    return plumes.plume_forecast(landing.station_hours, landing.wide)
+    return plumes.plume_forecast(landing.station_hours, landing.forecasts)

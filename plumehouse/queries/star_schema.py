@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from plumehouse.functions.times import utc_literal
 from plumehouse.jobs import catalog, curate, ingest, refresh
 from plumehouse.plans import dimensions, readings
+from plumehouse.plans.fact import Interpolation
 from plumehouse.plans.fact import curated_fact as fact_rows
 from plumehouse.queries.landing import RUN_DATE, Landing, Workspace
 from plumehouse.schemas import BOOLEAN, REFINED_READINGS, columns
@@ -23,7 +24,7 @@ from plumehouse.sources.table import Table
 def curated_fact(spark: SparkSession, data_dir: str, variable: str = "temp_2m") -> DataFrame:
     """The stored fact table: every reading with the forecast interpolated from its four nearest cells."""
     work = Workspace(spark, data_dir)
-    curate.build_fact(spark, *work.store_refined_layer(), work.lake.path("curated_fact"), variable)
+    curate.build_fact(spark, *work.store_refined_layer(), work.lake.path("curated_fact"), Interpolation(variable))
     return work.lake.read(spark, "curated_fact")
 
 
@@ -57,12 +58,12 @@ def station_position_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_join(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The fact table with the attributes of its station, date and pollutant."""
     landing = Landing(spark, data_dir)
-    refined = materialize(landing.readings)
+    refined = landing.stored("refine_readings") or materialize(landing.readings)
     fact, stations, dates = side_by_side(
         spark,
-        lambda: fact_rows(refined, landing.wide),
-        lambda: materialize(dimensions.dim_station(refined)),
-        lambda: materialize(dimensions.dim_date(refined, run_date)),
+        lambda: landing.stored("curated_fact") or fact_rows(refined, landing.forecasts),
+        lambda: landing.stored("dim_station") or materialize(dimensions.dim_station(refined)),
+        lambda: landing.stored("dim_date") or materialize(dimensions.dim_date(refined, run_date)),
     )
     return dimensions.star_join(fact, stations, dates, dimensions.dim_pollutant(spark))
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plumehouse.plans.dimensions import dim_pollutant
 from plumehouse.queries.landing import Landing
+from plumehouse.sources.filesystem import leaves_cores_idle
 from plumehouse.sources.scratch import scratch_folder
 from plumehouse.streaming import alerts, archive, incidents, monitoring, unique
 from plumehouse.streaming.consumer import Consumer, await_all
@@ -48,7 +49,7 @@ def guideline_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_wind_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hazard alert with the speed and heading of the wind there."""
-    consumer = _consume(spark, data_dir, alerts.start_wind_alerts, Landing(spark, data_dir).weather)
+    consumer = _consume(spark, data_dir, alerts.start_wind_alerts, Landing(spark, data_dir).forecasts)
     return alerts.read_wind_alerts(spark, consumer)
 
 
@@ -91,10 +92,11 @@ def metric_alarms_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_records(spark, Landing(spark, data_dir).path("stream_records"))
+    path = Landing(spark, data_dir).path("stream_records")
+    return read_records(spark, path, spread=leaves_cores_idle(spark, path))
 
 
-def _consume(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *tables: DataFrame) -> Consumer:
+def _consume(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *inputs: object) -> Consumer:
     consumer = Consumer(scratch_folder(spark, "consumer"))
-    await_all(start(_records(spark, data_dir), consumer, *tables))
+    await_all(start(_records(spark, data_dir), consumer, *inputs))
     return consumer

@@ -120,6 +120,18 @@ FACT = columns(
     region=STRING,
     event_date=STRING,
 )
+STATION_HOURS = columns(
+    station_id=STRING,
+    hour_start=TIMESTAMP,
+    latitude=DOUBLE,
+    longitude=DOUBLE,
+    pm25=DOUBLE,
+    pm25_max=DOUBLE,
+    wind_u_10m=DOUBLE,
+    wind_v_10m=DOUBLE,
+    wind_speed=DOUBLE,
+    temp_2m=DOUBLE,
+)
 DIM_STATION = columns(
     station_id=STRING,
     name=STRING,

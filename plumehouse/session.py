@@ -22,37 +22,51 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-CLUSTER_SETTINGS = {
+# Applied unless the session has made its own choice.
+PREFERRED_SETTINGS = {
     # A day of sequence numbers does not fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Join keys are parsed from text. Inferred null checks on them would be pushed to the scan, and parse it again.
+    "spark.sql.constraintPropagation.enabled": "false",
+    # Sensor rows compress to a dozen bytes, so the default megabyte is already a long task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.driver.memory": "12g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xms4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -Xms4g",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Opening and listing local files is cheap, so small files are split and folders are listed without a job.
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # With one class loader for all queries and tasks, generated code is compiled once.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The default manager starts several processes for each local file that it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session made elsewhere, and return it."""
-    for key, value in REQUIRED_SETTINGS.items():
+    """Apply the library's settings to a session made elsewhere, and return it."""
+    unset = {key: value for key, value in PREFERRED_SETTINGS.items() if spark.conf.get(key, None) is None}
+    for key, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(key, value)
     return spark
 
 
 def cluster_session(app_name: str = "plumehouse") -> SparkSession:
     """A session whose master, size and ``spark.checkpoint.dir`` come from ``spark-submit``."""
-    return configure(SparkSession.builder.appName(app_name).config(map=CLUSTER_SETTINGS).getOrCreate())
+    return configure(SparkSession.builder.appName(app_name).getOrCreate())
 
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -14,9 +14,12 @@ from plumehouse.sources.table import Table
 
 RAW_READINGS = Table(schemas.columns(schemas.RAW_READINGS, ingest_date=schemas.DATE), ("ingest_date",))
 RAW_WEATHER = Table(schemas.RAW_WEATHER, ("cycle_date", "cycle_hour"), format="json", compression="none")
+HISTORY_ROWS = Table(schemas.HISTORY_ROWS)
 REFINED_READINGS = Table(schemas.REFINED_READINGS)
 REFINED_WEATHER = Table(schemas.REFINED_WEATHER, ("cycle_date", "cycle_hour"))
+REFINED_HISTORY = Table(schemas.REFINED_HISTORY, ("year", "month"))
 FACT = Table(schemas.FACT, ("event_date", "region"))
+STATION_HOURS = Table(schemas.STATION_HOURS)
 DIM_STATION = Table(schemas.DIM_STATION)
 DIM_DATE = Table(schemas.DIM_DATE)
 DIM_POLLUTANT = Table(schemas.DIM_POLLUTANT)
@@ -31,9 +34,12 @@ class Entry(NamedTuple):
 LAYOUT = {
     "raw_readings": Entry("raw/readings", RAW_READINGS),
     "raw_weather": Entry("raw/weather", RAW_WEATHER),
+    "history_rows": Entry("raw/history", HISTORY_ROWS),
     "refine_readings": Entry("refined/readings", REFINED_READINGS),
     "refine_weather": Entry("refined/weather", REFINED_WEATHER),
+    "refine_history": Entry("refined/history", REFINED_HISTORY),
     "curated_fact": Entry("curated/fact", FACT),
+    "station_hour_weather": Entry("curated/station_hours", STATION_HOURS),
     "dim_station": Entry("curated/dim_station", DIM_STATION),
     "dim_date": Entry("curated/dim_date", DIM_DATE),
     "dim_pollutant": Entry("curated/dim_pollutant", DIM_POLLUTANT),
@@ -53,9 +59,12 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.root}/{LAYOUT[name].folder}"
 
+    def holds(self, spark: SparkSession, name: str) -> bool:
+        return name in LAYOUT and Location(spark, self.path(name)).exists()
+
     def stored(self, spark: SparkSession) -> list[str]:
         """The names of the tables that have been written."""
-        return [name for name in LAYOUT if Location(spark, self.path(name)).exists()]
+        return [name for name in LAYOUT if self.holds(spark, name)]
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return LAYOUT[name].table.read(spark, self.path(name))

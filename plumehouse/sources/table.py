@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -73,7 +73,7 @@ class Table:
         return written.get["rows"]
 
 
-def days_in(rows: DataFrame, column: str) -> list[date | None]:
+def days_in(rows: DataFrame, column: Column | str) -> list[date | None]:
     """The distinct values of a date column, for choosing partitions. The calendar bounds their number."""
     return [day for (day,) in rows.select(column).distinct().collect()]
 

@@ -15,7 +15,7 @@ from plumehouse.operators.temporal import as_of_join
 from plumehouse.plans import stream_records
 from plumehouse.plans.cells import nearest_cells
 from plumehouse.plans.readings import has_position, positions
-from plumehouse.plans.weather import WIND, current_conditions, grid_cells, weather_wide, wind_components, with_wind
+from plumehouse.plans.weather import WIND, Forecasts, current_conditions, wind_components
 from plumehouse.schemas import BIGINT, CELL, DOUBLE, ENVELOPE, POSITION, STRING, TIMESTAMP, columns
 from plumehouse.session import side_by_side
 from plumehouse.sources.table import Table
@@ -52,15 +52,15 @@ def read_guideline_alerts(spark: SparkSession, consumer: Consumer) -> DataFrame:
     return EXCEEDANCES.read_if_present(spark, consumer.path("exceedances"))
 
 
-def start_wind_alerts(records: DataFrame, consumer: Consumer, weather: DataFrame) -> StreamingQuery:
+def start_wind_alerts(records: DataFrame, consumer: Consumer, forecasts: Forecasts) -> StreamingQuery:
     """Append every hazard alert with the wind last forecast for its nearest cell, or nulls.
 
-    The refined ``weather`` is prepared once, at the start; restart the consumer to pick up a new cycle.
+    The ``forecasts`` are prepared once, at the start; restart the consumer to pick up a new cycle.
     """
     cells, winds = side_by_side(
         records.sparkSession,
-        lambda: consumer.keep(grid_cells(weather), "cells"),
-        lambda: consumer.keep(current_conditions(with_wind(weather_wide(weather)), WIND), "winds"),
+        lambda: consumer.keep(forecasts.cells(), "cells"),
+        lambda: consumer.keep(current_conditions(forecasts.having(WIND)), "winds"),
     )
     u, v = wind_components()
 

@@ -20,11 +20,20 @@ ARRIVAL_ORDER = ["arrived_at", "sequence_number"]
 
 
 def read_records(
-    spark: SparkSession, path: str, starting_at: datetime | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    starting_at: datetime | None = None,
+    files_per_batch: int | None = None,
+    spread: bool = False,
 ) -> DataFrame:
-    """The live records that arrived from ``starting_at`` on, by default all. Restarts must name the same start."""
+    """The live records that arrived from ``starting_at`` on, by default all. Restarts must name the same start.
+
+    Decoding a record costs far more than moving it. So where batches come in few files, ``spread`` them over all cores.
+    """
     records = _file_stream(spark, path, schemas.STREAM_RECORDS, files_per_batch)
-    return records if starting_at is None else records.where(F.col("arrived_at") >= utc_literal(starting_at))
+    if starting_at is not None:
+        records = records.where(F.col("arrived_at") >= utc_literal(starting_at))
+    return records.repartition(spark.sparkContext.defaultParallelism) if spread else records
 
 
 def read_metric_points(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
