@@ -7,13 +7,15 @@ import json
 import logging
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass
 from datetime import date, datetime
-from typing import get_args, get_type_hints
+from typing import Any, get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plumehouse import queries
 from plumehouse.jobs import archive, catalog, curate, history, incremental, ingest, quality, refine, refresh, training
+from plumehouse.plans.weather import Forecasts
 from plumehouse.session import cluster_session, local_session
 from plumehouse.sources.lake import LAYOUT, Lake
 from plumehouse.streaming import alerts, incidents, monitoring, unique
@@ -28,6 +30,7 @@ JOBS = [
     ingest.decode_all_cycles,
     ingest.land_raw_readings,
     ingest.land_raw_weather,
+    ingest.land_archived_readings,
     refine.refine_readings,
     refine.refine_weather,
     refine.replace_weather_cycles,
@@ -82,7 +85,7 @@ def _parser() -> ArgumentParser:
     _add_jobs(commands.add_parser("job", help="run a batch job and print its report"))
     _add_consumers(commands.add_parser("stream", help="run a stream consumer"))
 
-    query = commands.add_parser("query", help="compute a data product from a folder of landed tables")
+    query = commands.add_parser("query", help="compute a data product from landed tables or a stored lake")
     names = query.add_subparsers(required=True, metavar="QUERY")
     for name, function in queries.by_name().items():
         one = _described(names, name, function, _run_query)
@@ -97,7 +100,7 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _described(choices, name: str, function: Callable, run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
+def _described(choices, name: str, function: Callable, run: Callable) -> ArgumentParser:
     description = inspect.getdoc(function).replace("``", "")
     parser = choices.add_parser(name, help=description.splitlines()[0], description=description)
     parser.set_defaults(function=function, run=run)
@@ -105,15 +108,21 @@ def _described(choices, name: str, function: Callable, run: Callable[[SparkSessi
 
 
 def _add_jobs(parser: ArgumentParser) -> None:
-    """Each job's parameters become its options."""
     names = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
-        one, hints = _described(names, job.__name__, job, _run_job), get_type_hints(job)
-        for name, parameter in _job_parameters(job).items():
-            kind = (get_args(hints[name]) or [hints[name]])[0]
-            reader = {"type": kind.fromisoformat if kind in (date, datetime) else kind}
-            given = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-            one.add_argument(_option(name), **({"action": BooleanOptionalAction} if kind is bool else reader), **given)
+        _add_parameters(_described(names, job.__name__, job, _run_job), job)
+
+
+def _add_parameters(parser: ArgumentParser, function: Callable) -> None:
+    """Each parameter becomes an option. A dataclass becomes an option per field."""
+    for name, (kind, default) in _parameters(function).items():
+        given = {"required": True} if default is inspect.Parameter.empty else {"default": default}
+        if is_dataclass(kind):
+            _add_parameters(parser, kind)
+        elif kind is bool:
+            parser.add_argument(_option(name), action=BooleanOptionalAction, **given)
+        else:
+            parser.add_argument(_option(name), type=kind.fromisoformat if kind in (date, datetime) else kind, **given)
 
 
 def _add_consumers(parser: ArgumentParser) -> None:
@@ -125,7 +134,7 @@ def _add_consumers(parser: ArgumentParser) -> None:
         for table in tables:
             of_records[-1].add_argument(_option(table), required=True, help="where that table is stored")
     alarms = _described(names, "metric_alarms", monitoring.start_metric_alarms, _run_alarms)
-    alarms.add_argument("--rules", type=_alarm_rules, default=monitoring.ALARM_RULES, help="a JSON list of rule objects")
+    alarms.add_argument("--rules", type=_alarm_rules, default=monitoring.ALARM_RULES, help="a JSON list of rules")
     for one in [*of_records, alarms]:
         one.add_argument("source", help="the folder in which the stream's Parquet files land")
         one.add_argument("folder", help="where the consumer keeps its tables and its progress")
@@ -133,6 +142,7 @@ def _add_consumers(parser: ArgumentParser) -> None:
         one.add_argument("--files-per-batch", type=int)
     for one in of_records:
         one.add_argument("--starting-at", type=datetime.fromisoformat, help="skip what arrived before this time")
+        one.add_argument("--spread", action="store_true", help="decode each batch on all cores, however few its files")
 
 
 def _add_result_options(parser: ArgumentParser) -> None:
@@ -144,8 +154,21 @@ def _option(name: str) -> str:
     return "--" + name.replace("_", "-")
 
 
-def _job_parameters(job: Callable) -> dict[str, inspect.Parameter]:
-    return {name: parameter for name, parameter in inspect.signature(job).parameters.items() if name != "spark"}
+def _parameters(function: Callable) -> dict[str, tuple[type, Any]]:
+    """The type and default of every parameter but the session. An optional type counts as the plain one."""
+    hints = get_type_hints(function)
+    return {
+        name: ((get_args(hints[name]) or [hints[name]])[0], parameter.default)
+        for name, parameter in inspect.signature(function).parameters.items()
+        if name != "spark"
+    }
+
+
+def _arguments(function: Callable, args: Namespace) -> dict[str, Any]:
+    return {
+        name: kind(**_arguments(kind, args)) if is_dataclass(kind) else getattr(args, name)
+        for name, (kind, _) in _parameters(function).items()
+    }
 
 
 def _alarm_rules(text: str) -> list[monitoring.AlarmRule]:
@@ -153,12 +176,13 @@ def _alarm_rules(text: str) -> list[monitoring.AlarmRule]:
 
 
 def _run_job(spark: SparkSession, args: Namespace) -> None:
-    print(json.dumps(args.function(spark, **{name: getattr(args, name) for name in _job_parameters(args.function)})))
+    print(json.dumps(args.function(spark, **_arguments(args.function, args))))
 
 
 def _run_consumer(spark: SparkSession, args: Namespace) -> None:
-    tables = [LAYOUT[name].table.read(spark, getattr(args, name)) for name in args.tables]
-    await_all(args.function(_records(spark, args), Consumer(args.folder, args.every), *tables))
+    tables = {name: LAYOUT[name].table.read(spark, getattr(args, name)) for name in args.tables}
+    inputs = [Forecasts(rows) if name == "refine_weather" else rows for name, rows in tables.items()]
+    await_all(args.function(_records(spark, args), Consumer(args.folder, args.every), *inputs))
 
 
 def _run_fanout(spark: SparkSession, args: Namespace) -> None:
@@ -182,7 +206,7 @@ def _run_sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_records(spark, args.source, args.starting_at, args.files_per_batch)
+    return read_records(spark, args.source, args.starting_at, args.files_per_batch, args.spread)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:

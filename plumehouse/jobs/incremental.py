@@ -48,7 +48,9 @@ CURRENT_READINGS = Table(
 
 
 @job
-def merge_new_readings(spark: SparkSession, raw_readings: str, refined_readings: str, state: str, now: datetime) -> Report:
+def merge_new_readings(
+    spark: SparkSession, raw_readings: str, refined_readings: str, state: str, now: datetime
+) -> Report:
     """Catch the refined readings up with all runs that are due by ``now``, and log each run under ``state``.
 
     The last logged run marks how far the input is processed. The log is written last, and everything goes to folders
@@ -56,6 +58,8 @@ def merge_new_readings(spark: SparkSession, raw_readings: str, refined_readings:
     """
     logged = read_run_log(spark, state).agg(F.count("*"), F.max(F.unix_micros("run_at")), F.max("table_rows"))
     batch, mark_micros, rows_before = logged.first()
+    if batch and not Location(spark, f"{refined_readings}/batch=0").exists():
+        raise ValueError(f"{refined_readings} was rebuilt since the last merge; start again with a new state folder")
     mark = None if mark_micros is None else EPOCH + mark_micros * MICROSECOND
     last_due = as_utc(now) - (as_utc(now) - EPOCH - RUN_OFFSET) % RUN_INTERVAL
 

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from plumehouse import schemas
 from plumehouse.jobs import Report, job, log
-from plumehouse.plans import api_pages, messages
+from plumehouse.plans import api_pages, messages, stream_records
 from plumehouse.schemas import BIGINT, INT, STRING, TIMESTAMP, columns
 from plumehouse.session import shuffle_partitions, side_by_side
 from plumehouse.sources import lake
 from plumehouse.sources.filesystem import leaves_cores_idle
 from plumehouse.sources.table import Table
+from plumehouse.streaming.archive import read_archive
+from plumehouse.streaming.consumer import Consumer
 
 API_PAGES = Table(schemas.API_PAGES)
 GRID_MESSAGES = Table(schemas.GRID_MESSAGES)
@@ -89,6 +91,14 @@ def land_raw_readings(spark: SparkSession, delivery: str, raw_readings: str) ->
     return {"rows_written": lake.RAW_READINGS.overwrite(rows, raw_readings)}
 
 
+@job
+def land_archived_readings(spark: SparkSession, archive: str, raw_readings: str, since: date | None = None) -> Report:
+    """Bring the stream's archive into the raw readings layer, replacing its days of arrival from ``since`` on."""
+    archived = read_archive(spark, Consumer(archive))
+    rows = stream_records.archived_readings(archived.where(F.col("ingest_date") >= since) if since else archived)
+    return {"rows_written": lake.RAW_READINGS.overwrite_partitions(rows, raw_readings)}
+
+
 def _decode(chosen: DataFrame, raw_weather: str) -> Report:
     outcomes, points = side_by_side(
         chosen.sparkSession,

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumehouse.functions.times import utc_literal
@@ -47,7 +47,7 @@ def train_next_day_model(spark: SparkSession, hours: str, model: str, prediction
     """Learn to predict PM2.5 one day ahead, and report its error beside that of assuming no change."""
     examples = materialize(next_day.examples(lake.STATION_HOURS.read(spark, hours)))
     next_day.train(examples, split).save(spark, model)
-    scored = next_day.predict(examples.where(F.col("hour_start") >= utc_literal(split)), LinearModel.load(spark, model))
+    scored = next_day.predict(_held_out(examples, split), LinearModel.load(spark, model))
     return {"rows_written": NEXT_DAY_PREDICTIONS.overwrite(scored, predictions), **next_day.errors(scored)}
 
 
@@ -57,7 +57,7 @@ def train_hazard_risk_model(spark: SparkSession, hours: str, model: str, predict
     examples = materialize(hazard_risk.examples(lake.STATION_HOURS.read(spark, hours)))
     training = hazard_risk.training_examples(examples, split)
     hazard_risk.train(training).save(spark, model)
-    scored = hazard_risk.predict(examples.where(F.col("hour_start") >= utc_literal(split)), LinearModel.load(spark, model))
+    scored = hazard_risk.predict(_held_out(examples, split), LinearModel.load(spark, model))
     return {"rows_written": HAZARD_RISKS.overwrite(scored, predictions), **hazard_risk.quality(scored, training)}
 
 
@@ -72,3 +72,7 @@ def cluster_stations(
     found = MEAN_PROFILES.overwrite(profiles.mean_profiles(assigned), mean_profiles)
     members = profiles.with_distances(assigned, MEAN_PROFILES.read(spark, mean_profiles))
     return {"clusters": found, "rows_written": STATION_CLUSTERS.overwrite(members, station_clusters)}
+
+
+def _held_out(examples: DataFrame, split: datetime) -> DataFrame:
+    return examples.where(F.col("hour_start") >= utc_literal(split))

@@ -61,7 +61,8 @@ def examples(hours: DataFrame) -> DataFrame:
         F.max(rise).alias("area_max_rise"),
         F.avg(hazardous).alias("area_hazardous_share"),
     )
-    return join_summary(own.where(~is_hazardous_hour()), around, area).select(*STATION_HOUR, "became_hazardous", *FEATURES)
+    harmless = join_summary(own.where(~is_hazardous_hour()), around, area)
+    return harmless.select(*STATION_HOUR, "became_hazardous", *FEATURES)
 
 
 def training_examples(known: DataFrame, until: datetime) -> DataFrame:

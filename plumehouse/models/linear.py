@@ -26,7 +26,7 @@ class LinearModel:
     def fit(
         cls, estimator: LinearRegression | LogisticRegression, rows: DataFrame, features: Sequence[str], label: Column
     ) -> LinearModel:
-        vectors = rows.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
+        vectors = rows.select(array_to_vector(F.array(*features)), label.cast("double")).toDF("features", "label")
         fitted = estimator.fit(vectors)
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 

@@ -41,7 +41,7 @@ def daily_profiles(hourly: DataFrame, stations: DataFrame, min_days: int = 4) ->
 
 
 def assign_clusters(profiles: DataFrame, clusters: int = 4) -> DataFrame:
-    """Add each profile's ``cluster``, by k-means run to convergence. ``profiles`` is read often, so should be stored."""
+    """Add each profile's ``cluster``, by k-means run to convergence. Store ``profiles``: it is read often."""
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
@@ -59,4 +59,5 @@ def mean_profiles(assigned: DataFrame) -> DataFrame:
 def with_distances(assigned: DataFrame, means: DataFrame) -> DataFrame:
     """Each station with the Euclidean distance from its profile to its cluster's mean."""
     squares = [F.pow(F.col("profile")[hour] - F.col("mean_profile")[hour], 2) for hour in range(HOURS_PER_DAY)]
-    return assigned.join(means, "cluster").select("station_id", "level", "cluster", F.sqrt(sum(squares)).alias("distance"))
+    distance = F.sqrt(sum(squares)).alias("distance")
+    return assigned.join(means, "cluster").select("station_id", "level", "cluster", distance)

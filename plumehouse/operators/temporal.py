@@ -82,7 +82,8 @@ def nearest_candidates(wanted: DataFrame, versions: DataFrame, keys: Sequence[st
     ``time`` and the other columns of ``versions``, which has one row per key and time. ``closest`` picks among them.
     """
     version = F.struct(time, *[name for name in versions.columns if name != time and name not in keys])
-    timeline = versions.select(*keys, slot_of(time).alias("slot"), version.alias("_version")).unionByName(
+    timed = versions.where(F.col(time).isNotNull())
+    timeline = timed.select(*keys, slot_of(time).alias("slot"), version.alias("_version")).unionByName(
         wanted.select(*keys, "slot"), allowMissingColumns=True
     )
     slots = timeline.groupBy(*keys, "slot").agg(

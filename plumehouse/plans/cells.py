@@ -29,7 +29,8 @@ def nearest_cells(
     """The nearest cells of each of the distinct ``places``, ranked and weighted. Columns of ``cells`` come along."""
     ranked = spatial.nearest(places, POSITION, cells, CELL, count, SEARCH_RADIUS_DEGREES, wrap)
     extras = [name for name in cells.columns if name not in CELL]
-    return ranked.select(*POSITION, F.col("rank").alias("cell_rank"), *CELL, "dist_deg", "distance_km", "weight", *extras)
+    rank = F.col("rank").alias("cell_rank")
+    return ranked.select(*POSITION, rank, *CELL, "dist_deg", "distance_km", "weight", *extras)
 
 
 def nearest_cells_wrapped(places: DataFrame, cells: DataFrame) -> DataFrame:

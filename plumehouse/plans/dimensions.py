@@ -40,8 +40,8 @@ def dim_date(readings: DataFrame, run_date: date) -> DataFrame:
     """Every day from the first reading to the day after the last; without readings, to the day after ``run_date``."""
     first = F.coalesce(F.min("timestamp").cast("date"), F.lit(DEFAULT_FIRST_DAY))
     last = F.coalesce(F.max("timestamp").cast("date"), F.lit(run_date))
-    days = readings.agg(F.sequence(first, F.date_add(last, 1)).alias("days")).select(F.explode("days").alias("full_date"))
-    return days.select(
+    span = readings.agg(F.sequence(first, F.date_add(last, 1)).alias("days"))
+    return span.select(F.explode("days").alias("full_date")).select(
         F.col("full_date").cast("string").alias("date_key"),
         "full_date",
         F.year("full_date").alias("year"),
@@ -101,6 +101,8 @@ def star_join(fact: DataFrame, stations: DataFrame, dates: DataFrame, pollutants
         "health_category",
     )
     own = ["record_id", "station_id", "parameter", "actual_value", "unit", "forecast_value", "event_date", "region"]
-    joined = fact.join(station, "station_id", "left").join(day, "event_date", "left").join(pollutant, "parameter", "left")
+    joined = (
+        fact.join(station, "station_id", "left").join(day, "event_date", "left").join(pollutant, "parameter", "left")
+    )
     exceeds = F.when(air.in_standard_unit(), F.col("actual_value") > F.col("safe_threshold"))
     return joined.select(*own, *station.columns[1:], *day.columns[1:], *pollutant.columns[1:], exceeds.alias("exceeds"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumehouse.functions import air
@@ -71,6 +73,34 @@ def quarantine(raw: DataFrame) -> DataFrame:
     return rejected.groupBy(*HISTORY_ROWS.names, "reason").agg(F.count("*").alias("copies"))
 
 
+def column_profile(raw: DataFrame) -> DataFrame:
+    """For each text column, how many values are missing and how many don't fit the type that it is meant to have.
+
+    The quarantine names only a row's first fault, and none in the optional columns. This counts all, in one scan.
+    """
+    meant = {
+        "location_id": ("bigint", parse_integer),
+        "sensors_id": ("bigint", parse_integer),
+        "datetime": ("timestamp", partial(parse_instant, zone_required=True)),
+        "lat": ("double", parse_number),
+        "lon": ("double", parse_number),
+        "value": ("double", parse_number),
+    }
+
+    def profile(name: str) -> Column:
+        text = F.col(name)
+        type_name, parse = meant.get(name, ("string", lambda same: same))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(type_name).alias("meant_type"),
+            F.count("*").alias("total_rows"),
+            F.count_if(text.isNull() | (text == "")).alias("missing_rows"),
+            F.count_if((text != "") & parse(text).isNull()).alias("unreadable_rows"),
+        )
+
+    return raw.agg(F.array(*map(profile, HISTORY_ROWS.names)).alias("columns")).select(F.inline("columns"))
+
+
 def union_with_live(history: DataFrame, readings: DataFrame) -> DataFrame:
     """One series of archived and live readings, in the live feed's terms. Where they overlap, live wins."""
     archived = history.withColumns({"location": F.concat(F.lit("loc_"), "location_id"), **air.standard_units()})

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumehouse.functions import air
+from plumehouse.functions import air, air_index
 from plumehouse.functions.times import HOUR, period_number
 from plumehouse.functions.values import settled, weighted_mean
 from plumehouse.operators.lookup import join_summary
@@ -33,6 +33,29 @@ def rolling_day_means(hourly: DataFrame, min_hours: int = 18) -> DataFrame:
     return windowed.select("station_id", "parameter", "hour_start", "hours_present", "mean_24h", exceeds)
 
 
+def daily_index(hourly: DataFrame, min_hours: int = 18) -> DataFrame:
+    """Each station's air quality index per UTC day: the worse of the particulates that have ``min_hours`` hours."""
+
+    def daily_mean(parameter: str) -> Column:
+        level = F.when(F.col("parameter") == parameter, F.col("mean_value"))
+        return F.when(F.count(level) >= min_hours, F.avg(level)).alias(parameter)
+
+    index = F.greatest("pm25_index", "pm10_index")
+    return (
+        hourly.where(air.is_particulate())
+        .groupBy("station_id", F.to_date("hour_start").alias("day"))
+        .agg(*map(daily_mean, air.PARTICULATES))
+        .dropna(how="all", subset=air.PARTICULATES)
+        .withColumns({f"{name}_index": air_index.sub_index(name, F.col(name)) for name in air.PARTICULATES})
+        .select(
+            "*",
+            index.alias("aqi"),
+            air_index.category(index).alias("category"),
+            F.when(index == F.col("pm25_index"), "pm25").otherwise("pm10").alias("main_pollutant"),
+        )
+    )
+
+
 def latest_per_parameter(readings: DataFrame, count: int = 50) -> DataFrame:
     """The newest readings of each pollutant, by time of measurement."""
     candidates = timed(readings).where(air.is_pollutant())

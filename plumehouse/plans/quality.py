@@ -90,9 +90,8 @@ def distinct_counts(raw: DataFrame, windows: tuple[int, ...] = (1, 7)) -> DataFr
         "locations": F.xxhash64("location"),
         "distinct_readings": F.xxhash64(*READING_KEY, F.col("timestamp").isNull()),
     }
-    days = raw.groupBy(_ingest_date()).agg(
-        F.count("*").alias("records"), *[F.hll_sketch_agg(key, _SKETCH_BITS).alias(name) for name, key in counted.items()]
-    )
+    sketches = [F.hll_sketch_agg(key, _SKETCH_BITS).alias(name) for name, key in counted.items()]
+    days = raw.groupBy(_ingest_date()).agg(F.count("*").alias("records"), *sketches)
     uses = [
         F.struct(F.lit(length).alias("window_days"), F.lit(age).alias("age"))
         for length in windows
@@ -127,7 +126,8 @@ def payload_drift(records: DataFrame) -> DataFrame:
     expected = {field.name: declared_json_type(field.dataType) for field in READING}
     documents = open_records(records.distinct()).where(F.col("document").isNotNull())
     fields = F.try_variant_get("document", "$", "map<string, variant>")
-    shapes = documents.groupBy(F.map_entries(F.transform_values(fields, lambda _, value: json_type(value))).alias("sent"))
+    field_types = F.transform_values(fields, lambda _, value: json_type(value))
+    shapes = documents.groupBy(F.map_entries(field_types).alias("sent"))
     absent = F.transform(
         F.array_except(F.lit(list(expected)), "sent.key"),
         lambda name: F.struct(name.alias("key"), F.lit("missing").alias("value")),
@@ -152,7 +152,7 @@ def catalog_drift(declarations: DataFrame, written: Mapping[str, StructType]) ->
     real = literal_rows(
         declarations.sparkSession,
         columns(table_name=STRING, column_name=STRING, written_type=STRING),
-        [(name, field.name.lower(), field.dataType.simpleString()) for name, schema in written.items() for field in schema],
+        [(name, field.name.lower(), field.dataType.simpleString()) for name in written for field in written[name]],
     )
     declared = (
         declarations.where(F.col("table_name").isin(list(written)))

@@ -57,7 +57,8 @@ def spike_anomalies(hourly: DataFrame, min_hours: int = 12, z_limit: float = 3.0
     """The hourly means that lie more than ``z_limit`` standard deviations above their own previous 24 hours."""
     day_before = Window.partitionBy("station_id", "parameter").orderBy("hour").rangeBetween(-24, -1)
     scored = (
-        hourly.select("station_id", "parameter", "hour_start", "mean_value", period_number("hour_start", HOUR).alias("hour"))
+        hourly.select("station_id", "parameter", "hour_start", "mean_value")
+        .withColumn("hour", period_number("hour_start", HOUR))
         .withColumns(
             {
                 "baseline_hours": F.count("*").over(day_before),

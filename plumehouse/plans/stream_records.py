@@ -44,6 +44,13 @@ def route_for_archive(records: DataFrame) -> DataFrame:
     )
 
 
+def archived_readings(archived: DataFrame) -> DataFrame:
+    """The archived payloads as raw readings, numbered by their record. Unlike live alerts, these accept '151'."""
+    payloads = archived.where(F.col("destination") == "archive").withColumn("document", F.try_parse_json("payload"))
+    fields = payloads.withColumns(json_fields(F.col("document"), READING, quoted_numbers=True))
+    return fields.select(F.col("sequence_number").alias("record_id"), "arrived_at", *READING.names, "ingest_date")
+
+
 def hazard_alerts(decoded: DataFrame) -> DataFrame:
     """The hazardous readings, each with the subject and text of its notification."""
     wording = {

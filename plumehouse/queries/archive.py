@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumehouse.jobs import history as jobs
 from plumehouse.plans import history_reports
-from plumehouse.plans.history import union_with_live
+from plumehouse.plans.history import column_profile, union_with_live
 from plumehouse.queries.landing import Landing, Workspace
 from plumehouse.sources.lake import HISTORY_ROWS
 
@@ -25,6 +25,11 @@ def history_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.QUARANTINE.read(spark, work.output("quarantine"))
 
 
+def history_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of each archive column are missing, or don't fit the column's intended type."""
+    return column_profile(Landing(spark, data_dir).table("history_rows"))
+
+
 def history_capped_copy(spark: SparkSession, data_dir: str, cap: int = jobs.EXTRACT_CAP) -> DataFrame:
     """A stored, repeatable extract of at most ``cap`` archive rows, still as text."""
     work = Workspace(spark, data_dir)

@@ -16,6 +16,11 @@ def rolling_day_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_reports.rolling_day_means(Landing(spark, data_dir).hourly)
 
 
+def air_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's daily air quality index, with its health category and the pollutant that sets it."""
+    return live_reports.daily_index(Landing(spark, data_dir).hourly)
+
+
 def latest_per_parameter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 newest readings of each pollutant."""
     return live_reports.latest_per_parameter(Landing(spark, data_dir).readings)

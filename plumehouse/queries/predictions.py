@@ -18,7 +18,7 @@ def pm25_next_day_model(spark: SparkSession, data_dir: str, split: datetime = da
 
 
 def hazard_risk_model(spark: SparkSession, data_dir: str, split: datetime = datetime(2026, 4, 2)) -> DataFrame:
-    """The risk of turning hazardous within six hours and the outcome, from ``split`` on, learned from the time before."""
+    """The risk of turning hazardous within six hours and the outcome, from ``split`` on, learned from before it."""
     work = Workspace(spark, data_dir)
     training.train_hazard_risk_model(spark, _store_hours(work), work.output("model"), work.output("risks"), split)
     return training.HAZARD_RISKS.read(spark, work.output("risks")).dropna(subset="became_hazardous")

@@ -89,16 +89,16 @@ def fact_late_refresh(spark: SparkSession, data_dir: str, split: datetime = date
     both = partitions_after_adding("true").join(before, "partition", "left").fillna(0, ["rows_before"])
     added = F.col("rows_after") - F.col("rows_before")
     action = F.when(F.col("rows_before") == 0, "created").when(added == 0, "untouched").otherwise("extended")
-    return both.select(
-        "partition.*", action.alias("action"), "rows_before", added.alias("rows_added"), "rows_after", "mean_forecast_value"
-    )
+    counts = ["rows_before", added.alias("rows_added"), "rows_after"]
+    return both.select("partition.*", action.alias("action"), *counts, "mean_forecast_value")
 
 
 def scheduled_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The stage log of one run of the whole batch chain, on a lake whose raw layer holds the landed weather."""
     work = Workspace(spark, data_dir)
     ingest.land_raw_weather(spark, work.path("raw_weather"), work.lake.path("raw_weather"))
-    run = refresh.scheduled_refresh(spark, work.path("grid_messages"), work.path("raw_readings"), work.lake.root, run_date)
+    inputs = work.path("grid_messages"), work.path("raw_readings")
+    run = refresh.scheduled_refresh(spark, *inputs, work.lake.root, run_date)
     return refresh.read_stage_log(spark, work.lake.root, run["run_id"])
 
 

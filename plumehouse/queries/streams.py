@@ -7,8 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from plumehouse.jobs import ingest, refine
 from plumehouse.plans.dimensions import dim_pollutant
-from plumehouse.queries.landing import Landing
+from plumehouse.queries.landing import Landing, Workspace
 from plumehouse.sources.filesystem import leaves_cores_idle
 from plumehouse.sources.scratch import scratch_folder
 from plumehouse.streaming import alerts, archive, incidents, monitoring, unique
@@ -23,6 +24,15 @@ def archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("sequence_number", "ingest_date", "destination", "payload")
 
 
+def refine_archived_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live stream's way into the batch layers: archived, landed as raw readings, and refined."""
+    work = Workspace(spark, data_dir)
+    raw_readings = work.lake.path("raw_readings")
+    ingest.land_archived_readings(spark, _consume(spark, data_dir, archive.start_archive).folder, raw_readings)
+    refine.refine_readings(spark, raw_readings, work.lake.path("refine_readings"))
+    return work.lake.read(spark, "refine_readings")
+
+
 def decode_stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable record once, as a typed reading."""
     return archive.read_decoded(spark, _consume(spark, data_dir, archive.start_decoding))

@@ -41,7 +41,10 @@ LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.driver.memory": "12g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -Xms4g",
+    "spark.driver.extraJavaOptions": (
+        "-Xms4g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m "
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Opening and listing local files is cheap, so small files are split and folders are listed without a job.
     "spark.sql.files.openCostInBytes": "128k",

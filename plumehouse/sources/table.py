@@ -28,6 +28,11 @@ class Table:
     format: str = "parquet"
     compression: str = "snappy"
 
+    @property
+    def write_options(self) -> dict[str, str]:
+        # Left to itself, the JSON writer would cut timestamps off after the millisecond.
+        return {"compression": self.compression, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The declared columns: surplus ones in the files are ignored, and absent ones are null."""
         return self._reader(spark).load(path).select(self.schema.names)
@@ -69,7 +74,7 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*self.partition_by)
-        writer.save(path, self.format, mode, compression=self.compression, **options)
+        writer.save(path, self.format, mode, **self.write_options, **options)
         return written.get["rows"]
 
 

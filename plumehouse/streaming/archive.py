@@ -40,7 +40,7 @@ def read_archive(spark: SparkSession, consumer: Consumer) -> DataFrame:
 
 
 def start_decoding(records: DataFrame, consumer: Consumer) -> StreamingQuery:
-    """Append every record once as a typed reading. Unreadable ones are quarantined, as they came, in the same commit."""
+    """Append every record once as a typed reading. Unreadable ones are quarantined unchanged, in the same commit."""
     decoded = stream_records.decode_all(once_per_record(records)).withColumns(
         {"data": F.when(~F.col("readable"), F.col("data")), "ingest_date": F.to_date("arrived_at")}
     )

@@ -32,7 +32,7 @@ class Consumer:
     def append(self, rows: DataFrame, table: Table, name: str) -> StreamingQuery:
         """Append to a table through the file sink, whose commit log shows readers each batch exactly once."""
         writer = rows.select(table.schema.names).writeStream.format(table.format).partitionBy(*table.partition_by)
-        return self._start(rows.sparkSession, writer.options(path=self.path(name), compression=table.compression))
+        return self._start(rows.sparkSession, writer.options(path=self.path(name), **table.write_options))
 
     def for_each_batch(
         self, rows: DataFrame, process: Callable[[DataFrame, int], None], mode: str = "append"

@@ -64,7 +64,7 @@ def read_hazard_episodes(spark: SparkSession, consumer: Consumer) -> DataFrame:
 
 
 def start_alert_state(records: DataFrame, consumer: Consumer) -> StreamingQuery:
-    """Append a transition whenever a particulate series turns hazardous or clears, and keep a table of active alerts."""
+    """Append a transition whenever a particulate series turns hazardous or clears, and list the active alerts."""
     in_time_order = Ordering.by_time(SERIES, "timestamp")
     hazardous, is_new = air.is_hazardous(), F.col("sequence_number").isNotNull()
     changes = is_new & (hazardous != F.coalesce("previous.hazardous", F.lit(False)))
@@ -84,7 +84,8 @@ def start_alert_state(records: DataFrame, consumer: Consumer) -> StreamingQuery:
                 F.max_by("value", "timestamp").alias("value"),
                 F.max(raised_at).alias("raised_at"),
             )
-            ALERT_STATE.overwrite(consumer.save_state(latest, ALERT_STATE, number).where(hazardous), consumer.path("active"))
+            state = consumer.save_state(latest, ALERT_STATE, number)
+            ALERT_STATE.overwrite(state.where(hazardous), consumer.path("active"))
 
         transitions = steps.where(changes).withColumn("transition", F.when(hazardous, "raised").otherwise("cleared"))
         side_by_side(spark, publish_state, lambda: consumer.add_batch(transitions, TRANSITIONS, "transitions", number))

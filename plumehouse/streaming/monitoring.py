@@ -63,7 +63,9 @@ ALARM_STATES = Table(columns(_METRIC_WINDOW, in_alarm=BOOLEAN, day=DATE), ("day"
 LAG_WINDOWS = Table(columns(_LAG_WINDOW, day=DATE), ("day",))
 
 
-def start_metric_alarms(points: DataFrame, consumer: Consumer, rules: Sequence[AlarmRule] = ALARM_RULES) -> StreamingQuery:
+def start_metric_alarms(
+    points: DataFrame, consumer: Consumer, rules: Sequence[AlarmRule] = ALARM_RULES
+) -> StreamingQuery:
     """Keep the alarm state of every resource, metric and period up to date.
 
     A point counts in its own period however late it comes, so no watermark could ever close one. Instead each batch

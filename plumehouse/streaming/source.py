@@ -1,4 +1,4 @@
-"""Streams over landed Parquet files. Any other source with the same columns, such as a broker, can take their place."""
+"""Where streams come from: landed Parquet files, or a broker."""
 
 from __future__ import annotations
 
@@ -18,6 +18,8 @@ RETENTION_INTERVAL = f"{RETENTION // timedelta(seconds=1)} seconds"
 
 ARRIVAL_ORDER = ["arrived_at", "sequence_number"]
 
+_OFFSET_BITS = 48
+
 
 def read_records(
     spark: SparkSession,
@@ -36,6 +38,16 @@ def read_records(
     return records.repartition(spark.sparkContext.defaultParallelism) if spread else records
 
 
+def from_broker(messages: DataFrame) -> DataFrame:
+    """Live records from the rows of Spark's Kafka source. A message's partition and offset make its sequence number."""
+    return messages.select(
+        (F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")).alias("sequence_number"),
+        F.coalesce(F.col("key").cast("string"), F.lit("default")).alias("partition_key"),
+        F.col("timestamp").alias("arrived_at"),
+        F.coalesce(F.replace(F.base64("value"), F.lit("\r\n")), F.lit("")).alias("data"),
+    )
+
+
 def read_metric_points(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     return _file_stream(spark, path, schemas.METRIC_POINTS, files_per_batch)
 

@@ -37,10 +37,8 @@ _MEASUREMENT = columns(
 
 UNIQUE = Journal(_MEASUREMENT, "reading_date")
 SET_ASIDE = Journal(columns(_MEASUREMENT, reason=STRING), "ingest_date")
-HOURLY_MEANS = Table(
-    columns(location=STRING, parameter=STRING, hour_start=TIMESTAMP, readings=BIGINT, mean_value=DOUBLE, max_value=DOUBLE),
-    ("hour_start",),
-)
+_SERIES_HOUR = columns(location=STRING, parameter=STRING, hour_start=TIMESTAMP)
+HOURLY_MEANS = Table(columns(_SERIES_HOUR, readings=BIGINT, mean_value=DOUBLE, max_value=DOUBLE), ("hour_start",))
 PARTICLE_RATIOS = Table(
     columns(location=STRING, timestamp=TIMESTAMP, pm25=DOUBLE, pm10=DOUBLE, fine_share=DOUBLE, kind=STRING)
 )
@@ -59,14 +57,15 @@ def measurements(records: DataFrame) -> DataFrame:
 def admit(batch: DataFrame, number: int, consumer: Consumer) -> DataFrame:
     """Store the batch's punctual readings that are new, each as it first arrived.
 
-    Returns all unique readings, old and new, from the first hour that the batch touches; ``batch`` tells which is which.
+    Returns all unique readings from the first hour that the batch touches, with the ``batch`` that admitted each.
     """
     spark, path = batch.sparkSession, consumer.path("unique")
     punctual = batch.where(_unpunctuality().isNull()).withColumn("reading_date", F.to_date("timestamp"))
     days, since = punctual.agg(F.collect_set("reading_date"), F.unix_micros(hour_start(F.min("timestamp")))).first()
 
     def recent() -> DataFrame:
-        return UNIQUE.table.read_days(spark, path, days).where(F.col("timestamp") >= F.timestamp_micros(F.lit(since or 0)))
+        first_hour = F.timestamp_micros(F.lit(since or 0))
+        return UNIQUE.table.read_days(spark, path, days).where(F.col("timestamp") >= first_hour)
 
     earlier = recent().where(F.col("batch") < number)
     UNIQUE.write(not_among(first_per_group(punctual, READING_KEY, ARRIVAL_ORDER), earlier, READING_KEY), path, number)
@@ -103,8 +102,8 @@ def start_hourly_means(records: DataFrame, consumer: Consumer) -> StreamingQuery
 
     def refresh(batch: DataFrame, number: int) -> None:
         concentrations = admit(batch, number, consumer).where(air.is_concentration())
-        means = concentrations.groupBy(*SERIES, hour_start("timestamp").alias("hour_start")).agg(*concentration_summary())
-        HOURLY_MEANS.overwrite_partitions(means, consumer.path("hourly_means"))
+        hours = concentrations.groupBy(*SERIES, hour_start("timestamp").alias("hour_start"))
+        HOURLY_MEANS.overwrite_partitions(hours.agg(*concentration_summary()), consumer.path("hourly_means"))
 
     return consumer.for_each_batch(measurements(records), refresh)
 
@@ -130,8 +129,9 @@ def start_particle_ratios(records: DataFrame, consumer: Consumer) -> StreamingQu
             .groupBy("location", "timestamp")
             .agg(*halves, F.max("batch").alias("completed_in"))
             .where(fine.isNotNull() & coarse.isNotNull() & (F.col("completed_in") == number))
+            .withColumns({"fine_share": fine / coarse, "kind": kind})
         )
-        consumer.add_batch(pairs.withColumns({"fine_share": fine / coarse, "kind": kind}), PARTICLE_RATIOS, "pairs", number)
+        consumer.add_batch(pairs, PARTICLE_RATIOS, "pairs", number)
 
     return consumer.for_each_batch(measurements(records).where(air.is_particulate()), pair_up)
 
