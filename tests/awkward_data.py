@@ -127,10 +127,10 @@ def stream_records(random: Random) -> list[tuple]:
     def encoded(text: str) -> str:
         return base64.b64encode(text.encode()).decode()
 
+    drift = [{"value": "151"}, {"value": 200}, {"location": 7}, {"Value": 999}, {"nested": {"value": 999, "s": "}"}}]
     records = []
     for number, (arrived, reading) in enumerate(deliveries(random)):
-        fields = {name: value for name, value in reading.items() if not isinstance(value, float) or math.isfinite(value)}
-        drift = [{"value": "151"}, {"value": 200}, {"location": 7}, {"Value": 999}, {"nested": {"value": 999, "s": "}"}}]
+        fields = {name: value for name, value in reading.items() if value is None or value not in NOT_FINITE}
         text = json.dumps(fields | _mostly(random, {}, [*drift, {"unit": [1], "city": True}], 0.1), ensure_ascii=False)
         spoiled = [text[:-9], text + text, text + "]", f"{text},1]", f"[{text}]", "null", "", f" \n{text}\t"]
         misspelled = ["%%%", "//6Av00=", encoded(text + " ")[:-1], encoded(text)[:8] + "\r\n\r\n" + encoded(text)[8:]]
@@ -151,7 +151,8 @@ def raw_weather(random: Random) -> list[tuple]:
     for hours in [-12, 0, 6, 36, 42]:
         start = START + timedelta(hours=hours)
         cycle = (f"{start:%Y-%m-%d}", f"{start:%H}")
-        rows += [("temp_2m" if x == 0 else "sst", 250.0 + hours, *cell, _zulu(start), *cycle) for x, cell in enumerate(strip)]
+        for x, cell in enumerate(strip):
+            rows.append(("temp_2m" if x == 0 else "sst", 250.0 + hours, *cell, _zulu(start), *cycle))
         for lat, lon in [cell for cell in cells if random.random() < 0.9]:
             shift = _mostly(random, timedelta(0), [timedelta(hours=6), timedelta(minutes=100)], 0.2)
             for variable in [*VARIABLES, "grib_chunk", "cloud_cover", None]:
@@ -159,7 +160,8 @@ def raw_weather(random: Random) -> list[tuple]:
                     value = _mostly(random, round(random.uniform(-3, 3), 3), [*NOT_FINITE, 0.0], 0.08)
                     time = _mostly(random, _zulu(start + shift + timedelta(hours=lead)), [None, "", "soon"], 0.02)
                     place = _mostly(random, (lat, lon), [(lat + 0.0002, lon), (None, lon), (lat, math.nan)], 0.03)
-                    rows.append((variable, value, *place, time, *_mostly(random, cycle, [("n/a", "00"), (cycle[0], "")], 0.02)))
+                    label = _mostly(random, cycle, [("n/a", "00"), (cycle[0], "")], 0.02)
+                    rows.append((variable, value, *place, time, *label))
     still_air = [(name, 0.0, 40.0, 285.25, _zulu(START), "2026-03-31", "12") for name in ("wind_u_10m", "wind_v_10m")]
     return rows + still_air + [("temp_2m", 1.0, 40.0, 286.0, "2026-04-05T06:00:00Z", "2026-04-05", "06")]
 
@@ -175,13 +177,15 @@ def grid_messages(random: Random) -> list[tuple]:
             lats = [_mostly(random, 40.00004, [None]) for _ in range(size)]
             lons = [286 + place / 4 for place in range(size)]
             vals = [_mostly(random, random.uniform(-300, 300), NOT_FINITE, 0.2) for _ in range(size)]
-            lists = _mostly(random, (lats, lons, vals), [(None, lons, vals), (lats, lons, None), (lats, [*lons, 1.0], vals)], 0.2)
+            malformed = [(None, lons, vals), (lats, lons, None), (lats, [*lons, 1.0], vals)]
+            lists = _mostly(random, (lats, lons, vals), malformed, 0.2)
             rows.append((len(rows), *field, random.choice([0, 0, 6, 30, None]), *cycle, *lists))
     return rows
 
 
 def api_pages(random: Random) -> list[tuple]:
-    good = {"locationsId": 4, "value": 1.5, "coordinates": {"latitude": 1, "longitude": 2.5}, "datetime": {"utc": "then"}}
+    position = {"latitude": 1, "longitude": 2.5}
+    good = {"locationsId": 4, "value": 1.5, "coordinates": position, "datetime": {"utc": "then"}}
     changes = [
         {},
         {"value": 7},
@@ -197,13 +201,16 @@ def api_pages(random: Random) -> list[tuple]:
         {"datetime": {"utc": 5}},
     ]
     page = json.dumps({"meta": {}, "results": [None, 5, *[good | change for change in changes], {"value": -1e3}]})
-    bodies = [page, f" {page}\n", page[:-3], page + "x", f"[{page}]", "{}", '{"results": []}', '{"results": 3}', "", None]
-    asked = [(code, status, body) for code, status in [(2, 200), (8, 200), (19, 200), (2, 503), (1, None)] for body in bodies]
+    without_results = ["{}", '{"results": []}', '{"results": 3}', "", None]
+    bodies = [page, f" {page}\n", page[:-3], page + "x", f"[{page}]", *without_results]
+    responses = [(2, 200), (8, 200), (19, 200), (2, 503), (1, None)]
+    asked = [(code, status, body) for code, status in responses for body in bodies]
     return [(number, START + timedelta(hours=random.randrange(30)), *request) for number, request in enumerate(asked)]
 
 
 def history_rows(random: Random) -> list[tuple]:
-    bad_numbers = ["-999", "-999.0", "-9.99e2", "NaN", "Infinity", "1e999", "1d", "0x10", "n/a", "", None, " +1.5e1 ", ".5", "-2"]
+    bad_numbers = ["-999", "-999.0", "-9.99e2", "NaN", "Infinity", "1e999", "1d", "0x10", "n/a", "", None]
+    bad_numbers += [" +1.5e1 ", ".5", "-2"]
     rows = []
     for site in ["1", "5", "900", "901"]:
         for day in [datetime(2020, 1, 31), datetime(2020, 12, 31), datetime(2023, 6, 1), datetime(2026, 3, 31)]:
@@ -235,9 +242,10 @@ def metric_points(random: Random) -> list[tuple]:
         "duration_ms": [1e9],
         "Errors": [1.0],
     }
-    times = [datetime(2026, 4, 1) + timedelta(seconds=second) for second in (-300, -1e-6, 0, 299.999999, 300, 86_400 * 3)]
+    seconds = (-300, -1e-6, 0, 299.999999, 300, 86_400 * 3)
+    times = [datetime(2026, 4, 1) + timedelta(seconds=second) for second in seconds]
     rows = [
-        (random.choice(["a", "b"]), name, random.choice(times), _mostly(random, random.choice(choices), NOT_FINITE, 0.1))
+        (random.choice("ab"), name, random.choice(times), _mostly(random, random.choice(choices), NOT_FINITE, 0.1))
         for name, choices in values.items()
         for _ in range(160 if name == "scanned_bytes" else 30)
     ]

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from plumehouse.schemas import columns
+
 
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -33,7 +35,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Equal column names, order and types, and equal rows in any order, with doubles equal up to rounding."""
     actual, expected = _comparable(actual), _comparable(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for name in actual.column_names:
         ours, theirs = actual[name], expected[name]
@@ -48,6 +50,12 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
         )
 
 
+def assert_same_rows(actual: DataFrame, expected: list[tuple]) -> None:
+    """``assert_same_table`` against Python rows. Naive datetimes are UTC."""
+    nullable = columns(**{field.name: field.dataType for field in actual.schema})
+    assert_same_table(actual, arrow_table(expected, nullable))
+
+
 def frame(spark: SparkSession, rows: list[tuple], schema: str | StructType) -> DataFrame:
     """A DataFrame of Python rows. Naive datetimes are UTC."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -61,7 +69,8 @@ def arrow_table(rows: list[tuple], schema: StructType) -> pa.Table:
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as sorted tuples, nulls last, with timestamps as naive UTC."""
     table = without_zones(result.toArrow())
-    return [tuple(row.values()) for row in table.sort_by([(name, "ascending") for name in table.column_names]).to_pylist()]
+    in_order = table.sort_by([(name, "ascending") for name in table.column_names])
+    return [tuple(row.values()) for row in in_order.to_pylist()]
 
 
 def final_plan(result: DataFrame) -> str:
@@ -93,8 +102,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def without_zones(table: pa.Table) -> pa.Table:
-    fields = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
-    return table.cast(pa.schema(fields))
+    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    return table.cast(pa.schema(zip(table.column_names, types)))
 
 
 def _comparable(result: DataFrame | pa.Table) -> pa.Table:
