@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -69,16 +70,13 @@ def compass_degrees(east: Column, north: Column) -> Column:
     return F.when((east != 0) | (north != 0), (F.degrees(F.atan2(east, north)) + 360) % 360)
 
 
-def initial_bearing(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """The compass direction in which the great circle from the first point to the second sets out."""
-    start, end, apart = F.radians(lat1), F.radians(lat2), F.radians(lon2 - lon1)
-    north = F.cos(start) * F.sin(end) - F.sin(start) * F.cos(end) * F.cos(apart)
-    return compass_degrees(F.sin(apart) * F.cos(end), north)
-
-
-def angle_between(direction1: Column, direction2: Column) -> Column:
-    """The smaller angle between two compass directions, 0 to 180."""
-    return 180 - F.abs(180 - F.abs(direction1 - direction2))
+def within_angle(first: Sequence[Column], second: Sequence[Column], degrees: float) -> Column:
+    """Whether two (east, north) vectors point at most ``degrees`` (below 180) apart; false for a zero vector."""
+    along = first[0] * second[0] + first[1] * second[1]
+    across = F.abs(first[0] * second[1] - first[1] * second[0])
+    # The limit itself is included, so rounding must not push an exact hit beyond it.
+    limit = math.radians(degrees) + 1e-11
+    return across * math.cos(limit) < along * math.sin(limit)
 
 
 def unit_vector(lat: Column, lon: Column) -> list[Column]:
@@ -87,6 +85,16 @@ def unit_vector(lat: Column, lon: Column) -> list[Column]:
     return [F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)]
 
 
+def course(start: Sequence[Column], end: Sequence[Column]) -> tuple[Column, Column]:
+    """The direction in which the great circle between two unit vectors sets out, as an unscaled (east, north) vector.
+
+    This is the initial bearing without any trigonometry, which matters where it is needed for every pair of places.
+    """
+    x, y, z = start
+    dx, dy, dz = (there - here for here, there in zip(start, end))
+    return x * dy - y * dx, (x * x + y * y) * dz - z * (x * dx + y * dy)
+
+
 def chord(distance_km: float) -> float:
     """The straight-line distance between the unit vectors of two places that lie ``distance_km`` apart."""
     return 2 * math.sin(min(distance_km / EARTH_RADIUS_KM, math.pi) / 2)

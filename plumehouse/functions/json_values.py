@@ -31,7 +31,8 @@ _JSON_TYPES = {
 
 # Outside strings, a closing brace followed by an opening one occurs only between two top-level objects. So a piece is
 # any run of strings, other text and inner closing braces up to there. Nothing backtracks, so long texts are safe.
-_PIECE = rf'(?s)(?=.)(?:"(?:[^"\\]++|\\.)*+"?|[^"}}]++|\}}(?![{WHITE_SPACE}]*+\{{))*+\}}?'
+_MORE_TO_COME = rf"\G(?=[{WHITE_SPACE}]*+.)"
+_PIECE = rf'(?s){_MORE_TO_COME}(?:"(?:[^"\\]++|\\.)*+"?|[^"}}]++|\}}(?![{WHITE_SPACE}]*+\{{))*+\}}?'
 
 
 def json_type(value: Column) -> Column:
@@ -88,7 +89,7 @@ def sole_object(text: Column) -> Column:
 
 def split_objects(text: Column) -> Column:
     """Cut concatenated JSON objects apart. No text is lost: whatever is no object stays in or as a piece."""
-    return F.regexp_extract_all(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(_PIECE), 0)
+    return F.regexp_extract_all(text, F.lit(_PIECE), 0)
 
 
 def base64_text(data: Column) -> Column:

@@ -17,7 +17,7 @@ from plumehouse.sources import lake
 from plumehouse.sources.filesystem import Location
 from plumehouse.sources.scratch import materialize
 from plumehouse.sources.table import Table, days_in
-from plumehouse.sources.updates import Journal, StagedRewrite, not_among
+from plumehouse.sources.updates import Journal, StagedRewrite
 
 # Runs are due at 01:00, 07:00, 13:00 and 19:00 UTC.
 RUN_INTERVAL = timedelta(hours=6)
@@ -66,11 +66,12 @@ def merge_new_readings(
     arrivals = _arrived_between(spark, raw_readings, mark, last_due).withColumns(
         {"run_at": _next_run(F.col("arrived_at")), "reading_date": F.substring("timestamp", 1, 10).try_cast("date")}
     )
-    firsts = first_deliveries(arrivals)
+    deliveries = arrivals
     if mark is not None:
+        # Known keys take part without an arrival, which ranks them first, so one shuffle finds old and new repeats.
         seen = SEEN_KEYS.days_of(arrivals, f"{state}/keys").where(F.col("run_at") <= utc_literal(mark))
-        firsts = not_among(firsts, seen, READING_KEY)
-    firsts = materialize(firsts)
+        deliveries = arrivals.unionByName(seen.select(READING_KEY), allowMissingColumns=True)
+    firsts = materialize(first_deliveries(deliveries).where(F.col("arrived_at").isNotNull()))
 
     inserted, _, runs = side_by_side(
         spark,

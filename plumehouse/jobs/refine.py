@@ -18,14 +18,16 @@ def refine_readings(spark: SparkSession, raw_readings: str, refined_readings: st
 
 
 @job
-def refine_weather(spark: SparkSession, raw_weather: str, refined_weather: str) -> Report:
+def refine_weather(spark: SparkSession, raw_weather: str, refined_weather: str, all_leads: bool = False) -> Report:
     """Replace the refined weather with the cleaned grid from the raw layer's JSON lines."""
-    refined = weather.refine_weather(lake.RAW_WEATHER.read(spark, raw_weather))
+    refined = weather.refine_weather(lake.RAW_WEATHER.read(spark, raw_weather), all_leads)
     return {"rows_written": lake.REFINED_WEATHER.overwrite(refined, refined_weather)}
 
 
 @job
-def replace_weather_cycles(spark: SparkSession, grid_messages: str, refined_weather: str) -> Report:
+def replace_weather_cycles(
+    spark: SparkSession, grid_messages: str, refined_weather: str, all_leads: bool = False
+) -> Report:
     """Refine a delivery of forecast messages into the stored weather. Its cycles are replaced whole; others stay."""
-    delivery = weather.refine_weather(messages.flatten_messages(GRID_MESSAGES.read(spark, grid_messages)))
+    delivery = weather.refine_weather(messages.flatten_messages(GRID_MESSAGES.read(spark, grid_messages)), all_leads)
     return {"rows_written": lake.REFINED_WEATHER.overwrite_partitions(delivery, refined_weather)}

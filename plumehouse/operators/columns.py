@@ -13,5 +13,6 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     every row several times. Passing the results through a one-row generator stops that, and nothing else: other
     columns are still pruned, and filters on them still reach the scan.
     """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
+    computed = rows.withColumns(columns)
+    others = [name for name in computed.columns if name not in columns]
+    return computed.select(*others, F.inline(F.array(F.struct(*columns)))).select(computed.columns)

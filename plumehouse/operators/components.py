@@ -58,11 +58,8 @@ def with_proximity_component(
     axes = unit_vector(*map(F.col, POSITION))
     placed = materialize(places.withColumn("node", tiles.tile_id([F.floor(axis / side) for axis in axes])))
 
-    def touches_the_globe(cube: list[Column]) -> Column:
-        return F.abs(F.sqrt(sum(F.pow((number + 0.5) * side, 2) for number in cube)) - 1) <= reach / 2
-
     spots = placed.select(*within, *POSITION, "node").distinct()
-    visits = tiles.copy_to_tiles(spots, [tiles.tiles_reached(axis, reach, side) for axis in axes], touches_the_globe)
+    visits = tiles.copy_to_cubes(spots, axes, reach, side)
     hosts = spots.toDF(*within, "host_latitude", "host_longitude", "_tile")
     is_close = haversine_km(*map(F.col, [*POSITION, "host_latitude", "host_longitude"])) <= radius_km
     linked = tiles.join_tiles(visits.where(F.col("_tile") < F.col("node")), hosts, within, any_target=is_close)

@@ -11,8 +11,9 @@ from plumehouse.operators.sequences import Ordering, with_running
 from plumehouse.session import shuffle_partitions
 from plumehouse.sources.scratch import materialize
 
-# How many sampled rows are expected below the cut-off when ``first_rows`` estimates it.
-_SAMPLE_BELOW_CUT = 400
+# ``first_rows`` samples so that this many rows are expected below the cut-off, give or take four standard deviations.
+_SAMPLE_BELOW_CUT = 10_000
+_SAMPLE_MARGIN = 400
 # The most copies of one row that a single task writes out.
 _COPIES_PER_CHUNK = 10_000
 
@@ -42,20 +43,19 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, rank: s
 def first_rows(rows: DataFrame, count: int) -> DataFrame:
     """The ``count`` smallest rows by all columns, nulls last, for counts too large to pass through one task.
 
-    ``orderBy().limit()`` gathers every partition's first ``count`` rows in a single task. Here the candidates are
-    collapsed to distinct rows and spread over ranges, and a running total tells each how many of its copies fit.
+    ``orderBy().limit()`` gathers every partition's first ``count`` rows in a single task. Here a sample brackets the
+    cut-off and a count proves the bracket. Rows below it pass without any shuffle, and only those inside are ranked.
     """
     if count < 0:
         raise ValueError("count must not be negative")
     if rows.count() <= count:
         return rows
-    names = rows.columns
-    sort_key = _sort_key([F.col(name) for name in names])
-    distinct = _candidates(rows, count, sort_key).groupBy(*names).agg(F.count("*").alias("_copies"))
-    ranges = materialize(distinct.repartitionByRange(sort_key).withColumn("_range", F.spark_partition_id()))
-    placed = with_running(ranges, Ordering([], F.col("_range"), [sort_key]), "_before", "sum", F.col("_copies"))
-    room = F.least("_copies", count - F.coalesce("_before", F.lit(0)))
-    return _repeat(placed.select(*names, room.alias("_copies")).where(F.col("_copies") > 0), names)
+    sort_key = _sort_key([F.col(name) for name in rows.columns])
+    below, not_above = _bracket(rows, count, sort_key)
+    certain, possible = rows.agg(F.count_if(below), F.count_if(not_above)).first()
+    if not certain <= count <= possible:
+        return _rank_and_cut(rows, count, sort_key)
+    return rows.where(below).union(_rank_and_cut(rows.where(~below & not_above), count - certain, sort_key))
 
 
 def _sort_key(values: Sequence[Column]) -> Column:
@@ -63,15 +63,30 @@ def _sort_key(values: Sequence[Column]) -> Column:
     return F.struct(*[part.alias(f"part_{place}") for place, part in enumerate(parts)])
 
 
-def _candidates(rows: DataFrame, count: int, sort_key: Column) -> DataFrame:
-    """All rows up to a bound, which spares sorting the rest. A sample suggests the bound and a count proves it."""
-    sample = rows.sample(min(1.0, _SAMPLE_BELOW_CUT / max(count, 1)), seed=1)
-    smallest = sample.orderBy(sort_key).limit(_SAMPLE_BELOW_CUT * 3 // 2).collect()
-    if not smallest:
-        return rows
-    bound = _sort_key([F.lit(value).cast(field.dataType) for value, field in zip(smallest[-1], rows.schema)])
-    bounded = rows.where(sort_key <= bound)
-    return bounded if bounded.count() >= count else rows
+def _bracket(rows: DataFrame, count: int, sort_key: Column) -> tuple[Column, Column]:
+    """Two conditions that are probably met by a little fewer, and a little more, than the first ``count`` rows."""
+    share = min(1.0, _SAMPLE_BELOW_CUT / max(count, 1))
+    expected = round(count * share)
+    smallest = rows.sample(share, seed=1).orderBy(sort_key).limit(expected + _SAMPLE_MARGIN)
+    around = smallest.offset(max(0, expected - _SAMPLE_MARGIN)).collect()
+    if not around:
+        return F.lit(False), F.lit(True)
+    low, high = (
+        _sort_key([F.lit(value).cast(field.dataType) for value, field in zip(row, rows.schema)])
+        for row in (around[0], around[-1])
+    )
+    return sort_key < low, sort_key <= high
+
+
+def _rank_and_cut(rows: DataFrame, count: int, sort_key: Column) -> DataFrame:
+    """Collapse copies, spread the rows over ranges, and let a running total tell each how many of its copies fit."""
+    names = rows.columns
+    distinct = rows.groupBy(*names).agg(F.count("*").alias("_copies"))
+    spread = distinct.repartitionByRange(shuffle_partitions(rows.sparkSession), sort_key)
+    ranges = materialize(spread.withColumn("_range", F.spark_partition_id()))
+    placed = with_running(ranges, Ordering([], F.col("_range"), [sort_key]), "_before", "sum", F.col("_copies"))
+    room = F.least("_copies", count - F.coalesce("_before", F.lit(0)))
+    return _repeat(placed.select(*names, room.alias("_copies")).where(F.col("_copies") > 0), names)
 
 
 def _repeat(counted: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -9,12 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumehouse.functions.times import HOUR, period_number
+from plumehouse.functions.times import period_number
+
+# Short enough that the busiest sensor's block is a small task, and long enough to summarise several hourly readings.
+TIME_BLOCK = timedelta(hours=6)
 
 # Each statistic as an aggregate, and as a null-skipping combination of two partial results.
 _STATISTICS = {
@@ -34,8 +38,8 @@ class Ordering:
 
     @classmethod
     def by_time(cls, keys: Sequence[str], time: str, *ties: str) -> Ordering:
-        """Time order in blocks of an hour. In a deduplicated series the clock's resolution bounds a block's size."""
-        return cls(keys, period_number(time, HOUR), [time, *ties])
+        """Time order, in fixed blocks. In a deduplicated series the clock's resolution bounds a block's size."""
+        return cls(keys, period_number(time, TIME_BLOCK), [time, *ties])
 
 
 def with_running(
@@ -66,15 +70,15 @@ def with_running(
     return blocked.join(carried, "_block").withColumn(name, combine(F.col("_carry"), within)).drop("_block", "_carry")
 
 
-def runs(rows: DataFrame, ordering: Ordering, same: Sequence[str]) -> DataFrame:
-    """One row per longest stretch of consecutive rows that are equal in ``same``, where null equals null.
+def runs(rows: DataFrame, ordering: Ordering, same: Sequence[str], min_rows: int = 1) -> DataFrame:
+    """One row per longest stretch of at least ``min_rows`` consecutive rows equal in ``same``; null equals null.
 
     The result has the keys, ``same``, the number of ``rows``, and the ``first`` and ``last`` value of the leading
     order column. Only a block's first and last stretch can continue into another block, so at most two rows per block
     meet in the series-wide window; inner stretches stay partitioned by their block.
     """
     keys, time, state = list(ordering.keys), ordering.order[0], F.struct(*same)
-    so_far = (Window.unboundedPreceding, Window.currentRow)
+    so_far, is_long = (Window.unboundedPreceding, Window.currentRow), F.col("rows") >= min_rows
 
     block = Window.partitionBy(*keys, "_block")
     in_block = block.orderBy(*ordering.order)
@@ -85,6 +89,7 @@ def runs(rows: DataFrame, ordering: Ordering, same: Sequence[str]) -> DataFrame:
         .withColumn("_is_inner", (F.col("_stretch") > 1) & (F.col("_stretch") < F.max("_stretch").over(block)))
         .groupBy(*keys, "_block", "_stretch", "_is_inner", *same)
         .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("rows"))
+        .where(is_long | ~F.col("_is_inner"))
     )
 
     across = Window.partitionBy(*keys, "_home").orderBy("_block", "_stretch")
@@ -95,5 +100,6 @@ def runs(rows: DataFrame, ordering: Ordering, same: Sequence[str]) -> DataFrame:
         .withColumn("_run", F.count_if("_starts").over(across.rowsBetween(*so_far)))
         .groupBy(*keys, "_home", "_run", *same)
         .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("rows").alias("rows"))
+        .where(is_long)
         .drop("_home", "_run")
     )

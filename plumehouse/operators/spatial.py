@@ -12,11 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumehouse.functions.geo import chord, haversine_km, inverse_square_weight, planar_degrees, unit_vector
+from plumehouse.functions.geo import chord, course, haversine_km, inverse_square_weight, planar_degrees, unit_vector
 from plumehouse.operators.ranking import top_per_group
 from plumehouse.operators.tiles import (
     NEIGHBOURHOOD,
     REACH_FACTOR,
+    copy_to_cubes,
     copy_to_tiles,
     join_tiles,
     place_in_tile,
@@ -82,7 +83,8 @@ def within_km(
 ) -> DataFrame:
     """Pairs whose great-circle ``distance_km`` is at most ``radius_km``, anywhere on the globe.
 
-    The tiles are cubes in the space around the sphere, so they are as small at the poles as at the equator.
+    ``course_east`` and ``course_north`` point from the point to the target. The tiles are cubes in the space around
+    the sphere, so they are as small at the poles as at the equator.
     """
     reach = chord(radius_km)
     width = 2 * reach
@@ -91,13 +93,17 @@ def within_km(
     targets = targets.withColumns(dict(zip(theirs, unit_vector(*map(F.col, target_at)))))
     pairs = join_tiles(
         place_in_tile(points, [F.floor(F.col(axis) / width) for axis in ours]),
-        copy_to_tiles(targets, [tiles_reached(F.col(axis), reach, width) for axis in theirs]),
+        copy_to_cubes(targets, [F.col(axis) for axis in theirs], reach, width),
         within,
     )
-    gaps = [F.col(our) - F.col(their) for our, their in zip(ours, theirs)]
-    near_without_trigonometry = sum(gap * gap for gap in gaps) <= (reach * REACH_FACTOR) ** 2
+    here, there = [F.col(axis) for axis in ours], [F.col(axis) for axis in theirs]
+    # The straight line decides all but the pairs right on the radius, and needs no trigonometry.
+    straight = sum((our - their) * (our - their) for our, their in zip(here, there))
+    distance = haversine_km(*map(F.col, [*point_at, *target_at]))
+    possibly, surely = straight <= (reach * REACH_FACTOR) ** 2, straight <= (reach / REACH_FACTOR) ** 2
+    east, north = course(here, there)
     return (
-        pairs.withColumn("distance_km", haversine_km(*map(F.col, [*point_at, *target_at])))
-        .where(near_without_trigonometry & (F.col("distance_km") <= radius_km))
+        pairs.where(possibly & (surely | (distance <= radius_km)))
+        .withColumns({"distance_km": distance, "course_east": east, "course_north": north})
         .drop(*ours, *theirs)
     )

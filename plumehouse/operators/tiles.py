@@ -7,7 +7,7 @@ costs many tasks instead of one long one.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,7 @@ from plumehouse.session import shuffle_partitions
 # point gives the same groups without another shuffle.
 NEIGHBOURHOOD = ["_tile", "_part"]
 
-POINTS_PER_PART = 1000
+POINTS_PER_PART = 250
 
 # The most crowded tiles are split, up to this many. That bounds the broadcast list of them to under a megabyte, and
 # any other tile, which is joined in one piece, holds too small a share of the points to delay the job.
@@ -48,15 +48,19 @@ def place_in_tile(rows: DataFrame, numbers: Sequence[Column]) -> DataFrame:
     return rows.withColumn("_tile", tile_id(numbers))
 
 
-def copy_to_tiles(
-    rows: DataFrame, numbers: Sequence[Column], only: Callable[[list[Column]], Column] | None = None
-) -> DataFrame:
-    """Copy each row to every ``_tile`` that has one of the listed numbers on each axis, and that ``only`` accepts."""
-    names = [f"_axis_{place}" for place in range(len(numbers))]
-    for name, reached in zip(names, numbers):
-        rows = rows.withColumn(name, F.explode(reached))
-    axes = [F.col(name) for name in names]
-    return place_in_tile(rows.where(only(axes)) if only else rows, axes).drop(*names)
+def copy_to_tiles(rows: DataFrame, numbers: Sequence[Column]) -> DataFrame:
+    """Copy each row to every ``_tile`` that has one of the listed numbers on each axis."""
+    copies, axes = _combinations(rows, numbers)
+    return copies.select(*rows.columns, tile_id(axes).alias("_tile"))
+
+
+def copy_to_cubes(rows: DataFrame, vector: Sequence[Column], reach: float, width: float) -> DataFrame:
+    """Copy each row to the cubes within ``reach`` of its unit ``vector``, except those that the sphere misses."""
+    copies, axes = _combinations(rows, [tiles_reached(axis, reach, width) for axis in vector])
+    centre = [F.abs(axis + 0.5) for axis in axes]
+    innermost, outermost = (sum(F.pow((axis + half) * width, 2) for axis in centre) for half in (-0.5, 0.5))
+    on_the_sphere = (innermost <= REACH_FACTOR) & (outermost >= 1 / REACH_FACTOR)
+    return copies.where(on_the_sphere).select(*rows.columns, tile_id(axes).alias("_tile"))
 
 
 def join_tiles(
@@ -83,3 +87,11 @@ def join_tiles(
         return ours.join(theirs, keys)
     theirs = theirs.withColumnsRenamed({key: f"_target_{key}" for key in keys})
     return ours.join(theirs, [*[F.col(key) == F.col(f"_target_{key}") for key in keys], any_target], "left_semi")
+
+
+def _combinations(rows: DataFrame, numbers: Sequence[Column]) -> tuple[DataFrame, list[Column]]:
+    """A copy of each row per choice of one number from each list, and the columns that hold the choice."""
+    names = [f"_axis_{place}" for place in range(len(numbers))]
+    for name, reached in zip(names, numbers):
+        rows = rows.withColumn(name, F.explode(reached))
+    return rows, [F.col(name) for name in names]

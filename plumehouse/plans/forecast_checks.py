@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from plumehouse.functions.times import cycle_start, hours_between
 from plumehouse.functions.values import weighted_mean
+from plumehouse.operators.columns import compute_once
 from plumehouse.plans.cells import CELLS_PER_POSITION, nearest_cells
 from plumehouse.plans.weather import CYCLE_HOURS, GRID_STEP_DEGREES, VARIABLES, WIDE_KEY, Forecasts, typed_weather
 from plumehouse.schemas import CELL, CYCLE, POSITION
@@ -54,9 +55,10 @@ def skill_by_lead(raw: DataFrame) -> DataFrame:
     """
     target = [*CELL, "variable", "forecast_time"]
     lead = F.col("lead_hours")
+    times = {"forecast_time": F.col("forecast_time"), "lead_hours": hours_between(_cycle_start(), "forecast_time")}
     values = (
-        typed_weather(raw)
-        .groupBy(*target, hours_between(_cycle_start(), "forecast_time").alias("lead_hours"))
+        compute_once(typed_weather(raw), **times)
+        .groupBy(*target, "lead_hours")
         .agg(F.min("value").alias("value"))
         .dropna()
         .where((lead >= 0) & (lead % 1 == 0))

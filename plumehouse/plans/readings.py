@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from plumehouse.functions import air
 from plumehouse.functions.parsing import is_finite, parse_instant
 from plumehouse.functions.times import hour_start
+from plumehouse.operators.columns import compute_once
 from plumehouse.operators.ranking import first_per_group
 from plumehouse.schemas import POSITION, REFINED_READINGS, SERIES
 
@@ -44,8 +45,8 @@ def refine_readings(raw: DataFrame) -> DataFrame:
 
 
 def timed(readings: DataFrame) -> DataFrame:
-    """The readings whose time of measurement is known."""
-    return readings.where(F.col("timestamp").isNotNull())
+    """The readings whose time of measurement is known. If that is still to be parsed, it is parsed only once."""
+    return compute_once(readings, timestamp=F.col("timestamp")).where(F.col("timestamp").isNotNull())
 
 
 def positions(readings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumehouse.functions import air, wind
-from plumehouse.functions.geo import angle_between, initial_bearing
+from plumehouse.functions.geo import within_angle
 from plumehouse.functions.times import hour_start
 from plumehouse.functions.values import settled
 from plumehouse.operators.components import with_proximity_component
@@ -54,9 +54,8 @@ def downwind_warnings(
         hours.where(is_hazardous_hour() & (F.col("wind_speed") >= wind.CALM_BELOW)),
         stations.select("station_id", *POSITION).toDF("target_station_id", *_OTHER),
     )
-    sources = sources.withColumn("direction", wind.heading_degrees(*wind_components()))
     warned = within_km(sources, POSITION, targets, _OTHER, radius_km).where(
-        (F.col("station_id") != F.col("target_station_id")) & _lies_in_direction(half_angle)
+        (F.col("station_id") != F.col("target_station_id")) & _lies_towards(*wind_components(), half_angle)
     )
     return warned.select(
         F.col("station_id").alias("source_station_id"),
@@ -71,17 +70,17 @@ def downwind_warnings(
 def upwind_background(hours: DataFrame, radius_km: float = 25.0, half_angle: float = 45.0) -> DataFrame:
     """Split each station-hour's PM2.5 into what the stations upwind also measure, and the local remainder."""
     hours = materialize(hours.drop("pm25_max", "temp_2m"))
-    sites = hours.where(F.col("wind_speed") >= wind.CALM_BELOW).select(
-        *STATION_HOUR, *POSITION, "pm25", wind.origin_degrees(*wind_components()).alias("direction")
-    )
+    sites = hours.where(F.col("wind_speed") >= wind.CALM_BELOW)
     masts = (
         hours.groupBy("hour_start", *POSITION)
         .agg(F.count("*"), F.sum("pm25"))
         .toDF("hour_start", *_OTHER, "stations", "total_pm25")
     )
-    upwind = within_km(sites, POSITION, masts, _OTHER, radius_km, ["hour_start"]).where(_lies_in_direction(half_angle))
+    u, v = wind_components()
     return (
-        upwind.groupBy(*STATION_HOUR, "pm25", *NEIGHBOURHOOD)
+        within_km(sites, POSITION, masts, _OTHER, radius_km, ["hour_start"])
+        .where(_lies_towards(-u, -v, half_angle))
+        .groupBy(*STATION_HOUR, "pm25", *NEIGHBOURHOOD)
         .agg(
             F.sum("stations").alias("upwind_stations"),
             (F.sum("total_pm25") / F.sum("stations")).alias("background_pm25"),
@@ -125,7 +124,6 @@ def hotspot_clusters(readings: DataFrame, stations: DataFrame, radius_km: float
     )
 
 
-def _lies_in_direction(half_angle: float) -> Column:
-    """Whether the other position of a pair is elsewhere, and within ``half_angle`` of the column ``direction``."""
-    bearing = initial_bearing(*map(F.col, POSITION + _OTHER))
-    return (F.col("distance_km") > 0) & (angle_between(bearing, F.col("direction")) <= half_angle)
+def _lies_towards(east: Column, north: Column, half_angle: float) -> Column:
+    """Whether the target of a pair is elsewhere, and within ``half_angle`` of the given direction."""
+    return within_angle([F.col("course_east"), F.col("course_north")], [east, north], half_angle)

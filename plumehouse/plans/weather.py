@@ -54,10 +54,14 @@ def typed_weather(raw: DataFrame) -> DataFrame:
     ).withColumn("grid_lon", signed_longitude(F.col("grid_lon")))
 
 
-def refine_weather(raw: DataFrame) -> DataFrame:
-    """One value per point, variable and cycle: the one with the shortest lead, then the smallest."""
+def refine_weather(raw: DataFrame, all_leads: bool = False) -> DataFrame:
+    """One value per point, variable and cycle: the one with the shortest lead, then the smallest.
+
+    With ``all_leads``, each forecast time keeps a value, which gives the joins in time the hours ahead as well.
+    """
+    key = [*POSITION, "variable", *CYCLE, *(["forecast_time"] if all_leads else [])]
     order = [F.asc_nulls_last("forecast_time"), F.asc_nulls_last("value")]
-    return first_per_group(typed_weather(raw), [*POSITION, "variable", *CYCLE], order).select(REFINED_WEATHER.names)
+    return first_per_group(typed_weather(raw), key, order).select(REFINED_WEATHER.names)
 
 
 def weather_wide(weather: DataFrame, variables: Sequence[str] = tuple(VARIABLES)) -> DataFrame:

@@ -10,10 +10,10 @@ import pytest
 
 from plumehouse.jobs import catalog, curate, history, incremental, ingest, quality, refine
 from plumehouse.plans.fact import Interpolation, curated_fact
-from plumehouse.plans.weather import Forecasts
+from plumehouse.plans.weather import Forecasts, refine_weather
 from plumehouse.queries import sql
 from plumehouse.queries.landing import Landing
-from plumehouse.schemas import READING, REFINED_READINGS, REFINED_WEATHER
+from plumehouse.schemas import RAW_WEATHER, READING, REFINED_READINGS, REFINED_WEATHER
 from plumehouse.sources import lake
 from plumehouse.sources.catalog import declare_table, table_properties
 from plumehouse.sources.table import Table
@@ -93,6 +93,14 @@ def test_raw_weather_may_have_surplus_and_absent_columns(spark, tmp_path):
     assert rows_of(refined) == [("sst", None, None, 1, -0.25, date(2026, 4, 1), 6)]
 
 
+def test_later_leads_of_a_cycle_are_kept_only_on_request(spark):
+    leads = [(3.0, "12"), (2.0, "18"), (1.0, "18")]
+    rows = [("sst", value, 1.0, 2.0, f"2026-04-01T{hour}:00:00Z", "2026-04-01", "12") for value, hour in leads]
+    raw = frame(spark, rows, RAW_WEATHER)
+    assert rows_of(refine_weather(raw).select("value")) == [(3,)]
+    assert rows_of(refine_weather(raw, all_leads=True).select("value")) == [(1,), (3,)]
+
+
 def test_history_is_stored_by_month_and_every_row_is_accounted_for(spark, landing, tmp_path):
     source = landing.path("history_rows")
     report = history.refine_history(spark, source, str(tmp_path / "history"), str(tmp_path / "quarantine"))

@@ -100,7 +100,7 @@ def series() -> dict[str | None, list[tuple]]:
     return {
         name: [
             (MIDNIGHT + timedelta(minutes=minute), random.choice(values))
-            for minute in sorted(random.sample(range(720), count))
+            for minute in sorted(random.sample(range(3 * 24 * 60), count))
         ]
         for name, (count, values) in shapes.items()
     }
@@ -111,13 +111,15 @@ def series_frame(spark, series):
     return frame(spark, rows, "name string, time timestamp, value long")
 
 
-def test_runs_continue_across_blocks(spark, series):
+@pytest.mark.parametrize("min_rows", [1, 4])
+def test_runs_continue_across_blocks(spark, series, min_rows):
     expected = []
     for name, points in series.items():
         for value, run in groupby(points, lambda point: point[1]):
             times = [time for time, _ in run]
             expected.append((name, value, times[0], times[-1], len(times)))
-    assert_same_rows(runs(series_frame(spark, series), Ordering.by_time(["name"], "time"), ["value"]), expected)
+    found = runs(series_frame(spark, series), Ordering.by_time(["name"], "time"), ["value"], min_rows)
+    assert_same_rows(found, [run for run in expected if run[-1] >= min_rows])
 
 
 @pytest.mark.parametrize("statistic, over", [(sum, "earlier"), (max, "earlier"), (min, "later")])
@@ -175,9 +177,11 @@ def test_overlay_cuts_spans_at_each_others_ends(spark):
     assert rows_of(pieces) == [(1, 0, 3), (1, 3, 5), (1, 3, 5), (1, 5, 9), (2, 1, 4)]
 
 
-@pytest.mark.parametrize("count", [0, 700, 2500, 6000])
-def test_first_rows_cut_inside_a_group_of_copies(spark, monkeypatch, count):
+@pytest.mark.parametrize("count, margin", [(0, 9), (9, 9), (700, 20), (700, 1), (2500, 9), (5999, 9), (6000, 9)])
+def test_first_rows_are_exact_among_copies_and_with_misleading_bounds(spark, monkeypatch, count, margin):
     monkeypatch.setattr(ranking, "_COPIES_PER_CHUNK", 300)
+    monkeypatch.setattr(ranking, "_SAMPLE_BELOW_CUT", 50)
+    monkeypatch.setattr(ranking, "_SAMPLE_MARGIN", margin)
     random = Random(11)
     rows = [(random.choice(["", "B", "a", "é", "😀", None]), str(random.randrange(900))) for _ in range(4000)]
     rows += [("B", None)] * 2000
