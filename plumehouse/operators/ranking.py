@@ -14,6 +14,8 @@ from plumehouse.sources.scratch import materialize
 # ``first_rows`` samples so that this many rows are expected below the cut-off, give or take four standard deviations.
 _SAMPLE_BELOW_CUT = 10_000
 _SAMPLE_MARGIN = 400
+# Each task passes its smallest sampled rows on to a single one, so their number must not grow with the table.
+_SAMPLE_TASKS = 100
 # The most copies of one row that a single task writes out.
 _COPIES_PER_CHUNK = 10_000
 
@@ -67,13 +69,13 @@ def _bracket(rows: DataFrame, count: int, sort_key: Column) -> tuple[Column, Col
     """Two conditions that are probably met by a little fewer, and a little more, than the first ``count`` rows."""
     share = min(1.0, _SAMPLE_BELOW_CUT / max(count, 1))
     expected = round(count * share)
-    smallest = rows.sample(share, seed=1).orderBy(sort_key).limit(expected + _SAMPLE_MARGIN)
-    around = smallest.offset(max(0, expected - _SAMPLE_MARGIN)).collect()
-    if not around:
+    sample = rows.sample(share, seed=1).repartition(min(_SAMPLE_TASKS, shuffle_partitions(rows.sparkSession)))
+    around = sample.orderBy(sort_key).limit(expected + _SAMPLE_MARGIN).offset(max(0, expected - _SAMPLE_MARGIN))
+    ends = around.agg(F.min_by(F.struct("*"), sort_key), F.max_by(F.struct("*"), sort_key)).first()
+    if None in tuple(ends):
         return F.lit(False), F.lit(True)
     low, high = (
-        _sort_key([F.lit(value).cast(field.dataType) for value, field in zip(row, rows.schema)])
-        for row in (around[0], around[-1])
+        _sort_key([F.lit(value).cast(field.dataType) for value, field in zip(end, rows.schema)]) for end in ends
     )
     return sort_key < low, sort_key <= high
 

@@ -60,7 +60,7 @@ def trajectories(parcels: DataFrame, forecasts: Forecasts, steps: int = 12) -> D
     carried = [name for name in parcels.columns if name not in POSITION]
     path = F.col("path")
     lat, lon = (F.element_at(path, -1)[name] for name in POSITION)
-    cell = {"grid_lat": _snap(lat), "grid_lon": F.when(_snap(lon) == -180, 180.0).otherwise(_snap(lon))}
+    cell = _cell_at(lat, lon)
     east_kmh, north_kmh = (KMH_PER_METRE_PER_SECOND * component for component in wind_components())
     next_position = F.struct(
         (lat + north_kmh / KM_PER_DEGREE).alias("latitude"),
@@ -118,6 +118,24 @@ def plume_forecast(
     )
 
 
-def _snap(degrees: Column) -> Column:
-    """The nearest grid line; halves go upward."""
-    return F.floor(degrees / GRID_STEP_DEGREES + 0.5) * GRID_STEP_DEGREES
+def plume_skill(plumes: DataFrame, hours: DataFrame) -> DataFrame:
+    """The errors of ``plume_forecast`` at the stations in its cells, per lead time, beside those of assuming no change.
+
+    A case is a station that reported both in the hour of issue and in the hour that was forecast.
+    """
+    at_issue = hours.select("station_id", F.col("hour_start").alias("issue_hour"), F.col("pm25").alias("before"))
+    outcomes = hours.withColumns({**_cell_at(*map(F.col, POSITION)), "forecast_time": F.col("hour_start")})
+    cases = outcomes.join(plumes, [*CELL, "forecast_time"]).join(at_issue, ["station_id", "issue_hour"])
+    error = F.col("expected_pm25") - F.col("pm25")
+    return cases.groupBy("lead_hours").agg(
+        F.count("*").alias("cases"),
+        F.avg(error).alias("bias"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.avg(F.abs(F.col("before") - F.col("pm25"))).alias("no_change_mae"),
+    )
+
+
+def _cell_at(lat: Column, lon: Column) -> dict[str, Column]:
+    """The nearest grid point. Halves go upward, and the date line is 180 degrees east."""
+    north, east = (F.floor(degrees / GRID_STEP_DEGREES + 0.5) * GRID_STEP_DEGREES for degrees in (lat, lon))
+    return {"grid_lat": north, "grid_lon": F.when(east == -180, 180.0).otherwise(east)}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumehouse.plans import plumes, smoke
 from plumehouse.queries.landing import Landing
+from plumehouse.sources.scratch import materialize
 
 
 def station_hour_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +46,10 @@ def plume_concentration_forecast(spark: SparkSession, data_dir: str) -> DataFram
     """The PM2.5 that smoke plumes are expected to bring to each grid cell in the next twelve hours."""
     landing = Landing(spark, data_dir)
     return plumes.plume_forecast(landing.station_hours, landing.forecasts)
+
+
+def plume_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which lead time on the plume forecast does better at the stations than assuming no change."""
+    landing = Landing(spark, data_dir)
+    hours = materialize(landing.station_hours)
+    return plumes.plume_skill(plumes.plume_forecast(hours, landing.forecasts), hours)

@@ -1,0 +1,13 @@
+-- uses: plume_concentration_forecast, station_hour_weather
+SELECT
+    lead_hours,
+    count(*) AS cases,
+    avg(expected_pm25 - outcome.pm25) AS bias,
+    avg(abs(expected_pm25 - outcome.pm25)) AS mae,
+    avg(abs(earlier.pm25 - outcome.pm25)) AS no_change_mae
+FROM plume_concentration_forecast
+JOIN station_hour_weather outcome ON outcome.hour_start = forecast_time
+    AND floor(outcome.latitude * 4 + 0.5) / 4 = grid_lat
+    AND (floor(outcome.longitude * 4 + 0.5) / 4 + 360) % 360 = (grid_lon + 360) % 360
+JOIN station_hour_weather earlier ON earlier.station_id = outcome.station_id AND earlier.hour_start = issue_hour
+GROUP BY lead_hours
