@@ -52,6 +52,8 @@ JOBS = [
     training.build_station_hours,
     training.train_next_day_model,
     training.train_hazard_risk_model,
+    training.predict_next_day,
+    training.predict_hazard_risk,
     training.cluster_stations,
 ]
 

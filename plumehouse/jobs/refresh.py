@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumehouse.jobs import Report, curate, ingest, job, log, quality, refine
+from plumehouse.plans.fact import Interpolation
 from plumehouse.schemas import BIGINT, DOUBLE, INT, STRING, columns
 from plumehouse.session import side_by_side
 from plumehouse.sources.filesystem import Location
@@ -58,6 +59,8 @@ def scheduled_refresh(
     run_id: str | None = None,
     retries: int = 3,
     first_wait_seconds: float = 60.0,
+    all_leads: bool = False,
+    method: Interpolation = Interpolation(),
 ) -> Report:
     """Add the newest cycle to the lake's raw weather, then rebuild the refined and the curated layer.
 
@@ -65,7 +68,7 @@ def scheduled_refresh(
     after its last finished stage. A stage that fails ``retries`` more times, with doubling waits, halts the run.
     """
     run_id = run_id or f"{run_date}-{uuid.uuid4().hex[:8]}"
-    stages = _Stages(spark, grid_messages, raw_readings, Lake(lake_root), run_date)
+    stages = _Stages(spark, grid_messages, raw_readings, Lake(lake_root), run_date, all_leads, method)
     run = _Run(spark, lake_root, run_id, retries, first_wait_seconds)
     for group in STAGE_GROUPS:
         side_by_side(spark, *[partial(run.complete, name, getattr(stages, name)) for name in group])
@@ -92,6 +95,8 @@ class _Stages:
     raw_readings: str
     lake: Lake
     run_date: date
+    all_leads: bool
+    method: Interpolation
 
     def decode_latest_cycle(self) -> DataFrame:
         raw_weather = self.lake.path("raw_weather")
@@ -100,7 +105,8 @@ class _Stages:
         return stored.where((F.col("cycle_date") == cycle["cycle_date"]) & (F.col("cycle_hour") == cycle["cycle_hour"]))
 
     def refine_weather(self) -> DataFrame:
-        return self._build("refine_weather", refine.refine_weather, self.lake.path("raw_weather"))
+        raw_weather = self.lake.path("raw_weather")
+        return self._build("refine_weather", refine.refine_weather, raw_weather, all_leads=self.all_leads)
 
     def refine_readings(self) -> DataFrame:
         return self._build("refine_readings", refine.refine_readings, self.raw_readings)
@@ -111,13 +117,13 @@ class _Stages:
         return quality.ISSUES.read(self.spark, issues)
 
     def curated_fact(self) -> DataFrame:
-        return self._build("curated_fact", curate.build_fact, self._readings, self._weather)
+        return self._build("curated_fact", curate.build_fact, self._readings, self._weather, method=self.method)
 
     def dim_station(self) -> DataFrame:
         return self._build("dim_station", curate.build_dim_station, self._readings)
 
     def dim_date(self) -> DataFrame:
-        return self._build("dim_date", partial(curate.build_dim_date, run_date=self.run_date), self._readings)
+        return self._build("dim_date", curate.build_dim_date, self._readings, run_date=self.run_date)
 
     def dim_pollutant(self) -> DataFrame:
         return self._build("dim_pollutant", curate.build_dim_pollutant)
@@ -130,8 +136,8 @@ class _Stages:
     def _weather(self) -> str:
         return self.lake.path("refine_weather")
 
-    def _build(self, table: str, build: Callable[..., Report], *inputs: str) -> DataFrame:
-        build(self.spark, *inputs, self.lake.path(table))
+    def _build(self, table: str, build: Callable[..., Report], *inputs: str, **options: object) -> DataFrame:
+        build(self.spark, *inputs, self.lake.path(table), **options)
         return self.lake.read(self.spark, table)
 
 

@@ -1,7 +1,7 @@
-"""Jobs that fit a model, store it, and score with the stored one.
+"""Jobs that fit a model and store it, and jobs that score with a stored one.
 
-The two predictors are backtests: they learn from what was known before ``split`` and report their quality on the hours
-from then on. Hours whose outcome is still unknown are scored too, and are the live forecast.
+Training the two predictors is a backtest: they learn from what was known before ``split`` and report their quality on
+the hours from then on. Hours whose outcome is still unknown are scored too, and are the live forecast.
 """
 
 from __future__ import annotations
@@ -61,6 +61,22 @@ def train_hazard_risk_model(spark: SparkSession, hours: str, model: str, predict
     return {"rows_written": HAZARD_RISKS.overwrite(scored, predictions), **hazard_risk.quality(scored, training)}
 
 
+@job
+def predict_next_day(spark: SparkSession, hours: str, model: str, predictions: str, since: datetime) -> Report:
+    """Predict PM2.5 one day ahead for the hours from ``since`` on, with a model that was trained before."""
+    examples = _held_out(next_day.examples(lake.STATION_HOURS.read(spark, hours)), since)
+    scored = next_day.predict(examples, LinearModel.load(spark, model))
+    return {"rows_written": NEXT_DAY_PREDICTIONS.overwrite(scored, predictions)}
+
+
+@job
+def predict_hazard_risk(spark: SparkSession, hours: str, model: str, predictions: str, since: datetime) -> Report:
+    """Rate the risk of turning hazardous for the hours from ``since`` on, with a model that was trained before."""
+    examples = _held_out(hazard_risk.examples(lake.STATION_HOURS.read(spark, hours)), since)
+    scored = hazard_risk.predict(examples, LinearModel.load(spark, model))
+    return {"rows_written": HAZARD_RISKS.overwrite(scored, predictions)}
+
+
 @job
 def cluster_stations(
     spark: SparkSession, refined_readings: str, mean_profiles: str, station_clusters: str, clusters: int = 4

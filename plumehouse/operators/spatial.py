@@ -9,20 +9,18 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumehouse.functions.geo import chord, course, haversine_km, inverse_square_weight, planar_degrees, unit_vector
+from plumehouse.operators import tiles
 from plumehouse.operators.ranking import top_per_group
-from plumehouse.operators.tiles import (
-    NEIGHBOURHOOD,
-    REACH_FACTOR,
-    copy_to_cubes,
-    copy_to_tiles,
-    join_tiles,
-    place_in_tile,
-    tiles_reached,
-)
+
+# The columns that bound, in latitude and in longitude, where the points that a target pairs with can lie.
+_BOX = [("_south", "_north"), ("_west", "_east")]
+
+# Within this many degrees of a midpoint, rounding may decide which of two targets is nearer.
+_TIE_MARGIN = 1e-6
 
 
 def within_degrees(
@@ -34,19 +32,7 @@ def within_degrees(
     wrap: bool = False,
 ) -> DataFrame:
     """Pairs whose planar distance ``dist_deg`` is at most ``radius``; with ``wrap``, also across the date line."""
-    lat, lon, target_lat, target_lon = map(F.col, [*point_at, *target_at])
-    around = max(1, math.floor(360 / radius))
-    width = 360 / around
-    column, reached_columns = F.floor(lon / width), tiles_reached(target_lon, radius, width)
-    if wrap:
-        column = F.pmod(column, F.lit(around))
-        reached_columns = F.array_distinct(F.transform(reached_columns, lambda tile: F.pmod(tile, F.lit(around))))
-    pairs = join_tiles(
-        place_in_tile(points, [F.floor(lat / width), column]),
-        copy_to_tiles(targets, [tiles_reached(target_lat, radius, width), reached_columns]),
-    )
-    distance = planar_degrees(lat, lon, target_lat, target_lon, wrap)
-    return pairs.withColumn("dist_deg", distance).where(F.col("dist_deg") <= radius)
+    return _join_boxes(points, point_at, _with_box(targets, target_at, radius), target_at, radius, wrap)
 
 
 def nearest(
@@ -58,13 +44,21 @@ def nearest(
     radius: float,
     wrap: bool = False,
 ) -> DataFrame:
-    """For each of the distinct points, its ``count`` nearest targets within ``radius`` planar degrees, with weights.
+    """For each point, its ``count`` nearest targets within ``radius`` planar degrees, with weights.
+
+    ``rank`` numbers them by ``dist_deg``, then by the target's coordinates. Neither side may repeat a position.
 
-    ``rank`` numbers them by ``dist_deg``, then by the target's coordinates. Ranking happens where the pairs are made.
+    Targets on a grid hide each other: past the midpoint to the ``count``-th next one in its row or column, all of
+    those are nearer. Where the grid is whole, that leaves a point ``count`` squared candidates, at any radius.
     """
-    pairs = within_degrees(points, point_at, targets, target_at, radius, wrap)
-    ranked = top_per_group(pairs, [*point_at, *NEIGHBOURHOOD], ["dist_deg", *target_at], count)
-    return with_weights(ranked.drop(*NEIGHBOURHOOD), point_at, target_at)
+    lat, lon = target_at
+    boxed = _narrow_box(_with_box(targets, target_at, radius), _BOX[0], count, along=lat, line=lon)
+    # Around the globe, a row has no order from west to east.
+    if not wrap:
+        boxed = _narrow_box(boxed, _BOX[1], count, along=lon, line=lat)
+    candidates = _join_boxes(points, point_at, boxed, target_at, radius, wrap)
+    ranked = top_per_group(candidates, [*point_at, *tiles.NEIGHBOURHOOD], ["dist_deg", *target_at], count)
+    return with_weights(ranked.drop(*tiles.NEIGHBOURHOOD), point_at, target_at)
 
 
 def with_weights(pairs: DataFrame, point_at: Sequence[str], target_at: Sequence[str]) -> DataFrame:
@@ -89,21 +83,58 @@ def within_km(
     reach = chord(radius_km)
     width = 2 * reach
     ours, theirs = ["_x", "_y", "_z"], ["_target_x", "_target_y", "_target_z"]
+    here, there = [F.col(axis) for axis in ours], [F.col(axis) for axis in theirs]
     points = points.withColumns(dict(zip(ours, unit_vector(*map(F.col, point_at)))))
     targets = targets.withColumns(dict(zip(theirs, unit_vector(*map(F.col, target_at)))))
-    pairs = join_tiles(
-        place_in_tile(points, [F.floor(F.col(axis) / width) for axis in ours]),
-        copy_to_cubes(targets, [F.col(axis) for axis in theirs], reach, width),
+    pairs = tiles.join_tiles(
+        tiles.place_in_tile(points, [F.floor(axis / width) for axis in here]),
+        tiles.copy_to_cubes(targets, there, reach, width),
         within,
     )
-    here, there = [F.col(axis) for axis in ours], [F.col(axis) for axis in theirs]
     # The straight line decides all but the pairs right on the radius, and needs no trigonometry.
     straight = sum((our - their) * (our - their) for our, their in zip(here, there))
+    possibly, surely = straight <= (reach * tiles.REACH_FACTOR) ** 2, straight <= (reach / tiles.REACH_FACTOR) ** 2
     distance = haversine_km(*map(F.col, [*point_at, *target_at]))
-    possibly, surely = straight <= (reach * REACH_FACTOR) ** 2, straight <= (reach / REACH_FACTOR) ** 2
     east, north = course(here, there)
     return (
         pairs.where(possibly & (surely | (distance <= radius_km)))
         .withColumns({"distance_km": distance, "course_east": east, "course_north": north})
         .drop(*ours, *theirs)
     )
+
+
+def _with_box(targets: DataFrame, target_at: Sequence[str], radius: float) -> DataFrame:
+    reach, edges = radius * tiles.REACH_FACTOR, {}
+    for axis, (low, high) in zip(target_at, _BOX):
+        edges |= {low: F.col(axis) - reach, high: F.col(axis) + reach}
+    return targets.withColumns(edges)
+
+
+def _narrow_box(targets: DataFrame, edges: tuple[str, str], count: int, along: str, line: str) -> DataFrame:
+    (low, high), neighbours = edges, Window.partitionBy(line).orderBy(along)
+    before, after = ((F.col(along) + step(along, count).over(neighbours)) / 2 for step in (F.lag, F.lead))
+    return targets.withColumns({low: F.greatest(low, before - _TIE_MARGIN), high: F.least(high, after + _TIE_MARGIN)})
+
+
+def _join_boxes(
+    points: DataFrame, point_at: Sequence[str], boxed: DataFrame, target_at: Sequence[str], radius: float, wrap: bool
+) -> DataFrame:
+    lat, lon, target_lat, target_lon = map(F.col, [*point_at, *target_at])
+    edges = [name for axis in _BOX for name in axis]
+    south, north, west, east = map(F.col, edges)
+    around = max(1, math.floor(360 / radius))
+    width = 360 / around
+
+    column, columns = F.floor(lon / width), tiles.tiles_between(west, east, width)
+    inside = lat.between(south, north)
+    if wrap:
+        column = F.pmod(column, F.lit(around))
+        columns = F.array_distinct(F.transform(columns, lambda tile: F.pmod(tile, F.lit(around))))
+    else:
+        inside &= lon.between(west, east)
+    pairs = tiles.join_tiles(
+        tiles.place_in_tile(points, [F.floor(lat / width), column]),
+        tiles.copy_to_tiles(boxed, [tiles.tiles_between(south, north, width), columns]),
+    )
+    measured = pairs.withColumn("dist_deg", planar_degrees(lat, lon, target_lat, target_lon, wrap))
+    return measured.where(inside & (F.col("dist_deg") <= radius)).drop(*edges)

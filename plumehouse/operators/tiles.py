@@ -37,10 +37,9 @@ def tile_id(numbers: Sequence[Column]) -> Column:
     return reduce(lambda packed, digit: packed * TILES_PER_AXIS + digit, digits)
 
 
-def tiles_reached(coordinate: Column, reach: float, width: float) -> Column:
-    """The numbers, along one axis, of the tiles that lie within ``reach`` of the coordinate."""
-    reach *= REACH_FACTOR
-    return F.sequence(F.floor((coordinate - reach) / width), F.floor((coordinate + reach) / width))
+def tiles_between(low: Column, high: Column, width: float) -> Column:
+    """The numbers, along one axis, of the tiles that a span of coordinates touches."""
+    return F.sequence(F.floor(low / width), F.floor(high / width))
 
 
 def place_in_tile(rows: DataFrame, numbers: Sequence[Column]) -> DataFrame:
@@ -56,7 +55,8 @@ def copy_to_tiles(rows: DataFrame, numbers: Sequence[Column]) -> DataFrame:
 
 def copy_to_cubes(rows: DataFrame, vector: Sequence[Column], reach: float, width: float) -> DataFrame:
     """Copy each row to the cubes within ``reach`` of its unit ``vector``, except those that the sphere misses."""
-    copies, axes = _combinations(rows, [tiles_reached(axis, reach, width) for axis in vector])
+    reach *= REACH_FACTOR
+    copies, axes = _combinations(rows, [tiles_between(axis - reach, axis + reach, width) for axis in vector])
     centre = [F.abs(axis + 0.5) for axis in axes]
     innermost, outermost = (sum(F.pow((axis + half) * width, 2) for axis in centre) for half in (-0.5, 0.5))
     on_the_sphere = (innermost <= REACH_FACTOR) & (outermost >= 1 / REACH_FACTOR)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -38,10 +39,13 @@ def decode_stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read_decoded(spark, _consume(spark, data_dir, archive.start_decoding))
 
 
-def hazard_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def hazard_alerts_stream(
+    spark: SparkSession, data_dir: str, starting_at: datetime | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """An alert for every hazardous particulate reading."""
-    stored = alerts.read_hazard_alerts(spark, _consume(spark, data_dir, alerts.start_hazard_alerts))
-    return stored.drop("partition_key", "arrived_at")
+    consumer = Consumer(scratch_folder(spark, "consumer"))
+    await_all(alerts.start_hazard_alerts(_records(spark, data_dir, starting_at, files_per_batch), consumer))
+    return alerts.read_hazard_alerts(spark, consumer).drop("partition_key", "arrived_at")
 
 
 def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,9 +105,11 @@ def metric_alarms_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.read_alarms(spark, consumer)
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+def _records(
+    spark: SparkSession, data_dir: str, starting_at: datetime | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     path = Landing(spark, data_dir).path("stream_records")
-    return read_records(spark, path, spread=leaves_cores_idle(spark, path))
+    return read_records(spark, path, starting_at, files_per_batch, spread=leaves_cores_idle(spark, path))
 
 
 def _consume(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *inputs: object) -> Consumer:

@@ -6,7 +6,6 @@ They filter before they deduplicate, so their state holds only the sequence numb
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plumehouse.functions import wind

@@ -53,6 +53,9 @@ def test_next_day_model_beats_assuming_no_change(spark, hours, tmp_path):
     assert (report["model_mae"], report["no_change_mae"]) == pytest.approx((error, no_change))
     assert list(LinearModel.load(spark, str(tmp_path / "model")).weights) == next_day.FEATURES
 
+    training.predict_next_day(spark, hours, str(tmp_path / "model"), str(tmp_path / "again"), split)
+    assert_same_table(spark.read.parquet(str(tmp_path / "again")), spark.read.parquet(stored))
+
 
 def test_hazard_risk_ranks_well_and_beats_the_base_rate(spark, hours, tmp_path):
     split, stored = datetime(2026, 4, 2), str(tmp_path / "risks")
@@ -72,6 +75,9 @@ def test_hazard_risk_ranks_well_and_beats_the_base_rate(spark, hours, tmp_path):
     measures = report["roc_area"], report["model_mse"], report["base_rate_mse"]
     assert measures == pytest.approx((roc_area, error, constant_error), rel=1e-3)
 
+    training.predict_hazard_risk(spark, hours, str(tmp_path / "model"), str(tmp_path / "again"), split)
+    assert_same_table(spark.read.parquet(str(tmp_path / "again")), spark.read.parquet(stored))
+
 
 @pytest.mark.parametrize("model", [next_day, hazard_risk])
 def test_features_never_see_later_pollution(spark, hours, model):

@@ -58,13 +58,16 @@ def test_tiles_beyond_the_list_of_split_ones_are_still_joined_whole(spark, monke
     test_radius_join_finds_exactly_the_pairs_in_range(spark, 2.0, False)
 
 
-def test_nearest_targets_break_ties_by_their_coordinates(spark):
-    points, targets = (list({place[1:]: place for place in scattered(seed, 150, 4.0)}.values()) for seed in (3, 4))
-    found = spatial.nearest(frame(spark, points, POINTS), HERE, frame(spark, targets, TARGETS), THERE, 4, 2.0)
+@pytest.mark.parametrize("count, wrap", [(4, False), (4, True), (1, False), (5, False)])
+def test_nearest_targets_on_a_grid_with_holes_break_ties_by_their_coordinates(spark, count, wrap):
+    sides = scattered(3, 100, 4.0) + scattered(12, 200, 1.0)[100:], scattered(4, 1200, 2.0)
+    points, targets = (list({place[1:]: place for place in side}.values()) for side in sides)
+    grid = frame(spark, targets, TARGETS)
+    found = spatial.nearest(frame(spark, points, POINTS), HERE, grid, THERE, count, 2.0, wrap)
     expected = []
     for point in points:
-        by_distance = sorted((planar(point, target, False), *target[1:], target[0]) for target in targets)
-        expected += [(point[0], rank, near[3]) for rank, near in enumerate(by_distance[:4], 1) if near[0] <= 2.0]
+        by_distance = sorted((planar(point, target, wrap), *target[1:], target[0]) for target in targets)
+        expected += [(point[0], rank, near[3]) for rank, near in enumerate(by_distance[:count], 1) if near[0] <= 2.0]
     assert rows_of(found.select("id", "rank", "target")) == sorted(expected)
 
 

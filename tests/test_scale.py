@@ -16,7 +16,7 @@ from tests.support import final_plan, settings
 
 def test_resent_readings_are_dropped_before_the_only_shuffle(spark, folders):
     plan = final_plan(Landing(spark, folders["awkward"]).readings)
-    after_shuffle, before_shuffle = plan.split("Exchange")
+    _, before_shuffle = plan.split("Exchange")
     assert "WindowGroupLimit" in before_shuffle and "Partial" in before_shuffle
 
 
