@@ -70,13 +70,16 @@ def compass_degrees(east: Column, north: Column) -> Column:
     return F.when((east != 0) | (north != 0), (F.degrees(F.atan2(east, north)) + 360) % 360)
 
 
-def within_angle(first: Sequence[Column], second: Sequence[Column], degrees: float) -> Column:
-    """Whether two (east, north) vectors point at most ``degrees`` (below 180) apart; false for a zero vector."""
-    along = first[0] * second[0] + first[1] * second[1]
-    across = F.abs(first[0] * second[1] - first[1] * second[0])
-    # The limit itself is included, so rounding must not push an exact hit beyond it.
-    limit = math.radians(degrees) + 1e-11
-    return across * math.cos(limit) < along * math.sin(limit)
+def sector_depth(offset: Sequence[Column], direction: Sequence[Column], half_angle: float) -> Column:
+    """How far an (east, north) ``offset`` lies inside the sector around ``direction``, times the direction's length.
+
+    It is positive exactly if the two point at most ``half_angle`` degrees apart, and zero for a zero vector.
+    """
+    along = offset[0] * direction[0] + offset[1] * direction[1]
+    across = F.abs(offset[0] * direction[1] - offset[1] * direction[0])
+    # The edge itself is included, so rounding must not push an exact hit beyond it.
+    edge = math.radians(half_angle) + 1e-11
+    return along * math.sin(edge) - across * math.cos(edge)
 
 
 def unit_vector(lat: Column, lon: Column) -> list[Column]:

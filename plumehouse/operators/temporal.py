@@ -30,19 +30,27 @@ def is_valid_at(time: Column | str) -> Column:
 
 
 def validity_slots(
-    versions: DataFrame, keys: Sequence[str], time: str, newest_last: Sequence[Column | str], expiry: Column
+    versions: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    newest_last: Sequence[Column | str],
+    expiry: Column,
+    since: Column | None = None,
 ) -> DataFrame:
     """One row per version and ``slot`` in which it is the latest of its key.
 
     A version holds from ``time`` until the next one starts, but not beyond the instant ``expiry``, which is included.
     Among versions of one time, the last by ``newest_last`` wins. ``valid_from`` (included) and ``valid_until``
     (excluded) are microseconds, clipped to the slot. To look a probe up, join on the keys and ``slot_of`` its time,
-    and keep what ``is_valid_at`` it.
+    and keep what ``is_valid_at`` it. If no probe is earlier than ``since``, the slots before that can be spared.
     """
     successor = F.lead(time).over(Window.partitionBy(*keys).orderBy(time, *newest_last))
     start, end = F.col("valid_from"), F.col("valid_until")
     spans = versions.where(F.col(time).isNotNull()).withColumns(
-        {"valid_from": F.unix_micros(time), "valid_until": F.least(F.unix_micros(successor), F.unix_micros(expiry) + 1)}
+        {
+            "valid_from": F.unix_micros(F.greatest(time, F.lit(since))),
+            "valid_until": F.least(F.unix_micros(successor), F.unix_micros(expiry) + 1),
+        }
     )
     slots = F.sequence(floor_divide(start, _SLOT_MICROS), floor_divide(end - 1, _SLOT_MICROS))
     slot_start = F.col("slot") * _SLOT_MICROS

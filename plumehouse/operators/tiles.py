@@ -64,16 +64,21 @@ def copy_to_cubes(rows: DataFrame, vector: Sequence[Column], reach: float, width
 
 
 def join_tiles(
-    points: DataFrame, targets: DataFrame, within: Sequence[str] = (), any_target: Column | None = None
+    points: DataFrame,
+    targets: DataFrame,
+    within: Sequence[str] = (),
+    any_target: Column | None = None,
+    weight: Column | int = 1,
 ) -> DataFrame:
     """Join on ``within`` and ``_tile``, with crowded tiles split into parts of about ``POINTS_PER_PART`` points.
 
     With ``any_target``, return only the points for which some target of their tile meets that condition. The width of
     the join is fixed, because its cost follows the pairs compared and not the bytes that adaptive execution looks at.
-    ``points`` is read twice, to measure the crowding, and so should be stored or cheap.
+    ``points`` is read twice, to measure the crowding, and so should be stored or cheap. Where a row stands for several
+    points, ``weight`` says for how many.
     """
     tile, keys = [*within, "_tile"], [*within, *NEIGHBOURHOOD]
-    sizes = points.groupBy(*tile).agg(F.ceil(F.count("*") / POINTS_PER_PART).alias("_parts"))
+    sizes = points.groupBy(*tile).agg(F.ceil(F.sum(F.lit(weight)) / POINTS_PER_PART).alias("_parts"))
     crowded = F.broadcast(sizes.where(F.col("_parts") > 1).orderBy(F.desc("_parts"), *tile).limit(SPLIT_TILES))
     parts, width = F.coalesce("_parts", F.lit(1)), shuffle_partitions(points.sparkSession)
 

@@ -14,7 +14,7 @@ from plumehouse.functions.wind import KMH_PER_METRE_PER_SECOND
 from plumehouse.operators.spatial import within_km
 from plumehouse.operators.temporal import as_of_join
 from plumehouse.plans.smoke import STATION_HOUR, is_hazardous_hour
-from plumehouse.plans.weather import GRID_STEP_DEGREES, WIND, Forecasts, current_conditions, wind_components
+from plumehouse.plans.weather import GRID_STEP_DEGREES, WIND, Forecasts, last_known_conditions, wind_components
 from plumehouse.schemas import CELL, POSITION
 from plumehouse.sources.scratch import materialize
 
@@ -54,8 +54,9 @@ def trajectories(parcels: DataFrame, forecasts: Forecasts, steps: int = 12) -> D
     path rides along in the parcel's row, so the plan is one chain of joins that reads no step twice.
     """
     parcels = materialize(parcels)
-    horizon = plus_hours(parcels.agg(F.max("hour_start")).scalar(), F.lit(steps))
-    winds = materialize(current_conditions(forecasts.having(WIND), expiry=horizon).drop("forecast_time"))
+    first_start, last_start = (parcels.agg(end("hour_start")).scalar() for end in (F.min, F.max))
+    winds = last_known_conditions(forecasts.having(WIND), first_start, plus_hours(last_start, F.lit(steps)))
+    winds = materialize(winds.drop("forecast_time"))
 
     carried = [name for name in parcels.columns if name not in POSITION]
     path = F.col("path")

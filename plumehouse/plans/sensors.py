@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumehouse.functions.times import HOUR, hours_between, period_number
 from plumehouse.functions.values import settled
 from plumehouse.operators.components import with_proximity_component
+from plumehouse.operators.crowds import median_of_others
 from plumehouse.operators.lookup import join_summary
 from plumehouse.operators.sequences import Ordering, runs
-from plumehouse.operators.spatial import within_km
-from plumehouse.operators.tiles import NEIGHBOURHOOD
 from plumehouse.plans.readings import timed
 from plumehouse.schemas import POSITION, SERIES
 from plumehouse.sources.scratch import materialize
@@ -74,38 +73,16 @@ def spike_anomalies(hourly: DataFrame, min_hours: int = 12, z_limit: float = 3.0
 def neighbour_consistency(
     daily: DataFrame, radius_km: float = 25.0, min_neighbours: int = 3, factor: float = 3.0
 ) -> DataFrame:
-    """Each station's daily PM2.5 against the exact median of the other stations within ``radius_km``.
-
-    Stations on one mast share their surroundings, so these are sorted once per position, the stations there included.
-    Leaving one value out shifts a median by at most one place, so three values from the middle serve all of them.
-    """
-    daily = materialize(daily)
-    place = ["day", *POSITION]
-    others = daily.select("day", "daily_mean", *[F.col(name).alias(f"other_{name}") for name in POSITION])
-    around = within_km(daily.select(*place).distinct(), POSITION, others, others.columns[-2:], radius_km, ["day"])
-
-    surroundings = Window.partitionBy(*place, *NEIGHBOURHOOD).orderBy("daily_mean")
-    everyone = surroundings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    middles = (
-        around.withColumns({"rank": F.row_number().over(surroundings), "neighbours": F.count("*").over(everyone) - 1})
-        .where((F.col("rank") - F.ceil(F.col("neighbours") / 2)).between(0, 2) & (F.col("neighbours") > 0))
-        .groupBy(*place, *NEIGHBOURHOOD, "neighbours")
-        .agg(F.sort_array(F.collect_list("daily_mean")).alias("middle"))
-    )
-
-    own, middle = F.col("daily_mean"), F.col("middle")
-
-    def without_own(place_in_middle: int) -> Column:
-        value = F.get(middle, place_in_middle)
-        return F.when(value < own, value).otherwise(F.get(middle, place_in_middle + 1))
-
-    median = F.when(F.col("neighbours") % 2 == 1, without_own(0)).otherwise((without_own(0) + without_own(1)) / 2)
-    theirs = F.col("neighbour_median")
+    """Each station's daily PM2.5 against the exact median of the other stations within ``radius_km``."""
+    own, theirs = F.col("daily_mean"), F.col("median")
     far_apart = F.greatest(own - factor * theirs, theirs - factor * own) > 1e-6
-    return (
-        daily.join(middles, place)
-        .select("station_id", "day", "daily_mean", "neighbours", median.alias("neighbour_median"))
-        .withColumn("suspect", (F.col("neighbours") >= min_neighbours) & far_apart)
+    return median_of_others(materialize(daily), "daily_mean", radius_km, ["day"]).select(
+        "station_id",
+        "day",
+        "daily_mean",
+        F.col("others").alias("neighbours"),
+        theirs.alias("neighbour_median"),
+        ((F.col("others") >= min_neighbours) & far_apart).alias("suspect"),
     )
 
 

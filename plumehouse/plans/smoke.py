@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumehouse.functions import air, wind
-from plumehouse.functions.geo import within_angle
+from plumehouse.functions.geo import sector_depth
 from plumehouse.functions.times import hour_start
 from plumehouse.functions.values import settled
 from plumehouse.operators.components import with_proximity_component
+from plumehouse.operators.crowds import sum_in_sector
 from plumehouse.operators.spatial import within_km
-from plumehouse.operators.tiles import NEIGHBOURHOOD
 from plumehouse.plans.fact import fact_asof_weather
 from plumehouse.plans.readings import timed
 from plumehouse.plans.weather import WIND, Forecasts, wind_components, with_wind
@@ -54,9 +54,9 @@ def downwind_warnings(
         hours.where(is_hazardous_hour() & (F.col("wind_speed") >= wind.CALM_BELOW)),
         stations.select("station_id", *POSITION).toDF("target_station_id", *_OTHER),
     )
-    warned = within_km(sources, POSITION, targets, _OTHER, radius_km).where(
-        (F.col("station_id") != F.col("target_station_id")) & _lies_towards(*wind_components(), half_angle)
-    )
+    is_downwind = sector_depth([F.col("course_east"), F.col("course_north")], wind_components(), half_angle) > 0
+    is_another = F.col("station_id") != F.col("target_station_id")
+    warned = within_km(sources, POSITION, targets, _OTHER, radius_km).where(is_downwind & is_another)
     return warned.select(
         F.col("station_id").alias("source_station_id"),
         "hour_start",
@@ -71,22 +71,15 @@ def upwind_background(hours: DataFrame, radius_km: float = 25.0, half_angle: flo
     """Split each station-hour's PM2.5 into what the stations upwind also measure, and the local remainder."""
     hours = materialize(hours.drop("pm25_max", "temp_2m"))
     sites = hours.where(F.col("wind_speed") >= wind.CALM_BELOW)
-    masts = (
-        hours.groupBy("hour_start", *POSITION)
-        .agg(F.count("*"), F.sum("pm25"))
-        .toDF("hour_start", *_OTHER, "stations", "total_pm25")
-    )
-    u, v = wind_components()
-    return (
-        within_km(sites, POSITION, masts, _OTHER, radius_km, ["hour_start"])
-        .where(_lies_towards(-u, -v, half_angle))
-        .groupBy(*STATION_HOUR, "pm25", *NEIGHBOURHOOD)
-        .agg(
-            F.sum("stations").alias("upwind_stations"),
-            (F.sum("total_pm25") / F.sum("stations")).alias("background_pm25"),
-        )
-        .drop(*NEIGHBOURHOOD)
-        .withColumn("local_pm25", F.col("pm25") - F.col("background_pm25"))
+    against_the_wind = [-component for component in wind_components()]
+    sums = {"upwind_stations": F.lit(1), "upwind_pm25": F.col("pm25")}
+    background = F.col("upwind_pm25") / F.col("upwind_stations")
+    return sum_in_sector(sites, hours, sums, radius_km, against_the_wind, half_angle, ["hour_start"]).select(
+        *STATION_HOUR,
+        "pm25",
+        "upwind_stations",
+        background.alias("background_pm25"),
+        (F.col("pm25") - background).alias("local_pm25"),
     )
 
 
@@ -122,8 +115,3 @@ def hotspot_clusters(readings: DataFrame, stations: DataFrame, radius_km: float
         )
         .drop("component")
     )
-
-
-def _lies_towards(east: Column, north: Column, half_angle: float) -> Column:
-    """Whether the target of a pair is elsewhere, and within ``half_angle`` of the given direction."""
-    return within_angle([F.col("course_east"), F.col("course_north")], [east, north], half_angle)

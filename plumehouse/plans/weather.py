@@ -124,14 +124,16 @@ def wind_vectors(forecasts: Forecasts) -> DataFrame:
     )
 
 
-def current_conditions(wide: DataFrame, expiry: Column | None = None) -> DataFrame:
-    """Each cell's forecasts as validity slots: a forecast holds until the next one, and the newest cycle wins.
-
-    A forecast expires after its shelf life, unless another ``expiry`` is given.
-    """
-    expiry = F.col("forecast_time") + F.lit(FORECAST_SHELF_LIFE) if expiry is None else expiry
+def current_conditions(wide: DataFrame) -> DataFrame:
+    """Each cell's forecasts as validity slots: one holds until the next or its expiry, and the newest cycle wins."""
+    expiry = F.col("forecast_time") + F.lit(FORECAST_SHELF_LIFE)
     return validity_slots(wide, CELL, "forecast_time", CYCLE, expiry).drop(*CYCLE)
 
 
+def last_known_conditions(wide: DataFrame, since: Column, until: Column) -> DataFrame:
+    """Like ``current_conditions`` for a span of time, but a forecast holds until the next one however old it gets."""
+    return validity_slots(wide, CELL, "forecast_time", CYCLE, until, since).drop(*CYCLE)
+
+
 def _on_grid(weather: DataFrame) -> DataFrame:
     return weather.where(F.col("grid_lat").isNotNull() & F.col("grid_lon").isNotNull())

@@ -23,6 +23,13 @@ def great_circle_km(lat1: float, lon1: float, lat2: float, lon2: float) -> float
     return 2 * 6371 * math.asin(min(1.0, math.dist(on_sphere(lat1, lon1), on_sphere(lat2, lon2)) / 2))
 
 
+def bearing(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
+    """The compass direction in which the great circle from the first place to the second sets out."""
+    start, end, apart = map(math.radians, (lat1, lat2, lon2 - lon1))
+    north = math.cos(start) * math.sin(end) - math.sin(start) * math.cos(end) * math.cos(apart)
+    return math.degrees(math.atan2(math.sin(apart) * math.cos(end), north))
+
+
 def components(nodes: Iterable[Hashable], links: Iterable[tuple]) -> set[frozenset]:
     group_of = {node: frozenset([node]) for node in nodes}
     for first, second in links:

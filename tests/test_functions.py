@@ -63,7 +63,7 @@ def test_longitudes_wrap_and_180_stays(check):
 def test_courses_within_an_angle_include_the_limit(check):
     def roughly_north_east(lat1, lon1, lat2, lon2):
         course = geo.course(geo.unit_vector(lat1, lon1), geo.unit_vector(lat2, lon2))
-        return geo.within_angle(course, [F.lit(2.0), F.lit(2.0)], 45)
+        return geo.sector_depth(course, [F.lit(2.0), F.lit(2.0)], 45) > 0
 
     inside = [(40, -74, 40.1, -74), (0, 179.9, 0, -179.9), (60, 5, 60, 6), (89.9, 0, 89.9, 170)]
     outside = [(40, -74, 40.1, -74.0001), (-60, 5, -60, 6), (40, -74, 39, -75), (40, -74, 40, -74)]

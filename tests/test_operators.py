@@ -5,14 +5,15 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 from itertools import combinations, groupby, product
 from random import Random
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
-from plumehouse.operators import ranking, spatial, temporal, tiles
+from plumehouse.operators import crowds, ranking, spatial, temporal, tiles
 from plumehouse.operators.components import connected_components, with_proximity_component
 from plumehouse.operators.sequences import Ordering, runs, with_running
-from tests.brute_force import components, great_circle_km
+from tests.brute_force import bearing, components, great_circle_km
 from tests.support import assert_same_rows, frame, rows_of
 
 POINTS, TARGETS = "id long, latitude double, longitude double", "target long, lat double, lon double"
@@ -78,6 +79,45 @@ def test_great_circle_join_works_across_the_pole_and_the_date_line(spark):
     assert rows_of(pairs.select("id", "target")) == close
 
 
+@pytest.fixture(scope="module")
+def crowd() -> list[tuple]:
+    """Id, position and value of stations in dense towns whose distances straddle 25 km. Some share a mast."""
+    random, stations = Random(13), [(-1, 0.0, 0.0, 5.0)]
+    towns = [(48.0, 2.0), (48.1, 2.1), (48.225, 2.0), (-17.0, 179.995), (-17.0, -179.77), (89.9, 0.0), (89.88, 175.0)]
+    for number in range(900):
+        lat, lon = (degrees + random.uniform(-0.01, 0.01) for degrees in random.choice(towns))
+        place = stations[-1][1:3] if number % 10 == 9 else (lat, (lon + 180) % 360 - 180)
+        stations.append((number, *place, random.randrange(40) + 100 * (place[0] > 48.2) + 0.0))
+    return stations
+
+
+@pytest.mark.parametrize("bundle_size", [5, 64])
+def test_median_of_others_is_exact_in_crowds(spark, crowd, monkeypatch, bundle_size):
+    monkeypatch.setattr(crowds, "BUNDLE_SIZE", bundle_size)
+    expected = []
+    for one in crowd:
+        values = [other[3] for other in crowd if other != one and great_circle_km(*one[1:3], *other[1:3]) <= 25]
+        expected += [(*one, len(values), median(values))] if values else []
+    assert_same_rows(crowds.median_of_others(frame(spark, crowd, f"{POINTS}, value double"), "value", 25.0), expected)
+
+
+@pytest.mark.parametrize("bundle_size, half_angle", [(5, 45), (64, 45), (64, 120)])
+def test_sums_in_a_sector_are_exact_in_crowds(spark, crowd, monkeypatch, bundle_size, half_angle):
+    monkeypatch.setattr(crowds, "BUNDLE_SIZE", bundle_size)
+
+    def is_in_sector(one: tuple, other: tuple) -> bool:
+        turn = (bearing(*one[1:3], *other[1:3]) - math.degrees(one[0]) + 180) % 360 - 180
+        return 0 < great_circle_km(*one[1:3], *other[1:3]) <= 25 and abs(turn) <= half_angle
+
+    expected = []
+    for one in crowd:
+        values = [other[3] for other in crowd if is_in_sector(one, other)]
+        expected += [(*one, len(values), sum(values))] if values else []
+    stations, sums = frame(spark, crowd, f"{POINTS}, value double"), {"count": F.lit(1), "total": F.col("value")}
+    found = crowds.sum_in_sector(stations, stations, sums, 25.0, [3 * F.sin("id"), 3 * F.cos("id")], half_angle)
+    assert_same_rows(found, expected)
+
+
 def test_components_of_a_long_chain_a_hub_and_separate_graphs(spark):
     chain = Random(7).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *[(150, spoke) for spoke in range(100, 200)], (300, 300)]
