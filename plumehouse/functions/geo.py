@@ -41,7 +41,7 @@ def wrap_longitude(lon: Column) -> Column:
 
 
 def planar_degrees(lat1: Column, lon1: Column, lat2: Column, lon2: Column, wrap: bool = False) -> Column:
-    """Distance on the flat map. With ``wrap``, longitudes are compared the shorter way round the globe."""
+    """Distance on the flat map. With ``wrap``, longitudes are compared the shorter way around the globe."""
     north, east = lat1 - lat2, lon1 - lon2
     if wrap:
         east = F.abs(east) % 360
@@ -98,6 +98,12 @@ def course(start: Sequence[Column], end: Sequence[Column]) -> tuple[Column, Colu
     return x * dy - y * dx, (x * x + y * y) * dz - z * (x * dx + y * dy)
 
 
+def straight_line(start: Sequence[Column], end: Sequence[Column]) -> Column:
+    """The distance between two vectors. Compared with a ``chord``, it tests a radius without any trigonometry."""
+    gaps = [there - here for here, there in zip(start, end)]
+    return F.sqrt(sum(gap * gap for gap in gaps))
+
+
 def chord(distance_km: float) -> float:
     """The straight-line distance between the unit vectors of two places that lie ``distance_km`` apart."""
     return 2 * math.sin(min(distance_km / EARTH_RADIUS_KM, math.pi) / 2)

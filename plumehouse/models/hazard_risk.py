@@ -77,7 +77,7 @@ def train(training: DataFrame) -> LinearModel:
     hazardous, harmless = training.agg(F.count_if(outcome), F.count_if(~outcome)).first()
     if not (hazardous and harmless):
         return LinearModel(math.log((hazardous + 1) / (harmless + 1)))
-    return LinearModel.fit(LogisticRegression(regParam=1e-3, tol=1e-5), training, FEATURES, outcome)
+    return LinearModel.fit(LogisticRegression(regParam=1e-3, tol=1e-3), training, FEATURES, outcome)
 
 
 def predict(rows: DataFrame, model: LinearModel) -> DataFrame:

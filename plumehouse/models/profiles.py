@@ -21,7 +21,7 @@ _SEEDS = (1, 2, 3)
 def daily_profiles(hourly: DataFrame, stations: DataFrame, min_days: int = 4) -> DataFrame:
     """Each station's median PM2.5 by solar hour, without hazardous hours, as a ``profile`` relative to its ``level``.
 
-    Solar time lines up stations all round the globe. A station needs ``min_days`` values for every hour of the day.
+    Solar time lines up stations all around the globe. A station needs ``min_days`` values for every hour of the day.
     """
     zone = F.floor(F.col("longitude") / (360 / HOURS_PER_DAY) + 0.5) % HOURS_PER_DAY
     medians = (

@@ -1,11 +1,17 @@
-"""Control over where a column is computed."""
+"""Columns by name, and control over where a column is computed."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def columns_of(names: Iterable[str]) -> list[Column]:
+    return [F.col(name) for name in names]
+
+
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """``withColumns`` for costly expressions, such as parsers, whose results will be filtered on.
 

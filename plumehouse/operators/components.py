@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumehouse.functions.geo import chord, haversine_km, unit_vector
+from plumehouse.functions.geo import chord
 from plumehouse.operators import tiles
 from plumehouse.operators.lookup import join_summary
 from plumehouse.schemas import POSITION
@@ -55,14 +55,13 @@ def with_proximity_component(
     side = reach / math.sqrt(3) / tiles.REACH_FACTOR
     if 2 * (1 + 2 * reach) / side >= tiles.TILES_PER_AXIS:
         raise ValueError(f"a radius of {radius_km} km is below the resolution of about 11 metres")
-    axes = unit_vector(*map(F.col, POSITION))
-    placed = materialize(places.withColumn("node", tiles.tile_id([F.floor(axis / side) for axis in axes])))
-
-    spots = placed.select(*within, *POSITION, "node").distinct()
-    visits = tiles.copy_to_cubes(spots, axes, reach, side)
-    hosts = spots.toDF(*within, "host_latitude", "host_longitude", "_tile")
-    is_close = haversine_km(*map(F.col, [*POSITION, "host_latitude", "host_longitude"])) <= radius_km
-    linked = tiles.join_tiles(visits.where(F.col("_tile") < F.col("node")), hosts, within, any_target=is_close)
+    located = tiles.on_sphere(places, POSITION, tiles.HERE)
+    placed = materialize(located.withColumn("node", tiles.cube_id(tiles.HERE, side)))
+
+    spots = placed.select(*within, *tiles.HERE, "node").distinct()
+    visits = tiles.copy_to_cubes(spots, tiles.HERE, reach, side).where(F.col("_tile") < F.col("node"))
+    hosts = spots.toDF(*within, *tiles.THERE, "_tile")
+    linked = tiles.join_tiles(visits, hosts, within, any_target=tiles.separation() <= reach)
     edges = linked.select(*within, "node", F.col("_tile").alias("other"))
 
     if also_by:

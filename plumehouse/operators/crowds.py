@@ -10,13 +10,15 @@ Both sides have the columns ``latitude`` and ``longitude``. Only rows equal in t
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from plumehouse.functions.geo import chord, course, sector_depth, unit_vector
+from plumehouse.functions.geo import chord, course, sector_depth
 from plumehouse.operators import tiles
+from plumehouse.operators.columns import columns_of
+from plumehouse.operators.tiles import HERE, THERE
 from plumehouse.schemas import POSITION
 from plumehouse.session import shuffle_partitions
 
@@ -24,7 +26,8 @@ from plumehouse.session import shuffle_partitions
 BUNDLE_SIZE = 64
 BUNDLE_WIDTH = 1 / 16
 
-_HERE, _THERE = ["_x", "_y", "_z"], ["_target_x", "_target_y", "_target_z"]
+# Seen from its centre, a bundle reaches further than the radius by up to half of its cube's diagonal.
+_BUNDLE_REACH = 1 + BUNDLE_WIDTH * math.sqrt(3) / 2
 _BUNDLE = ["_cube", "_bundle"]
 
 
@@ -44,21 +47,23 @@ def sum_in_sector(
     """
     reach, spread = chord(radius_km), F.col("_spread")
     masts = targets.groupBy(*within, *POSITION).agg(*[F.sum(value).alias(name) for name, value in sums.items()])
-    bundles = _bundles(_on_sphere(masts, _THERE).drop(*POSITION), _THERE, reach, within, list(sums))
+    bundles = _bundles(tiles.on_sphere(masts, POSITION, THERE).drop(*POSITION), THERE, reach, within, list(sums))
+    # A bundle of one is never opened.
+    bundles = bundles.withColumn("_members", F.when(spread > 0, F.col("_members")))
 
     # Scaled like this, the direction makes ``sector_depth`` a true distance.
-    scale = F.hypot(*direction) * F.hypot(*_HERE[:2])
+    scale = F.hypot(*direction) * F.hypot(*HERE[:2])
     aim = {name: F.try_divide(part, scale) for name, part in zip(["_east", "_north"], direction)}
-    aimed = _on_sphere(points, _HERE).withColumns(aim).where(F.col("_east").isNotNull())
-    sideways = sector_depth(course(_columns(_HERE), _columns(_THERE)), _columns(aim), half_angle)
-    depth = F.least(reach - _distance(), sideways)
+    aimed = tiles.on_sphere(points, POSITION, HERE).withColumns(aim).where(F.col("_east").isNotNull())
+    sideways = sector_depth(course(columns_of(HERE), columns_of(THERE)), columns_of(aim), half_angle)
+    depth = F.least(reach - tiles.separation(), sideways)
 
-    whole = F.array(F.struct(*sums, *_THERE))
+    whole = F.array(F.struct(*sums, *THERE))
     keys = [*points.columns, *tiles.NEIGHBOURHOOD]
     return (
-        _join(aimed, bundles.withColumn("_members", F.when(spread > 0, F.col("_members"))), reach, within)
+        tiles.join_cubes(aimed, bundles, reach * _BUNDLE_REACH, within)
         .where(depth > -spread)
-        .select(*keys, *_HERE, *aim, F.inline(F.when(depth > spread, whole).otherwise(F.col("_members"))))
+        .select(*keys, *HERE, *aim, F.inline(F.when(depth > spread, whole).otherwise(F.col("_members"))))
         .where(depth > 0)
         .groupBy(*keys)
         .agg(*[F.sum(name).alias(name) for name in sums])
@@ -98,12 +103,12 @@ def _central_values(rows: DataFrame, value: str, reach: float, within: Sequence[
     Most values are in reach of all members of a bundle. The doubtful rest can move a member's median only so many
     places among these shared values, so the shared ones beyond that are counted instead of handed to every member.
     """
-    places, key = _on_sphere(rows.select(*within, *POSITION).distinct(), _HERE), [*within, *_BUNDLE]
-    bundles = _bundles(places, _HERE, reach, within)
-    targets = _on_sphere(rows, _THERE).select(*within, value, *_THERE)
-    pairs = _join(bundles.drop("_members"), targets, reach, within, weight=F.col("_size"))
+    places, key = tiles.on_sphere(rows.select(*within, *POSITION).distinct(), POSITION, HERE), [*within, *_BUNDLE]
+    bundles = _bundles(places, HERE, reach, within)
+    targets = tiles.on_sphere(rows, POSITION, THERE).select(*within, value, *THERE)
+    pairs = tiles.join_cubes(bundles.drop("_members"), targets, reach * _BUNDLE_REACH, within, weight=F.col("_size"))
 
-    depth, shared, rank = reach - _distance(), F.col("_shared"), F.col("_rank")
+    depth, shared, rank = reach - tiles.separation(), F.col("_shared"), F.col("_rank")
     bundle = Window.partitionBy(*key, *tiles.NEIGHBOURHOOD).orderBy(value)
     counts = {
         "_rank": F.count_if(shared).over(bundle.rowsBetween(Window.unboundedPreceding, 0)),
@@ -117,7 +122,7 @@ def _central_values(rows: DataFrame, value: str, reach: float, within: Sequence[
         .withColumn("_trimmed", F.greatest(F.lit(0), F.floor((F.col("_sure") - F.col("_doubtful")) / 2) - 2))
         .where(~shared | ((rank > F.col("_trimmed")) & (rank <= F.col("_sure") - F.col("_trimmed"))))
         .repartition(shuffle_partitions(rows.sparkSession), *key)
-        .select(*key, value, "_trimmed", "_shared", *_THERE)
+        .select(*key, value, "_trimmed", "_shared", *THERE)
         .join(bundles.select(*key, F.inline("_members")), key)
         .where(shared | (depth >= 0))
     )
@@ -127,8 +132,7 @@ def _bundles(
     rows: DataFrame, axes: Sequence[str], reach: float, within: Sequence[str], summed: Sequence[str] = ()
 ) -> DataFrame:
     """One row per bundle: its centre in ``axes``, its ``_members``, and the ``_spread`` that none lies beyond."""
-    side = reach * BUNDLE_WIDTH
-    cube, *finer = (tiles.tile_id([F.floor(axis * 2**level / side) for axis in _columns(axes)]) for level in range(5))
+    cube, *finer = (tiles.cube_id(axes, reach * BUNDLE_WIDTH / 2**level) for level in range(5))
     # Going through ever finer cubes keeps the bundles of an overfull cube compact.
     place = F.row_number().over(Window.partitionBy(*within, "_cube").orderBy(*finer, *axes))
     diagonal = F.sqrt(sum(F.pow(F.max(axis) - F.min(axis), 2) for axis in axes))
@@ -146,28 +150,5 @@ def _bundles(
     )
 
 
-def _join(
-    points: DataFrame, targets: DataFrame, reach: float, within: Sequence[str], weight: Column | int = 1
-) -> DataFrame:
-    """Candidate pairs, which include all that come within ``reach``. One side is bundles, so it reaches further."""
-    reach *= 1 + BUNDLE_WIDTH * math.sqrt(3) / 2
-    placed = tiles.place_in_tile(points, [F.floor(axis / (2 * reach)) for axis in _columns(_HERE)])
-    copied = tiles.copy_to_cubes(targets, _columns(_THERE), reach, 2 * reach)
-    return tiles.join_tiles(placed, copied, within, weight=weight)
-
-
-def _on_sphere(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
-    return rows.withColumns(dict(zip(axes, unit_vector(*_columns(POSITION)))))
-
-
-def _distance() -> Column:
-    gaps = [here - there for here, there in zip(_columns(_HERE), _columns(_THERE))]
-    return F.sqrt(sum(gap * gap for gap in gaps))
-
-
 def _all_of(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def _columns(names: Iterable[str]) -> list[Column]:
-    return [F.col(name) for name in names]

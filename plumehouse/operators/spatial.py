@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumehouse.functions.geo import chord, course, haversine_km, inverse_square_weight, planar_degrees, unit_vector
+from plumehouse.functions.geo import chord, course, haversine_km, inverse_square_weight, planar_degrees
 from plumehouse.operators import tiles
+from plumehouse.operators.columns import columns_of
 from plumehouse.operators.ranking import top_per_group
 
 # The columns that bound, in latitude and in longitude, where the points that a target pairs with can lie.
@@ -77,29 +78,19 @@ def within_km(
 ) -> DataFrame:
     """Pairs whose great-circle ``distance_km`` is at most ``radius_km``, anywhere on the globe.
 
-    ``course_east`` and ``course_north`` point from the point to the target. The tiles are cubes in the space around
-    the sphere, so they are as small at the poles as at the equator.
+    ``course_east`` and ``course_north`` point from the point to the target.
     """
     reach = chord(radius_km)
-    width = 2 * reach
-    ours, theirs = ["_x", "_y", "_z"], ["_target_x", "_target_y", "_target_z"]
-    here, there = [F.col(axis) for axis in ours], [F.col(axis) for axis in theirs]
-    points = points.withColumns(dict(zip(ours, unit_vector(*map(F.col, point_at)))))
-    targets = targets.withColumns(dict(zip(theirs, unit_vector(*map(F.col, target_at)))))
-    pairs = tiles.join_tiles(
-        tiles.place_in_tile(points, [F.floor(axis / width) for axis in here]),
-        tiles.copy_to_cubes(targets, there, reach, width),
-        within,
-    )
-    # The straight line decides all but the pairs right on the radius, and needs no trigonometry.
-    straight = sum((our - their) * (our - their) for our, their in zip(here, there))
-    possibly, surely = straight <= (reach * tiles.REACH_FACTOR) ** 2, straight <= (reach / tiles.REACH_FACTOR) ** 2
-    distance = haversine_km(*map(F.col, [*point_at, *target_at]))
-    east, north = course(here, there)
+    here, there = tiles.on_sphere(points, point_at, tiles.HERE), tiles.on_sphere(targets, target_at, tiles.THERE)
+    # The straight line decides all but the pairs right on the radius.
+    possibly, surely = (tiles.separation() <= reach * factor for factor in (tiles.REACH_FACTOR, 1 / tiles.REACH_FACTOR))
+    distance = haversine_km(*columns_of([*point_at, *target_at]))
+    east, north = course(columns_of(tiles.HERE), columns_of(tiles.THERE))
     return (
-        pairs.where(possibly & (surely | (distance <= radius_km)))
+        tiles.join_cubes(here, there, reach, within)
+        .where(possibly & (surely | (distance <= radius_km)))
         .withColumns({"distance_km": distance, "course_east": east, "course_north": north})
-        .drop(*ours, *theirs)
+        .drop(*tiles.HERE, *tiles.THERE)
     )
 
 

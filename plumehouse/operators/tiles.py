@@ -13,12 +13,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumehouse.functions.geo import straight_line, unit_vector
+from plumehouse.operators.columns import columns_of
 from plumehouse.session import shuffle_partitions
 
 # Joined pairs are partitioned by these columns, which are constant for a point. Grouping by them as well as by the
 # point gives the same groups without another shuffle.
 NEIGHBOURHOOD = ["_tile", "_part"]
 
+# The columns in which joins on the sphere keep the unit vector of the point and of the target.
+HERE, THERE = ["_x", "_y", "_z"], ["_target_x", "_target_y", "_target_z"]
+
 POINTS_PER_PART = 250
 
 # The most crowded tiles are split, up to this many. That bounds the broadcast list of them to under a megabyte, and
@@ -53,10 +58,26 @@ def copy_to_tiles(rows: DataFrame, numbers: Sequence[Column]) -> DataFrame:
     return copies.select(*rows.columns, tile_id(axes).alias("_tile"))
 
 
-def copy_to_cubes(rows: DataFrame, vector: Sequence[Column], reach: float, width: float) -> DataFrame:
+def on_sphere(rows: DataFrame, position: Sequence[str], vector: Sequence[str]) -> DataFrame:
+    """Add the unit vector of the latitude and longitude in ``position`` as the three columns ``vector``."""
+    return rows.withColumns(dict(zip(vector, unit_vector(*columns_of(position)))))
+
+
+def separation() -> Column:
+    """The straight-line distance from ``HERE`` to ``THERE``."""
+    return straight_line(columns_of(HERE), columns_of(THERE))
+
+
+def cube_id(vector: Sequence[str], width: float) -> Column:
+    """The tile that holds a vector. Cubes around the sphere are as small at the poles as at the equator."""
+    return tile_id([F.floor(axis / width) for axis in columns_of(vector)])
+
+
+def copy_to_cubes(rows: DataFrame, vector: Sequence[str], reach: float, width: float) -> DataFrame:
     """Copy each row to the cubes within ``reach`` of its unit ``vector``, except those that the sphere misses."""
     reach *= REACH_FACTOR
-    copies, axes = _combinations(rows, [tiles_between(axis - reach, axis + reach, width) for axis in vector])
+    reached = [tiles_between(axis - reach, axis + reach, width) for axis in columns_of(vector)]
+    copies, axes = _combinations(rows, reached)
     centre = [F.abs(axis + 0.5) for axis in axes]
     innermost, outermost = (sum(F.pow((axis + half) * width, 2) for axis in centre) for half in (-0.5, 0.5))
     on_the_sphere = (innermost <= REACH_FACTOR) & (outermost >= 1 / REACH_FACTOR)
@@ -94,9 +115,17 @@ def join_tiles(
     return ours.join(theirs, [*[F.col(key) == F.col(f"_target_{key}") for key in keys], any_target], "left_semi")
 
 
+def join_cubes(
+    points: DataFrame, targets: DataFrame, reach: float, within: Sequence[str] = (), weight: Column | int = 1
+) -> DataFrame:
+    """``join_tiles`` for points ``HERE`` and targets ``THERE``. It includes all pairs at most ``reach`` apart."""
+    placed = points.withColumn("_tile", cube_id(HERE, 2 * reach))
+    return join_tiles(placed, copy_to_cubes(targets, THERE, reach, 2 * reach), within, weight=weight)
+
+
 def _combinations(rows: DataFrame, numbers: Sequence[Column]) -> tuple[DataFrame, list[Column]]:
     """A copy of each row per choice of one number from each list, and the columns that hold the choice."""
     names = [f"_axis_{place}" for place in range(len(numbers))]
     for name, reached in zip(names, numbers):
         rows = rows.withColumn(name, F.explode(reached))
-    return rows, [F.col(name) for name in names]
+    return rows, columns_of(names)

@@ -56,7 +56,8 @@ def downwind_warnings(
     )
     is_downwind = sector_depth([F.col("course_east"), F.col("course_north")], wind_components(), half_angle) > 0
     is_another = F.col("station_id") != F.col("target_station_id")
-    warned = within_km(sources, POSITION, targets, _OTHER, radius_km).where(is_downwind & is_another)
+    masts = within_km(sources, POSITION, targets.select(*_OTHER).distinct(), _OTHER, radius_km).where(is_downwind)
+    warned = masts.join(targets, _OTHER).where(is_another)
     return warned.select(
         F.col("station_id").alias("source_station_id"),
         "hour_start",

@@ -1,4 +1,4 @@
-"""Consumers that judge each reading on its own: hazard alerts, with or without wind, and guideline exceedances.
+"""Consumers that check each reading on its own: hazard alerts, with or without wind, and guideline exceedances.
 
 They filter before they deduplicate, so their state holds only the sequence numbers that alerted.
 """

@@ -10,6 +10,7 @@ from plumehouse.operators import spatial, tiles
 from plumehouse.operators.lookup import attach, join_summary
 from plumehouse.plans.weather import WIND, Forecasts
 from plumehouse.queries.landing import Landing, Workspace
+from plumehouse.session import configure
 from plumehouse.sources.scratch import materialize, shared_folder
 from tests.support import final_plan, settings
 
@@ -68,6 +69,20 @@ def test_a_crowded_tile_is_joined_in_even_parts(spark):
     assert sum(sizes) == 60_000 and max(sizes) < 3 * tiles.POINTS_PER_PART * 1.2
 
 
+def test_a_whole_grid_offers_each_point_only_the_cells_right_around_it(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "top_per_group", lambda candidates, *_: candidates)
+    cells = spark.range(1600).select((F.floor(F.col("id") / 40) / 4).alias("y"), (F.col("id") % 40 / 4).alias("x"))
+    point = spark.range(1).select(F.lit(5.1).alias("lat"), F.lit(4.9).alias("lon"))
+    assert spatial.nearest(point, ["lat", "lon"], cells, ["y", "x"], 4, 2.0).count() == 16
+
+
+def test_a_session_keeps_its_own_tuning_but_not_its_time_zone(spark):
+    session, tuning = spark.newSession(), "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    session.conf.set(tuning, "8m")
+    session.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    assert (configure(session).conf.get(tuning), session.conf.get("spark.sql.session.timeZone")) == ("8m", "UTC")
+
+
 def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

@@ -3,22 +3,24 @@
 import base64
 import json
 import os
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from random import Random
 
 import pytest
 
+from plumehouse.jobs import ingest
 from plumehouse.plans import stream_records
 from plumehouse.plans.dimensions import dim_pollutant
 from plumehouse.queries import sql
 from plumehouse.queries.landing import Landing
+from plumehouse.sources.lake import RAW_READINGS
 from plumehouse.streaming import alerts, archive, incidents, monitoring, unique
 from plumehouse.streaming.consumer import Consumer, await_all
 from plumehouse.streaming.fanout import Fanout
 from plumehouse.streaming.source import from_broker, read_metric_points, read_records
 from tests import awkward_data
-from tests.support import assert_same_table, frame, rows_of, run_sql
+from tests.support import assert_same_table, data_files, frame, rows_of, run_sql
 
 CONSUMERS = {
     "alert_state_stream": (incidents.start_alert_state, incidents.read_transitions),
@@ -112,6 +114,19 @@ def test_unreadable_records_are_quarantined_and_earlier_arrivals_can_be_skipped(
     assert rows_of(archive.read_quarantined(spark, consumer)) == [garbled]
 
 
+def test_the_archive_lands_as_raw_readings_from_a_given_day_on(spark, tmp_path):
+    recent = record(2, 24.0000001, 20)
+    land(tmp_path / "in", [record(1, 23, 10), recent])
+    consumer, raw = Consumer(str(tmp_path / "out")), str(tmp_path / "raw")
+    await_all(archive.start_archive(read_records(spark, str(tmp_path / "in")), consumer))
+    files = data_files(consumer.path("records"))
+    assert all(file.startswith("destination=archive/year=2026/month=04/") and file.endswith(".gz") for file in files)
+
+    for _ in range(2):
+        ingest.land_archived_readings(spark, consumer.folder, raw, since=date(2026, 4, 5))
+    assert rows_of(RAW_READINGS.read(spark, raw).select("record_id", "arrived_at", "value")) == [(2, recent[2], 20)]
+
+
 def test_late_and_future_readings_are_set_aside_once(spark, tmp_path):
     late, future = record(1, 5, 10, age_hours=2.01), record(2, 5, 20, age_hours=-1)
     land(tmp_path / "in", [late, late, future])
