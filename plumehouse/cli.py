@@ -142,6 +142,7 @@ def _add_consumers(parser: ArgumentParser) -> None:
         one.add_argument("folder", help="where the consumer keeps its tables and its progress")
         one.add_argument("--every", help="an interval such as '10 seconds'; without one, catch up and stop")
         one.add_argument("--files-per-batch", type=int)
+        one.add_argument("--state-partitions", type=int, help="how many tasks keep state; fixed at the first start")
     for one in of_records:
         one.add_argument("--starting-at", type=datetime.fromisoformat, help="skip what arrived before this time")
         one.add_argument("--spread", action="store_true", help="decode each batch on all cores, however few its files")
@@ -184,16 +185,16 @@ def _run_job(spark: SparkSession, args: Namespace) -> None:
 def _run_consumer(spark: SparkSession, args: Namespace) -> None:
     tables = {name: LAYOUT[name].table.read(spark, getattr(args, name)) for name in args.tables}
     inputs = [Forecasts(rows) if name == "refine_weather" else rows for name, rows in tables.items()]
-    await_all(args.function(_records(spark, args), Consumer(args.folder, args.every), *inputs))
+    await_all(args.function(_records(spark, args), _consumer(args), *inputs))
 
 
 def _run_fanout(spark: SparkSession, args: Namespace) -> None:
-    await_all(*Fanout.under(args.folder, args.every).start(_records(spark, args)))
+    await_all(*Fanout.like(_consumer(args)).start(_records(spark, args)))
 
 
 def _run_alarms(spark: SparkSession, args: Namespace) -> None:
     points = read_metric_points(spark, args.source, args.files_per_batch)
-    await_all(monitoring.start_metric_alarms(points, Consumer(args.folder, args.every), args.rules))
+    await_all(monitoring.start_metric_alarms(points, _consumer(args), args.rules))
 
 
 def _run_query(spark: SparkSession, args: Namespace) -> None:
@@ -207,6 +208,10 @@ def _run_sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
+def _consumer(args: Namespace) -> Consumer:
+    return Consumer(args.folder, args.every, args.state_partitions)
+
+
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_records(spark, args.source, args.starting_at, args.files_per_batch, args.spread)
 

@@ -55,6 +55,7 @@ def merge_new_readings(
 
     The last logged run marks how far the input is processed. The log is written last, and everything goes to folders
     numbered by its length, so an interrupted call leaves the mark alone and the next one replaces what it wrote.
+    The report names the folder of the ``new_readings``, which ``extend_fact`` takes from there.
     """
     logged = read_run_log(spark, state).agg(F.count("*"), F.max(F.unix_micros("run_at")), F.max("table_rows"))
     batch, mark_micros, rows_before = logged.first()
@@ -73,13 +74,15 @@ def merge_new_readings(
         deliveries = arrivals.unionByName(seen.select(READING_KEY), allowMissingColumns=True)
     firsts = materialize(first_deliveries(deliveries).where(F.col("arrived_at").isNotNull()))
 
+    new_readings = f"{refined_readings}/batch={batch}"
     inserted, _, runs = side_by_side(
         spark,
-        lambda: lake.REFINED_READINGS.overwrite(standardise(firsts), f"{refined_readings}/batch={batch}"),
+        lambda: lake.REFINED_READINGS.overwrite(standardise(firsts), new_readings),
         lambda: SEEN_KEYS.write(firsts, f"{state}/keys", batch),
         lambda: materialize(_run_counts(arrivals, firsts, rows_before or 0)),
     )
-    return {"runs": RUN_LOG.overwrite(runs.coalesce(1), f"{state}/run_log/batch={batch}"), "rows_written": inserted}
+    logged_runs = RUN_LOG.overwrite(runs.coalesce(1), f"{state}/run_log/batch={batch}")
+    return {"runs": logged_runs, "rows_written": inserted, "new_readings": new_readings}
 
 
 def read_run_log(spark: SparkSession, state: str) -> DataFrame:

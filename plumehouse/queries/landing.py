@@ -12,7 +12,7 @@ from plumehouse.jobs import refine
 from plumehouse.plans import dimensions, fact, history, readings, smoke, weather
 from plumehouse.session import configure, side_by_side
 from plumehouse.sources.lake import Lake
-from plumehouse.sources.scratch import scratch_folder
+from plumehouse.sources.scratch import materialize, scratch_folder
 from plumehouse.sources.table import Table
 
 # The day of the run, where a caller names none. Results never depend on the clock.
@@ -48,6 +48,11 @@ class Landing:
         lake = Lake(self.folder)
         return lake.read(self.spark, name) if lake.holds(self.spark, name) else None
 
+    def refine_once(self) -> Landing:
+        """Keep the refined readings in a table, for a report that reads all of them several times."""
+        self.readings = self.whereabouts = self.stored("refine_readings") or materialize(self.readings)
+        return self
+
     @cached_property
     def readings(self) -> DataFrame:
         return self.stored("refine_readings") or readings.refine_readings(self.table("raw_readings"))

@@ -12,7 +12,6 @@ from plumehouse.functions.times import utc_literal
 from plumehouse.jobs import catalog, curate, ingest, refresh
 from plumehouse.plans import dimensions, readings
 from plumehouse.plans.fact import Interpolation
-from plumehouse.plans.fact import curated_fact as fact_rows
 from plumehouse.queries.landing import RUN_DATE, Landing, Workspace
 from plumehouse.schemas import BOOLEAN, REFINED_READINGS, columns
 from plumehouse.session import side_by_side
@@ -57,13 +56,12 @@ def station_position_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The fact table with the attributes of its station, date and pollutant."""
-    landing = Landing(spark, data_dir)
-    refined = landing.stored("refine_readings") or materialize(landing.readings)
+    landing = Landing(spark, data_dir).refine_once()
     fact, stations, dates = side_by_side(
         spark,
-        lambda: landing.stored("curated_fact") or fact_rows(refined, landing.forecasts),
-        lambda: landing.stored("dim_station") or materialize(dimensions.dim_station(refined)),
-        lambda: landing.stored("dim_date") or materialize(dimensions.dim_date(refined, run_date)),
+        lambda: landing.fact,
+        lambda: materialize(landing.stations),
+        lambda: materialize(dimensions.dim_date(landing.readings, run_date)),
     )
     return dimensions.star_join(fact, stations, dates, dimensions.dim_pollutant(spark))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -43,14 +44,14 @@ def hazard_alerts_stream(
     spark: SparkSession, data_dir: str, starting_at: datetime | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """An alert for every hazardous particulate reading."""
-    consumer = Consumer(scratch_folder(spark, "consumer"))
-    await_all(alerts.start_hazard_alerts(_records(spark, data_dir, starting_at, files_per_batch), consumer))
+    reading = {"starting_at": starting_at, "files_per_batch": files_per_batch}
+    consumer = _consume(spark, data_dir, alerts.start_hazard_alerts, **reading)
     return alerts.read_hazard_alerts(spark, consumer).drop("partition_key", "arrived_at")
 
 
 def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the archive and the alert consumer stored from the same stream, per day and partition key."""
-    fanout = Fanout.under(scratch_folder(spark, "fanout"))
+    fanout = Fanout.like(_consumer(spark, data_dir))
     await_all(*fanout.start(_records(spark, data_dir)))
     return fanout.reconcile(spark)
 
@@ -105,14 +106,21 @@ def metric_alarms_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.read_alarms(spark, consumer)
 
 
-def _records(
-    spark: SparkSession, data_dir: str, starting_at: datetime | None = None, files_per_batch: int | None = None
-) -> DataFrame:
+def _records(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     path = Landing(spark, data_dir).path("stream_records")
-    return read_records(spark, path, starting_at, files_per_batch, spread=leaves_cores_idle(spark, path))
+    return read_records(spark, path, spread=leaves_cores_idle(spark, path), **options)
 
 
-def _consume(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *inputs: object) -> Consumer:
-    consumer = Consumer(scratch_folder(spark, "consumer"))
-    await_all(start(_records(spark, data_dir), consumer, *inputs))
+def _consumer(spark: SparkSession, data_dir: str) -> Consumer:
+    """A consumer for one pass over the landed stream. A short stream needs no more than a state store per core."""
+    is_short = leaves_cores_idle(spark, Landing(spark, data_dir).path("stream_records"))
+    stores = spark.sparkContext.defaultParallelism if is_short else None
+    return Consumer(scratch_folder(spark, "consumer"), state_partitions=stores)
+
+
+def _consume(
+    spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *inputs: Any, **options: Any
+) -> Consumer:
+    consumer = _consumer(spark, data_dir)
+    await_all(start(_records(spark, data_dir, **options), consumer, *inputs))
     return consumer

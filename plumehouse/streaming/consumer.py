@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from plumehouse.session import temporary_settings
 from plumehouse.sources.table import Table
 
 log = logging.getLogger("plumehouse.streaming")
 
-_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -21,10 +23,13 @@ class Consumer:
     """One reader of a stream, whose tables and progress all lie in ``folder`` on shared storage.
 
     It takes a batch ``every`` interval, such as '10 seconds'. Without one, it works off what has arrived and stops.
+    Spark's state for it is split into ``state_partitions``, by default the session's shuffle partitions. Each costs
+    time in every batch, and their number is fixed for good at the first start.
     """
 
     folder: str
     every: str | None = None
+    state_partitions: int | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -73,13 +78,13 @@ class Consumer:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        # No output here waits for a watermark, so batches without data would be wasted. A query copies its settings.
-        before = spark.conf.get(_IDLE_BATCHES)
-        spark.conf.set(_IDLE_BATCHES, "false")
-        try:
+        # No output here waits for a watermark, so batches without data would be wasted.
+        own = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if self.state_partitions:
+            own["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A query copies the session's settings as it starts.
+        with _STARTING, temporary_settings(spark, own):
             return writer.option("checkpointLocation", self.path("checkpoint")).start()
-        finally:
-            spark.conf.set(_IDLE_BATCHES, before)
 
 
 def await_all(*queries: StreamingQuery) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,9 @@ class Fanout:
     alerts: Consumer
 
     @classmethod
-    def under(cls, folder: str, every: str | None = None) -> Fanout:
-        return cls(Consumer(f"{folder}/archive", every), Consumer(f"{folder}/alerts", every))
+    def like(cls, consumer: Consumer) -> Fanout:
+        """Both with the settings of ``consumer``, in the folders ``archive`` and ``alerts`` inside its own."""
+        return cls(*[replace(consumer, folder=consumer.path(name)) for name in ("archive", "alerts")])
 
     def start(self, records: DataFrame) -> tuple[StreamingQuery, StreamingQuery]:
         return start_archive(records, self.archive), start_hazard_alerts(records, self.alerts)

@@ -173,12 +173,15 @@ def test_interrupted_and_repeated_merges_end_with_the_full_refinement(spark, lan
     with monkeypatch.context() as patch, pytest.raises(Crash):
         crash_in(patch, "overwrite", incremental.RUN_LOG)
         merge(datetime(2026, 4, 1, 20))
-    merge(datetime(2026, 5, 1))
-    assert merge(datetime(2026, 5, 1)) == {"runs": 0, "rows_written": 0}
+    caught_up, repeated = merge(datetime(2026, 5, 1)), merge(datetime(2026, 5, 1))
+    assert lake.REFINED_READINGS.read(spark, caught_up["new_readings"]).count() == caught_up["rows_written"] > 0
+    assert (repeated["runs"], repeated["rows_written"]) == (0, 0)
 
     run_log = run_sql(landing.folder, sql.statement("refine_readings_incremental"))
     assert_same_table(incremental.read_run_log(spark, state), run_log)
     assert_same_table(lake.REFINED_READINGS.read(spark, refined), landing.readings)
+    declare_table(spark, "merged_readings", lake.REFINED_READINGS, refined)
+    assert_same_table(spark.table("merged_readings").select(REFINED_READINGS.names), landing.readings)
 
     refine.refine_readings(spark, landing.path("raw_readings"), refined)
     with pytest.raises(ValueError, match="was rebuilt"):

@@ -10,9 +10,9 @@ from plumehouse.operators import spatial, tiles
 from plumehouse.operators.lookup import attach, join_summary
 from plumehouse.plans.weather import WIND, Forecasts
 from plumehouse.queries.landing import Landing, Workspace
-from plumehouse.session import configure
+from plumehouse.session import configure, temporary_settings
 from plumehouse.sources.scratch import materialize, shared_folder
-from tests.support import final_plan, settings
+from tests.support import final_plan
 
 
 def test_resent_readings_are_dropped_before_the_only_shuffle(spark, folders):
@@ -22,13 +22,13 @@ def test_resent_readings_are_dropped_before_the_only_shuffle(spark, folders):
 
 
 def test_wind_reads_only_its_two_variables(spark, folders):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(Landing(spark, folders["awkward"]).forecasts.having(WIND))
     assert "In(variable, [wind_u_10m,wind_v_10m])" in plan.split("PushedFilters")[1]
 
 
 def test_reports_read_only_their_columns_and_parameters(spark, folders):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(queries.by_name()["latest_per_parameter"](spark, folders["awkward"]))
     pushed, schema = plan.split("PushedFilters")[1].split("ReadSchema")
     assert "In(parameter" in pushed and "city" not in schema and "source_name" not in schema
@@ -57,7 +57,7 @@ def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with settings(spark, as_if_large):
+    with temporary_settings(spark, as_if_large):
         assert "skew=true" in final_plan(join(rows, rows.groupBy("key").count(), ["key"]))
 
 

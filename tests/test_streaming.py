@@ -40,10 +40,11 @@ MIDNIGHT = datetime(2026, 4, 4)
 
 
 def land(folder: Path, rows: list[tuple], table: str = "stream_records") -> None:
-    """Add a file to a stream's folder, with a modification time that puts it after the others."""
+    """Make a whole file appear in a stream's folder, with a modification time that puts it after the others."""
     number = len(list(folder.glob("*.parquet")))
-    path = awkward_data.write_table(folder, str(number), rows, awkward_data.SCHEMAS[table])
-    os.utime(path, (MIDNIGHT.timestamp() + number,) * 2)
+    hidden = awkward_data.write_table(folder, f"_{number}", rows, awkward_data.SCHEMAS[table])
+    os.utime(hidden, (MIDNIGHT.timestamp() + number,) * 2)
+    os.rename(hidden, folder / f"{number}.parquet")
 
 
 def in_thirds(table: str) -> list[list[tuple]]:
@@ -91,7 +92,7 @@ def test_batches_and_a_crash_change_nothing(request, computed_ahead, spark, fold
 
 
 def test_a_stopped_consumer_holds_up_no_other_and_catches_up(spark, folders, tmp_path):
-    fanout, (first, *later) = Fanout.under(str(tmp_path / "out")), in_thirds("stream_records")
+    fanout, (first, *later) = Fanout.like(Consumer(str(tmp_path / "out"))), in_thirds("stream_records")
     land(tmp_path / "in", first)
     records = read_records(spark, str(tmp_path / "in"))
     await_all(archive.start_archive(records, fanout.archive))
@@ -103,6 +104,21 @@ def test_a_stopped_consumer_holds_up_no_other_and_catches_up(spark, folders, tmp
     assert_same_table(fanout.reconcile(spark), run_sql(folders["awkward"], sql.statement("stream_fanout")))
 
 
+def test_a_running_consumer_alerts_on_what_lands_later(spark, tmp_path):
+    land(tmp_path / "in", [record(1, 0, 150)])
+    consumer = Consumer(str(tmp_path / "out"), every="100 milliseconds", state_partitions=2)
+    running = alerts.start_hazard_alerts(read_records(spark, str(tmp_path / "in")), consumer)
+    try:
+        running.processAllAvailable()
+        land(tmp_path / "in", [record(2, 1, 150.5)])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert sorted(store.name for store in (tmp_path / "out/checkpoint/state/0").glob("[0-9]*")) == ["0", "1"]
+    wording = alerts.read_hazard_alerts(spark, consumer).select("subject", "message")
+    assert rows_of(wording) == [("Hazardous AQI Alert: loc_1", "Hazardous pm25 reading of 150.5 detected in loc_1")]
+
+
 def test_unreadable_records_are_quarantined_and_earlier_arrivals_can_be_skipped(spark, tmp_path):
     # The garbled payload is made up for the test.
     garbled = (3, "default", MIDNIGHT + timedelta(hours=2), "%%%")
