@@ -23,10 +23,9 @@ EXTRACT_CAP = 3_000_000
 def backfill_history(spark: SparkSession, archive: str, history_rows: str) -> Report:
     """Replace the all-text history table with the lines of the archive's gzip CSV files."""
     tree = GzipTree(archive, suffix=history.HISTORY_SUFFIX)
+    rows = history.csv_rows(tree.pieces(spark, history.split_lines, skip_corrupt=False))
     files, written = side_by_side(
-        spark,
-        lambda: tree.keys(spark).count(),
-        lambda: HISTORY_ROWS.overwrite(history.csv_rows(tree.texts(spark, skip_corrupt=False)), history_rows),
+        spark, lambda: tree.keys(spark).count(), lambda: HISTORY_ROWS.overwrite(rows, history_rows)
     )
     return {"files_read": files, "rows_written": written}
 

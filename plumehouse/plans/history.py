@@ -20,11 +20,14 @@ SENTINEL = -999.0
 ARCHIVE_UNIT = "µg/m³"
 
 
-def csv_rows(files: DataFrame) -> DataFrame:
-    """The data lines of CSV files as nine columns of unchanged text. Missing and empty fields are null."""
-    lines = files.select(F.posexplode(F.split("content", "\r?\n")).alias("line_number", "line"))
-    data = lines.where((F.col("line_number") > 0) & (F.col("line") != ""))
-    return data.select(F.from_csv("line", HISTORY_ROWS.simpleString(), {"escape": '"'}).alias("row")).select("row.*")
+def split_lines(text: Column) -> Column:
+    return F.split(text, "\r?\n")
+
+
+def csv_rows(lines: DataFrame) -> DataFrame:
+    """Files cut by ``split_lines`` as nine columns of unchanged text. Missing and empty fields are null."""
+    data = lines.where((F.col("place") > 0) & (F.col("piece") != ""))
+    return data.select(F.from_csv("piece", HISTORY_ROWS.simpleString(), {"escape": '"'}).alias("row")).select("row.*")
 
 
 def inspect_rows(raw: DataFrame) -> DataFrame:

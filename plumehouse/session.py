@@ -37,6 +37,10 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
+# Preferred as well where one machine does all the work. There, keeping its cores busy while a large partition is
+# written matters more than having few files.
+ONE_MACHINE_SETTINGS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+
 LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -60,9 +64,14 @@ LOCAL_SETTINGS = {
 }
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session made elsewhere, and return it."""
-    unset = {key: value for key, value in PREFERRED_SETTINGS.items() if spark.conf.get(key, None) is None}
+    preferred = PREFERRED_SETTINGS | (ONE_MACHINE_SETTINGS if on_one_machine(spark) else {})
+    unset = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
     for key, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(key, value)
     return spark

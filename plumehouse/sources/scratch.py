@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumehouse.session import side_by_side
+from plumehouse.session import on_one_machine, side_by_side
 from plumehouse.sources.filesystem import Location
 
 
@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if not on_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="plumehouse-"))
     return context.getCheckpointDir()

@@ -6,11 +6,13 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from plumehouse.functions.json_values import split_objects
 from plumehouse.jobs import archive, history
 from plumehouse.plans import archive_files
 from plumehouse.schemas import FILE_TEXTS
-from plumehouse.sources import lake
+from plumehouse.sources import gzip_tree, lake
 from tests import brute_force
 from tests.awkward_data import NOT_FINITE, deliveries
 from tests.support import assert_same_rows, data_files, frame, rows_of
@@ -53,15 +55,24 @@ def test_concatenated_objects_split_as_a_json_decoder_would(spark):
     damage = ["{", "}", '"', "\\", ",", "[{}]", "null", '{"a":', "x"]
     texts = ["".join(random.choices(whole * 5 + damage, k=random.randrange(8))) for _ in range(1500)]
     texts += [None, '{"s":"' + "x\\n" * 100_000 + '"}' + "{}" * 30_000]
-    opened = archive_files.open_files(frame(spark, [(str(key), text) for key, text in enumerate(texts)], FILE_TEXTS))
+    files = frame(spark, [(str(key), text) for key, text in enumerate(texts)], FILE_TEXTS)
     expected = [
         (str(key), "broken" if broken else "complete" if objects else "empty", len(objects))
         for key, (objects, broken) in enumerate(map(brute_force.concatenated_objects, texts))
     ]
-    assert_same_rows(archive_files.file_manifest(archive_files.file_records(opened)), expected)
+    records = archive_files.file_records(gzip_tree.cut(files, split_objects))
+    assert_same_rows(archive_files.file_manifest(records), expected)
 
 
-def test_archive_files_are_refined_and_broken_ones_listed(spark, archived, tmp_path):
+def test_only_large_files_are_spread_over_tasks(spark, archived, tmp_path, monkeypatch):
+    monkeypatch.setattr(gzip_tree, "LARGE_FILE_BYTES", 5000)
+    pieces = gzip_tree.GzipTree(write_tree(tmp_path, archived)).pieces(spark, split_objects, skip_corrupt=False)
+    spread = pieces.select("object_key", F.spark_partition_id()).distinct().groupBy("object_key").count()
+    assert [Path(key).name[:6] for key, tasks in rows_of(spread) if tasks > 1] == ["joined", "spaced"]
+
+
+def test_archive_files_are_refined_and_broken_ones_listed(spark, archived, tmp_path, monkeypatch):
+    monkeypatch.setattr(gzip_tree, "LARGE_FILE_BYTES", 1000)
     tree = write_tree(tmp_path / "tree", archived)
     (tmp_path / "tree/raw/readings/2026/03/26/not-gzip.gz").write_text("plain text")
     report = archive.refine_archive_files(spark, tree, str(tmp_path / "refined"), str(tmp_path / "manifest"))
