@@ -53,8 +53,7 @@ def with_proximity_component(
     """
     reach = chord(radius_km)
     side = reach / math.sqrt(3) / tiles.REACH_FACTOR
-    if 2 * (1 + 2 * reach) / side >= tiles.TILES_PER_AXIS:
-        raise ValueError(f"a radius of {radius_km} km is below the resolution of about 11 metres")
+    tiles.require_distinct_ids(side)
     located = tiles.on_sphere(places, POSITION, tiles.HERE)
     placed = materialize(located.withColumn("node", tiles.cube_id(tiles.HERE, side)))
 

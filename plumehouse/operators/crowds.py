@@ -132,6 +132,7 @@ def _bundles(
     rows: DataFrame, axes: Sequence[str], reach: float, within: Sequence[str], summed: Sequence[str] = ()
 ) -> DataFrame:
     """One row per bundle: its centre in ``axes``, its ``_members``, and the ``_spread`` that none lies beyond."""
+    tiles.require_distinct_ids(reach * BUNDLE_WIDTH)
     cube, *finer = (tiles.cube_id(axes, reach * BUNDLE_WIDTH / 2**level) for level in range(5))
     # Going through ever finer cubes keeps the bundles of an overfull cube compact.
     place = F.row_number().over(Window.partitionBy(*within, "_cube").orderBy(*finer, *axes))

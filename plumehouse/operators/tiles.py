@@ -73,6 +73,12 @@ def cube_id(vector: Sequence[str], width: float) -> Column:
     return tile_id([F.floor(axis / width) for axis in columns_of(vector)])
 
 
+def require_distinct_ids(width: float) -> None:
+    """For callers that take cubes with equal ids to be the same cube."""
+    if 2 / width + 8 >= TILES_PER_AXIS:
+        raise ValueError("the radius is too small: it needs tiles finer than their resolution of about six metres")
+
+
 def copy_to_cubes(rows: DataFrame, vector: Sequence[str], reach: float, width: float) -> DataFrame:
     """Copy each row to the cubes within ``reach`` of its unit ``vector``, except those that the sphere misses."""
     reach *= REACH_FACTOR

@@ -1,6 +1,7 @@
 """The predictors on held-out hours, and the clustering against its definition."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -9,14 +10,16 @@ from pyspark.sql import functions as F
 
 from plumehouse.functions.times import utc_literal
 from plumehouse.jobs import training
-from plumehouse.models import hazard_risk, next_day
+from plumehouse.models import hazard_risk, next_day, profiles
 from plumehouse.models.linear import LinearModel
 from plumehouse.queries import predictions, sql
 from plumehouse.queries.landing import Workspace
 from plumehouse.sources.lake import STATION_HOURS
-from tests.support import assert_same_table, data_folder, run_sql, without_zones
+from plumehouse.sources.scratch import materialize
+from tests.support import assert_same_table, data_folder, frame, run_sql, without_zones
 
 STATION_HOUR = ["station_id", "hour_start"]
+START = datetime(2026, 1, 1)
 
 
 @pytest.fixture(scope="module")
@@ -91,6 +94,50 @@ def test_features_never_see_later_pollution(spark, hours, model):
     assert_same_table(real, altered)
 
 
+@pytest.fixture(scope="module")
+def passing_smoke(spark):
+    """Ten days of stations at which smoke builds up for a few hours and then clears. One is dead, and all have gaps."""
+    random, rows = Random(1), []
+    for station, usual in enumerate([0.0, 5.0, 10.0, 15.0, 20.0, 25.0, 30.0, 35.0]):
+        peaks = random.sample(range(240), 5) if usual else []
+        for hour in random.sample(range(240), 220):
+            level = usual + max([300 / 1.4 ** (peak - hour) for peak in peaks if 0 <= peak - hour < 9], default=0)
+            time = START + timedelta(hours=hour)
+            rows.append((f"loc_{station}", time, station * 10.0, -179.9, level, level, 0.0, 0.0, 0.0, None))
+    return frame(spark, rows, STATION_HOURS.schema)
+
+
+def test_next_day_model_learns_that_smoke_passes(passing_smoke):
+    examples, split = materialize(next_day.examples(passing_smoke)), START + timedelta(days=6)
+    held_out = examples.where(F.col("hour_start") >= utc_literal(split))
+    errors = next_day.errors(next_day.predict(held_out, next_day.train(examples, split)))
+    assert errors["model_mae"] < 0.7 * errors["no_change_mae"]
+
+
+def test_hazard_risk_learns_that_smoke_builds_up(passing_smoke):
+    examples, split = materialize(hazard_risk.examples(passing_smoke)), START + timedelta(days=6)
+    known = hazard_risk.training_examples(examples, split)
+    risks = hazard_risk.predict(examples.where(F.col("hour_start") >= utc_literal(split)), hazard_risk.train(known))
+    assert hazard_risk.quality(risks, known)["roc_area"] > 0.9
+
+
+def test_rhythms_are_matched_by_solar_time_at_any_level(spark):
+    hourly, stations = [], []
+    for number, longitude in enumerate([-179.9, -97.5, 0.0, 7.5, 82.5, 180.0] * 4):
+        peak_hour, name = 6 * (number // 6), f"{number // 6}-{number}"
+        stations.append((name, longitude))
+        for hour in range(5 * 24):
+            at_peak = (hour + np.floor(longitude / 15 + 0.5)) % 24 == peak_hour
+            level = 900.0 if hour == number else (1.0 + number) * (4 if at_peak else 1)
+            hourly.append((name, "pm25", START + timedelta(hours=hour), level, level))
+    hourly += [("dead", "pm25", START + timedelta(hours=hour), 0.0, 0.0) for hour in range(5 * 24)]
+    means = "station_id string, parameter string, hour_start timestamp, mean_value double, max_value double"
+    places = frame(spark, [*stations, ("dead", 0.0)], "station_id string, longitude double")
+    rhythms = materialize(profiles.daily_profiles(frame(spark, hourly, means), places))
+    found = as_pandas(profiles.assign_clusters(rhythms))
+    assert len(found) == 24 and found.cluster.nunique() == len(set(zip(found.station_id.str[0], found.cluster))) == 4
+
+
 def test_without_training_examples_the_models_fall_back(spark, folders):
     before_all_data = datetime(2020, 1, 1)
     forecast = as_pandas(predictions.pm25_next_day_model(spark, folders["awkward"], before_all_data))
@@ -113,13 +160,13 @@ def test_stations_lie_nearest_to_their_own_cluster(spark):
     found = as_pandas(predictions.station_profile_clusters(spark, folder)).set_index("station_id").sort_index()
     assert found.index.equals(curves.index) and np.allclose(found.level, curves.mean(axis=1))
 
-    profiles = curves.div(found.level, axis=0)
-    means = profiles.groupby(found.cluster).mean()
-    distances = np.linalg.norm(profiles.to_numpy()[:, None] - means.to_numpy(), axis=2)
+    shapes = curves.div(found.level, axis=0)
+    means = shapes.groupby(found.cluster).mean()
+    distances = np.linalg.norm(shapes.to_numpy()[:, None] - means.to_numpy(), axis=2)
     assert list(means.index) == [0, 1, 2, 3]
     assert np.allclose(found.distance, distances[np.arange(len(found)), found.cluster])
     assert (distances.argmin(axis=1) == found.cluster).mean() >= 0.98
-    assert (found.distance**2).sum() <= 0.6 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
+    assert (found.distance**2).sum() <= 0.6 * ((shapes - shapes.mean()) ** 2).to_numpy().sum()
 
 
 def test_no_station_with_enough_days_gives_no_clusters(spark, folders):

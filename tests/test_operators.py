@@ -91,33 +91,52 @@ def crowd() -> list[tuple]:
     return stations
 
 
+@pytest.fixture(scope="module")
+def near(crowd) -> dict[tuple, list[tuple]]:
+    """For each station of the crowd, the others within 25 km."""
+    others = defaultdict(list)
+    for one, two in combinations(crowd, 2):
+        if great_circle_km(*one[1:3], *two[1:3]) <= 25:
+            others[one].append(two)
+            others[two].append(one)
+    return others
+
+
 @pytest.mark.parametrize("bundle_size", [5, 64])
-def test_median_of_others_is_exact_in_crowds(spark, crowd, monkeypatch, bundle_size):
+def test_median_of_others_is_exact_in_crowds(spark, crowd, near, monkeypatch, bundle_size):
     monkeypatch.setattr(crowds, "BUNDLE_SIZE", bundle_size)
     expected = []
     for one in crowd:
-        values = [other[3] for other in crowd if other != one and great_circle_km(*one[1:3], *other[1:3]) <= 25]
+        values = [other[3] for other in near[one]]
         expected += [(*one, len(values), median(values))] if values else []
     assert_same_rows(crowds.median_of_others(frame(spark, crowd, f"{POINTS}, value double"), "value", 25.0), expected)
 
 
 @pytest.mark.parametrize("bundle_size, half_angle", [(5, 45), (64, 45), (64, 120)])
-def test_sums_in_a_sector_are_exact_in_crowds(spark, crowd, monkeypatch, bundle_size, half_angle):
+def test_sums_in_a_sector_are_exact_in_crowds(spark, crowd, near, monkeypatch, bundle_size, half_angle):
     monkeypatch.setattr(crowds, "BUNDLE_SIZE", bundle_size)
 
     def is_in_sector(one: tuple, other: tuple) -> bool:
         turn = (bearing(*one[1:3], *other[1:3]) - math.degrees(one[0]) + 180) % 360 - 180
-        return 0 < great_circle_km(*one[1:3], *other[1:3]) <= 25 and abs(turn) <= half_angle
+        return one[1:3] != other[1:3] and abs(turn) <= half_angle
 
     expected = []
     for one in crowd:
-        values = [other[3] for other in crowd if is_in_sector(one, other)]
+        values = [other[3] for other in near[one] if is_in_sector(one, other)]
         expected += [(*one, len(values), sum(values))] if values else []
     stations, sums = frame(spark, crowd, f"{POINTS}, value double"), {"count": F.lit(1), "total": F.col("value")}
     found = crowds.sum_in_sector(stations, stations, sums, 25.0, [3 * F.sin("id"), 3 * F.cos("id")], half_angle)
     assert_same_rows(found, expected)
 
 
+def test_a_radius_below_the_resolution_of_tiles_is_refused(spark):
+    places = frame(spark, [(1, 0.0, 0.0)], POINTS)
+    with pytest.raises(ValueError, match="too small"):
+        with_proximity_component(places, 0.005)
+    with pytest.raises(ValueError, match="too small"):
+        crowds.median_of_others(places, "id", 0.05)
+
+
 def test_components_of_a_long_chain_a_hub_and_separate_graphs(spark):
     chain = Random(7).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *[(150, spoke) for spoke in range(100, 200)], (300, 300)]
