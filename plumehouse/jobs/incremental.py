@@ -57,10 +57,10 @@ def merge_new_readings(
     numbered by its length, so an interrupted call leaves the mark alone and the next one replaces what it wrote.
     The report names the folder of the ``new_readings``, which ``extend_fact`` takes from there.
     """
+    if Location(spark, f"{refined_readings}/part-*").has_matches():
+        raise ValueError(f"{refined_readings} was rebuilt whole; merges need a table that only they write to")
     logged = read_run_log(spark, state).agg(F.count("*"), F.max(F.unix_micros("run_at")), F.max("table_rows"))
     batch, mark_micros, rows_before = logged.first()
-    if batch and not Location(spark, f"{refined_readings}/batch=0").exists():
-        raise ValueError(f"{refined_readings} was rebuilt since the last merge; start again with a new state folder")
     mark = None if mark_micros is None else EPOCH + mark_micros * MICROSECOND
     last_due = as_utc(now) - (as_utc(now) - EPOCH - RUN_OFFSET) % RUN_INTERVAL
 

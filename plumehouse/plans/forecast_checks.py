@@ -1,9 +1,8 @@
-"""How complete and how good the forecast grid is, and repair of its holes."""
+"""How complete and how good the forecast grid is."""
 
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,17 +11,9 @@ from plumehouse.functions.times import cycle_start, hours_between
 from plumehouse.functions.values import weighted_mean
 from plumehouse.operators.columns import compute_once
 from plumehouse.plans.cells import CELLS_PER_POSITION, nearest_cells
-from plumehouse.plans.weather import CYCLE_HOURS, GRID_STEP_DEGREES, VARIABLES, WIDE_KEY, Forecasts, typed_weather
+from plumehouse.plans.weather import CYCLE_HOURS, VARIABLES, WIDE_KEY, Forecasts, typed_weather
 from plumehouse.schemas import CELL, CYCLE, POSITION
-from plumehouse.sources.scratch import materialize, materialize_all
-
-# Cell coordinates have two decimals, so in hundredths of a degree they are exact integers.
-_STEP = round(GRID_STEP_DEGREES * 100)
-_HALF_TURN = 180 * 100
-_LATTICE = [*CYCLE, "y", "x"]
-
-# Holes shrink by one cell per shuffle. After this many, the state is stored and tested for completion.
-_FILLS_PER_CHECKPOINT = 4
+from plumehouse.sources.scratch import materialize
 
 
 def cycle_completeness(weather: DataFrame) -> DataFrame:
@@ -107,74 +98,6 @@ def cross_validation(forecasts: Forecasts) -> DataFrame:
     return cases.groupBy("variable").agg(F.count("*").alias("cases"), *errors)
 
 
-def fill_gaps(forecasts: Forecasts, variable: str = "temp_2m") -> DataFrame:
-    """Fill the holes in each cycle's analysis from their edges inward; one row per hole, null if never reached.
-
-    A hole takes the mean of its known neighbours as soon as it has any, so all of them became known in the step just
-    before. Only that frontier has to offer values, and the known interior of the grid takes no part in the iteration.
-    """
-    gaps, known = _gaps_and_known(forecasts, variable)
-    rims = gaps.select(*CYCLE, F.inline(_neighbours()))
-    state = gaps.unionByName(known.join(rims, _LATTICE, "left_semi"), allowMissingColumns=True)
-
-    step, finished, filled_in = 0, [], F.col("fill_round")
-    while True:
-        for step in range(step + 1, step + 1 + _FILLS_PER_CHECKPOINT):
-            state = _fill_once(state, step)
-        state = materialize(state)
-        still_open, frontier = state.agg(F.count_if(filled_in.isNull()), F.count_if(filled_in == step)).first()
-        if not (still_open and frontier):
-            break
-        finished.append(state.where(filled_in < step))
-        state = state.where(filled_in.isNull() | (filled_in == step))
-    holes = reduce(DataFrame.unionByName, finished, state)
-    return holes.select(*CYCLE, *CELL, F.col("value").alias(variable), filled_in)
-
-
-def _gaps_and_known(forecasts: Forecasts, variable: str) -> tuple[DataFrame, DataFrame]:
-    lattice = {axis: F.rint(F.col(name) * 100).try_cast("bigint") for axis, name in zip("yx", CELL)}
-    analysis = forecasts.having([variable]).where(F.col("forecast_time") == _cycle_start())
-    known, cycles = materialize_all(analysis.withColumnRenamed(variable, "value"), forecasts.cycles())
-    # A cell is expected in every cycle. The list of cycles grows by four entries a day.
-    all_cycles = cycles.agg(F.collect_list(F.struct(*CYCLE))).scalar()
-    gaps = forecasts.cells().withColumn("cycles", all_cycles).select(*CELL, F.inline("cycles"))
-    return (
-        materialize(gaps.join(known, [*CYCLE, *CELL], "left_anti").withColumns(lattice)),
-        known.withColumns(lattice).select(*_LATTICE, "value", F.lit(0).alias("fill_round")),
-    )
-
-
-def _neighbours() -> Column:
-    """The lattice points one step north, south, east and west, also across the date line."""
-    y, x = F.col("y"), F.col("x")
-
-    def points(*pairs: tuple[Column, Column]) -> Column:
-        return F.array(*[F.struct(north.alias("y"), east.alias("x")) for north, east in pairs])
-
-    direct = [(y + _STEP, x), (y - _STEP, x), (y, x + _STEP), (y, x - _STEP)]
-    across = (y, x + F.when(x > 0, 1).otherwise(-1) * (_STEP - 2 * _HALF_TURN))
-    return F.when(F.abs(x) + _STEP >= _HALF_TURN, points(*direct, across)).otherwise(points(*direct))
-
-
-def _fill_once(state: DataFrame, step: int) -> DataFrame:
-    """The frontier offers its values to its neighbours, and each open hole takes the mean of its offers."""
-    here = F.array(F.struct("y", "x"))
-    reach = F.when(F.col("fill_round") == step - 1, F.concat(here, _neighbours())).otherwise(here)
-    sent = state.select(*CYCLE, *CELL, "value", "fill_round", F.posexplode(reach).alias("hop", "to"))
-    stays = F.col("hop") == 0
-    received = sent.groupBy(*CYCLE, F.col("to.y").alias("y"), F.col("to.x").alias("x")).agg(
-        *[F.min(F.when(stays, F.col(name))).alias(name) for name in [*CELL, "value", "fill_round"]],
-        F.avg(F.when(~stays, F.col("value"))).alias("offer"),
-    )
-    is_hole = F.col("grid_lat").isNotNull()
-    return received.where(is_hole).select(
-        *_LATTICE,
-        *CELL,
-        F.coalesce("value", "offer").alias("value"),
-        F.coalesce("fill_round", F.when(F.col("offer").isNotNull(), step)).alias("fill_round"),
-    )
-
-
 def _cycle_start() -> Column:
     return cycle_start(F.col("cycle_date"), F.col("cycle_hour"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumehouse.jobs import curate
 from plumehouse.jobs.quality import ISSUES, check_quality
-from plumehouse.plans import forecast_checks, quality, sensors
+from plumehouse.plans import forecast_checks, grid_repair, quality, sensors
 from plumehouse.plans.readings import daily_pm25
 from plumehouse.queries.landing import RUN_DATE, Landing, Workspace
 
@@ -94,4 +94,4 @@ def interpolation_cross_validation(spark: SparkSession, data_dir: str) -> DataFr
 
 def grid_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each cycle's temperature grid, filled from their edges inward."""
-    return forecast_checks.fill_gaps(Landing(spark, data_dir).forecasts)
+    return grid_repair.fill_gaps(Landing(spark, data_dir).forecasts)

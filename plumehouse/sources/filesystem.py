@@ -20,6 +20,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def has_matches(self) -> bool:
+        """Whether anything matches the path, taken as a pattern."""
+        return bool(self._files.globStatus(self._path))
+
     def uri(self) -> str:
         """The full address, which means the same on every machine."""
         return self._files.makeQualified(self._path).toUri().toString()
