@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumehouse.functions.geo import haversine_km, planar_degrees, region
+from plumehouse.functions.geo import region
 from plumehouse.operators import spatial
 from plumehouse.operators.lookup import join_summary
-from plumehouse.operators.tiles import NEIGHBOURHOOD
 from plumehouse.plans.readings import positions
 from plumehouse.schemas import CELL, POSITION
-from plumehouse.sources.scratch import materialize
+from plumehouse.sources.scratch import materialize, materialize_all
 
 # A position is interpolated from up to this many cells, which must lie within this many planar degrees.
 CELLS_PER_POSITION = 4
@@ -34,28 +33,12 @@ def nearest_cells(
 
 
 def nearest_cells_wrapped(places: DataFrame, cells: DataFrame) -> DataFrame:
-    """The nearest cells when longitudes wrap at the date line, marking those that the flat map would not choose.
-
-    Wrapping never lengthens a distance, so the wrapped pairs include all flat ones and one join serves both rankings.
-    """
-    coordinates = [F.col(name) for name in POSITION + CELL]
-    place = Window.partitionBy(*POSITION, *NEIGHBOURHOOD)
-    chosen_flat = (F.col("flat_deg") <= SEARCH_RADIUS_DEGREES) & (F.col("flat_rank") <= CELLS_PER_POSITION)
-    return (
-        spatial.within_degrees(places, POSITION, cells, CELL, SEARCH_RADIUS_DEGREES, wrap=True)
-        .withColumn("flat_deg", planar_degrees(*coordinates))
-        .withColumn("flat_rank", F.row_number().over(place.orderBy("flat_deg", *CELL)))
-        .withColumn("cell_rank", F.row_number().over(place.orderBy("dist_deg", *CELL)))
-        .where(F.col("cell_rank") <= CELLS_PER_POSITION)
-        .select(
-            *POSITION,
-            "cell_rank",
-            *CELL,
-            "dist_deg",
-            haversine_km(*coordinates).alias("distance_km"),
-            (~chosen_flat).alias("newly_chosen"),
-        )
-    )
+    """The nearest cells when longitudes wrap at the date line, marking those that the flat map would not choose."""
+    places, cells = materialize_all(places, cells)
+    wrapped = nearest_cells(places, cells, wrap=True).drop("weight")
+    flat = nearest_cells(places, cells).select(*POSITION, *CELL, F.col("cell_rank").alias("flat_rank"))
+    both = wrapped.join(flat, [*POSITION, *CELL], "left")
+    return both.select(*wrapped.columns, F.col("flat_rank").isNull().alias("newly_chosen"))
 
 
 def stations_without_weather(readings: DataFrame, cells: DataFrame) -> DataFrame:
@@ -67,7 +50,7 @@ def stations_without_weather(readings: DataFrame, cells: DataFrame) -> DataFrame
             F.max("timestamp").alias("last_timestamp"),
         )
     )
-    covered = positions(cells_within_radius(positions(stays), cells))
+    covered = nearest_cells(positions(stays), cells, count=1).select(POSITION)
     return join_summary(stays, covered, POSITION, "left_anti").select(
         "station_id",
         *POSITION,
