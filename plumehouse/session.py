@@ -65,7 +65,7 @@ LOCAL_SETTINGS = {
 
 
 def on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def configure(spark: SparkSession) -> SparkSession:

@@ -44,8 +44,11 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         with closing(self._files.create(self._path, True)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def make_temporary_folder(self) -> None:
         """Create a folder that must not exist yet, and have it removed when the application ends."""

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumehouse.session import on_one_machine, side_by_side
+from plumehouse.session import on_one_machine, shuffle_partitions, side_by_side
 from plumehouse.sources.filesystem import Location
 
 
@@ -31,7 +32,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute ``rows`` once into a scratch table and continue from there.
 
     This cuts the lineage like ``checkpoint()``. In addition the planner learns the true size of the result, and
@@ -39,10 +40,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``materialize`` into buckets, so that any number of later joins on ``keys`` leave these rows where they are."""
+    spark = rows.sparkSession
+    name, buckets = f"step_{uuid.uuid4().hex}", shuffle_partitions(spark)
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "buckets"), compression="zstd")
+    stored = spark.table(name)
+    # The plan has taken the bucketing from the catalog, and the files of an external table outlive its entry.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """``materialize`` for several independent tables at once."""
     return side_by_side(tables[0].sparkSession, *[partial(materialize, rows) for rows in tables])
