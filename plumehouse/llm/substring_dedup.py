@@ -52,14 +52,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     keyed = safe.withColumns({"doc_id": originals["doc_id"].cast("long"), "text_hash": F.hash("text")})
     with temporary_settings(docs.sparkSession, _RELEASE_SHUFFLES):
         texts = materialize_by(keyed, _DOCUMENT)
-        repeats = _later_occurrences(texts.select(*_DOCUMENT, "text").where("doc_id IS NOT NULL"), window)
+        repeats = later_occurrences(texts.select(*_DOCUMENT, "text").where("doc_id IS NOT NULL"), window)
 
     listed = texts.join(_per_document(repeats, "digest"), _DOCUMENT, "left")
     cut = with_computed(listed, F.struct("text", "stretches"), partial(walks.cut_verified, k=window), walks.CUT_TEXTS)
     return restore(cut, originals, **{name: F.col(name) for name in ("n_words", "n_removed", "removed", "kept_text")})
 
 
-def _later_occurrences(texts: DataFrame, k: int) -> DataFrame:
+def later_occurrences(texts: DataFrame, k: int) -> DataFrame:
     """Where each unitig occurs after its source document, with the ``digest`` of the source's words."""
     segments = _shared_segments(texts, k)
     segment_paths = materialize(_paths(segments))
