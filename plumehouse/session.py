@@ -25,14 +25,6 @@ REQUIRED_SETTINGS = {
 
 # Applied unless the session has made its own choice.
 PREFERRED_SETTINGS = {
-    # A day of sequence numbers does not fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Join keys are parsed from text. Inferred null checks on them would be pushed to the scan, and parse it again.
-    "spark.sql.constraintPropagation.enabled": "false",
     # Sensor rows compress to a dozen bytes, so the default megabyte is already a long task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
@@ -41,7 +33,14 @@ PREFERRED_SETTINGS = {
 # written matters more than having few files.
 ONE_MACHINE_SETTINGS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
 
+# Only for sessions that the library makes itself, as this changes the plans of all queries in a session.
+OWN_SESSION_SETTINGS = {
+    # Join keys are parsed from text. Inferred null checks on them would be pushed to the scan, and parse it again.
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
 LOCAL_SETTINGS = {
+    **OWN_SESSION_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.ui.explainMode": "simple",
@@ -79,7 +78,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def cluster_session(app_name: str = "plumehouse") -> SparkSession:
     """A session whose master, size and ``spark.checkpoint.dir`` come from ``spark-submit``."""
-    return configure(SparkSession.builder.appName(app_name).getOrCreate())
+    return configure(SparkSession.builder.appName(app_name).config(map=OWN_SESSION_SETTINGS).getOrCreate())
 
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
