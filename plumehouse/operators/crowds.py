@@ -22,9 +22,11 @@ from plumehouse.operators.tiles import HERE, THERE
 from plumehouse.schemas import POSITION
 from plumehouse.session import shuffle_partitions
 
-# A bundle has at most this many members, all from one cube whose side is this fraction of the radius.
-BUNDLE_SIZE = 64
+# The members of a bundle come from one cube, whose side is this fraction of the radius.
 BUNDLE_WIDTH = 1 / 16
+# Their number is at most this factor times the cube root of the cube's population. That balances the bundles to settle
+# against the members to open, so the work on a crowd of n grows as n to the power 5/3, not as its square.
+BUNDLE_FACTOR = 8
 
 # Seen from its centre, a bundle reaches further than the radius by up to half of its cube's diagonal.
 _BUNDLE_REACH = 1 + BUNDLE_WIDTH * math.sqrt(3) / 2
@@ -135,11 +137,12 @@ def _bundles(
     tiles.require_distinct_ids(reach * BUNDLE_WIDTH)
     cube, *finer = (tiles.cube_id(axes, reach * BUNDLE_WIDTH / 2**level) for level in range(5))
     # Going through ever finer cubes keeps the bundles of an overfull cube compact.
-    place = F.row_number().over(Window.partitionBy(*within, "_cube").orderBy(*finer, *axes))
+    in_cube = Window.partitionBy(*within, "_cube").orderBy(*finer, *axes)
+    size = F.ceil(BUNDLE_FACTOR * F.cbrt(F.count("*").over(_all_of(in_cube))))
     diagonal = F.sqrt(sum(F.pow(F.max(axis) - F.min(axis), 2) for axis in axes))
     return (
         rows.withColumn("_cube", cube)
-        .withColumn("_bundle", F.ceil(place / BUNDLE_SIZE))
+        .withColumn("_bundle", F.ceil(F.row_number().over(in_cube) / size))
         .groupBy(*within, *_BUNDLE)
         .agg(
             *[((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in axes],

@@ -15,10 +15,14 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumehouse.functions.times import period_number
+from plumehouse.functions.times import MICROSECOND, period_number
+from plumehouse.operators.lookup import attach
 
-# Short enough that the busiest sensor's block is a small task, and long enough to summarise several hourly readings.
+# Long enough to summarise several hourly readings.
 TIME_BLOCK = timedelta(hours=6)
+# A block with more rows is cut into as many equal slices of time as it takes, down to about a millisecond.
+BLOCK_ROWS = 100_000
+_MAX_SLICES = 2**24
 
 # Each statistic as an aggregate, and as a null-skipping combination of two partial results.
 _STATISTICS = {
@@ -30,16 +34,31 @@ _STATISTICS = {
 
 @dataclass(frozen=True)
 class Ordering:
-    """Rows equal in ``keys`` form a series, sorted by ``order``. ``block`` must never decrease along that order."""
+    """Rows equal in ``keys`` form a series, sorted by ``order``. ``block`` must never decrease along that order.
+
+    ``share`` says how far into its block a row lies, from 0 to below 1. With it, crowded blocks are cut further.
+    """
 
     keys: Sequence[str]
     block: Column
     order: Sequence[Column | str]
+    share: Column | None = None
 
     @classmethod
     def by_time(cls, keys: Sequence[str], time: str, *ties: str) -> Ordering:
-        """Time order, in fixed blocks. In a deduplicated series the clock's resolution bounds a block's size."""
-        return cls(keys, period_number(time, TIME_BLOCK), [time, *ties])
+        """Time order, in blocks that get shorter the more often a sensor reports."""
+        micros = TIME_BLOCK // MICROSECOND
+        return cls(keys, period_number(time, TIME_BLOCK), [time, *ties], F.pmod(F.unix_micros(time), micros) / micros)
+
+    def with_block(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of each row's block within its series."""
+        if self.share is None:
+            return rows.withColumn(name, self.block)
+        coarse = rows.withColumn("_coarse", F.struct(*self.keys, self.block.alias("_number")))
+        sizes = coarse.groupBy("_coarse").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("_slices"))
+        slices = F.least(F.coalesce("_slices", F.lit(1)), F.lit(_MAX_SLICES))
+        number = self.block * _MAX_SLICES + F.floor(self.share * slices)
+        return attach(coarse, sizes.where("_slices > 1"), ["_coarse"], "left").select(*rows.columns, number.alias(name))
 
 
 def with_running(
@@ -52,11 +71,11 @@ def with_running(
 ) -> DataFrame:
     """Add the statistic of ``value`` over all earlier, or all later, rows of the series; null if there are none.
 
-    ``rows`` is read twice, so it should be stored or cheap.
+    ``rows`` is read several times, so it should be stored or cheap.
     """
     aggregate, combine = _STATISTICS[statistic]
     direction = F.asc if over == "earlier" else F.desc
-    blocked = rows.withColumn("_block", F.struct(*ordering.keys, ordering.block.alias("_number")))
+    blocked = ordering.with_block(rows, "_number").withColumn("_block", F.struct(*ordering.keys, "_number"))
 
     series = Window.partitionBy(*[f"_block.{key}" for key in ordering.keys]).orderBy(direction("_block._number"))
     carried = (
@@ -67,7 +86,7 @@ def with_running(
 
     block = Window.partitionBy("_block").orderBy(*map(direction, ordering.order))
     within = aggregate(value).over(block.rowsBetween(Window.unboundedPreceding, -1))
-    return blocked.join(carried, "_block").withColumn(name, combine(F.col("_carry"), within)).drop("_block", "_carry")
+    return blocked.join(carried, "_block").select(*rows.columns, combine(F.col("_carry"), within).alias(name))
 
 
 def runs(rows: DataFrame, ordering: Ordering, same: Sequence[str], min_rows: int = 1) -> DataFrame:
@@ -75,7 +94,7 @@ def runs(rows: DataFrame, ordering: Ordering, same: Sequence[str], min_rows: int
 
     The result has the keys, ``same``, the number of ``rows``, and the ``first`` and ``last`` value of the leading
     order column. Only a block's first and last stretch can continue into another block, so at most two rows per block
-    meet in the series-wide window; inner stretches stay partitioned by their block.
+    meet in the series-wide window; inner stretches stay partitioned by their block. ``rows`` is read twice.
     """
     keys, time, state = list(ordering.keys), ordering.order[0], F.struct(*same)
     so_far, is_long = (Window.unboundedPreceding, Window.currentRow), F.col("rows") >= min_rows
@@ -83,7 +102,7 @@ def runs(rows: DataFrame, ordering: Ordering, same: Sequence[str], min_rows: int
     block = Window.partitionBy(*keys, "_block")
     in_block = block.orderBy(*ordering.order)
     stretches = (
-        rows.withColumn("_block", ordering.block)
+        ordering.with_block(rows, "_block")
         .withColumn("_changes", ~state.eqNullSafe(F.lag(state).over(in_block)))
         .withColumn("_stretch", F.count_if("_changes").over(in_block.rowsBetween(*so_far)))
         .withColumn("_is_inner", (F.col("_stretch") > 1) & (F.col("_stretch") < F.max("_stretch").over(block)))

@@ -71,6 +71,7 @@ def station_versions(readings: DataFrame) -> DataFrame:
     A mobile sensor has a version per reading, so even the versions of a location are numbered block by block.
     """
     observations = first_per_group(timed(readings), ["location", "timestamp"], ["record_id"])
+    observations = materialize(observations.select("location", "timestamp", *STATION_ATTRIBUTES))
     versions = materialize(runs(observations, Ordering.by_time(["location"], "timestamp"), STATION_ATTRIBUTES))
     in_order = Ordering.by_time(["location"], "first")
     versions = with_running(versions, in_order, "earlier_versions", "sum", F.lit(1))

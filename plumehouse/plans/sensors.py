@@ -41,7 +41,8 @@ def reporting_gaps(readings: DataFrame, longer_than: timedelta = timedelta(hours
 
 def stuck_sensors(readings: DataFrame, min_readings: int = 6, min_span: timedelta = timedelta(hours=5)) -> DataFrame:
     """The runs in which a series repeats exactly one value often enough and long enough."""
-    repeated = runs(timed(readings), Ordering.by_time(SERIES, "timestamp", "record_id"), ["value"], min_readings)
+    series = materialize(timed(readings).select(*SERIES, "timestamp", "record_id", "value"))
+    repeated = runs(series, Ordering.by_time(SERIES, "timestamp", "record_id"), ["value"], min_readings)
     return repeated.where(F.col("last") >= F.col("first") + F.lit(min_span)).select(
         *SERIES,
         F.col("first").alias("run_start"),

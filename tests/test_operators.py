@@ -10,7 +10,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from plumehouse.operators import crowds, ranking, spatial, temporal, tiles
+from plumehouse.operators import crowds, sequences, ranking, spatial, temporal, tiles
 from plumehouse.operators.components import connected_components, with_proximity_component
 from plumehouse.operators.sequences import Ordering, runs, with_running
 from tests.brute_force import bearing, components, great_circle_km
@@ -102,9 +102,9 @@ def near(crowd) -> dict[tuple, list[tuple]]:
     return others
 
 
-@pytest.mark.parametrize("bundle_size", [5, 64])
-def test_median_of_others_is_exact_in_crowds(spark, crowd, near, monkeypatch, bundle_size):
-    monkeypatch.setattr(crowds, "BUNDLE_SIZE", bundle_size)
+@pytest.mark.parametrize("bundle_factor", [1, 8])
+def test_median_of_others_is_exact_in_crowds(spark, crowd, near, monkeypatch, bundle_factor):
+    monkeypatch.setattr(crowds, "BUNDLE_FACTOR", bundle_factor)
     expected = []
     for one in crowd:
         values = [other[3] for other in near[one]]
@@ -112,9 +112,9 @@ def test_median_of_others_is_exact_in_crowds(spark, crowd, near, monkeypatch, bu
     assert_same_rows(crowds.median_of_others(frame(spark, crowd, f"{POINTS}, value double"), "value", 25.0), expected)
 
 
-@pytest.mark.parametrize("bundle_size, half_angle", [(5, 45), (64, 45), (64, 120)])
-def test_sums_in_a_sector_are_exact_in_crowds(spark, crowd, near, monkeypatch, bundle_size, half_angle):
-    monkeypatch.setattr(crowds, "BUNDLE_SIZE", bundle_size)
+@pytest.mark.parametrize("bundle_factor, half_angle", [(1, 45), (8, 45), (8, 120)])
+def test_sums_in_a_sector_are_exact_in_crowds(spark, crowd, near, monkeypatch, bundle_factor, half_angle):
+    monkeypatch.setattr(crowds, "BUNDLE_FACTOR", bundle_factor)
 
     def is_in_sector(one: tuple, other: tuple) -> bool:
         turn = (bearing(*one[1:3], *other[1:3]) - math.degrees(one[0]) + 180) % 360 - 180
@@ -173,8 +173,17 @@ def series_frame(spark, series):
     return frame(spark, rows, "name string, time timestamp, value long")
 
 
-@pytest.mark.parametrize("min_rows", [1, 4])
-def test_runs_continue_across_blocks(spark, series, min_rows):
+@pytest.mark.parametrize("readings", [3000, 30_000])
+def test_a_hot_sensors_blocks_shrink_as_its_volume_grows(spark, monkeypatch, readings):
+    monkeypatch.setattr(sequences, "BLOCK_ROWS", 500)
+    times = spark.range(readings).select(F.timestamp_seconds(F.col("id") * 43_200 / readings).alias("time"))
+    blocks = Ordering.by_time([], "time").with_block(times, "block").groupBy("block").count()
+    assert blocks.agg(F.max("count")).first()[0] <= 501
+
+
+@pytest.mark.parametrize("min_rows, block_rows", [(1, 1000), (4, 1000), (2, 7)])
+def test_runs_continue_across_blocks(spark, series, monkeypatch, min_rows, block_rows):
+    monkeypatch.setattr(sequences, "BLOCK_ROWS", block_rows)
     expected = []
     for name, points in series.items():
         for value, run in groupby(points, lambda point: point[1]):
@@ -185,7 +194,8 @@ def test_runs_continue_across_blocks(spark, series, min_rows):
 
 
 @pytest.mark.parametrize("statistic, over", [(sum, "earlier"), (max, "earlier"), (min, "later")])
-def test_running_statistics_carry_across_blocks(spark, series, statistic, over):
+def test_running_statistics_carry_across_blocks(spark, series, monkeypatch, statistic, over):
+    monkeypatch.setattr(sequences, "BLOCK_ROWS", 7)
     expected = []
     for name, points in series.items():
         for place, point in enumerate(points):
