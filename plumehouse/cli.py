@@ -14,7 +14,19 @@ from typing import Any, get_args, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from plumehouse import queries
-from plumehouse.jobs import archive, catalog, curate, history, incremental, ingest, quality, refine, refresh, training
+from plumehouse.jobs import (
+    archive,
+    catalog,
+    compaction,
+    curate,
+    history,
+    incremental,
+    ingest,
+    quality,
+    refine,
+    refresh,
+    training,
+)
 from plumehouse.plans.weather import Forecasts
 from plumehouse.session import cluster_session, local_session
 from plumehouse.sources.lake import LAYOUT, Lake
@@ -29,6 +41,7 @@ JOBS = [
     ingest.decode_latest_cycle,
     ingest.decode_all_cycles,
     ingest.land_raw_readings,
+    ingest.land_new_readings,
     ingest.land_raw_weather,
     ingest.land_archived_readings,
     refine.refine_readings,
@@ -36,11 +49,13 @@ JOBS = [
     refine.replace_weather_cycles,
     archive.refine_archive_files,
     archive.compact_archive_files,
+    compaction.compact_stream_archive,
     history.backfill_history,
     history.refine_history,
     history.quarantine_history,
     history.extract_history,
     incremental.merge_new_readings,
+    incremental.catch_up_readings,
     incremental.upsert_readings,
     quality.check_quality,
     curate.build_fact,
@@ -48,6 +63,7 @@ JOBS = [
     curate.build_dimensions,
     curate.build_station_versions,
     refresh.scheduled_refresh,
+    refresh.incremental_refresh,
     catalog.register_tables,
     training.build_station_hours,
     training.train_next_day_model,
@@ -142,7 +158,6 @@ def _add_consumers(parser: ArgumentParser) -> None:
         one.add_argument("folder", help="where the consumer keeps its tables and its progress")
         one.add_argument("--every", help="an interval such as '10 seconds'; without one, catch up and stop")
         one.add_argument("--files-per-batch", type=int)
-        one.add_argument("--state-partitions", type=int, help="how many tasks keep state; fixed at the first start")
     for one in of_records:
         one.add_argument("--starting-at", type=datetime.fromisoformat, help="skip what arrived before this time")
         one.add_argument("--spread", action="store_true", help="decode each batch on all cores, however few its files")
@@ -183,8 +198,13 @@ def _run_job(spark: SparkSession, args: Namespace) -> None:
 
 
 def _run_consumer(spark: SparkSession, args: Namespace) -> None:
-    tables = {name: LAYOUT[name].table.read(spark, getattr(args, name)) for name in args.tables}
-    inputs = [Forecasts(rows) if name == "refine_weather" else rows for name, rows in tables.items()]
+    def read(name: str) -> DataFrame:
+        return LAYOUT[name].table.read(spark, getattr(args, name))
+
+    def read_weather() -> Forecasts:
+        return Forecasts(read("refine_weather"))
+
+    inputs = [read_weather if name == "refine_weather" else read(name) for name in args.tables]
     await_all(args.function(_records(spark, args), _consumer(args), *inputs))
 
 
@@ -209,7 +229,7 @@ def _run_sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def _consumer(args: Namespace) -> Consumer:
-    return Consumer(args.folder, args.every, args.state_partitions)
+    return Consumer(args.folder, args.every)
 
 
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:

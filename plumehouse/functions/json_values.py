@@ -29,11 +29,6 @@ _JSON_TYPES = {
     "VOI": "null",
 }
 
-# Outside strings, a closing brace followed by an opening one occurs only between two top-level objects. So a piece is
-# any run of strings, other text and inner closing braces up to there. Nothing backtracks, so long texts are safe.
-_MORE_TO_COME = rf"\G(?=[{WHITE_SPACE}]*+.)"
-_PIECE = rf'(?s){_MORE_TO_COME}(?:"(?:[^"\\]++|\\.)*+"?|[^"}}]++|\}}(?![{WHITE_SPACE}]*+\{{))*+\}}?'
-
 
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'object', 'array' or 'null'; null for an absent value."""
@@ -87,11 +82,6 @@ def sole_object(text: Column) -> Column:
     return F.when(_opens_object(text), F.try_variant_get(intact, "$[0]", "variant"))
 
 
-def split_objects(text: Column) -> Column:
-    """Cut concatenated JSON objects apart. No text is lost: whatever is no object stays in or as a piece."""
-    return F.regexp_extract_all(text, F.lit(_PIECE), 0)
-
-
 def base64_text(data: Column) -> Column:
     """The text in padded standard base64 of UTF-8; else null.
 

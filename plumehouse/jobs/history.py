@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from plumehouse import schemas
@@ -10,7 +10,7 @@ from plumehouse.jobs import Report, job
 from plumehouse.operators.ranking import first_rows
 from plumehouse.plans import history
 from plumehouse.session import side_by_side
-from plumehouse.sources.gzip_tree import GzipTree
+from plumehouse.sources.gzip_tree import LINES, GzipTree
 from plumehouse.sources.lake import HISTORY_ROWS, REFINED_HISTORY
 from plumehouse.sources.table import Table
 
@@ -20,14 +20,12 @@ EXTRACT_CAP = 3_000_000
 
 
 @job
-def backfill_history(spark: SparkSession, archive: str, history_rows: str) -> Report:
+def backfill_history(spark: SparkSession, archive: str, history_rows: str, spread: bool = False) -> Report:
     """Replace the all-text history table with the lines of the archive's gzip CSV files."""
-    tree = GzipTree(archive, suffix=history.HISTORY_SUFFIX)
-    rows = history.csv_rows(tree.pieces(spark, history.split_lines, skip_corrupt=False))
-    files, written = side_by_side(
-        spark, lambda: tree.keys(spark).count(), lambda: HISTORY_ROWS.overwrite(rows, history_rows)
-    )
-    return {"files_read": files, "rows_written": written}
+    lines, read = GzipTree(archive, suffix=history.HISTORY_SUFFIX).pieces(spark, LINES, spread=spread), Observation()
+    counted = lines.observe(read, F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("files"))
+    written = HISTORY_ROWS.overwrite(history.csv_rows(counted), history_rows)
+    return {"files_read": read.get["files"], "rows_written": written}
 
 
 @job

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plumehouse.functions.parsing import parse_date
 from plumehouse.functions.times import EPOCH, MICROSECOND, as_utc, period_start, utc_literal
-from plumehouse.jobs import Report, job
+from plumehouse.jobs import Report, job, refine
+from plumehouse.jobs.refine import BEGINNING, Progress, arrival_summary
 from plumehouse.plans import corrections
 from plumehouse.plans.readings import READING_KEY, first_deliveries, is_usable, standardise
 from plumehouse.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, columns
@@ -27,7 +30,7 @@ RUN_LOG = Table(
     columns(run_at=TIMESTAMP, arrived=BIGINT, repeats=BIGINT, rejected=BIGINT, inserted=BIGINT, table_rows=BIGINT)
 )
 # The key of every first delivery, rejected ones included, since they too block their repeats.
-SEEN_KEYS = Journal(columns(location=STRING, parameter=STRING, timestamp=STRING, run_at=TIMESTAMP), "reading_date")
+SEEN_KEYS = Journal(columns(location=STRING, parameter=STRING, timestamp=STRING), "reading_date")
 
 CURRENT_READINGS = Table(
     columns(
@@ -53,38 +56,37 @@ def merge_new_readings(
 ) -> Report:
     """Catch the refined readings up with all runs that are due by ``now``, and log each run under ``state``.
 
-    The last logged run marks how far the input is processed. The log is written last, and everything goes to folders
-    numbered by its length, so an interrupted call leaves the mark alone and the next one replaces what it wrote.
-    The report names the folder of the ``new_readings``, which ``extend_fact`` takes from there.
+    The table may also stem from a full refinement. Its progress is saved last, so an interrupted call can be repeated.
+    The report names a folder with the ``new_readings``, which ``extend_fact`` takes from there.
     """
-    if Location(spark, f"{refined_readings}/part-*").has_matches():
-        raise ValueError(f"{refined_readings} was rebuilt whole; merges need a table that only they write to")
-    logged = read_run_log(spark, state).agg(F.count("*"), F.max(F.unix_micros("run_at")), F.max("table_rows"))
-    batch, mark_micros, rows_before = logged.first()
-    mark = None if mark_micros is None else EPOCH + mark_micros * MICROSECOND
     last_due = as_utc(now) - (as_utc(now) - EPOCH - RUN_OFFSET) % RUN_INTERVAL
-
-    arrivals = _arrived_between(spark, raw_readings, mark, last_due).withColumns(
-        {"run_at": _next_run(F.col("arrived_at")), "reading_date": F.substring("timestamp", 1, 10).try_cast("date")}
-    )
-    deliveries = arrivals
-    if mark is not None:
-        # Known keys take part without an arrival, which ranks them first, so one shuffle finds old and new repeats.
-        seen = SEEN_KEYS.days_of(arrivals, f"{state}/keys").where(F.col("run_at") <= utc_literal(mark))
-        deliveries = arrivals.unionByName(seen.select(READING_KEY), allowMissingColumns=True)
-    firsts = materialize(first_deliveries(deliveries).where(F.col("arrived_at").isNotNull()))
-
-    new_readings = f"{refined_readings}/batch={batch}"
-    inserted, _, runs = side_by_side(
+    merge = _Merge(spark, raw_readings, refined_readings, last_due)
+    new_readings, log = (f"{state}/{name}/batch={merge.before.mark}" for name in ("new_readings", "run_log"))
+    runs = _run_counts(merge.arrivals, merge.firsts, merge.before.table_rows)
+    after, inserted, logged_runs = side_by_side(
         spark,
-        lambda: lake.REFINED_READINGS.overwrite(standardise(firsts), new_readings),
-        lambda: SEEN_KEYS.write(firsts, f"{state}/keys", batch),
-        lambda: materialize(_run_counts(arrivals, firsts, rows_before or 0)),
+        merge.apply,
+        lambda: lake.REFINED_READINGS.overwrite_in_place(standardise(merge.firsts), new_readings),
+        lambda: RUN_LOG.overwrite(runs, log),
     )
-    logged_runs = RUN_LOG.overwrite(runs.coalesce(1), f"{state}/run_log/batch={batch}")
+    after.save(spark, refined_readings)
     return {"runs": logged_runs, "rows_written": inserted, "new_readings": new_readings}
 
 
+@job
+def catch_up_readings(spark: SparkSession, raw_readings: str, refined_readings: str) -> Report:
+    """Bring the refined readings to what a full refinement would give, refining only new arrivals where that will do.
+
+    It won't if the table doesn't say how far it has come, or if raw rows have appeared or vanished behind that mark.
+    """
+    known = Progress.of(spark, refined_readings)
+    if not known or _arrived_between(spark, raw_readings, None, _moment(known.mark)).count() != known.raw_rows:
+        return refine.refine_readings(spark, raw_readings, refined_readings)
+    after = _Merge(spark, raw_readings, refined_readings).apply()
+    after.save(spark, refined_readings)
+    return {"raw_rows": after.raw_rows - known.raw_rows, "rows_written": after.table_rows - known.table_rows}
+
+
 def read_run_log(spark: SparkSession, state: str) -> DataFrame:
     """One row per run that had arrivals, with what became of them."""
     return RUN_LOG.read_if_present(spark, f"{state}/run_log")
@@ -116,13 +118,71 @@ def upsert_readings(
     return {"merge_id": merge_id, "readings_merged": incoming.count()}
 
 
+class _Merge:
+    """The raw readings that a refined table hasn't taken in yet, and the ``firsts`` among them that repeat no other.
+
+    The keys that the table has seen lie in a hidden folder of its own, in batches named by the mark they start from.
+    """
+
+    def __init__(self, spark: SparkSession, raw_readings: str, table: str, until: datetime | None = None) -> None:
+        self._spark, self._table, self._keys = spark, table, f"{table}/_keys"
+        # Any reading may already be in a table that doesn't say how far it has come.
+        self.before = Progress.of(spark, table) or Progress(attempted=self._last_arrival_if_stored(raw_readings))
+        since = _moment(self.before.mark)
+        self._list_earlier_keys(_with_day(_arrived_between(spark, raw_readings, None, since)))
+
+        self.arrivals = _with_day(_arrived_between(spark, raw_readings, since, until))
+        # Known keys take part without an arrival, which ranks them first, so one shuffle finds old and new repeats.
+        seen = SEEN_KEYS.days_of(self.arrivals, self._keys).where(F.col("batch") < self.before.mark)
+        deliveries = self.arrivals.unionByName(seen.select(READING_KEY), allowMissingColumns=True)
+        self.firsts = materialize(first_deliveries(deliveries).where(F.col("arrived_at").isNotNull()))
+
+    def apply(self) -> Progress:
+        """Add the new readings and their keys. Returns the progress, which the caller saves once all else is stored."""
+        spark, before, readings = self._spark, self.before, standardise(self.firsts)
+        (arrived, last), usable = side_by_side(spark, self.arrivals.agg(*arrival_summary()).first, readings.count)
+        attempt = replace(before, attempted=max(before.attempted, last))
+        if before.attempted > before.mark:
+            readings = readings.join(lake.REFINED_READINGS.read_if_present(spark, self._table), "record_id", "anti")
+        attempt.save(spark, self._table)
+        side_by_side(
+            spark,
+            lambda: usable and lake.REFINED_READINGS.append(readings, self._table),
+            lambda: SEEN_KEYS.write(self.firsts, self._keys, before.mark),
+        )
+        totals = {"raw_rows": before.raw_rows + arrived, "table_rows": before.table_rows + usable}
+        return replace(attempt, mark=max(before.mark, last), **totals)
+
+    def _last_arrival_if_stored(self, raw_readings: str) -> int:
+        if not Location(self._spark, self._table).exists():
+            return BEGINNING
+        return lake.RAW_READINGS.read(self._spark, raw_readings).agg(*arrival_summary()).first()[1]
+
+    def _list_earlier_keys(self, earlier: DataFrame) -> None:
+        """A full refinement stores no keys, so the first merge after it lists them."""
+        listed = Location(self._spark, f"{self._keys}/_listed")
+        if not listed.exists():
+            if self.before.raw_rows:
+                SEEN_KEYS.write(earlier.select(*READING_KEY, "reading_date").distinct(), self._keys, BEGINNING)
+            listed.write_text("")
+
+
+def _moment(micros: int) -> datetime:
+    return EPOCH + micros * MICROSECOND
+
+
+def _with_day(raw: DataFrame) -> DataFrame:
+    """Repeats share the text of their timestamp, and so its date. Texts without one share the null day."""
+    return raw.withColumn("reading_date", parse_date(F.substring("timestamp", 1, 10)))
+
+
 def _arrived_between(spark: SparkSession, path: str, since: datetime | None, until: datetime | None) -> DataFrame:
     """The raw readings of a span of arrival. Where the table has a folder per day, the others are pruned."""
-    raw, day = lake.RAW_READINGS.read(spark, path), F.col("ingest_date")
+    raw, arrived, day = lake.RAW_READINGS.read(spark, path), F.col("arrived_at"), F.col("ingest_date")
     if since is not None:
-        raw = raw.where((F.col("arrived_at") >= utc_literal(since)) & (day.isNull() | (day >= as_utc(since).date())))
+        raw = raw.where((arrived >= utc_literal(since)) & (day.isNull() | (day >= F.to_date(utc_literal(since)))))
     if until is not None:
-        raw = raw.where((F.col("arrived_at") < utc_literal(until)) & (day.isNull() | (day <= as_utc(until).date())))
+        raw = raw.where((arrived < utc_literal(until)) & (day.isNull() | (day <= F.to_date(utc_literal(until)))))
     return raw
 
 
@@ -132,10 +192,11 @@ def _next_run(arrived_at: Column) -> Column:
 
 
 def _run_counts(arrivals: DataFrame, firsts: DataFrame, rows_before: int) -> DataFrame:
-    merged = firsts.groupBy("run_at").agg(
+    run_at = _next_run(F.col("arrived_at")).alias("run_at")
+    merged = firsts.groupBy(run_at).agg(
         F.count_if(~is_usable()).alias("rejected"), F.count_if(is_usable()).alias("inserted")
     )
-    runs = arrivals.groupBy("run_at").agg(F.count("*").alias("arrived")).join(merged, "run_at", "left").fillna(0)
+    runs = arrivals.groupBy(run_at).agg(F.count("*").alias("arrived")).join(merged, "run_at", "left").fillna(0)
     # The window spans four rows per day.
     return runs.withColumns(
         {

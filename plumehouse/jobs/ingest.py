@@ -14,7 +14,7 @@ from plumehouse.plans import api_pages, messages, stream_records
 from plumehouse.schemas import BIGINT, INT, STRING, TIMESTAMP, columns
 from plumehouse.session import shuffle_partitions, side_by_side
 from plumehouse.sources import lake
-from plumehouse.sources.filesystem import leaves_cores_idle
+from plumehouse.sources.filesystem import Location
 from plumehouse.sources.table import Table
 from plumehouse.streaming.archive import read_archive
 from plumehouse.streaming.consumer import Consumer
@@ -31,16 +31,18 @@ DECODED_WEATHER = replace(
 )
 
 
-def read_pages(spark: SparkSession, pages: str) -> DataFrame:
-    """The landed API pages, in enough pieces for all cores to parse them."""
+def read_pages(spark: SparkSession, pages: str, spread: bool = False) -> DataFrame:
+    """The landed API pages. Where they lie in fewer row groups than there are cores, ``spread`` them for parsing."""
     landed = API_PAGES.read(spark, pages)
-    return landed.repartition(shuffle_partitions(spark), "page_id") if leaves_cores_idle(spark, pages) else landed
+    return landed.repartition(shuffle_partitions(spark), "page_id") if spread else landed
 
 
 @job
-def publish_api_pages(spark: SparkSession, pages: str, outbox: str, source_name: str = api_pages.FEED_NAME) -> Report:
+def publish_api_pages(
+    spark: SparkSession, pages: str, outbox: str, source_name: str = api_pages.FEED_NAME, spread: bool = False
+) -> Report:
     """Publish the readings on landed API pages as JSON lines keyed by location. Bad pages are counted, not fatal."""
-    opened = api_pages.open_pages(read_pages(spark, pages))
+    opened = api_pages.open_pages(read_pages(spark, pages, spread))
     # The sort below samples its input before it shuffles, and the report reads it once more.
     polled = api_pages.typed_results(opened, source_name).persist()
     try:
@@ -91,6 +93,19 @@ def land_raw_readings(spark: SparkSession, delivery: str, raw_readings: str) ->
     return {"rows_written": lake.RAW_READINGS.overwrite(rows, raw_readings)}
 
 
+@job
+def land_new_readings(spark: SparkSession, delivery: str, raw_readings: str, before: date) -> Report:
+    """Add the readings that arrived ``before`` a day to the raw layer, from where the last call left off."""
+    mark, arrived = Location(spark, f"{raw_readings}/_landed_before"), F.col("arrived_at")
+    rows, since = Table(schemas.RAW_READINGS).read(spark, delivery).where(arrived < before), mark.read_text()
+    if since >= before.isoformat():
+        return {"rows_written": 0}
+    rows = rows.where(arrived >= date.fromisoformat(since)) if since else rows
+    written = lake.RAW_READINGS.overwrite_partitions(rows.withColumn("ingest_date", F.to_date(arrived)), raw_readings)
+    mark.write_text(before.isoformat())
+    return {"rows_written": written}
+
+
 @job
 def land_archived_readings(spark: SparkSession, archive: str, raw_readings: str, since: date | None = None) -> Report:
     """Bring the stream's archive into the raw readings layer, replacing its days of arrival from ``since`` on."""

@@ -1,27 +1,91 @@
-"""Jobs that rebuild the refined layer from the raw one."""
+"""Jobs that build the refined layer from the raw one, and note what they took in so that later runs can go on."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import json
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import Column, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from plumehouse.jobs import Report, job
 from plumehouse.jobs.ingest import GRID_MESSAGES
+from plumehouse.operators.columns import columns_of
 from plumehouse.plans import messages, readings, weather
+from plumehouse.schemas import CYCLE
+from plumehouse.session import side_by_side
 from plumehouse.sources import lake
+from plumehouse.sources.filesystem import Location
+from plumehouse.sources.updates import Deliveries
+
+# In microseconds, a moment before any reading can have arrived: the start of the year 1.
+BEGINNING = -62_135_596_800_000_000
+
+
+@dataclass(frozen=True)
+class Progress:
+    """How far a table of refined readings has come. It lies in the table's folder, so a rebuild replaces it too.
+
+    The table's ``table_rows`` stem from the ``raw_rows`` that arrived before ``mark``, in microseconds. An interrupted
+    merge may have added some of the readings that arrived before ``attempted``.
+    """
+
+    mark: int = BEGINNING
+    attempted: int = BEGINNING
+    raw_rows: int = 0
+    table_rows: int = 0
+
+    @classmethod
+    def of(cls, spark: SparkSession, refined_readings: str) -> Progress | None:
+        stored = Location(spark, f"{refined_readings}/_progress").read_text()
+        return cls(**json.loads(stored)) if stored else None
+
+    def save(self, spark: SparkSession, refined_readings: str) -> None:
+        Location(spark, f"{refined_readings}/_progress").write_text(json.dumps(asdict(self)))
+
+
+def arrival_summary() -> list[Column]:
+    """Aggregates over raw readings: their number, and the first microsecond after the last arrival."""
+    return [F.count("*"), F.coalesce(F.max(F.unix_micros("arrived_at")) + 1, F.lit(BEGINNING))]
 
 
 @job
 def refine_readings(spark: SparkSession, raw_readings: str, refined_readings: str) -> Report:
     """Replace the refined readings with the deduplicated, typed and standardised raw ones."""
-    refined = readings.refine_readings(lake.RAW_READINGS.read(spark, raw_readings))
-    return {"rows_written": lake.REFINED_READINGS.overwrite(refined, refined_readings)}
+    raw = lake.RAW_READINGS.read(spark, raw_readings)
+    written, (taken, mark) = side_by_side(
+        spark,
+        lambda: lake.REFINED_READINGS.overwrite(readings.refine_readings(raw), refined_readings),
+        raw.agg(*arrival_summary()).first,
+    )
+    Progress(mark, mark, taken, written).save(spark, refined_readings)
+    return {"raw_rows": taken, "rows_written": written}
 
 
 @job
-def refine_weather(spark: SparkSession, raw_weather: str, refined_weather: str, all_leads: bool = False) -> Report:
-    """Replace the refined weather with the cleaned grid from the raw layer's JSON lines."""
-    refined = weather.refine_weather(lake.RAW_WEATHER.read(spark, raw_weather), all_leads)
-    return {"rows_written": lake.REFINED_WEATHER.overwrite(refined, refined_weather)}
+def refine_weather(
+    spark: SparkSession, raw_weather: str, refined_weather: str, all_leads: bool = False, only_changed: bool = False
+) -> Report:
+    """Replace the refined weather with the cleaned grid from the raw layer's JSON lines.
+
+    With ``only_changed``, a cycle whose raw files are those of the last run is neither read nor rewritten. Rows are
+    deduplicated within their cycle, so the table is the same.
+    """
+
+    def label(cycle: list[Column]) -> Column:
+        """The setting is part of it, so that changing the setting changes every cycle."""
+        return F.struct(*cycle, F.lit(all_leads)).cast("string")
+
+    raw_cycle, refined_cycle = label(weather.typed_cycle()), label(columns_of(CYCLE))
+    cycles = Deliveries(spark, lake.RAW_WEATHER, raw_weather, raw_cycle, f"{refined_weather}/_sources")
+    raw, replaced, taken = lake.RAW_WEATHER.read(spark, raw_weather), None, Observation()
+    if only_changed and not cycles.is_first:
+        raw, replaced = raw.where(raw_cycle.isin(cycles.changed)), refined_cycle.isin(cycles.changed)
+    refined = weather.refine_weather(raw.observe(taken, F.count("*").alias("rows")), all_leads)
+    written = lake.REFINED_WEATHER.overwrite(refined, refined_weather, replaced)
+    cycles.acknowledge()
+    # Adaptive execution drops a branch that turns out empty from the plan, together with what was observed there.
+    return {"raw_rows": taken.get["rows"] if written else raw.count(), "rows_written": written}
 
 
 @job

@@ -13,11 +13,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumehouse.jobs import Report, curate, ingest, job, log, quality, refine
+from plumehouse.jobs import Report, curate, incremental, ingest, job, log, quality, refine
 from plumehouse.plans.fact import Interpolation
 from plumehouse.schemas import BIGINT, DOUBLE, INT, STRING, columns
 from plumehouse.session import side_by_side
@@ -26,7 +27,8 @@ from plumehouse.sources.lake import Lake
 from plumehouse.sources.table import Table
 
 STAGE_LOG = Table(
-    columns(stage=STRING, stage_order=INT, status=STRING, rows_written=BIGINT, mean_value=DOUBLE), format="json"
+    columns(stage=STRING, stage_order=INT, status=STRING, rows_written=BIGINT, mean_value=DOUBLE, raw_rows=BIGINT),
+    format="json",
 )
 NOTICES = Table(columns(run_id=STRING, level=STRING, stage=STRING, message=STRING), format="json")
 
@@ -38,6 +40,8 @@ STAGE_GROUPS = [
 ]
 STAGES = [stage for group in STAGE_GROUPS for stage in group]
 ADVISORY_STAGE = "quality_report"
+# An incremental run starts with this stage.
+LANDING_STAGE = "land_readings"
 
 # The column whose mean the stage log records, as a quick sign of a stage gone wrong.
 _WATCHED_COLUMN = {
@@ -61,23 +65,44 @@ def scheduled_refresh(
     first_wait_seconds: float = 60.0,
     all_leads: bool = False,
     method: Interpolation = Interpolation(),
+    rebuild: bool = False,
 ) -> Report:
-    """Add the newest cycle to the lake's raw weather, then rebuild the refined and the curated layer.
+    """Add the newest cycle to the lake's raw weather, bring the refined layer up to date and rebuild the curated one.
 
-    Every stage replaces its output, so any run can be repeated. Giving the ``run_id`` of a stopped run resumes it
-    after its last finished stage. A stage that fails ``retries`` more times, with doubling waits, halts the run.
+    Only new readings and changed cycles are refined. After raw readings were edited in place, ask for a ``rebuild``.
+    Any run can be repeated, and a write that fails leaves the previous table. Giving the ``run_id`` of a stopped run
+    resumes it after its last finished stage. A stage that fails ``retries`` more times, with doubling waits, halts it.
     """
-    run_id = run_id or f"{run_date}-{uuid.uuid4().hex[:8]}"
-    stages = _Stages(spark, grid_messages, raw_readings, Lake(lake_root), run_date, all_leads, method)
-    run = _Run(spark, lake_root, run_id, retries, first_wait_seconds)
-    for group in STAGE_GROUPS:
-        side_by_side(spark, *[partial(run.complete, name, getattr(stages, name)) for name in group])
-    run.notify("success", None, "all stages completed")
-    return {"run_id": run_id}
+    stages = _Stages(spark, grid_messages, raw_readings, Lake(lake_root), run_date, all_leads, method, rebuild)
+    return _Run(spark, lake_root, run_id or _new_run_id(run_date), retries, first_wait_seconds).complete_all(stages)
+
+
+@job
+def incremental_refresh(
+    spark: SparkSession,
+    grid_messages: str,
+    delivered_readings: str,
+    lake_root: str,
+    run_date: date,
+    run_id: str | None = None,
+    retries: int = 3,
+    first_wait_seconds: float = 60.0,
+    all_leads: bool = False,
+    method: Interpolation = Interpolation(),
+) -> Report:
+    """Land the readings that arrived before the run date in the lake, then go on as ``scheduled_refresh`` does.
+
+    Days that earlier runs missed are landed too. The fact table is rebuilt, since new weather changes old facts.
+    """
+    lake = Lake(lake_root)
+    stages = _Stages(spark, grid_messages, lake.path("raw_readings"), lake, run_date, all_leads, method)
+    run = _Run(spark, lake_root, run_id or _new_run_id(run_date), retries, first_wait_seconds)
+    run.complete(LANDING_STAGE, partial(stages.land_readings, delivered_readings))
+    return run.complete_all(stages)
 
 
 def read_stage_log(spark: SparkSession, lake_root: str, run_id: str) -> DataFrame:
-    """One row per finished stage of a run, with what was read back from its output."""
+    """One row per finished stage of a run, with what was read back from its output and the ``raw_rows`` refined."""
     return STAGE_LOG.read_if_present(spark, f"{lake_root}/runs/{run_id}")
 
 
@@ -86,9 +111,14 @@ def read_notices(spark: SparkSession, lake_root: str) -> DataFrame:
     return NOTICES.read_if_present(spark, f"{lake_root}/notices")
 
 
+class _Outcome(NamedTuple):
+    stored: DataFrame
+    raw_rows: int | None = None
+
+
 @dataclass(frozen=True)
 class _Stages:
-    """Each method runs the stage of its name on what earlier ones stored, and returns its own stored rows."""
+    """Each method runs the stage of its name on what earlier ones stored."""
 
     spark: SparkSession
     grid_messages: str
@@ -97,35 +127,40 @@ class _Stages:
     run_date: date
     all_leads: bool
     method: Interpolation
+    rebuild: bool = False
 
-    def decode_latest_cycle(self) -> DataFrame:
+    def land_readings(self, delivery: str) -> _Outcome:
+        return self._build("raw_readings", ingest.land_new_readings, delivery, before=self.run_date)
+
+    def decode_latest_cycle(self) -> _Outcome:
         raw_weather = self.lake.path("raw_weather")
         cycle = ingest.decode_latest_cycle(self.spark, self.grid_messages, raw_weather, self.run_date)
-        stored = ingest.DECODED_WEATHER.read_if_present(self.spark, raw_weather)
-        return stored.where((F.col("cycle_date") == cycle["cycle_date"]) & (F.col("cycle_hour") == cycle["cycle_hour"]))
+        in_cycle = (F.col("cycle_date") == cycle["cycle_date"]) & (F.col("cycle_hour") == cycle["cycle_hour"])
+        return _Outcome(ingest.DECODED_WEATHER.read_if_present(self.spark, raw_weather).where(in_cycle))
 
-    def refine_weather(self) -> DataFrame:
-        raw_weather = self.lake.path("raw_weather")
-        return self._build("refine_weather", refine.refine_weather, raw_weather, all_leads=self.all_leads)
+    def refine_weather(self) -> _Outcome:
+        options = {"all_leads": self.all_leads, "only_changed": not self.rebuild}
+        return self._build("refine_weather", refine.refine_weather, self.lake.path("raw_weather"), **options)
 
-    def refine_readings(self) -> DataFrame:
-        return self._build("refine_readings", refine.refine_readings, self.raw_readings)
+    def refine_readings(self) -> _Outcome:
+        build = refine.refine_readings if self.rebuild else incremental.catch_up_readings
+        return self._build("refine_readings", build, self.raw_readings)
 
-    def quality_report(self) -> DataFrame:
+    def quality_report(self) -> _Outcome:
         issues = f"{self.lake.root}/quality"
         quality.check_quality(self.spark, self._readings, self._weather, issues)
-        return quality.ISSUES.read(self.spark, issues)
+        return _Outcome(quality.ISSUES.read(self.spark, issues))
 
-    def curated_fact(self) -> DataFrame:
+    def curated_fact(self) -> _Outcome:
         return self._build("curated_fact", curate.build_fact, self._readings, self._weather, method=self.method)
 
-    def dim_station(self) -> DataFrame:
+    def dim_station(self) -> _Outcome:
         return self._build("dim_station", curate.build_dim_station, self._readings)
 
-    def dim_date(self) -> DataFrame:
+    def dim_date(self) -> _Outcome:
         return self._build("dim_date", curate.build_dim_date, self._readings, run_date=self.run_date)
 
-    def dim_pollutant(self) -> DataFrame:
+    def dim_pollutant(self) -> _Outcome:
         return self._build("dim_pollutant", curate.build_dim_pollutant)
 
     @property
@@ -136,9 +171,9 @@ class _Stages:
     def _weather(self) -> str:
         return self.lake.path("refine_weather")
 
-    def _build(self, table: str, build: Callable[..., Report], *inputs: str, **options: object) -> DataFrame:
-        build(self.spark, *inputs, self.lake.path(table), **options)
-        return self.lake.read(self.spark, table)
+    def _build(self, table: str, build: Callable[..., Report], *inputs: str, **options: object) -> _Outcome:
+        report = build(self.spark, *inputs, self.lake.path(table), **options)
+        return _Outcome(self.lake.read(self.spark, table), report.get("raw_rows"))
 
 
 @dataclass(frozen=True)
@@ -151,12 +186,18 @@ class _Run:
     retries: int
     first_wait_seconds: float
 
-    def complete(self, name: str, stage: Callable[[], DataFrame]) -> None:
+    def complete_all(self, stages: _Stages) -> Report:
+        for group in STAGE_GROUPS:
+            side_by_side(self.spark, *[partial(self.complete, name, getattr(stages, name)) for name in group])
+        self.notify("success", None, "all stages completed")
+        return {"run_id": self.run_id}
+
+    def complete(self, name: str, stage: Callable[[], _Outcome]) -> None:
         entry = Location(self.spark, f"{self.lake_root}/runs/{self.run_id}/{name}.json")
         if entry.read_text():
             return
         outcome = self._advise(name, stage) if name == ADVISORY_STAGE else self._insist(name, stage)
-        entry.write_text(json.dumps({"stage": name, "stage_order": STAGES.index(name) + 1, **outcome}))
+        entry.write_text(json.dumps({"stage": name, "stage_order": [LANDING_STAGE, *STAGES].index(name), **outcome}))
 
     def notify(self, level: str, stage: str | None, message: str) -> None:
         log.log(_LOG_LEVELS[level], "run %s, %s: %s", self.run_id, stage or level, message)
@@ -164,7 +205,7 @@ class _Run:
         name = "-".join(filter(None, [self.run_id, level, stage]))
         Location(self.spark, f"{self.lake_root}/notices/{name}.json").write_text(json.dumps(notice))
 
-    def _insist(self, name: str, stage: Callable[[], DataFrame]) -> Report:
+    def _insist(self, name: str, stage: Callable[[], _Outcome]) -> Report:
         for wait in (self.first_wait_seconds * 2**attempt for attempt in range(self.retries)):
             try:
                 return _measure(name, stage())
@@ -177,7 +218,7 @@ class _Run:
             self.notify("failure", name, str(error))
             raise
 
-    def _advise(self, name: str, stage: Callable[[], DataFrame]) -> Report:
+    def _advise(self, name: str, stage: Callable[[], _Outcome]) -> Report:
         try:
             outcome = _measure(name, stage())
         except Exception as error:
@@ -189,7 +230,11 @@ class _Run:
         return outcome
 
 
-def _measure(name: str, stored: DataFrame) -> Report:
+def _new_run_id(run_date: date) -> str:
+    return f"{run_date}-{uuid.uuid4().hex[:8]}"
+
+
+def _measure(name: str, outcome: _Outcome) -> Report:
     mean = F.avg(_WATCHED_COLUMN[name]) if name in _WATCHED_COLUMN else F.lit(None)
-    rows, mean_value = stored.agg(F.count("*"), mean).first()
-    return {"status": "succeeded", "rows_written": rows, "mean_value": mean_value}
+    rows, mean_value = outcome.stored.agg(F.count("*"), mean).first()
+    return {"status": "succeeded", "rows_written": rows, "mean_value": mean_value, "raw_rows": outcome.raw_rows}

@@ -25,7 +25,7 @@ from plumehouse.plans.cells import CELLS_PER_POSITION, nearest_cells
 from plumehouse.plans.readings import positions, timed
 from plumehouse.plans.weather import VARIABLES, WIND, Forecasts, current_conditions
 from plumehouse.schemas import CELL, CYCLE, FACT, POSITION
-from plumehouse.sources.scratch import materialize_all
+from plumehouse.sources.scratch import materialize, materialize_all
 
 AS_OF_VARIABLES = ["temp_2m", *WIND, "pressure_msl", "precip_total"]
 
@@ -114,10 +114,9 @@ def fact_latest_cycle(readings: DataFrame, forecasts: Forecasts, whereabouts: Da
 def fact_nearest_forecast(readings: DataFrame, forecasts: Forecasts, whereabouts: DataFrame | None = None) -> DataFrame:
     """Every timed reading with the temperature forecast closest in time at its nearest cell, however far off."""
     newest_first = [F.desc(name) for name in CYCLE]
-    wanted, versions = materialize_all(
-        _cells_by_slot(whereabouts or readings, forecasts, count=1).drop("weight"),
-        first_per_group(forecasts.having(["temp_2m"]), [*CELL, "forecast_time"], newest_first).drop(*CYCLE),
-    )
+    used, nearest = _slots_and_cells(whereabouts or readings, forecasts, count=1)
+    wanted, temperatures = used.join(nearest.drop("weight"), POSITION), forecasts.at(nearest).having(["temp_2m"])
+    versions = first_per_group(temperatures, [*CELL, "forecast_time"], newest_first).drop(*CYCLE)
     candidates = temporal.nearest_candidates(wanted, versions, CELL, "forecast_time")
     per_slot = join_summary(wanted, candidates, [*CELL, "slot"]).drop(*CELL)
 
@@ -142,8 +141,9 @@ def fact_asof_weather(readings: DataFrame, forecasts: Forecasts, whereabouts: Da
     The weather at a position changes only when one of its cells gets a new forecast or an old one expires. So each
     slot in use is cut at those instants and interpolated once per piece, and a reading just finds its piece.
     """
-    conditions = current_conditions(forecasts.wide(AS_OF_VARIABLES))
-    contributions = _cells_by_slot(whereabouts or readings, forecasts).join(conditions, [*CELL, "slot"])
+    used, weights = _slots_and_cells(whereabouts or readings, forecasts)
+    conditions = current_conditions(forecasts.at(weights).wide(AS_OF_VARIABLES))
+    contributions = used.join(weights, POSITION).join(conditions, [*CELL, "slot"])
     pieces = (
         temporal.overlay(contributions, POSITION)
         .groupBy(*POSITION, "slot", "valid_from", "valid_until")
@@ -177,7 +177,9 @@ def _with_slot(readings: DataFrame) -> DataFrame:
     return timed(readings).withColumn("slot", temporal.slot_of("timestamp"))
 
 
-def _cells_by_slot(readings: DataFrame, forecasts: Forecasts, count: int = CELLS_PER_POSITION) -> DataFrame:
-    """Each position's nearest cells and their weights, once for every slot in which it has readings."""
-    weights = nearest_cells(positions(readings), forecasts.cells(), count).select(*POSITION, *CELL, "weight")
-    return _with_slot(readings).select(*POSITION, "slot").distinct().join(weights, POSITION)
+def _slots_and_cells(
+    readings: DataFrame, forecasts: Forecasts, count: int = CELLS_PER_POSITION
+) -> tuple[DataFrame, DataFrame]:
+    """From one scan of each input: the slots in which each position has readings, and its weighted nearest cells."""
+    used, cells = materialize_all(_with_slot(readings).select(*POSITION, "slot").distinct(), forecasts.cells())
+    return used, materialize(nearest_cells(positions(used), cells, count).select(*POSITION, *CELL, "weight"))

@@ -20,13 +20,9 @@ SENTINEL = -999.0
 ARCHIVE_UNIT = "µg/m³"
 
 
-def split_lines(text: Column) -> Column:
-    return F.split(text, "\r?\n")
-
-
 def csv_rows(lines: DataFrame) -> DataFrame:
-    """Files cut by ``split_lines`` as nine columns of unchanged text. Missing and empty fields are null."""
-    data = lines.where((F.col("place") > 0) & (F.col("piece") != ""))
+    """Files cut into ``LINES`` as nine columns of unchanged text. Missing and empty fields are null."""
+    data = lines.withColumn("piece", F.regexp_replace("piece", "\r?\n", "")).where("place > 0 AND piece != ''")
     return data.select(F.from_csv("piece", HISTORY_ROWS.simpleString(), {"escape": '"'}).alias("row")).select("row.*")
 
 

@@ -94,8 +94,9 @@ def active_alerts(readings: DataFrame) -> DataFrame:
 
     That run is whatever follows the last harmless reading, so two aggregates find it and no series is ever sorted.
     """
-    particulates = timed(readings).where(air.is_particulate())
-    place = F.struct("timestamp", "record_id", "value")
+    fields = ["timestamp", "record_id", "value"]
+    particulates = materialize(timed(readings).where(air.is_particulate()).select(*SERIES, *fields))
+    place = F.struct(*fields)
     all_clear = particulates.where(~air.is_hazardous()).groupBy(*SERIES).agg(F.max(place).alias("cleared"))
     current = (
         join_summary(particulates.where(air.is_hazardous()), all_clear, SERIES, "left")

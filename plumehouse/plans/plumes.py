@@ -1,4 +1,4 @@
-"""Where smoke goes: air parcels carried by the forecast wind, and the concentrations that they bring."""
+"""A forecast of the PM2.5 that smoke plumes bring, issued at the end of every hour from what is known by then."""
 
 from __future__ import annotations
 
@@ -8,23 +8,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumehouse.functions.geo import KM_PER_DEGREE, wrap_longitude
-from plumehouse.functions.times import HOUR, period_number, plus_hours
-from plumehouse.functions.wind import KMH_PER_METRE_PER_SECOND
+from plumehouse.functions import air
+from plumehouse.functions.times import HOUR, cycle_start, hour_start, period_number
+from plumehouse.operators.lookup import attach
 from plumehouse.operators.spatial import within_km
-from plumehouse.operators.temporal import as_of_join
-from plumehouse.plans.smoke import STATION_HOUR, is_hazardous_hour
-from plumehouse.plans.weather import GRID_STEP_DEGREES, WIND, Forecasts, last_known_conditions, wind_components
-from plumehouse.schemas import CELL, POSITION
-from plumehouse.sources.scratch import materialize
+from plumehouse.plans.readings import first_deliveries, standardise, timed
+from plumehouse.plans.trajectories import cell_hours, forecast_trajectories
+from plumehouse.schemas import CELL, CYCLE, POSITION
+from plumehouse.sources.scratch import materialize, materialize_all
 
-# Closer to a pole than this latitude, a step east has no sensible size in degrees.
-POLAR_LIMIT = 89.0
+# The starting weights of the blend count as much as one case with an excess of this many ug/m3.
+_PRIOR_EXCESS = 200.0
 
 
 @dataclass(frozen=True)
 class PuffModel:
-    """A Gaussian puff: it starts as wide as the area that a station stands for, spreads steadily and settles out.
+    """A Gaussian puff: it starts about as wide as a grid cell, spreads steadily and settles out.
 
     The default growth is half a metre per second, the rule of thumb of Heffter (1965) for horizontal spread.
     """
@@ -47,96 +46,87 @@ class PuffModel:
         return dilution * F.exp(-F.pow(distance_km / sigma, 2) / 2 - hours / self.lifetime_hours)
 
 
-def trajectories(parcels: DataFrame, forecasts: Forecasts, steps: int = 12) -> DataFrame:
-    """Move parcels from their position at ``hour_start`` in steps of an hour; one row per parcel and ``step`` reached.
-
-    Each step takes the wind last forecast for the parcel's grid cell, and a parcel without one stops for good. The
-    path rides along in the parcel's row, so the plan is one chain of joins that reads no step twice.
-    """
-    parcels = materialize(parcels)
-    first_start, last_start = (parcels.agg(end("hour_start")).scalar() for end in (F.min, F.max))
-    winds = last_known_conditions(forecasts.having(WIND), first_start, plus_hours(last_start, F.lit(steps)))
-    winds = materialize(winds.drop("forecast_time"))
-
-    carried = [name for name in parcels.columns if name not in POSITION]
-    path = F.col("path")
-    lat, lon = (F.element_at(path, -1)[name] for name in POSITION)
-    cell = _cell_at(lat, lon)
-    east_kmh, north_kmh = (KMH_PER_METRE_PER_SECOND * component for component in wind_components())
-    next_position = F.struct(
-        (lat + north_kmh / KM_PER_DEGREE).alias("latitude"),
-        wrap_longitude(lon + east_kmh / (KM_PER_DEGREE * F.cos(F.radians(lat)))).alias("longitude"),
-    )
-    can_move = east_kmh.isNotNull() & (F.abs(lat) <= POLAR_LIMIT)
-    path_after_step = F.when(can_move, F.concat(path, F.array(next_position))).otherwise(path)
-
-    moving = parcels.select(*carried, F.array(F.struct(*POSITION)).alias("path"))
-    now = plus_hours(F.col("hour_start"), F.array_size(path) - 1)
-    for _ in range(steps):
-        blown = as_of_join(moving.withColumns({**cell, "now": now}), winds, CELL, "now")
-        moving = blown.select(*carried, path_after_step.alias("path"))
-
-    reached = moving.select(*carried, F.posexplode(path).alias("step", "position"))
-    position_time = plus_hours(F.col("hour_start"), F.col("step")).alias("position_time")
-    return reached.select(*carried, "step", position_time, "position.*")
+def known_levels(raw_readings: DataFrame) -> DataFrame:
+    """Each cell's hourly ``pm25`` as known when the hour ended, and its ``background``: the lowest of the last day."""
+    readings = timed(standardise(first_deliveries(raw_readings.where(F.col("parameter") == "pm25"))))
+    levels = cell_hours(readings.where(hour_start("arrived_at") <= hour_start("timestamp")))
+    last_day = Window.partitionBy(*CELL).orderBy(period_number("hour_start", HOUR)).rangeBetween(-23, 0)
+    return materialize(levels.withColumn("background", F.min("pm25").over(last_day)))
 
 
-def smoke_trajectories(hours: DataFrame, forecasts: Forecasts, steps: int = 12) -> DataFrame:
-    """The way of the air from each hazardous station-hour."""
-    return trajectories(hours.where(is_hazardous_hour()).select(*STATION_HOUR, *POSITION), forecasts, steps)
+def plume_forecast(levels: DataFrame, weather: DataFrame, steps: int = 12, model: PuffModel = PuffModel()) -> DataFrame:
+    """The PM2.5 expected in the grid cells that smoke will pass, per ``issue_hour`` and lead time.
 
+    Each hazardous row of the ``known_levels`` releases a puff of its excess over the background, which drifts with the
+    forecast wind; ``weather`` should be refined with all leads. Neighbouring cells measure the same smoke, so puffs
+    don't add up: ``smoke_pm25`` is the most that one brings. ``expected_pm25`` blends that with what the cell itself
+    measures, by weights fitted on the earlier forecasts whose outcome is known.
 
-def plume_forecast(
-    hours: DataFrame, forecasts: Forecasts, steps: int = 12, model: PuffModel = PuffModel()
-) -> DataFrame:
-    """The PM2.5 expected in the grid cells that smoke will pass, per hour of issue and lead time.
-
-    Each hazardous station-hour releases a puff of its peak's excess over the station's background, the lowest hourly
-    mean of the last day. Neighbouring stations measure the same smoke, so puffs don't add up: the one that brings a
-    cell the highest concentration sets its forecast. No pollution measured after the hour of issue is used.
+    Nothing depends on a cycle that started after ``issue_hour``, or on a reading that arrived after that hour's end.
     """
-    last_day = Window.partitionBy("station_id").orderBy(period_number("hour_start", HOUR)).rangeBetween(-23, 0)
-    releases = hours.withColumn("background", F.min("pm25").over(last_day)).where(is_hazardous_hour())
-    paths = trajectories(releases.select("hour_start", *POSITION, "pm25_max", "background"), forecasts, steps)
-    puffs = materialize(paths.where(F.col("step") > 0))
+    releases = levels.where(F.col("pm25") > air.HAZARD_LIMIT).withColumnsRenamed(dict(zip(CELL, POSITION)))
+    cells = weather.groupBy(*CELL).agg(F.min(cycle_start(*map(F.col, CYCLE))).alias("known_since")).dropna()
+    puffs, cells = materialize_all(forecast_trajectories(releases, weather, steps).where("step > 0"), cells)
 
     age, distance = F.col("step"), F.col("distance_km")
-    smoke = (F.col("pm25_max") - F.col("background")) * model.remaining_share(age, distance)
-    covered = within_km(puffs, POSITION, forecasts.cells(), CELL, model.reach_km(steps))
-    return (
-        covered.where(distance <= model.edge_in_sigmas * model.sigma_km(age))
-        .groupBy(
-            F.col("hour_start").alias("issue_hour"),
-            age.alias("lead_hours"),
-            F.col("position_time").alias("forecast_time"),
-            *CELL,
-        )
-        .agg(
-            F.count("*").alias("plumes"),
-            F.max(smoke).alias("smoke_pm25"),
-            F.max(F.col("background") + smoke).alias("expected_pm25"),
-        )
+    smoke = (F.col("pm25") - F.col("background")) * model.remaining_share(age, distance)
+    plumes = (
+        within_km(puffs, POSITION, cells, CELL, model.reach_km(steps))
+        .where((distance <= model.edge_in_sigmas * model.sigma_km(age)) & (F.col("known_since") <= F.col("hour_start")))
+        .groupBy("hour_start", age.alias("lead_hours"), F.col("position_time").alias("forecast_time"), *CELL)
+        .agg(F.count("*").alias("plumes"), F.max(smoke).alias("smoke_pm25"), F.min("background").alias("upwind"))
+        .join(levels, [*CELL, "hour_start"], "left")
+        .withColumn("background", F.coalesce("background", "upwind"))
+        .withColumnsRenamed({"hour_start": "issue_hour", "pm25": "measured_pm25"})
     )
+    amounts = ["plumes", "measured_pm25", "smoke_pm25", "expected_pm25"]
+    return _blend(materialize(plumes), levels).select("issue_hour", "lead_hours", "forecast_time", *CELL, *amounts)
 
 
-def plume_skill(plumes: DataFrame, hours: DataFrame) -> DataFrame:
-    """The errors of ``plume_forecast`` at the stations in its cells, per lead time, beside those of assuming no change.
+def plume_skill(forecast: DataFrame, levels: DataFrame) -> DataFrame:
+    """The errors of ``plume_forecast`` per lead time, beside those of assuming no change.
 
-    A case is a station that reported both in the hour of issue and in the hour that was forecast.
+    A case is a cell that was measured both in the hour of issue and in the hour that was forecast.
     """
-    at_issue = hours.select("station_id", F.col("hour_start").alias("issue_hour"), F.col("pm25").alias("before"))
-    outcomes = hours.withColumns({**_cell_at(*map(F.col, POSITION)), "forecast_time": F.col("hour_start")})
-    cases = outcomes.join(plumes, [*CELL, "forecast_time"]).join(at_issue, ["station_id", "issue_hour"])
-    error = F.col("expected_pm25") - F.col("pm25")
+    cases = _with_outcome(forecast, levels)
+    error, no_change = (F.col(name) - F.col("outcome") for name in ("expected_pm25", "measured_pm25"))
     return cases.groupBy("lead_hours").agg(
         F.count("*").alias("cases"),
         F.avg(error).alias("bias"),
         F.avg(F.abs(error)).alias("mae"),
-        F.avg(F.abs(F.col("before") - F.col("pm25"))).alias("no_change_mae"),
+        F.avg(F.abs(no_change)).alias("no_change_mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.sqrt(F.avg(no_change * no_change)).alias("no_change_rmse"),
     )
 
 
-def _cell_at(lat: Column, lon: Column) -> dict[str, Column]:
-    """The nearest grid point. Halves go upward, and the date line is 180 degrees east."""
-    north, east = (F.floor(degrees / GRID_STEP_DEGREES + 0.5) * GRID_STEP_DEGREES for degrees in (lat, lon))
-    return {"grid_lat": north, "grid_lon": F.when(east == -180, 180.0).otherwise(east)}
+def _with_outcome(forecast: DataFrame, levels: DataFrame) -> DataFrame:
+    outcomes = levels.select(*CELL, F.col("hour_start").alias("forecast_time"), F.col("pm25").alias("outcome"))
+    return forecast.where("measured_pm25 IS NOT NULL").join(outcomes, [*CELL, "forecast_time"])
+
+
+def _blend(plumes: DataFrame, levels: DataFrame) -> DataFrame:
+    """Add ``expected_pm25``: per lead time, a least-squares mix of the cell's own excess and the arriving smoke.
+
+    The sums of the normal equations accumulate hour by hour, so every forecast is fitted on its own past alone. They
+    start at half of each. A cell without a measurement gets the best weight for the smoke by itself, starting at one.
+    """
+    own, excess = (F.col(name) - F.col("background") for name in ("measured_pm25", "outcome"))
+    smoke = F.col("smoke_pm25")
+    products = {"own_own": own * own, "own_smoke": own * smoke, "smoke_smoke": smoke * smoke}
+    products |= {"own_excess": own * excess, "smoke_excess": smoke * excess}
+    hour = ["lead_hours", "issue_hour"]
+    learned = _with_outcome(plumes, levels).withColumns({**products, "issue_hour": F.col("forecast_time")})
+    hours = learned.select(*hour, *products).unionByName(plumes.select(hour), allowMissingColumns=True).groupBy(*hour)
+    so_far = Window.partitionBy("lead_hours").orderBy("issue_hour")
+    sums = hours.agg(*[F.sum(name).alias(name) for name in products]).fillna(0)
+    sums = sums.withColumns({name: F.sum(name).over(so_far) for name in products})
+
+    prior = _PRIOR_EXCESS**2
+    own_own, own_smoke, smoke_smoke = F.col("own_own") + prior, F.col("own_smoke"), F.col("smoke_smoke") + prior
+    own_excess, smoke_excess = F.col("own_excess") + prior / 2, F.col("smoke_excess") + prior / 2
+    determinant = own_own * smoke_smoke - own_smoke * own_smoke
+    own_weight = (own_excess * smoke_smoke - smoke_excess * own_smoke) / determinant
+    smoke_weight = (smoke_excess * own_own - own_excess * own_smoke) / determinant
+    expected = F.coalesce(own_weight * own + smoke_weight * smoke, (smoke_excess + prior / 2) / smoke_smoke * smoke)
+    return attach(plumes, sums, hour).withColumn("expected_pm25", F.col("background") + F.greatest(expected, F.lit(0)))

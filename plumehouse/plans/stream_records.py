@@ -1,4 +1,4 @@
-"""What a single record of the live stream means. Nothing here keeps state, so it serves streams and tables alike."""
+"""What the records of the live stream mean. All but the reconciliation serves streams and tables alike."""
 
 from __future__ import annotations
 
@@ -10,7 +10,10 @@ from plumehouse.functions.geo import region
 from plumehouse.functions.json_values import WHITE_SPACE, base64_text, json_fields, sole_object
 from plumehouse.functions.parsing import parse_instant
 from plumehouse.operators.columns import compute_once
+from plumehouse.operators.lookup import join_summary
+from plumehouse.plans.readings import READING_KEY, first_deliveries, is_usable
 from plumehouse.schemas import ENVELOPE, POSITION, READING, SERIES
+from plumehouse.sources.scratch import materialize
 
 
 def open_records(records: DataFrame) -> DataFrame:
@@ -69,6 +72,7 @@ def guideline_exceedances(decoded: DataFrame, pollutants: DataFrame) -> DataFram
         .where(F.col("value") > F.col("safe_threshold"))
         .select(
             "sequence_number",
+            "arrived_at",
             *SERIES,
             "value",
             "safe_threshold",
@@ -77,3 +81,31 @@ def guideline_exceedances(decoded: DataFrame, pollutants: DataFrame) -> DataFram
             region(*map(F.col, POSITION)).alias("region"),
         )
     )
+
+
+def reconcile_alerts(alerts: DataFrame, raw: DataFrame) -> DataFrame:
+    """Explain each live alert, and each hazard that raised none, by what refining makes of the ``archived_readings``.
+
+    The ``outcome`` is 'missed' for a hazardous refined reading without an alert, such as one sent in ppm or as text. An
+    alert is a 'repeat' if an earlier record holds its reading, 'dropped' if refining rejects it, else 'confirmed'.
+    """
+    alert_value, refined_value = F.col("alert_value"), F.col("refined_value")
+    judged = raw.withColumn("refined_value", F.when(is_usable(), air.standard_units()["value"]))
+    alerted = alerts.select(F.col("sequence_number").alias("record_id"), F.col("value").alias("alert_value"))
+    records = judged.select("record_id", "arrived_at", *READING_KEY, "refined_value").join(alerted, "record_id", "left")
+    records = materialize(records).withColumn("reading", F.struct(*READING_KEY))
+
+    is_hazard = air.is_particulate() & (refined_value > air.HAZARD_LIMIT)
+    suspects = records.where(alert_value.isNotNull() | is_hazard).drop("refined_value")
+    firsts = first_deliveries(records.where(air.is_particulate()))
+    firsts = firsts.select("reading", F.col("record_id").alias("first_sequence_number"), "refined_value")
+    is_first = F.col("record_id") == F.col("first_sequence_number")
+    outcome = (
+        F.when(alert_value.isNull(), "missed")
+        .when(~is_first, "repeat")
+        .when(refined_value.isNull(), "dropped")
+        .otherwise("confirmed")
+    )
+    explained = join_summary(suspects, firsts, ["reading"]).where(alert_value.isNotNull() | is_first)
+    values = ["first_sequence_number", "alert_value", "refined_value"]
+    return explained.select(F.col("record_id").alias("sequence_number"), *SERIES, *values, outcome.alias("outcome"))

@@ -40,14 +40,19 @@ FORECAST_SHELF_LIFE = timedelta(hours=24)
 FILLER = "grib_chunk"
 
 
+def typed_cycle() -> list[Column]:
+    """The date and hour of a raw row's cycle; null where unreadable."""
+    day, hour = parse_date(F.col("cycle_date")), parse_integer(F.col("cycle_hour"), "int")
+    return [day.alias("cycle_date"), hour.alias("cycle_hour")]
+
+
 def typed_weather(raw: DataFrame) -> DataFrame:
     """Real forecast rows with typed columns and their grid cell; what is unreadable or not finite becomes null."""
     typed = raw.where(F.col("variable") != FILLER).select(
         "variable",
         *[finite_or_null(F.col(name)).alias(name) for name in ["value", *POSITION]],
         parse_instant(F.col("forecast_time")).alias("forecast_time"),
-        parse_date(F.col("cycle_date")).alias("cycle_date"),
-        parse_integer(F.col("cycle_hour"), "int").alias("cycle_hour"),
+        *typed_cycle(),
     )
     return typed.withColumns(
         {"grid_lat": rounded(F.col("latitude"), 2), "grid_lon": rounded(F.col("longitude"), 2)}
@@ -98,6 +103,11 @@ class Forecasts:
         wanted = self.weather.where(F.col("variable").isin(*variables))
         return weather_wide(wanted, variables).dropna(subset=list(variables))
 
+    def at(self, cells: DataFrame) -> Forecasts:
+        """Only the cells that occur in ``cells``, so that no other is pivoted or windowed."""
+        wanted = cells.select(*CELL).distinct()
+        return Forecasts(self.weather.join(wanted, CELL, "semi"), self._outline.join(wanted, CELL, "semi"))
+
     def newest_cycle(self) -> Forecasts:
         """Only the newest cycle. It becomes a constant filter, which prunes a stored table's folders."""
         (newest,) = self.cycles().agg(F.max(F.struct(*CYCLE))).first()
@@ -130,10 +140,5 @@ def current_conditions(wide: DataFrame) -> DataFrame:
     return validity_slots(wide, CELL, "forecast_time", CYCLE, expiry).drop(*CYCLE)
 
 
-def last_known_conditions(wide: DataFrame, since: Column, until: Column) -> DataFrame:
-    """Like ``current_conditions`` for a span of time, but a forecast holds until the next one however old it gets."""
-    return validity_slots(wide, CELL, "forecast_time", CYCLE, until, since).drop(*CYCLE)
-
-
 def _on_grid(weather: DataFrame) -> DataFrame:
     return weather.where(F.col("grid_lat").isNotNull() & F.col("grid_lon").isNotNull())

@@ -25,6 +25,8 @@ _SCHEMAS = {
     "stream_records": schemas.STREAM_RECORDS,
     "history_rows": schemas.HISTORY_ROWS,
     "catalog_columns": schemas.CATALOG_COLUMNS,
+    "smoke_readings": schemas.RAW_READINGS,
+    "smoke_weather": schemas.RAW_WEATHER,
 }
 
 

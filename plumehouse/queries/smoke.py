@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumehouse.plans import plumes, smoke
+from plumehouse.plans import plumes, smoke, trajectories
+from plumehouse.plans.readings import refine_readings
+from plumehouse.plans.weather import typed_weather
 from plumehouse.queries.landing import Landing
-from plumehouse.sources.scratch import materialize
 
 
 def station_hour_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,17 +40,32 @@ def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def smoke_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The air from each hazardous hour, followed through the forecast wind for up to twelve hours."""
     landing = Landing(spark, data_dir)
-    return plumes.smoke_trajectories(landing.station_hours, landing.forecasts)
+    return trajectories.smoke_trajectories(landing.station_hours, landing.forecasts.weather)
+
+
+def smoke_source_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the fire district's polluted air comes from: the cells that it crossed in the twelve hours before."""
+    landing = Landing(spark, data_dir)
+    readings = refine_readings(landing.table("smoke_readings"))
+    return trajectories.smoke_source_map(readings, typed_weather(landing.table("smoke_weather")))
 
 
 def plume_concentration_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PM2.5 that smoke plumes are expected to bring to each grid cell in the next twelve hours."""
-    landing = Landing(spark, data_dir)
-    return plumes.plume_forecast(landing.station_hours, landing.forecasts)
+    return _forecast_and_levels(Landing(spark, data_dir), "raw_readings", "raw_weather")[0]
 
 
 def plume_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From which lead time on the plume forecast does better at the stations than assuming no change."""
-    landing = Landing(spark, data_dir)
-    hours = materialize(landing.station_hours)
-    return plumes.plume_skill(plumes.plume_forecast(hours, landing.forecasts), hours)
+    """The errors of the plume forecast per lead time, beside those of assuming no change."""
+    return plumes.plume_skill(*_forecast_and_levels(Landing(spark, data_dir), "raw_readings", "raw_weather"))
+
+
+def district_plume_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of the plume forecast in the fire district, whose unbroken grid lets smoke be followed for hours."""
+    return plumes.plume_skill(*_forecast_and_levels(Landing(spark, data_dir), "smoke_readings", "smoke_weather"))
+
+
+def _forecast_and_levels(landing: Landing, readings: str, weather: str) -> tuple[DataFrame, DataFrame]:
+    """The forecast takes the smallest of repeated values, as refining with all leads would, so typing is enough."""
+    levels = plumes.known_levels(landing.table(readings))
+    return plumes.plume_forecast(levels, typed_weather(landing.table(weather))), levels

@@ -1,20 +1,7 @@
--- uses: opened_records
-WITH sent AS (
-    SELECT
-        sequence_number, arrived_at,
-        [
-            CASE WHEN json_type(item) = 'VARCHAR' THEN item ->> '$' END
-            FOR item IN json_extract(
-                document, ['$.location', '$.parameter', '$.unit', '$.timestamp', '$.country', '$.city', '$.source_name']
-            )
-        ] AS texts,
-        [try_cast(item AS DOUBLE) FOR item IN json_extract_string(document, ['$.value', '$.latitude', '$.longitude'])]
-            AS numbers
-    FROM opened_records
-    WHERE document IS NOT NULL
-), firsts AS (
+-- uses: archived_readings
+WITH firsts AS (
     SELECT *, texts[2] = 'pm25' AND texts[3] = 'ppm' AS in_ppm
-    FROM sent
+    FROM archived_readings
     QUALIFY row_number() OVER (PARTITION BY texts[1], texts[2], texts[4] ORDER BY arrived_at, sequence_number) = 1
 )
 SELECT

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,9 @@ from plumehouse.sources.lake import FACT
 from plumehouse.sources.scratch import materialize
 from plumehouse.sources.table import Table
 
+# Where a caller names none: a first run, one on the next day, and one that has a missed day to catch up on.
+_RUN_DATES = (date(2026, 4, 2), date(2026, 4, 3), date(2026, 4, 5))
+
 
 def curated_fact(spark: SparkSession, data_dir: str, variable: str = "temp_2m") -> DataFrame:
     """The stored fact table: every reading with the forecast interpolated from its four nearest cells."""
@@ -97,7 +102,21 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     ingest.land_raw_weather(spark, work.path("raw_weather"), work.lake.path("raw_weather"))
     inputs = work.path("grid_messages"), work.path("raw_readings")
     run = refresh.scheduled_refresh(spark, *inputs, work.lake.root, run_date)
-    return refresh.read_stage_log(spark, work.lake.root, run["run_id"])
+    return refresh.read_stage_log(spark, work.lake.root, run["run_id"]).drop("raw_rows")
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str, run_dates: Sequence[date] = _RUN_DATES) -> DataFrame:
+    """What each stage takes in and leaves when one run builds a lake, and later ones refine only what they land."""
+    work = Workspace(spark, data_dir)
+    ingest.land_raw_weather(spark, work.path("raw_weather"), work.lake.path("raw_weather"))
+    inputs = work.path("grid_messages"), work.path("raw_readings")
+
+    def stage_log(run_date: date) -> DataFrame:
+        run = refresh.incremental_refresh(spark, *inputs, work.lake.root, run_date)
+        return refresh.read_stage_log(spark, work.lake.root, run["run_id"]).withColumn("run_date", F.lit(run_date))
+
+    stages = reduce(DataFrame.union, map(stage_log, run_dates)).where(F.col("stage").isin(refresh.STAGES[1:]))
+    return stages.select("run_date", "stage", "raw_rows", F.col("rows_written").alias("table_rows"), "mean_value")
 
 
 def register_catalog_tables(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -6,14 +6,16 @@ from collections.abc import Callable
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plumehouse.jobs import ingest, refine
+from plumehouse.functions.times import utc_literal
+from plumehouse.jobs import compaction, ingest, refine
+from plumehouse.plans import stream_records
 from plumehouse.plans.dimensions import dim_pollutant
 from plumehouse.queries.landing import Landing, Workspace
-from plumehouse.sources.filesystem import leaves_cores_idle
-from plumehouse.sources.scratch import scratch_folder
+from plumehouse.sources.scratch import materialize, scratch_folder
 from plumehouse.streaming import alerts, archive, incidents, monitoring, unique
 from plumehouse.streaming.consumer import Consumer, await_all
 from plumehouse.streaming.fanout import Fanout
@@ -51,11 +53,36 @@ def hazard_alerts_stream(
 
 def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the archive and the alert consumer stored from the same stream, per day and partition key."""
-    fanout = Fanout.like(_consumer(spark, data_dir))
+    fanout = Fanout.like(_consumer(spark))
     await_all(*fanout.start(_records(spark, data_dir)))
     return fanout.reconcile(spark)
 
 
+def alert_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each live alert does or doesn't show on the dashboards, and the hazards there that raised no alert."""
+    fanout = Fanout.like(_consumer(spark))
+    await_all(*fanout.start(_records(spark, data_dir)))
+    raw = stream_records.archived_readings(archive.read_archive(spark, fanout.archive))
+    return stream_records.reconcile_alerts(alerts.read_hazard_alerts(spark, fanout.alerts), raw)
+
+
+def compact_stream_archive(spark: SparkSession, data_dir: str, split: datetime = datetime(2026, 4, 4, 12)) -> DataFrame:
+    """The accounts of two compactions: once the arrivals before ``split`` are archived, and once all are."""
+    work, archiver = Workspace(spark, data_dir), _consumer(spark)
+    inbox, compacted = work.output("inbox"), work.output("compacted")
+    early, runs = F.col("arrived_at") < utc_literal(split), []
+    for run, delivered in enumerate([early, ~early], 1):
+        work.table("stream_records").where(delivered).write.mode("append").parquet(inbox)
+        await_all(archive.start_archive(read_records(spark, inbox), archiver))
+        compaction.compact_stream_archive(spark, archiver.folder, compacted)
+        runs.append(materialize(compaction.accounts(spark, archiver.folder, compacted).withColumn("run", F.lit(run))))
+
+    held_before = F.lag("records", default=0).over(Window.partitionBy(*compaction.DAY).orderBy("run"))
+    added = (F.col("records") - held_before).alias("new_records")
+    details = ["first_sequence_number", "last_sequence_number", "payload_bytes", "source_files", "compacted_files"]
+    return DataFrame.union(*runs).select("run", "ingest_date", "destination", "records", added, *details)
+
+
 def guideline_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading above its pollutant's guideline, with its region."""
     consumer = _consume(spark, data_dir, alerts.start_guideline_alerts, dim_pollutant(spark))
@@ -64,7 +91,7 @@ def guideline_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_wind_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hazard alert with the speed and heading of the wind there."""
-    consumer = _consume(spark, data_dir, alerts.start_wind_alerts, Landing(spark, data_dir).forecasts)
+    consumer = _consume(spark, data_dir, alerts.start_wind_alerts, lambda: Landing(spark, data_dir).forecasts)
     return alerts.read_wind_alerts(spark, consumer)
 
 
@@ -100,27 +127,23 @@ def ingest_lag_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_alarms_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a resource's failures, lag or scanned bytes were in alarm."""
-    consumer = Consumer(scratch_folder(spark, "consumer"))
+    consumer = _consumer(spark)
     points = read_metric_points(spark, Landing(spark, data_dir).path("metric_points"))
     await_all(monitoring.start_metric_alarms(points, consumer))
     return monitoring.read_alarms(spark, consumer)
 
 
 def _records(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
-    path = Landing(spark, data_dir).path("stream_records")
-    return read_records(spark, path, spread=leaves_cores_idle(spark, path), **options)
+    return read_records(spark, Landing(spark, data_dir).path("stream_records"), **options)
 
 
-def _consumer(spark: SparkSession, data_dir: str) -> Consumer:
-    """A consumer for one pass over the landed stream. A short stream needs no more than a state store per core."""
-    is_short = leaves_cores_idle(spark, Landing(spark, data_dir).path("stream_records"))
-    stores = spark.sparkContext.defaultParallelism if is_short else None
-    return Consumer(scratch_folder(spark, "consumer"), state_partitions=stores)
+def _consumer(spark: SparkSession) -> Consumer:
+    return Consumer(scratch_folder(spark, "consumer"))
 
 
 def _consume(
     spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *inputs: Any, **options: Any
 ) -> Consumer:
-    consumer = _consumer(spark, data_dir)
+    consumer = _consumer(spark)
     await_all(start(_records(spark, data_dir, **options), consumer, *inputs))
     return consumer

@@ -6,9 +6,6 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-# The usual size of a Parquet row group, which is the least that a task can read.
-_ROW_GROUP_BYTES = 128 * 2**20
-
 
 class Location:
     """A file or folder, reached with the session's Hadoop configuration."""
@@ -20,21 +17,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def has_matches(self) -> bool:
-        """Whether anything matches the path, taken as a pattern."""
-        return bool(self._files.globStatus(self._path))
-
     def uri(self) -> str:
         """The full address, which means the same on every machine."""
-        return self._files.makeQualified(self._path).toUri().toString()
-
-    def absolute_path(self) -> str:
-        """The path from the file system's root, without scheme or host."""
-        return self._files.makeQualified(self._path).toUri().getPath()
-
-    def size(self) -> int:
-        """The bytes in the file, or in all files under the folder."""
-        return self._files.getContentSummary(self._path).getLength()
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     def read_text(self) -> str:
         """The content of a small file; '' if there is none."""
@@ -56,8 +41,3 @@ class Location:
             raise FileExistsError(self._path.toString())
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
-
-
-def leaves_cores_idle(spark: SparkSession, path: str) -> bool:
-    """Whether a table may have fewer row groups than there are cores. If so, spread its rows before costly parsing."""
-    return Location(spark, path).size() < _ROW_GROUP_BYTES * spark.sparkContext.defaultParallelism

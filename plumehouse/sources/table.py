@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
+from plumehouse.schemas import BIGINT, STRING, TIMESTAMP, columns
 from plumehouse.sources.filesystem import Location
 
 # How Spark spells a null partition value in a folder name.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PUBLISHING = "publishing"
+_FILE = columns(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BinaryType())
 
 
 @dataclass(frozen=True)
@@ -35,13 +37,13 @@ class Table:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The declared columns: surplus ones in the files are ignored, and absent ones are null."""
-        return self._reader(spark).load(path).select(self.schema.names)
+        return self._reader(spark).load(_whole_copy(spark, path)).select(self.schema.names)
 
     def read_if_present(self, spark: SparkSession, path: str) -> DataFrame:
         """Like ``read``, but a table that was never written is empty."""
-        return self.read(spark, path) if Location(spark, path).exists() else self.empty(spark)
+        return self.read(spark, path) if Location(spark, _whole_copy(spark, path)).exists() else self.empty(spark)
 
-    def read_days(self, spark: SparkSession, path: str, days: Iterable[date | None]) -> DataFrame:
+    def read_days(self, spark: SparkSession, path: str, days: Iterable[str | None]) -> DataFrame:
         """Some days of a table whose first partition key is a date, without even listing the other folders."""
         folders = [f"{path}/{self.partition_by[0]}={day or _NULL_PARTITION}" for day in days]
         present = [folder for folder in folders if Location(spark, folder).exists()]
@@ -53,8 +55,33 @@ class Table:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return spark.range(0).select(nulls).limit(0)
 
-    def overwrite(self, rows: DataFrame, path: str) -> int:
-        """Replace the whole table."""
+    def files(self, spark: SparkSession, path: str) -> DataFrame:
+        """The ``path``, ``length``, ``modificationTime`` and partition of each data file, without opening any."""
+        keys = {name: self.schema[name].dataType for name in self.partition_by}
+        listing = Table(columns(_FILE, **keys), format="binaryFile")
+        files = listing.read_if_present(spark, path)
+        # Without any file there are no partition folders either, and the reader would refuse their columns.
+        return (files if len(files._jdf.inputFiles()) else listing.empty(spark)).drop("content")
+
+    def overwrite(self, rows: DataFrame, path: str, partitions: Column | None = None) -> int:
+        """Replace the whole table, or its ``partitions`` that meet a condition. If the write fails, no row is lost.
+
+        Spark stages partitions itself, and swaps them in once all are written. A table without partitions is first
+        written beside the old one, and ``read`` uses that copy for as long as the table itself is being replaced.
+        """
+        spark = rows.sparkSession
+        if not Location(spark, _whole_copy(spark, path)).exists():
+            return self.append(rows, path)
+        if self.partition_by:
+            return self._swap_partitions(rows, path, F.lit(True) if partitions is None else partitions)
+        self._publish(spark, path)
+        written = self.overwrite_in_place(rows, f"{_staging(path)}/rows")
+        Location(spark, f"{_staging(path)}/state").write_text(_PUBLISHING)
+        self._publish(spark, path)
+        return written
+
+    def overwrite_in_place(self, rows: DataFrame, path: str) -> int:
+        """Replace a table that nobody needs if the write fails: the old rows go before the new ones come."""
         return self._write(rows, path, "overwrite", partitionOverwriteMode="static")
 
     def overwrite_partitions(self, rows: DataFrame, path: str) -> int:
@@ -64,6 +91,24 @@ class Table:
     def append(self, rows: DataFrame, path: str) -> int:
         return self._write(rows, path, "append")
 
+    def _swap_partitions(self, rows: DataFrame, path: str, chosen: Column) -> int:
+        def one_file_per_partition() -> set[str]:
+            files = self.files(rows.sparkSession, path).where(chosen)
+            return {row[-1] for row in files.groupBy(*self.partition_by).agg(F.min("path")).collect()}
+
+        before = one_file_per_partition()
+        written = self.overwrite_partitions(rows, path)
+        # A partition that still has its old files got no new rows, so its new content is empty.
+        for file in before and before & one_file_per_partition():
+            self.overwrite_in_place(self.empty(rows.sparkSession), file.rpartition("/")[0])
+        return written
+
+    def _publish(self, spark: SparkSession, path: str) -> None:
+        """Copy the staged rows into place, if that is due."""
+        if _whole_copy(spark, path) != path:
+            self.overwrite_in_place(self.read(spark, path), path)
+            Location(spark, f"{_staging(path)}/state").write_text("published")
+
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format(self.format).schema(self.schema)
 
@@ -78,9 +123,12 @@ class Table:
         return written.get["rows"]
 
 
-def days_in(rows: DataFrame, column: Column | str) -> list[date | None]:
-    """The distinct values of a date column, for choosing partitions. The calendar bounds their number."""
-    return [day for (day,) in rows.select(column).distinct().collect()]
+def days_in(rows: DataFrame, column: Column | str) -> list[str | None]:
+    """The distinct values of a date column, for choosing partitions. The calendar bounds their number.
+
+    They are spelled as in folder names. Python's dates couldn't hold a year that a broken clock reports.
+    """
+    return [day for (day,) in rows.select(column).distinct().toDF("day").select(F.col("day").cast("string")).collect()]
 
 
 def literal_rows(spark: SparkSession, schema: StructType, rows: Iterable[tuple]) -> DataFrame:
@@ -92,3 +140,14 @@ def literal_rows(spark: SparkSession, schema: StructType, rows: Iterable[tuple])
     if not structs:
         return Table(schema).empty(spark)
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
+def _staging(path: str) -> str:
+    """A folder beside the table that readers of their common parent don't see."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}_staging/{name}"
+
+
+def _whole_copy(spark: SparkSession, path: str) -> str:
+    is_being_replaced = Location(spark, f"{_staging(path)}/state").read_text() == _PUBLISHING
+    return f"{_staging(path)}/rows" if is_being_replaced else path

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -56,7 +57,7 @@ class StagedRewrite:
     path: str
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        self._staged.overwrite(rows, f"{self.path}/_rewrite/rows")
+        self._staged.overwrite_in_place(rows, f"{self.path}/_rewrite/rows")
         self._state(rows.sparkSession).write_text("staged")
         self.finish(rows.sparkSession)
 
@@ -72,3 +73,22 @@ class StagedRewrite:
 
     def _state(self, spark: SparkSession) -> Location:
         return Location(spark, f"{self.path}/_rewrite/state")
+
+
+class Deliveries:
+    """The parts of a table whose files have changed since ``acknowledge`` was last called with the same ``memory``.
+
+    ``part`` is a text computed from the partition columns. Only the listing is read, and one number per part is kept.
+    ``changed`` includes the parts that are gone, and ``is_first`` says that none of the present ones is known.
+    """
+
+    def __init__(self, spark: SparkSession, table: Table, path: str, part: Column, memory: str) -> None:
+        signature = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        self._signatures = dict(table.files(spark, path).groupBy(part).agg(signature).collect())
+        self._memory = Location(spark, memory)
+        known = json.loads(self._memory.read_text() or "{}")
+        self.is_first = not known.keys() & self._signatures.keys()
+        self.changed = sorted({name for name, _ in known.items() ^ self._signatures.items()})
+
+    def acknowledge(self) -> None:
+        self._memory.write_text(json.dumps(self._signatures))

@@ -2,5 +2,6 @@
 
 Each ``start_...`` function takes a stream and a ``Consumer`` and returns the running query; the matching ``read_...``
 function returns what it has stored. All of them can be stopped and started again at any point without losing or
-doubling a row, and their final tables don't depend on how the stream was cut into batches.
+doubling a row, and their final tables don't depend on how the stream was cut into batches. What they remember
+lies in tables, not in Spark's state store, so nothing is dropped or forgotten by a watermark.
 """

@@ -1,25 +1,25 @@
 """Consumers that check each reading on its own: hazard alerts, with or without wind, and guideline exceedances.
 
-They filter before they deduplicate, so their state holds only the sequence numbers that alerted.
+They filter before they deduplicate, so they remember only the sequence numbers that alerted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plumehouse.functions import wind
-from plumehouse.operators.lookup import join_summary
 from plumehouse.operators.temporal import as_of_join
 from plumehouse.plans import stream_records
 from plumehouse.plans.cells import nearest_cells
 from plumehouse.plans.readings import has_position, positions
-from plumehouse.plans.weather import WIND, Forecasts, current_conditions, wind_components
+from plumehouse.plans.weather import FORECAST_SHELF_LIFE, WIND, Forecasts, current_conditions, wind_components
 from plumehouse.schemas import BIGINT, CELL, DOUBLE, ENVELOPE, POSITION, STRING, TIMESTAMP, columns
-from plumehouse.session import side_by_side
 from plumehouse.sources.table import Table
 from plumehouse.streaming.consumer import Consumer
-from plumehouse.streaming.source import once_per_record
 
 _READING = columns(location=STRING, parameter=STRING, value=DOUBLE)
 _NUMBERED_READING = columns(columns(sequence_number=BIGINT), _READING)
@@ -34,7 +34,7 @@ WIND_ALERTS = Table(columns(_NUMBERED_READING, forecast_time=TIMESTAMP, wind_spe
 def start_hazard_alerts(records: DataFrame, consumer: Consumer) -> StreamingQuery:
     """Append an alert for every hazardous particulate reading."""
     alerts = stream_records.hazard_alerts(stream_records.decode(records)).select(ALERTS.schema.names)
-    return consumer.append(once_per_record(alerts), ALERTS, "alerts")
+    return consumer.append_new_records(alerts, ALERTS, "alerts")
 
 
 def read_hazard_alerts(spark: SparkSession, consumer: Consumer) -> DataFrame:
@@ -44,34 +44,35 @@ def read_hazard_alerts(spark: SparkSession, consumer: Consumer) -> DataFrame:
 def start_guideline_alerts(records: DataFrame, consumer: Consumer, pollutants: DataFrame) -> StreamingQuery:
     """Append every reading that exceeds its threshold in the pollutant dimension."""
     exceedances = stream_records.guideline_exceedances(stream_records.decode(records), pollutants)
-    return consumer.append(once_per_record(exceedances), EXCEEDANCES, "exceedances")
+    return consumer.append_new_records(exceedances, EXCEEDANCES, "exceedances")
 
 
 def read_guideline_alerts(spark: SparkSession, consumer: Consumer) -> DataFrame:
     return EXCEEDANCES.read_if_present(spark, consumer.path("exceedances"))
 
 
-def start_wind_alerts(records: DataFrame, consumer: Consumer, forecasts: Forecasts) -> StreamingQuery:
+def start_wind_alerts(records: DataFrame, consumer: Consumer, read_weather: Callable[[], Forecasts]) -> StreamingQuery:
     """Append every hazard alert with the wind last forecast for its nearest cell, or nulls.
 
-    The ``forecasts`` are prepared once, at the start; restart the consumer to pick up a new cycle.
+    Each batch reads the weather anew, for its own cells and hours only. The grid itself is listed once, at the start.
     """
-    cells, winds = side_by_side(
-        records.sparkSession,
-        lambda: consumer.keep(forecasts.cells(), "cells"),
-        lambda: consumer.keep(current_conditions(forecasts.having(WIND)), "winds"),
-    )
+    cells = consumer.keep(read_weather().cells(), "cells")
     u, v = wind_components()
 
-    def enrich(alerts: DataFrame, batch: int) -> None:
+    def enrich(fresh: DataFrame, batch: int) -> None:
+        alerts = consumer.keep(fresh, "alerts")
         nearest = nearest_cells(positions(alerts.where(has_position())), cells, count=1).select(*POSITION, *CELL)
-        windy = as_of_join(join_summary(alerts, nearest, POSITION, "left"), winds, CELL, "timestamp")
+        nearest = consumer.keep(nearest, "nearest")
+        first, last = (alerts.agg(end("timestamp")).scalar() for end in (F.min, F.max))
+        in_force = F.col("forecast_time").between(first - F.lit(FORECAST_SHELF_LIFE), last)
+        winds = current_conditions(read_weather().at(nearest).having(WIND).where(in_force))
+        windy = as_of_join(alerts.join(nearest, POSITION, "left"), winds, CELL, "timestamp")
         enriched = windy.withColumns({"wind_speed": wind.speed(u, v), "heading_deg": wind.heading_degrees(u, v)})
         consumer.add_batch(enriched, WIND_ALERTS, "alerts", batch)
 
     hazards = stream_records.hazard_alerts(stream_records.decode(records))
-    located = hazards.select(*_NUMBERED_READING.names, "timestamp", *POSITION)
-    return consumer.for_each_batch(once_per_record(located), enrich)
+    located = hazards.select(*_NUMBERED_READING.names, "arrived_at", "timestamp", *POSITION)
+    return consumer.for_new_records(located, enrich)
 
 
 def read_wind_alerts(spark: SparkSession, consumer: Consumer) -> DataFrame:

@@ -2,49 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plumehouse.plans import stream_records
-from plumehouse.schemas import BOOLEAN, DATE, ENVELOPE, STREAM_RECORDS, STRING, TYPED_READING, columns
+from plumehouse.schemas import BIGINT, BOOLEAN, DATE, ENVELOPE, STREAM_RECORDS, STRING, TYPED_READING, columns
 from plumehouse.sources.table import Table
 from plumehouse.streaming.consumer import Consumer
-from plumehouse.streaming.source import once_per_record
 
 _DATE_FOLDERS = {"year": "yyyy", "month": "MM", "day": "dd"}
 
+# Each batch has its own innermost folders, which a repeat of the batch replaces.
 ARCHIVE = Table(
-    columns(ENVELOPE, payload=STRING, destination=STRING, year=STRING, month=STRING, day=STRING),
-    ("destination", *_DATE_FOLDERS),
+    columns(ENVELOPE, payload=STRING, destination=STRING, year=STRING, month=STRING, day=STRING, batch=BIGINT),
+    ("destination", *_DATE_FOLDERS, "batch"),
     format="json",
     compression="gzip",
 )
-DECODED = Table(columns(STREAM_RECORDS, TYPED_READING, readable=BOOLEAN, ingest_date=DATE), ("readable", "ingest_date"))
+DECODED = Table(
+    columns(STREAM_RECORDS, TYPED_READING, readable=BOOLEAN, ingest_date=DATE, batch=BIGINT),
+    ("readable", "ingest_date", "batch"),
+)
 
 
 def start_archive(records: DataFrame, consumer: Consumer) -> StreamingQuery:
     """Archive every record once as gzip JSON, in folders by day of arrival.
 
-    Unreadable records go to the folder ``destination=errors``. One commit covers both destinations.
+    Unreadable records go to the folder ``destination=errors``. A batch writes as many files as its size calls for.
     """
     folders = {name: F.date_format("arrived_at", pattern) for name, pattern in _DATE_FOLDERS.items()}
-    routed = stream_records.route_for_archive(once_per_record(records))
-    return consumer.append(routed.withColumns(folders), ARCHIVE, "records")
+
+    def store(fresh: DataFrame, number: int) -> None:
+        routed = stream_records.route_for_archive(fresh).withColumns({**folders, "batch": F.lit(number)})
+        ARCHIVE.overwrite_partitions(routed, archive_path(consumer))
+
+    return consumer.for_new_records(records, store)
+
+
+def archive_path(consumer: Consumer) -> str:
+    return consumer.path("records")
+
+
+def folder_date() -> Column:
+    """The day that a folder of the archive stands for."""
+    return F.concat_ws("-", *_DATE_FOLDERS).cast("date")
 
 
 def read_archive(spark: SparkSession, consumer: Consumer) -> DataFrame:
     """The archived and the dead-lettered records, each with the ``ingest_date`` of its folder."""
-    stored = ARCHIVE.read_if_present(spark, consumer.path("records"))
-    return stored.withColumn("ingest_date", F.concat_ws("-", *_DATE_FOLDERS).cast("date")).drop(*_DATE_FOLDERS)
+    stored = ARCHIVE.read_if_present(spark, archive_path(consumer))
+    return stored.withColumn("ingest_date", folder_date()).drop(*_DATE_FOLDERS, "batch")
 
 
 def start_decoding(records: DataFrame, consumer: Consumer) -> StreamingQuery:
-    """Append every record once as a typed reading. Unreadable ones are quarantined unchanged, in the same commit."""
-    decoded = stream_records.decode_all(once_per_record(records)).withColumns(
-        {"data": F.when(~F.col("readable"), F.col("data")), "ingest_date": F.to_date("arrived_at")}
-    )
-    return consumer.append(decoded, DECODED, "readings")
+    """Append every record once as a typed reading. Unreadable ones are quarantined unchanged, in the same write."""
+
+    def store(fresh: DataFrame, number: int) -> None:
+        kept = {"data": F.when(~F.col("readable"), F.col("data")), "batch": F.lit(number)}
+        DECODED.overwrite_partitions(stream_records.decode_all(fresh).withColumns(kept), consumer.path("readings"))
+
+    return consumer.for_new_records(records, store)
 
 
 def read_decoded(spark: SparkSession, consumer: Consumer) -> DataFrame:

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import logging
-import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from plumehouse.session import temporary_settings
+from plumehouse.schemas import BIGINT, columns
+from plumehouse.session import side_by_side
 from plumehouse.sources.table import Table
+from plumehouse.sources.updates import Journal
 
 log = logging.getLogger("plumehouse.streaming")
 
-_STARTING = threading.Lock()
+_SEEN_RECORDS = Journal(columns(sequence_number=BIGINT), "ingest_date")
 
 
 @dataclass(frozen=True)
@@ -23,36 +25,50 @@ class Consumer:
     """One reader of a stream, whose tables and progress all lie in ``folder`` on shared storage.
 
     It takes a batch ``every`` interval, such as '10 seconds'. Without one, it works off what has arrived and stops.
-    Spark's state for it is split into ``state_partitions``, by default the session's shuffle partitions. Each costs
-    time in every batch, and their number is fixed for good at the first start.
     """
 
     folder: str
     every: str | None = None
-    state_partitions: int | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def append(self, rows: DataFrame, table: Table, name: str) -> StreamingQuery:
-        """Append to a table through the file sink, whose commit log shows readers each batch exactly once."""
-        writer = rows.select(table.schema.names).writeStream.format(table.format).partitionBy(*table.partition_by)
-        return self._start(rows.sparkSession, writer.options(path=self.path(name), **table.write_options))
-
-    def for_each_batch(
-        self, rows: DataFrame, process: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def for_each_batch(self, rows: DataFrame, process: Callable[[DataFrame, int], object]) -> StreamingQuery:
         """Call ``process`` with each batch and its number; after a crash, again with the same ones.
 
-        The batch is stored first. So ``process`` may read it often, and plans it in the caller's session, where
-        adaptive execution is on; Spark turns that off inside a stateful stream.
+        The batch is stored first, so ``process`` may read it often, and plans it in the caller's session.
         """
         spark = rows.sparkSession
 
         def store_and_process(batch: DataFrame, number: int) -> None:
             process(self.keep(batch, "batch", spark), number)
 
-        return self._start(spark, rows.writeStream.outputMode(mode).foreachBatch(store_and_process))
+        writer = rows.writeStream.foreachBatch(store_and_process).option("checkpointLocation", self.path("checkpoint"))
+        return (writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)).start()
+
+    def for_new_records(self, rows: DataFrame, process: Callable[[DataFrame, int], object]) -> StreamingQuery:
+        """``for_each_batch`` without second deliveries of a ``sequence_number``, however late they come.
+
+        Copies are equal in every column, so they share their day of arrival, which is added as ``ingest_date``. A batch
+        is checked against the stored numbers of its own days alone. Each task drops its own copies before the shuffle.
+        """
+        seen = self.path("seen")
+
+        def process_new(batch: DataFrame, number: int) -> None:
+            fresh = batch.distinct()
+            if number:
+                earlier = _SEEN_RECORDS.days_of(batch, seen).where(F.col("batch") < number)
+                fresh = fresh.join(earlier, "sequence_number", "anti")
+            numbers = batch.select("sequence_number", "ingest_date").distinct()
+            side_by_side(
+                batch.sparkSession, lambda: process(fresh, number), lambda: _SEEN_RECORDS.write(numbers, seen, number)
+            )
+
+        return self.for_each_batch(rows.withColumn("ingest_date", F.to_date("arrived_at")), process_new)
+
+    def append_new_records(self, rows: DataFrame, table: Table, name: str) -> StreamingQuery:
+        """Append the first delivery of each record to a table."""
+        return self.for_new_records(rows, lambda fresh, number: self.add_batch(fresh, table, name, number))
 
     def keep(self, rows: DataFrame, name: str, spark: SparkSession | None = None) -> DataFrame:
         """Compute ``rows`` once into a work table. Each use of a name replaces the last, so nothing piles up."""
@@ -62,7 +78,7 @@ class Consumer:
 
     def add_batch(self, rows: DataFrame, table: Table, name: str, batch: int | str) -> None:
         """Append to a table in a folder of the batch's own, which a repeat of the batch replaces."""
-        table.overwrite(rows, self.path(f"{name}/batch={batch}"))
+        table.overwrite_in_place(rows, self.path(f"{name}/batch={batch}"))
 
     def state_before(self, spark: SparkSession, table: Table, batch: int) -> DataFrame:
         """What the previous batch gave to ``save_state``; empty for the first."""
@@ -70,22 +86,12 @@ class Consumer:
 
     def save_state(self, rows: DataFrame, table: Table, batch: int) -> DataFrame:
         """Store the state after a batch. Two folders take turns, so a repeated batch still finds the one before."""
-        table.overwrite(rows, self._state_path(batch))
+        table.overwrite_in_place(rows, self._state_path(batch))
         return table.read(rows.sparkSession, self._state_path(batch))
 
     def _state_path(self, batch: int) -> str:
         return self.path(f"state/{batch % 2}")
 
-    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        # No output here waits for a watermark, so batches without data would be wasted.
-        own = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        if self.state_partitions:
-            own["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        # A query copies the session's settings as it starts.
-        with _STARTING, temporary_settings(spark, own):
-            return writer.option("checkpointLocation", self.path("checkpoint")).start()
-
 
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. One that fails doesn't stop the others; its error is raised at the end."""

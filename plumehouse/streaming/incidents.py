@@ -72,8 +72,9 @@ def start_alert_state(records: DataFrame, consumer: Consumer) -> StreamingQuery:
 
     def advance(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        # Each series' last accepted reading joins the batch without an arrival, which sorts it before all others.
-        known = consumer.state_before(spark, ALERT_STATE, number)
+        before, reporting = consumer.state_before(spark, ALERT_STATE, number), batch.select(*SERIES).distinct()
+        known, silent = (before.join(reporting, SERIES, how) for how in ("semi", "anti"))
+        # A series' last accepted reading joins the batch without an arrival, which sorts it before all others.
         accepted = consumer.keep(_not_overtaken(batch.unionByName(known, allowMissingColumns=True)), "accepted")
         condition = F.struct("timestamp", hazardous.alias("hazardous"))
         steps = consumer.keep(with_running(accepted, in_time_order, "previous", "max", condition), "steps")
@@ -84,7 +85,7 @@ def start_alert_state(records: DataFrame, consumer: Consumer) -> StreamingQuery:
                 F.max_by("value", "timestamp").alias("value"),
                 F.max(raised_at).alias("raised_at"),
             )
-            state = consumer.save_state(latest, ALERT_STATE, number)
+            state = consumer.save_state(latest.unionByName(silent), ALERT_STATE, number)
             ALERT_STATE.overwrite(state.where(hazardous), consumer.path("active"))
 
         transitions = steps.where(changes).withColumn("transition", F.when(hazardous, "raised").otherwise("cleared"))

@@ -8,17 +8,16 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DecimalType
 
 from plumehouse.functions.parsing import is_finite
 from plumehouse.functions.times import floor_divide
-from plumehouse.operators.ranking import first_per_group
 from plumehouse.plans import stream_records
 from plumehouse.plans.readings import timed
 from plumehouse.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, STRING, TIMESTAMP, columns
 from plumehouse.sources.table import Table, literal_rows
 from plumehouse.sources.updates import Journal
 from plumehouse.streaming.consumer import Consumer
-from plumehouse.streaming.source import RETENTION_INTERVAL
 
 
 class AlarmRule(NamedTuple):
@@ -58,7 +57,12 @@ _LAG_WINDOW = columns(
 )
 
 _METRIC_PARTS = Journal(_METRIC_WINDOW, "day")
-_LAG_UPDATES = Journal(_LAG_WINDOW, "day")
+# Broken clocks give lags of millennia, whose sum would overflow a long.
+_EXACT_SUM = DecimalType(38)
+_LAG_PARTS = Journal(
+    columns(window_start=TIMESTAMP, records=BIGINT, max_lag_ms=BIGINT, sum_lag_ms=_EXACT_SUM, lagging_records=BIGINT),
+    "day",
+)
 ALARM_STATES = Table(columns(_METRIC_WINDOW, in_alarm=BOOLEAN, day=DATE), ("day",))
 LAG_WINDOWS = Table(columns(_LAG_WINDOW, day=DATE), ("day",))
 
@@ -100,32 +104,28 @@ def read_alarms(spark: SparkSession, consumer: Consumer) -> DataFrame:
 def start_lag_watch(records: DataFrame, consumer: Consumer, window: str = "5 minutes") -> StreamingQuery:
     """Keep a table of how long readings took from measurement to arrival, per window of arrival.
 
-    Arrival time is the broker's own clock, so a watermark of its retention bounds the state and misses nothing.
+    Like the alarms, each batch journals its partial results, so a record counts however late its file lands.
     """
-    lag_ms, updates = F.col("lag_ms"), consumer.path("updates")
+    lag_ms, parts = F.col("lag_ms"), consumer.path("parts")
     delay = floor_divide(F.unix_micros("arrived_at") - F.unix_micros("timestamp"), 1000)
-    windows = (
-        timed(stream_records.decode(records))
-        .select("sequence_number", "arrived_at", delay.alias("lag_ms"))
-        .withWatermark("arrived_at", RETENTION_INTERVAL)
-        .dropDuplicates(["sequence_number", "arrived_at"])
-        .groupBy(F.window("arrived_at", window))
-        .agg(
-            F.count("*").alias("records"),
-            F.max(lag_ms).alias("max_lag_ms"),
-            F.avg(lag_ms).alias("mean_lag_ms"),
-            F.count_if(lag_ms > LAG_LIMIT_MS).alias("lagging_records"),
+    lags = timed(stream_records.decode(records)).select("sequence_number", "arrived_at", delay.alias("lag_ms"))
+
+    def update(fresh: DataFrame, number: int) -> None:
+        single = fresh.select(
+            F.window("arrived_at", window)["start"].alias("window_start"),
+            F.lit(1).alias("records"),
+            lag_ms.alias("max_lag_ms"),
+            lag_ms.cast(_EXACT_SUM).alias("sum_lag_ms"),
+            (lag_ms > LAG_LIMIT_MS).cast("int").alias("lagging_records"),
         )
-        .withColumns({"window_start": F.col("window.start"), "alarm": F.col("lagging_records") > 0})
-    )
-
-    def upsert(changed: DataFrame, number: int) -> None:
-        _LAG_UPDATES.write(changed, updates, number)
-        current = first_per_group(_LAG_UPDATES.days_of(changed, updates), ["window_start"], [F.desc("batch")])
+        added = consumer.keep(_combine_lags(single.withColumn("day", F.to_date("window_start"))), "windows")
+        _LAG_PARTS.write(added, parts, number)
+        mean = F.col("sum_lag_ms").cast("double") / F.col("records")
+        windows = _combine_lags(_LAG_PARTS.days_of(added, parts))
+        current = windows.withColumns({"mean_lag_ms": mean, "alarm": F.col("lagging_records") > 0})
         LAG_WINDOWS.overwrite_partitions(current, consumer.path("lag"))
 
-    dated = windows.select(*_LAG_WINDOW.names, F.to_date("window_start").alias("day"))
-    return consumer.for_each_batch(dated, upsert, mode="update")
+    return consumer.for_new_records(lags, update)
 
 
 def read_lag_windows(spark: SparkSession, consumer: Consumer) -> DataFrame:
@@ -137,3 +137,8 @@ def _combine(parts: DataFrame) -> DataFrame:
     window = [name for name in _METRIC_WINDOW.names if name not in ("observed", "points")]
     observed = F.when(F.col("statistic") == "sum", F.sum("observed")).otherwise(F.max("observed"))
     return parts.groupBy(*window, "day").agg(observed.alias("observed"), F.sum("points").alias("points"))
+
+
+def _combine_lags(parts: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("records", "sum_lag_ms", "lagging_records")]
+    return parts.groupBy("window_start", "day").agg(F.max("max_lag_ms").alias("max_lag_ms"), *sums)

@@ -12,14 +12,16 @@ from plumehouse import schemas
 from plumehouse.functions.times import utc_literal
 from plumehouse.session import configure
 
-# How long the broker keeps a record. It can neither deliver one again, nor out of order, by more than this.
+# How long the broker keeps a record. A first delivery is never out of order by more than this.
 RETENTION = timedelta(hours=24)
-RETENTION_INTERVAL = f"{RETENTION // timedelta(seconds=1)} seconds"
 
 ARRIVAL_ORDER = ["arrived_at", "sequence_number"]
 
 _OFFSET_BITS = 48
 
+# Spark skips files that are this much older than the newest. Copies keep their file times, so no file may age out.
+_MAX_FILE_AGE = "3650000d"
+
 
 def read_records(
     spark: SparkSession,
@@ -52,18 +54,8 @@ def read_metric_points(spark: SparkSession, path: str, files_per_batch: int | No
     return _file_stream(spark, path, schemas.METRIC_POINTS, files_per_batch)
 
 
-def once_per_record(rows: DataFrame) -> DataFrame:
-    """Drop second deliveries of a sequence number.
-
-    Redelivery happens in wall-clock time, so the watermark runs on the time at which a batch is taken, not on any time
-    in the data. The state holds one retention period of numbers, and no record can ever count as late.
-    """
-    taken = rows.withColumn("_taken_at", F.current_timestamp()).withWatermark("_taken_at", RETENTION_INTERVAL)
-    return taken.dropDuplicatesWithinWatermark(["sequence_number"]).drop("_taken_at")
-
-
 def _file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
-    reader = configure(spark).readStream.schema(schema)
+    reader = configure(spark).readStream.schema(schema).option("maxFileAge", _MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source insists on a folder unless it is given a pattern. This one matches a folder or a single file.

@@ -61,7 +61,8 @@ def admit(batch: DataFrame, number: int, consumer: Consumer) -> DataFrame:
     """
     spark, path = batch.sparkSession, consumer.path("unique")
     punctual = batch.where(_unpunctuality().isNull()).withColumn("reading_date", F.to_date("timestamp"))
-    days, since = punctual.agg(F.collect_set("reading_date"), F.unix_micros(hour_start(F.min("timestamp")))).first()
+    spelled_days = F.collect_set(F.col("reading_date").cast("string"))
+    days, since = punctual.agg(spelled_days, F.unix_micros(hour_start(F.min("timestamp")))).first()
 
     def recent() -> DataFrame:
         first_hour = F.timestamp_micros(F.lit(since or 0))

@@ -14,11 +14,12 @@ from pyspark.sql.types import StructType
 
 from plumehouse import schemas
 from plumehouse.plans.messages import SURFACE_FIELDS
-from plumehouse.plans.weather import VARIABLES
+from plumehouse.plans.weather import VARIABLES, WIND
 from tests.support import arrow_table, without_zones
 
 START = datetime(2026, 3, 31, 12)
 HOURS = 44
+SIX_HOURS = timedelta(hours=6)
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 
 SCHEMAS = {
@@ -30,6 +31,8 @@ SCHEMAS = {
     "history_rows": schemas.HISTORY_ROWS,
     "metric_points": schemas.METRIC_POINTS,
     "catalog_columns": schemas.CATALOG_COLUMNS,
+    "smoke_readings": schemas.RAW_READINGS,
+    "smoke_weather": schemas.RAW_WEATHER,
 }
 
 # Location, latitude, longitude, country and city.
@@ -67,6 +70,8 @@ def write_awkward_folder(folder: Path) -> str:
         history_rows,
         metric_points,
         catalog_columns,
+        smoke_readings,
+        smoke_weather,
     ]
     for make in makers:
         rows = make(Random(make.__name__))
@@ -166,6 +171,21 @@ def raw_weather(random: Random) -> list[tuple]:
     return rows + still_air + [("temp_2m", 1.0, 40.0, 286.0, "2026-04-05T06:00:00Z", "2026-04-05", "06")]
 
 
+def smoke_readings(random: Random) -> list[tuple]:
+    return raw_readings(random)
+
+
+def smoke_weather(random: Random) -> list[tuple]:
+    """Winds of which each cycle also forecasts the start of the next."""
+    analyses = [row for row in raw_weather(random) if row[0] in (*WIND, "grib_chunk", None)]
+    ahead = [
+        (variable, random.uniform(-3, 3), lat, lon, _zulu(datetime.fromisoformat(time[:-1]) + SIX_HOURS), *cycle)
+        for variable, _, lat, lon, time, *cycle in analyses
+        if time and time.endswith("Z")
+    ]
+    return analyses + ahead
+
+
 def grid_messages(random: Random) -> list[tuple]:
     cycles = [("20260331", "12"), ("20260402", "18"), ("20260405", "06"), ("20260405", "15"), ("20260406", "00")]
     cycles += [("20260431", "00"), ("2026-04-05", "18"), ("20260405", "6")]

@@ -2,16 +2,15 @@
 
 import gzip
 import json
+from itertools import chain, islice, repeat
 from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from plumehouse.functions.json_values import split_objects
 from plumehouse.jobs import archive, history
 from plumehouse.plans import archive_files
-from plumehouse.schemas import FILE_TEXTS
 from plumehouse.sources import gzip_tree, lake
 from tests import brute_force
 from tests.awkward_data import NOT_FINITE, deliveries
@@ -49,30 +48,56 @@ def archived() -> brute_force.Files:
     }
 
 
-def test_concatenated_objects_split_as_a_json_decoder_would(spark):
+def test_concatenated_objects_split_as_a_json_decoder_would_wherever_chunks_end(spark, monkeypatch):
     random = Random(2)
     whole = ['{"a":1}', "{}", '{"s":"}{"}', '{"s":"\\"}{"}', '{"s":"\\\\"}', '{"a":{"b":[{},{}]}}', " ", "\r\n"]
     damage = ["{", "}", '"', "\\", ",", "[{}]", "null", '{"a":', "x"]
     texts = ["".join(random.choices(whole * 5 + damage, k=random.randrange(8))) for _ in range(1500)]
     texts += [None, '{"s":"' + "x\\n" * 100_000 + '"}' + "{}" * 30_000]
-    files = frame(spark, [(str(key), text) for key, text in enumerate(texts)], FILE_TEXTS)
+    monkeypatch.setattr(gzip_tree, "CHUNK_BYTES", 1)
+    rows = []
+    for key, text in enumerate(texts):
+        chunks = [character.encode() for character in text or ""]
+        pieces = [piece.decode() for piece in gzip_tree.cut(chunks, gzip_tree.JSON_OBJECTS)]
+        rows += [(str(key), *placed) for placed in list(enumerate(pieces)) or [(None, None)]]
     expected = [
         (str(key), "broken" if broken else "complete" if objects else "empty", len(objects))
         for key, (objects, broken) in enumerate(map(brute_force.concatenated_objects, texts))
     ]
-    records = archive_files.file_records(gzip_tree.cut(files, split_objects))
+    records = archive_files.file_records(frame(spark, rows, "object_key string, place int, piece string"))
     assert_same_rows(archive_files.file_manifest(records), expected)
 
 
-def test_only_large_files_are_spread_over_tasks(spark, archived, tmp_path, monkeypatch):
-    monkeypatch.setattr(gzip_tree, "LARGE_FILE_BYTES", 5000)
-    pieces = gzip_tree.GzipTree(write_tree(tmp_path, archived)).pieces(spark, split_objects, skip_corrupt=False)
-    spread = pieces.select("object_key", F.spark_partition_id()).distinct().groupBy("object_key").count()
-    assert [Path(key).name[:6] for key, tasks in rows_of(spread) if tasks > 1] == ["joined", "spaced"]
+def test_a_file_is_cut_as_it_streams_and_an_endless_piece_counts_as_damage(monkeypatch):
+    endless = gzip_tree.cut(repeat(b'{"a": 1}' * 1000), gzip_tree.JSON_OBJECTS)
+    assert set(islice(endless, 300_000)) == {b'{"a": 1}'}
+    monkeypatch.setattr(gzip_tree, "MAX_PIECE_BYTES", 1000)
+    *_, last = gzip_tree.cut(chain([b'{}{"open'], repeat(b"x" * 1000)), gzip_tree.JSON_OBJECTS, mark_damage=True)
+    assert last.endswith(gzip_tree.DAMAGE)
 
 
-def test_archive_files_are_refined_and_broken_ones_listed(spark, archived, tmp_path, monkeypatch):
-    monkeypatch.setattr(gzip_tree, "LARGE_FILE_BYTES", 1000)
+def test_every_name_is_read_and_pieces_are_spread_on_request(spark, tmp_path):
+    keys = ["a.gz", "_b.gz", ".c.gz", "_late/d.gz", "part-2026-03-25T10:00:00.gz", "a/.b/_c/d/[e]*%41 é.gz"]
+    tree = gzip_tree.GzipTree(write_tree(tmp_path / "é 100%", dict.fromkeys(keys, "line\n" * 50)))
+    for spread in (False, True):
+        lines = tree.pieces(spark, gzip_tree.LINES, spread=spread).withColumn("task", F.spark_partition_id())
+        per_file = lines.groupBy("object_key").agg(F.count("*"), F.count_distinct("task") > 1)
+        assert rows_of(per_file) == [(key, 50, spread) for key in sorted(keys)]
+
+
+def test_an_error_of_the_storage_fails_the_read_instead_of_marking_the_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(gzip_tree.GzipTree, "keys", lambda *_: frame(spark, [("gone.gz",)], "object_key string"))
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        gzip_tree.GzipTree(str(tmp_path)).pieces(spark, gzip_tree.JSON_OBJECTS, mark_damage=True).collect()
+
+
+def test_a_truncated_file_is_broken_but_keeps_the_records_before_the_cut(spark, tmp_path):
+    (tmp_path / "cut.gz").write_bytes(gzip.compress(b"{}" * 100)[:-4])
+    pieces = gzip_tree.GzipTree(str(tmp_path)).pieces(spark, gzip_tree.JSON_OBJECTS, mark_damage=True)
+    assert rows_of(archive_files.file_manifest(archive_files.file_records(pieces))) == [("cut.gz", "broken", 100)]
+
+
+def test_archive_files_are_refined_and_broken_ones_listed(spark, archived, tmp_path):
     tree = write_tree(tmp_path / "tree", archived)
     (tmp_path / "tree/raw/readings/2026/03/26/not-gzip.gz").write_text("plain text")
     report = archive.refine_archive_files(spark, tree, str(tmp_path / "refined"), str(tmp_path / "manifest"))

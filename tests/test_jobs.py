@@ -11,12 +11,15 @@ import pytest
 from plumehouse.jobs import catalog, curate, history, incremental, ingest, quality, refine
 from plumehouse.plans.fact import Interpolation, curated_fact
 from plumehouse.plans.weather import Forecasts, refine_weather
-from plumehouse.queries import sql
+from plumehouse.queries import refined as refined_queries
+from plumehouse.queries import sql, star_schema
 from plumehouse.queries.landing import Landing
 from plumehouse.schemas import RAW_WEATHER, READING, REFINED_READINGS, REFINED_WEATHER
 from plumehouse.sources import lake
 from plumehouse.sources.catalog import declare_table, table_properties
+from plumehouse.sources.filesystem import Location
 from plumehouse.sources.table import Table
+from tests.awkward_data import write_table
 from tests.support import assert_same_table, data_files, frame, rows_of, run_sql
 
 NOON = datetime(2026, 4, 1, 12)
@@ -131,7 +134,7 @@ def test_cells_across_the_date_line_count_only_with_wrapping(spark, tmp_path):
     lake.REFINED_WEATHER.overwrite(temperatures(spark, {(10.0, -179.75): 300.0}), weather)
     assert curate.build_fact(spark, readings, weather, fact, Interpolation(wrap=True))["rows_written"] == 1
     assert curate.build_fact(spark, readings, weather, fact) == {"rows_written": 0, "readings_without_cell": 1}
-    assert not data_files(fact)
+    assert lake.FACT.read(spark, fact).isEmpty()
 
 
 def test_an_unknown_forecast_variable_is_refused():
@@ -183,9 +186,77 @@ def test_interrupted_and_repeated_merges_end_with_the_full_refinement(spark, lan
     declare_table(spark, "merged_readings", lake.REFINED_READINGS, refined)
     assert_same_table(spark.table("merged_readings").select(REFINED_READINGS.names), landing.readings)
 
-    refine.refine_readings(spark, landing.path("raw_readings"), refined)
-    with pytest.raises(ValueError, match="was rebuilt"):
-        merge(datetime(2026, 6, 1))
+
+@pytest.mark.parametrize("progress_lost", [False, True])
+def test_merging_goes_on_from_a_full_refinement(spark, landing, tmp_path, progress_lost):
+    early, refined = str(tmp_path / "early"), str(tmp_path / "refined")
+    landing.table("raw_readings").where("arrived_at < '2026-04-01 03:30'").write.parquet(early)
+    refine.refine_readings(spark, early, refined)
+    if progress_lost:
+        Location(spark, f"{refined}/_progress").write_text("")
+    before = data_files(refined)
+    incremental.merge_new_readings(spark, landing.path("raw_readings"), refined, str(tmp_path / "state"), datetime.max)
+    assert before.items() < data_files(refined).items()
+    assert_same_table(spark.read.parquet(refined), landing.readings)
+
+
+def test_catching_up_rebuilds_when_raw_rows_appear_behind_its_mark(spark, landing, tmp_path):
+    raw, refined, rows = str(tmp_path / "raw"), str(tmp_path / "refined"), landing.table("raw_readings")
+    for half in ("record_id % 2 = 0", "record_id % 2 != 0"):
+        rows.where(half).write.mode("append").parquet(raw)
+        report = incremental.catch_up_readings(spark, raw, refined)
+    assert report["raw_rows"] == rows.count()
+    assert incremental.catch_up_readings(spark, raw, refined) == {"raw_rows": 0, "rows_written": 0}
+    assert_same_table(lake.REFINED_READINGS.read(spark, refined), landing.readings)
+
+
+def test_timestamps_beyond_the_calendar_stop_no_incremental_job(spark, tmp_path):
+    times = ["2026-03-30T00:00:00Z", "-9999", "99999", "0001-01-01T00:00:00+02:00", "9999-12-31T23:00:00-05:00"]
+    arrivals = [datetime(2026, 3, 30)] + [datetime(2026, 4, 3)] * 9
+    rows = [
+        (number, arrived, "loc_1", "pm25", 9.0 + number, "ug/m3", time, 40.07, -73.89, "", "", "feed")
+        for number, (arrived, time) in enumerate(zip(arrivals, times * 2))
+    ]
+    write_table(tmp_path, "raw_readings", rows)
+    write_table(tmp_path, "raw_weather", [("temp_2m", 280.0, 40.0, 286.0, "2026-03-30T00:00:00Z", "2026-03-30", "00")])
+
+    run_log = refined_queries.refine_readings_incremental(spark, str(tmp_path))
+    assert [row[1:] for row in rows_of(run_log)] == [(1, 0, 0, 1, 1), (9, 5, 0, 4, 5)]
+    current = refined_queries.upsert_corrected_readings(spark, str(tmp_path))
+    assert rows_of(current.select("value")) == [(14,), (17,), (18,)]
+    added = star_schema.fact_late_refresh(spark, str(tmp_path)).select("event_date", "rows_added")
+    assert rows_of(added) == [("+10000-01-01", 1), ("0000-12-31", 1), ("2026-03-30", 0), (None, 2)]
+
+
+@pytest.mark.parametrize("partition_by", [(), ("odd",)])
+def test_a_write_that_fails_halfway_leaves_the_previous_table(spark, tmp_path, partition_by):
+    def numbers(first: int, end: int, step: int = 1):
+        return spark.range(first, end, step, numPartitions=4).selectExpr("id", "id % 2 AS odd")
+
+    table, path = Table(numbers(0, 1).schema, partition_by), str(tmp_path / "table")
+    table.overwrite(numbers(0, 4), path)
+    with pytest.raises(Exception, match="storage is down"):
+        table.overwrite(numbers(0, 9).selectExpr("if(id < 8, id, raise_error('storage is down')) AS id", "odd"), path)
+    assert_same_table(table.read(spark, path), numbers(0, 4))
+    assert table.overwrite(numbers(11, 17, 2), path) == 3
+    assert_same_table(table.read(spark, path), numbers(11, 17, 2))
+
+
+def test_a_table_stays_readable_while_its_staged_rows_are_copied_into_place(spark, tmp_path, monkeypatch):
+    table, path, write = Table(spark.range(1).schema), str(tmp_path / "table"), Table.overwrite_in_place
+
+    def stop_halfway(self, rows, target):
+        written = write(self, rows.limit(1) if target == path else rows, target)
+        if target == path:
+            raise Crash
+        return written
+
+    table.overwrite(spark.range(2), path)
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Table, "overwrite_in_place", stop_halfway)
+        table.overwrite(spark.range(5), path)
+    assert table.read(spark, path).count() == 5
+    assert table.overwrite(spark.range(7), path) == spark.read.parquet(path).count() == 7
 
 
 def test_an_interrupted_upsert_leaves_the_table_readable_and_can_be_repeated(spark, landing, tmp_path, monkeypatch):

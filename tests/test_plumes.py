@@ -1,48 +1,86 @@
 """Smoke in a steady wind, where the right answer is known without repeating the model's formulas."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from plumehouse.plans import plumes
-from plumehouse.plans.weather import Forecasts
-from plumehouse.schemas import REFINED_WEATHER, STATION_HOURS
-from tests.support import frame, rows_of
+from plumehouse.plans import plumes, trajectories
+from plumehouse.plans.weather import typed_weather
+from plumehouse.queries import smoke
+from plumehouse.queries.landing import Landing
+from plumehouse.schemas import RAW_READINGS, REFINED_WEATHER, STATION_HOURS
+from plumehouse.session import side_by_side
+from tests.support import assert_same_table, data_folder, frame, rows_of
 
 NOON = datetime(2026, 4, 1, 12)
 ONE_CELL_PER_HOUR = 0.25 * 111.195 / 3.6
 
 
-@pytest.fixture(scope="module")
-def westerly(spark) -> Forecasts:
-    """A wind along the equator, over a strip of the grid that crosses the date line. Its forecast is years old."""
-    long_ago = datetime(2020, 1, 1)
-    rows = [
-        (variable, value, long_ago, lat, lon, long_ago.date(), 0)
-        for variable, value in {"wind_u_10m": ONE_CELL_PER_HOUR, "wind_v_10m": 0.0}.items()
+def along_the_equator(cycle: datetime, valid: datetime, cells_per_hour: float) -> list[tuple]:
+    """An eastward wind over a strip of the grid that crosses the date line."""
+    return [
+        (variable, value, valid, lat, lon, cycle.date(), cycle.hour)
+        for variable, value in {"wind_u_10m": cells_per_hour * ONE_CELL_PER_HOUR, "wind_v_10m": 0.0}.items()
         for lat in (-0.25, 0.0, 0.25)
         for lon in (179.0, 179.25, 179.5, 179.75, 180.0, -179.75, -179.5)
     ]
-    return Forecasts(frame(spark, rows, REFINED_WEATHER))
 
 
 @pytest.fixture(scope="module")
-def hours(spark):
-    """A station that is clean in the morning and hazardous at noon."""
-    levels = {NOON.replace(hour=6): 10.0, NOON: 410.0}
-    wind = (ONE_CELL_PER_HOUR, 0.0, ONE_CELL_PER_HOUR)
-    rows = [("loc_1", time, 0.0, 179.51, level, level, *wind, None) for time, level in levels.items()]
-    return frame(spark, rows, STATION_HOURS)
+def westerly(spark):
+    """Its forecast is years old."""
+    return frame(spark, along_the_equator(datetime(2020, 1, 1), datetime(2020, 1, 1), 1), REFINED_WEATHER)
 
 
-def test_a_parcel_crosses_the_date_line_and_stops_where_the_grid_ends(hours, westerly):
-    path = rows_of(plumes.smoke_trajectories(hours, westerly, steps=7).select("step", "longitude"))
+def test_a_parcel_crosses_the_date_line_and_stops_where_the_grid_ends(spark, westerly):
+    hours = frame(spark, [("loc_1", NOON, 0.0, 179.51, 410.0, 410.0, 1.0, 0.0, 1.0, None)], STATION_HOURS)
+    path = rows_of(trajectories.smoke_trajectories(hours, westerly, steps=7).select("step", "longitude"))
     assert [longitude for _, longitude in path] == pytest.approx([179.51, 179.76, -179.99, -179.74, -179.49, -179.24])
 
 
-def test_a_plume_moves_downwind_and_thins_out_towards_the_background(hours, westerly):
-    forecast = plumes.plume_forecast(hours, westerly, steps=4).toArrow().to_pandas()
+def test_a_foreseen_path_follows_the_later_leads_of_cycles_that_had_started(spark):
+    morning, turn = NOON - timedelta(hours=6), NOON + timedelta(hours=2)
+    cycles = [(morning, morning, 5), (morning, turn, -1), (NOON, NOON, 1), (NOON + timedelta(hours=1), turn, 0)]
+    weather = frame(spark, [row for cycle in cycles for row in along_the_equator(*cycle)], REFINED_WEATHER)
+    parcel = frame(spark, [(NOON, 0.0, 179.25)], "hour_start timestamp, latitude double, longitude double")
+    path = rows_of(trajectories.forecast_trajectories(parcel, weather, steps=4).select("step", "longitude"))
+    assert [longitude for _, longitude in path] == pytest.approx([179.25, 179.5, 179.75, 179.5, 179.25])
+
+
+def test_a_plume_moves_downwind_and_thins_out_towards_the_background(spark, westerly):
+    rows = [
+        (time.hour, time, "loc_1", "pm25", level, "ug/m3", time.isoformat(), 0.0, 179.51, "", "", "feed")
+        for time, level in {NOON.replace(hour=6): 10.0, NOON: 410.0}.items()
+    ]
+    levels = plumes.known_levels(frame(spark, rows, RAW_READINGS))
+    forecast = plumes.plume_forecast(levels, westerly, steps=4).toArrow().to_pandas()
     peaks = forecast.loc[forecast.groupby("lead_hours").expected_pm25.idxmax()]
     assert list(zip(peaks.grid_lat, peaks.grid_lon)) == [(0, 179.75), (0, 180), (0, -179.75), (0, -179.5)]
     assert peaks.expected_pm25.is_monotonic_decreasing and forecast.expected_pm25.between(10, 410).all()
     assert not forecast.grid_lon.between(0, 179.25).any()
+
+
+def test_nothing_that_comes_after_its_hour_of_issue_changes_a_forecast(spark, folders):
+    landing, issue = Landing(spark, folders["sample"]), "2026-04-10 16:00:00"
+    readings, weather = landing.table("smoke_readings"), typed_weather(landing.table("smoke_weather"))
+
+    def until_the_issue(readings, weather):
+        forecast = plumes.plume_forecast(plumes.known_levels(readings), weather, steps=4)
+        return forecast.where(F.col("issue_hour") <= issue).toArrow()
+
+    with_hindsight, as_it_was_known = side_by_side(
+        spark,
+        lambda: until_the_issue(readings, weather),
+        lambda: until_the_issue(
+            readings.where("arrived_at < '2026-04-10 17:00:00'"),
+            weather.where("cycle_date <= '2026-04-10' AND cycle_hour <= 16"),
+        ),
+    )
+    assert with_hindsight.num_rows > 100
+    assert_same_table(with_hindsight, as_it_was_known)
+
+
+def test_in_the_fire_district_the_forecast_beats_assuming_no_change_at_every_lead(spark):
+    leads = smoke.district_plume_skill(spark, data_folder("sf0.1")).collect()
+    assert len(leads) == 12 and all(lead.rmse < lead.no_change_rmse for lead in leads)

@@ -21,12 +21,17 @@ def test_query_matches_its_sql(request, computed_ahead, spark, folders, data, na
     assert expected.num_rows or data == "empty", "the data should give this query something to find"
 
 
-def test_only_estimates_models_and_the_whole_chain_lack_sql():
+def test_only_estimates_models_and_chains_of_jobs_lack_sql():
     assert set(QUERIES) - set(EXACT) == {
         "approx_station_counts",
         "approx_value_percentiles",
         "pm25_next_day_model",
         "hazard_risk_model",
         "station_profile_clusters",
+        "plume_concentration_forecast",
+        "plume_forecast_skill",
+        "district_plume_skill",
         "scheduled_refresh",
+        "incremental_refresh",
+        "compact_stream_archive",
     }

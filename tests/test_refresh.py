@@ -88,7 +88,7 @@ def test_the_stage_log_describes_the_stored_tables(spark, story, expected):
         means = [pc.mean(table[name]).as_py() for name in ("value", "forecast_value") if name in table.column_names]
         status = "warning" if stage == "quality_report" else "succeeded"
         stages.append((stage, order, status, table.num_rows, means[0] if means else None))
-    assert_same_rows(refresh.read_stage_log(spark, story.lake.root, "morning"), stages)
+    assert_same_rows(refresh.read_stage_log(spark, story.lake.root, "morning").drop("raw_rows"), stages)
 
 
 @pytest.mark.parametrize("name", ["region_breakdown", "current_station_map", "nearest_cells", "star_join"])
@@ -107,3 +107,33 @@ def test_a_failing_quality_stage_only_warns(spark, folders, tmp_path, monkeypatc
     runner(spark, folders["awkward"], Lake(str(tmp_path)))()
     stages = refresh.read_stage_log(spark, str(tmp_path), "morning").select("stage", "status")
     assert rows_of(stages) == [("dim_pollutant", "succeeded"), ("quality_report", "warning")]
+
+
+def test_later_runs_refine_only_what_they_land_and_end_like_a_full_run(spark, folders, expected, tmp_path):
+    folder, store = folders["awkward"], Lake(str(tmp_path))
+    ingest.land_raw_weather(spark, f"{folder}/raw_weather.parquet", store.path("raw_weather"))
+
+    def raw_rows_refined(run_date: date) -> list[int]:
+        inputs = f"{folder}/grid_messages.parquet", f"{folder}/raw_readings.parquet"
+        run = refresh.incremental_refresh(spark, *inputs, store.root, run_date, retries=0)
+        taken = dict(refresh.read_stage_log(spark, store.root, run["run_id"]).select("stage", "raw_rows").collect())
+        return [taken["refine_weather"], taken["refine_readings"]]
+
+    def count(rows: str) -> int:
+        return expected(f"SELECT * FROM {rows}").num_rows
+
+    early = "arrived_at < '2026-04-01'"
+    assert raw_rows_refined(RUN_DATE) == [count("raw_weather"), count(f"raw_readings WHERE {early}")]
+    before = data_files(tmp_path / "refined")
+
+    # A day later the reissued cycle is still the newest, so it is landed again.
+    due = "arrived_at < '2026-04-02'"
+    assert raw_rows_refined(date(2026, 4, 2)) == [
+        count(f"raw_weather WHERE {IS_REISSUED}"),
+        count(f"raw_readings WHERE {due} AND NOT {early}"),
+    ]
+    replaced = {file.rpartition("/")[0] for file, _ in before.items() - data_files(tmp_path / "refined").items()}
+    assert replaced == {"weather/cycle_date=2026-03-31/cycle_hour=12"}
+    for name in ("refine_weather", "refine_readings", "curated_fact", "dim_station", "dim_date"):
+        landed = f"WITH raw_readings AS (FROM main.raw_readings WHERE {due}) FROM ({sql.statement(name)})"
+        assert_same_table(store.read(spark, name), expected(landed))

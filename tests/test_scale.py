@@ -3,10 +3,11 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from plumehouse import queries
-from plumehouse.operators import spatial, tiles
+from plumehouse.operators import crowds, spatial, tiles
 from plumehouse.operators.lookup import attach, join_summary
 from plumehouse.plans.weather import WIND, Forecasts
 from plumehouse.queries.landing import Landing, Workspace
@@ -76,6 +77,36 @@ def test_a_whole_grid_offers_each_point_only_the_cells_right_around_it(spark, mo
     assert spatial.nearest(point, ["lat", "lon"], cells, ["y", "x"], 4, 2.0).count() == 16
 
 
+def test_doubling_a_dense_city_costs_well_under_four_times_the_comparisons(spark, monkeypatch):
+    join_cubes, joined = tiles.join_cubes, []
+    monkeypatch.setattr(tiles, "join_cubes", lambda *args: joined.append(join_cubes(*args)) or joined[-1])
+
+    def bundles_compared(stations: int) -> int:
+        city = materialize(spark.range(stations).selectExpr("48 + rand(1) / 50 latitude", "rand(2) / 50 longitude"))
+        crowds.sum_in_sector(city, city, {"count": F.lit(1)}, 25.0, [F.lit(1.0), F.lit(0.0)], 45)
+        return joined[-1].count()
+
+    assert bundles_compared(8000) < 3.3 * bundles_compared(4000)
+
+
+def test_the_as_of_join_scans_the_readings_twice_and_windows_only_cells_in_use(spark, folders, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def plan_of(rows: DataFrame) -> str:
+        return rows._jdf.queryExecution().executedPlan().toString()
+
+    def note_and_write(writer: DataFrameWriter, *args, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plans.append(plan_of(queries.by_name()["fact_asof_weather"](spark, folders["awkward"])))
+    assert "".join(plans).count("raw_readings.parquet") == 2
+    (with_window,) = [plan for plan in plans if "lead(forecast_time" in plan]
+    assert "LeftSemi" in with_window.partition("lead(forecast_time")[2]
+
+
 def test_a_session_keeps_its_own_tuning_but_not_its_time_zone(spark):
     session, tuning = spark.newSession(), "spark.sql.adaptive.coalescePartitions.minPartitionSize"
     session.conf.set(tuning, "8m")

@@ -12,9 +12,11 @@ import pytest
 from plumehouse.jobs import ingest
 from plumehouse.plans import stream_records
 from plumehouse.plans.dimensions import dim_pollutant
+from plumehouse.plans.weather import WIND, Forecasts
 from plumehouse.queries import sql
 from plumehouse.queries.landing import Landing
-from plumehouse.sources.lake import RAW_READINGS
+from plumehouse.session import temporary_settings
+from plumehouse.sources.lake import RAW_READINGS, REFINED_WEATHER
 from plumehouse.streaming import alerts, archive, incidents, monitoring, unique
 from plumehouse.streaming.consumer import Consumer, await_all
 from plumehouse.streaming.fanout import Fanout
@@ -39,11 +41,11 @@ CONSUMERS = {
 MIDNIGHT = datetime(2026, 4, 4)
 
 
-def land(folder: Path, rows: list[tuple], table: str = "stream_records") -> None:
-    """Make a whole file appear in a stream's folder, with a modification time that puts it after the others."""
+def land(folder: Path, rows: list[tuple], table: str = "stream_records", days_old: int = 0) -> None:
+    """Make a whole file appear in a stream's folder. Unless it is old, its modification time puts it last."""
     number = len(list(folder.glob("*.parquet")))
     hidden = awkward_data.write_table(folder, f"_{number}", rows, awkward_data.SCHEMAS[table])
-    os.utime(hidden, (MIDNIGHT.timestamp() + number,) * 2)
+    os.utime(hidden, ((MIDNIGHT - timedelta(days_old)).timestamp() + number,) * 2)
     os.rename(hidden, folder / f"{number}.parquet")
 
 
@@ -60,22 +62,22 @@ def crash_before_last_commit(consumer: Consumer) -> None:
         file.unlink()
 
 
-def record(number: int, arrived_hour: float, value: float, age_hours: float = 0) -> tuple:
+def record(number: int, arrived_hour: float, value: float, age_hours: float = 0, location: str = "loc_1") -> tuple:
     arrived = MIDNIGHT + timedelta(hours=arrived_hour)
     measured = (arrived - timedelta(hours=age_hours)).isoformat()
-    reading = {"location": "loc_1", "parameter": "pm25", "value": value, "timestamp": measured}
-    return number, "loc_1", arrived, base64.b64encode(json.dumps(reading).encode()).decode()
+    reading = dict(location=location, parameter="pm25", value=value, timestamp=measured, latitude=40, longitude=-74)
+    return number, location, arrived, base64.b64encode(json.dumps(reading).encode()).decode()
 
 
 @pytest.mark.parametrize("name", CONSUMERS)
-def test_batches_and_a_crash_change_nothing(request, computed_ahead, spark, folders, tmp_path_factory, name):
+def test_batches_a_crash_and_old_files_change_nothing(request, computed_ahead, spark, folders, tmp_path_factory, name):
     def interrupted_run(name):
         (start, read), folder = CONSUMERS[name], tmp_path_factory.mktemp(name)
         of_metrics = name == "metric_alarms_stream"
         table, source = ("metric_points", read_metric_points) if of_metrics else ("stream_records", read_records)
         inputs = {
             "guideline_alerts_stream": lambda: [dim_pollutant(spark)],
-            "alert_wind_stream": lambda: [Landing(spark, folders["awkward"]).forecasts],
+            "alert_wind_stream": lambda: [lambda: Landing(spark, folders["awkward"]).forecasts],
         }.get(name, list)()
         consumer, (first, second, third) = Consumer(str(folder / "out")), in_thirds(table)
 
@@ -83,7 +85,7 @@ def test_batches_and_a_crash_change_nothing(request, computed_ahead, spark, fold
         land(folder / "in", second, table)
         await_all(start(source(spark, str(folder / "in"), files_per_batch=1), consumer, *inputs))
         crash_before_last_commit(consumer)
-        land(folder / "in", third, table)
+        land(folder / "in", third, table, days_old=30)
         await_all(start(source(spark, str(folder / "in"), files_per_batch=1), consumer, *inputs))
         return read(spark, consumer).toArrow()
 
@@ -91,6 +93,64 @@ def test_batches_and_a_crash_change_nothing(request, computed_ahead, spark, fold
     assert_same_table(computed_ahead(request, interrupted_run).select(expected.column_names), expected)
 
 
+@pytest.mark.parametrize("name", ["ingest_lag_stream", "archive_stream", "hazard_alerts_stream"])
+def test_files_out_of_order_change_nothing(request, computed_ahead, spark, folders, tmp_path_factory, name):
+    def newest_first_and_again(name):
+        (start, read), folder = CONSUMERS[name], tmp_path_factory.mktemp(name)
+        consumer, (first, second, third) = Consumer(str(folder / "out")), in_thirds("stream_records")
+        for rows in (third, second + first[::2], first + third):
+            land(folder / "in", rows)
+        await_all(start(read_records(spark, str(folder / "in"), files_per_batch=1), consumer))
+        # Only Spark's state store could forget a record after a pause.
+        assert not (folder / "out/checkpoint/state").exists()
+        return read(spark, consumer).toArrow()
+
+    expected = run_sql(folders["awkward"], sql.statement(name))
+    assert_same_table(computed_ahead(request, newest_first_and_again).select(expected.column_names), expected)
+
+
+def test_a_small_batch_is_archived_in_one_file_per_folder(spark, tmp_path):
+    land(tmp_path / "in", sum(in_thirds("stream_records"), []))
+    consumer = Consumer(str(tmp_path / "out"))
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        await_all(archive.start_archive(read_records(spark, str(tmp_path / "in"), spread=True), consumer))
+    folders = [Path(file).parent for file in data_files(consumer.path("records"))]
+    assert len(folders) == len(set(folders)) > 2
+
+
+def test_wind_alerts_use_a_cycle_that_came_after_their_start(spark, tmp_path):
+    def add_cycle(hour: int, speed: float) -> None:
+        start = MIDNIGHT + timedelta(hours=hour)
+        rows = [(name, value, start, 40.0, -74.0, start.date(), 0) for name, value in zip(WIND, (speed, 0.0))]
+        REFINED_WEATHER.overwrite_partitions(frame(spark, rows, REFINED_WEATHER.schema), str(tmp_path / "weather"))
+
+    def read_weather() -> Forecasts:
+        return Forecasts(REFINED_WEATHER.read(spark, str(tmp_path / "weather")))
+
+    add_cycle(0, 3.0)
+    land(tmp_path / "in", [record(1, 24, 200)])
+    consumer = Consumer(str(tmp_path / "out"), every="100 milliseconds")
+    running = alerts.start_wind_alerts(read_records(spark, str(tmp_path / "in")), consumer, read_weather)
+    try:
+        running.processAllAvailable()
+        add_cycle(72, 8.0)
+        land(tmp_path / "in", [record(2, 25, 200), record(3, 73, 200)])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    speeds = alerts.read_wind_alerts(spark, consumer).select("sequence_number", "wind_speed")
+    assert rows_of(speeds) == [(1, 3), (2, None), (3, 8)]
+
+
+def test_a_batch_orders_only_the_series_that_it_holds(spark, tmp_path):
+    land(tmp_path / "in", [record(number, 0, 200, location=f"loc_{number}") for number in range(50)])
+    land(tmp_path / "in", [record(99, 1, 20)])
+    consumer = Consumer(str(tmp_path / "out"))
+    await_all(incidents.start_alert_state(read_records(spark, str(tmp_path / "in"), files_per_batch=1), consumer))
+    assert spark.read.parquet(consumer.path("work/steps")).count() == 2
+    assert incidents.read_active_alerts(spark, consumer).count() == 49
+
+
 def test_a_stopped_consumer_holds_up_no_other_and_catches_up(spark, folders, tmp_path):
     fanout, (first, *later) = Fanout.like(Consumer(str(tmp_path / "out"))), in_thirds("stream_records")
     land(tmp_path / "in", first)
@@ -106,7 +166,7 @@ def test_a_stopped_consumer_holds_up_no_other_and_catches_up(spark, folders, tmp
 
 def test_a_running_consumer_alerts_on_what_lands_later(spark, tmp_path):
     land(tmp_path / "in", [record(1, 0, 150)])
-    consumer = Consumer(str(tmp_path / "out"), every="100 milliseconds", state_partitions=2)
+    consumer = Consumer(str(tmp_path / "out"), every="100 milliseconds")
     running = alerts.start_hazard_alerts(read_records(spark, str(tmp_path / "in")), consumer)
     try:
         running.processAllAvailable()
@@ -114,7 +174,6 @@ def test_a_running_consumer_alerts_on_what_lands_later(spark, tmp_path):
         running.processAllAvailable()
     finally:
         running.stop()
-    assert sorted(store.name for store in (tmp_path / "out/checkpoint/state/0").glob("[0-9]*")) == ["0", "1"]
     wording = alerts.read_hazard_alerts(spark, consumer).select("subject", "message")
     assert rows_of(wording) == [("Hazardous AQI Alert: loc_1", "Hazardous pm25 reading of 150.5 detected in loc_1")]
 
