@@ -47,7 +47,7 @@ def compact_stream_archive(spark: SparkSession, archive: str, compacted: str) ->
 
 
 def accounts(spark: SparkSession, archive: str, compacted: str) -> DataFrame:
-    """Per day and destination: what the compacted table holds, and in how many files it lies there and at its source."""
+    """Per day and destination: what the compacted table holds, and its number of files there and at the source."""
     held = COMPACTED.read_if_present(spark, compacted).groupBy(*DAY)
     totals = held.agg(
         F.count("*").alias("records"),

@@ -86,7 +86,7 @@ def test_every_name_is_read_and_pieces_are_spread_on_request(spark, tmp_path):
 
 
 def test_an_error_of_the_storage_fails_the_read_instead_of_marking_the_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(gzip_tree.GzipTree, "keys", lambda *_: frame(spark, [("gone.gz",)], "object_key string"))
+    monkeypatch.setattr(gzip_tree, "list_files", lambda *_: frame(spark, [("gone.gz",)], "object_key string"))
     with pytest.raises(Exception, match="FileNotFoundError"):
         gzip_tree.GzipTree(str(tmp_path)).pieces(spark, gzip_tree.JSON_OBJECTS, mark_damage=True).collect()
 
