@@ -108,3 +108,16 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", F.col("text").cast("string"))
+
+
+ALL = (
+    url_verdicts,
+    simhash_components,
+    quality_scores,
+    packed_pieces,
+    repeated_passages,
+    embedding_components,
+    line_rule_verdicts,
+    personal_data_spans,
+    sentencepiece_round_trip,
+)

@@ -27,7 +27,7 @@ _BLOCKS_PER_STRIPE = 256
 def count_document_tokens(
     files: DataFrame, folder: str, separator_id: int, id_type: str = "<u2", block_tokens: int = 2**23
 ) -> DataFrame:
-    """One row per document in the files under ``folder`` that ``files`` lists by ``object_key`` and ``size`` in bytes.
+    """One row per document in the ``files`` of a ``folder``, given as by ``sources.listing.list_files``.
 
     Returns ``object_key``, ``document`` (its number in the file, from zero), ``start`` (tokens before it), ``n_tokens``
     (without the separator) and ``terminated``, which is false for tokens left after a file's last separator.

@@ -14,7 +14,7 @@ from plumehouse.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from plumehouse.llm.queries import WORD_VOCABULARY
 from plumehouse.llm.tokenizing import ID, WordCache, text_encoder, vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, identified, prose, records, with_clutter
-from tests.support import frame, rows_of
+from tests.support import frame
 
 PIECES = "doc_id long, start long, length long"
 
@@ -78,7 +78,8 @@ def test_every_id_lies_in_exactly_one_sequence(spark):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         expected.update((doc_id, start, len(ids), *ids[start : start + 64]) for start in range(0, len(ids), 64))
     pieces, sequences = records(placed, "sequence_id", "offset"), defaultdict(list)
-    assert Counter((row["doc_id"], row["start"], row["doc_tokens"], *unpacked(row["ids"])) for row in pieces) == expected
+    found = Counter((row["doc_id"], row["start"], row["doc_tokens"], *unpacked(row["ids"])) for row in pieces)
+    assert found == expected
     for piece in pieces:
         assert (piece["offset"], piece["length"]) == (len(sequences[piece["sequence_id"]]), len(piece["ids"]) // 4)
         sequences[piece["sequence_id"]] += unpacked(piece["ids"])

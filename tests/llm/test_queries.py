@@ -9,30 +9,19 @@ import pytest
 from tokenizers import Tokenizer
 
 from plumehouse.llm import queries, sql
+from plumehouse.llm.__main__ import main
 from plumehouse.llm.tokenizing import ID, vocabulary_file
 from tests.llm.corpus import documents, records
 from tests.llm.test_simhash import fingerprint
 from tests.support import assert_same_table, data_folder, run_sql
 
-QUERIES = [
-    queries.url_verdicts,
-    queries.simhash_components,
-    queries.quality_scores,
-    queries.packed_pieces,
-    queries.repeated_passages,
-    queries.embedding_components,
-    queries.line_rule_verdicts,
-    queries.personal_data_spans,
-    queries.sentencepiece_round_trip,
-]
-
 
 def by_id(scale: str, table: str, name: str) -> dict:
     rows = pq.read_table(f"{data_folder(scale)}/{table}.parquet").to_pydict()
     return dict(zip(rows["doc_id"], rows[name]))
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", queries.ALL)
 def test_empty_tables_give_empty_results(request, computed_ahead, spark, tmp_path_factory, query):
     def on_empty_tables(query):
         folder = tmp_path_factory.mktemp("empty")
@@ -83,11 +72,12 @@ def test_checksums_of_pieces_are_those_of_the_tokenizers_ids(spark):
     assert all(zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length]) == piece.ids_crc32 for piece in pieces)
 
 
-def test_disguised_spans_are_listed_but_not_counted(spark, tmp_path):
+def test_the_command_line_lists_disguised_spans_but_does_not_count_them(spark, tmp_path):
     # The addresses are made up for the test.
     documents(spark, [None, "é 192.0.2.1 a(at)b.org c@d.org"]).write.parquet(str(tmp_path / "documents.parquet"))
     nothing, plain = (hashlib.sha256(listed).hexdigest() for listed in (b"", b"email:23:30,ip:2:11"))
-    assert sorted(queries.personal_data_spans(spark, str(tmp_path)).collect()) == [
+    main(["personal_data_spans", str(tmp_path), "--output", str(tmp_path / "spans")], spark)
+    assert sorted(spark.read.parquet(str(tmp_path / "spans")).collect()) == [
         (0, 0, 0, 0, 0, nothing, ""),
         (1, 1, 1, 0, 0, plain, "email:12:22,email:23:30,ip:2:11"),
     ]

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from plumehouse.llm.token_counts import count_document_tokens
+from plumehouse.sources.listing import list_files
 from tests.llm.corpus import with_clutter
 from tests.support import frame, rows_of
 
@@ -37,8 +38,8 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, id_type, block_to
         "empty.bin": ([], 0),
     }
     expected = [row for key, content in contents.items() for row in write_tokens(tmp_path, key, *content, id_type)]
-    listed = [(key, (tmp_path / key).stat().st_size) for key in contents]
-    files = with_clutter(frame(spark, [*listed, listed[0], (None, 4), ("unsized", None)], FILES), "block", "start")
+    odd = [("mixed.bin", (tmp_path / "mixed.bin").stat().st_size), (None, 4), ("unsized", None)]
+    files = with_clutter(list_files(spark, str(tmp_path)).union(frame(spark, odd, FILES)), "block", "start")
     assert rows_of(count_document_tokens(files, str(tmp_path), SEPARATOR, id_type, block_tokens)) == sorted(expected)
 
 

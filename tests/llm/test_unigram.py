@@ -41,7 +41,8 @@ def test_the_trie_finds_every_key_at_every_place():
     text = bytes(random.choices(alphabet, k=2000)) + b"\xff"
     spans = [(start, end) for start in range(len(text)) for end in range(start + 1, min(start + 7, len(text)))]
     found = DoubleArrayTrie(keys).matches(np.frombuffer(text, np.uint8), np.arange(len(text)))
-    assert sorted(zip(*found)) == [(start, end, keys[text[start:end]]) for start, end in spans if text[start:end] in keys]
+    expected = [(start, end, keys[text[start:end]]) for start, end in spans if text[start:end] in keys]
+    assert sorted(zip(*found)) == expected
 
 
 @pytest.mark.parametrize("leading_space", [True, False])

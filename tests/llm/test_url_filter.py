@@ -45,10 +45,11 @@ def test_hosts_paths_and_rules(spark):
     }
     cluttered = with_clutter(pages(spark, [*expected, *expected]), "host", "decision", "accepted")
     rows = records(judge_urls(cluttered, URL_RULES), "page_id")
-    for row in rows:
-        assert (row["host"], row["path"], row["rule"], row["verdict"])[: len(expected[row["url"]])] == expected[row["url"]]
+    for wanted, row, repeat in zip(expected.values(), rows, rows[len(expected) :]):
+        assert (row["host"], row["path"], row["rule"], row["verdict"])[: len(wanted)] == wanted
         assert row["verdict"] in ("allow", "block") and row["decision"] == "decision"
-    assert [row["probability"] for row in rows[: len(expected)]] == [row["probability"] for row in rows[len(expected) :]]
+        assert row == repeat | {"page_id": row["page_id"]}
+    assert len(rows) == 2 * len(expected)
 
 
 def test_log_ratios_match_plain_python_and_use_none(spark):
@@ -72,7 +73,7 @@ def test_log_ratios_match_plain_python_and_use_none(spark):
         return estimate
 
     urls = ["", "🙂?", *[url for url, _ in made_up_urls(Random(2), 10)]]
-    ratios = [[math.log(probability(True, *event) / probability(False, *event)) for event in events(url)] for url in urls]
+    ratios = [[math.log(probability(True, *step) / probability(False, *step)) for step in events(url)] for url in urls]
     scored = UrlModels.fit(frame(spark, examples, EXAMPLES), order).log_ratios(pages(spark, urls).toDF("url_id", "url"))
     expected = [sum(values) / len(values) for values in ratios]
     assert [row["log_ratio"] for row in records(scored, "url_id")] == pytest.approx(expected, abs=1e-8)
