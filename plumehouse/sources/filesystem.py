@@ -35,9 +35,18 @@ class Location:
         with closing(self._files.create(self._path, True)) as stream:
             stream.write(content)
 
-    def make_temporary_folder(self) -> None:
-        """Create a folder that must not exist yet, and have it removed when the application ends."""
+
+class TemporaryFolder(Location):
+    """A folder that is created here, and so must not exist yet. At the latest, it goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
         if self.exists():
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(path)
+        self.path = path
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

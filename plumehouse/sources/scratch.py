@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plumehouse.session import on_one_machine, shuffle_partitions, side_by_side
-from plumehouse.sources.filesystem import Location
+from plumehouse.sources.filesystem import TemporaryFolder
+
+_steps: ContextVar[list[TemporaryFolder]] = ContextVar("steps")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,9 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder inside the shared one. It lasts until the application ends."""
-    path = f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    Location(spark, path).make_temporary_folder()
-    return path
+    return _new_folder(spark, label).path
 
 
 def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
@@ -39,9 +40,24 @@ def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     later scans can prune its columns.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(path, compression=compression)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark, "step")
+    _steps.get([]).append(folder)
+    rows.write.mode("append").parquet(folder.path, compression=compression)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``compute`` returns, and then remove the tables that it materialized on the way."""
+    steps: list[TemporaryFolder] = []
+    outer = _steps.set(steps)
+    try:
+        rows = compute()
+    finally:
+        _steps.reset(outer)
+    result = materialize(rows)
+    for folder in steps:
+        folder.remove()
+    return result
 
 
 def materialize_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -59,3 +75,7 @@ def materialize_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """``materialize`` for several independent tables at once."""
     return side_by_side(tables[0].sparkSession, *[partial(materialize, rows) for rows in tables])
+
+
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}")

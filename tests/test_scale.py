@@ -12,7 +12,8 @@ from plumehouse.operators.lookup import attach, join_summary
 from plumehouse.plans.weather import WIND, Forecasts
 from plumehouse.queries.landing import Landing, Workspace
 from plumehouse.session import configure, temporary_settings
-from plumehouse.sources.scratch import materialize, shared_folder
+from plumehouse.sources.filesystem import Location
+from plumehouse.sources.scratch import materialize, materialize_by, materialize_result, shared_folder
 from tests.support import final_plan
 
 
@@ -119,7 +120,21 @@ def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_the_steps_towards_a_stored_result_are_removed(spark):
+    tables = [materialize(spark.range(3))]
+    tables.append(materialize_result(lambda: tables.append(materialize(tables[0])) or tables[1]))
+    assert [Location(spark, table.inputFiles()[0]).exists() for table in tables] == [True, False, True]
+    assert tables[2].count() == 3
+
+
+def test_bucketed_rows_are_joined_without_a_shuffle_and_leave_no_table_behind(spark):
+    stored = materialize_by(spark.range(100), ["id"])
+    assert "Exchange" not in final_plan(stored.join(stored.hint("merge"), "id"))
+    assert not spark.catalog.listTables(pattern="step_*")
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
