@@ -26,7 +26,7 @@ from plumehouse.llm import walks
 from plumehouse.llm.frames import map_slices, restore, shield, with_computed
 from plumehouse.operators.lookup import join_summary
 from plumehouse.session import temporary_settings
-from plumehouse.sources.scratch import materialize, materialize_by
+from plumehouse.sources.scratch import materialize, materialize_by, materialize_result
 
 # The text's hash tells different texts under one id apart, and spreads the rows that have no id.
 _DOCUMENT = ["doc_id", "text_hash"]
@@ -52,7 +52,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     keyed = safe.withColumns({"doc_id": originals["doc_id"].cast("long"), "text_hash": F.hash("text")})
     with temporary_settings(docs.sparkSession, _RELEASE_SHUFFLES):
         texts = materialize_by(keyed, _DOCUMENT)
-        repeats = later_occurrences(texts.select(*_DOCUMENT, "text").where("doc_id IS NOT NULL"), window)
+        identified = texts.select(*_DOCUMENT, "text").where("doc_id IS NOT NULL")
+        repeats = materialize_result(lambda: later_occurrences(identified, window))
 
     listed = texts.join(_per_document(repeats, "digest"), _DOCUMENT, "left")
     cut = with_computed(listed, F.struct("text", "stretches"), partial(walks.cut_verified, k=window), walks.CUT_TEXTS)
@@ -79,7 +80,7 @@ def later_occurrences(texts: DataFrame, k: int) -> DataFrame:
     # Every walk that takes a unitig's first path follows it to its end.
     steps = segments.drop("may_fork").unionByName(edges).select(*_PATH, *_DOCUMENT, "start")
     later = join_summary(steps, proven, _PATH).where("doc_id > source_id")
-    return materialize(later.select(*_DOCUMENT, "start", "edges", "digest"))
+    return later.select(*_DOCUMENT, "start", "edges", "digest")
 
 
 def _shared_segments(texts: DataFrame, k: int) -> DataFrame:
