@@ -27,6 +27,7 @@ from plumehouse.llm.arrays import Words, run_starts, spread
 from plumehouse.llm.frames import map_batches, map_slices, restore, shield, with_computed
 from plumehouse.llm.linking import Forest, components
 from plumehouse.operators.lookup import join_summary
+from plumehouse.session import shuffle_partitions
 from plumehouse.sources.scratch import materialize
 
 _SEGMENT_SHIFTS = np.array([0, 21, 42])
@@ -95,7 +96,9 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 
 def link_fingerprints(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Links (``node``, ``other``) that connect exactly the values of ``fingerprint`` joined by chains of close ones."""
-    distinct = materialize(fingerprints.select("fingerprint").distinct().repartition("fingerprint"))
+    # The width is fixed, because the keys multiply the rows by far more than adaptive execution can foresee.
+    width = shuffle_partitions(fingerprints.sparkSession)
+    distinct = fingerprints.select("fingerprint").distinct().repartition(width, "fingerprint")
     entries = map_slices(distinct, _bucket_entries, "bucket long, fingerprint long")
     sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / settings.bucket_rows).alias("parts"))
     crowded = materialize(sizes.where("parts > 1"))
