@@ -37,6 +37,7 @@ class Progress:
 
     @classmethod
     def of(cls, spark: SparkSession, refined_readings: str) -> Progress | None:
+        lake.REFINED_READINGS.publish(spark, refined_readings)
         stored = Location(spark, f"{refined_readings}/_progress").read_text()
         return cls(**json.loads(stored)) if stored else None
 

@@ -74,12 +74,19 @@ class Table:
             return self.append(rows, path)
         if self.partition_by:
             return self._swap_partitions(rows, path, F.lit(True) if partitions is None else partitions)
-        self._publish(spark, path)
+        self.publish(spark, path)
         written = self.overwrite_in_place(rows, f"{_staging(path)}/rows")
         Location(spark, f"{_staging(path)}/state").write_text(_PUBLISHING)
-        self._publish(spark, path)
+        self.publish(spark, path)
+        self.overwrite_in_place(self.empty(spark), f"{_staging(path)}/rows")
         return written
 
+    def publish(self, spark: SparkSession, path: str) -> None:
+        """Copy staged rows into place, if that is due. This also completes an ``overwrite`` that stopped there."""
+        if _whole_copy(spark, path) != path:
+            self.overwrite_in_place(self.read(spark, path), path)
+            Location(spark, f"{_staging(path)}/state").write_text("published")
+
     def overwrite_in_place(self, rows: DataFrame, path: str) -> int:
         """Replace a table that nobody needs if the write fails: the old rows go before the new ones come."""
         return self._write(rows, path, "overwrite", partitionOverwriteMode="static")
@@ -103,12 +110,6 @@ class Table:
             self.overwrite_in_place(self.empty(rows.sparkSession), file.rpartition("/")[0])
         return written
 
-    def _publish(self, spark: SparkSession, path: str) -> None:
-        """Copy the staged rows into place, if that is due."""
-        if _whole_copy(spark, path) != path:
-            self.overwrite_in_place(self.read(spark, path), path)
-            Location(spark, f"{_staging(path)}/state").write_text("published")
-
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format(self.format).schema(self.schema)
 
