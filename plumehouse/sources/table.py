@@ -72,14 +72,10 @@ class Table:
         spark = rows.sparkSession
         if not Location(spark, _whole_copy(spark, path)).exists():
             return self.append(rows, path)
+        self.publish(spark, path)
         if self.partition_by:
             return self._swap_partitions(rows, path, F.lit(True) if partitions is None else partitions)
-        self.publish(spark, path)
-        written = self.overwrite_in_place(rows, f"{_staging(path)}/rows")
-        Location(spark, f"{_staging(path)}/state").write_text(_PUBLISHING)
-        self.publish(spark, path)
-        self.overwrite_in_place(self.empty(spark), f"{_staging(path)}/rows")
-        return written
+        return self._stage_and_publish(rows, path)
 
     def publish(self, spark: SparkSession, path: str) -> None:
         """Copy staged rows into place, if that is due. This also completes an ``overwrite`` that stopped there."""
@@ -98,16 +94,25 @@ class Table:
     def append(self, rows: DataFrame, path: str) -> int:
         return self._write(rows, path, "append")
 
+    def _stage_and_publish(self, rows: DataFrame, path: str) -> int:
+        spark, staged = rows.sparkSession, f"{_staging(path)}/rows"
+        written = self.overwrite_in_place(rows, staged)
+        Location(spark, f"{_staging(path)}/state").write_text(_PUBLISHING)
+        self.publish(spark, path)
+        self.overwrite_in_place(self.empty(spark), staged)
+        return written
+
     def _swap_partitions(self, rows: DataFrame, path: str, chosen: Column) -> int:
-        def one_file_per_partition() -> set[str]:
-            files = self.files(rows.sparkSession, path).where(chosen)
-            return {row[-1] for row in files.groupBy(*self.partition_by).agg(F.min("path")).collect()}
+        spark, partition = rows.sparkSession, F.to_json(F.struct(*self.partition_by))
+
+        def one_file_per_partition() -> set[tuple[str, str]]:
+            return set(self.files(spark, path).where(chosen).groupBy(partition).agg(F.min("path")).collect())
 
         before = one_file_per_partition()
         written = self.overwrite_partitions(rows, path)
-        # A partition that still has its old files got no new rows, so its new content is empty.
-        for file in before and before & one_file_per_partition():
-            self.overwrite_in_place(self.empty(rows.sparkSession), file.rpartition("/")[0])
+        # A partition that still has its old files got no new rows. In that rare case the others replace the table.
+        if outdated := [name for name, _ in before & one_file_per_partition()]:
+            self._stage_and_publish(self.read(spark, path).where(~partition.isin(outdated)), path)
         return written
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
