@@ -12,6 +12,7 @@ spanning forest instead of pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -25,6 +26,7 @@ from plumehouse.llm.frames import map_batches, with_computed
 from plumehouse.llm.grid_join import by_dimension, epsilon, join_intervals
 from plumehouse.llm.linking import components
 from plumehouse.operators.lookup import join_summary
+from plumehouse.session import shuffle_partitions
 from plumehouse.sources.scratch import materialize
 
 # Each level of the recursion in Spark splits an interval into this many.
@@ -37,11 +39,11 @@ _PARTITION_SHIFT = 33
 
 @dataclass(frozen=True)
 class GridJoin:
-    """``axes`` and ``interval_rows``, the vectors that a task holds of each side, affect only the speed."""
+    """``axes`` and ``interval_values``, the most components that a task holds of each side, affect only the speed."""
 
     min_cosine: float = 0.9
     axes: int = 8
-    interval_rows: int = 8192
+    interval_values: int = 2**21
 
     def __post_init__(self) -> None:
         if not -1 <= self.min_cosine <= 1:
@@ -109,7 +111,10 @@ def close_intervals(ordered: DataFrame, settings: GridJoin) -> DataFrame:
 
 def _in_grid_order(vectors: DataFrame, settings: GridJoin) -> DataFrame:
     """Add each vector's ``position``, its place ``node`` in the grid order, and the ``interval`` of that place."""
-    project = partial(_positions, axes=_principal_axes(vectors, settings.axes))
+    # There are no more dimensions than the longest vector has components.
+    by_size = dict(vectors.groupBy(F.size("vector")).count().collect()) or {1: 0}
+    commonest = max(sorted(by_size), key=by_size.get)
+    project = partial(_positions, axes=_principal_axes(vectors, commonest, by_size[commonest], settings.axes))
     placed = with_computed(vectors, F.col("vector"), project, "position array<double>")
     cell = F.transform("position", lambda coordinate: F.floor(coordinate / epsilon(settings.min_cosine)))
     ordered = materialize(placed.orderBy(cell, "position").withColumn("serial", F.monotonically_increasing_id()))
@@ -120,32 +125,34 @@ def _in_grid_order(vectors: DataFrame, settings: GridJoin) -> DataFrame:
     before = sizes.select("part", (F.sum("count").over(Window.orderBy("part")) - F.col("count")).alias("before"))
     node = F.col("before") + F.col("serial") % 2**_PARTITION_SHIFT
     numbered = ordered.join(F.broadcast(materialize(before)), "part").withColumn("node", node)
-    return numbered.withColumn("interval", F.expr(f"node DIV {settings.interval_rows}"))
+
+    # Each interval is copied once per pair, so there are as few as memory allows while the pairs still fill all tasks.
+    intervals = math.isqrt(2 * shuffle_partitions(vectors.sparkSession)) + 1
+    interval_rows = min(sum(by_size.values()) // intervals, settings.interval_values // max(by_size)) + 1
+    return numbered.withColumn("interval", F.expr(f"node DIV {interval_rows}"))
 
 
 def _linked_nodes(ordered: DataFrame, settings: GridJoin) -> DataFrame:
     """Per pair of intervals, each linked ``node`` with its number of ``partners`` and one ``other`` connected node."""
     members = F.collect_list(F.struct("node", "copies", "position", "vector"))
     packed = ordered.repartition("interval").groupBy("interval").agg(members)
-    pairs = close_intervals(ordered, settings)
-    for side in ("left", "right"):
-        pairs = join_summary(pairs, packed.toDF(side, f"{side}_members"), [side])
+    wanted, pair = materialize(close_intervals(ordered, settings)), ["left", "right"]
+    width = shuffle_partitions(ordered.sparkSession)
+    lefts, rights = (join_summary(wanted, packed.toDF(side, f"{side}_members"), [side]) for side in pair)
+    pairs = lefts.repartition(width, *pair).join(rights.where("left < right").repartition(width, *pair), pair, "left")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
             for left, right in zip(*batch.columns):
                 yield from join_intervals(left.values, right.values if right.is_valid else None, settings.min_cosine)
 
-    sides = pairs.select("left_members", F.when(F.col("left") < F.col("right"), F.col("right_members")).alias("later"))
-    return map_batches(sides, link, "node long, partners long, other long")
+    return map_batches(pairs.select("left_members", "right_members"), link, "node long, partners long, other long")
 
 
-def _principal_axes(vectors: DataFrame, count: int) -> np.ndarray:
-    """The leading axes, as columns, of all unit vectors with the commonest dimension. Surplus columns are zero."""
-    commonest = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if commonest is None:
+def _principal_axes(vectors: DataFrame, dimension: int, rows: int, count: int) -> np.ndarray:
+    """The leading axes, as columns, of all ``rows`` unit vectors of one dimension. Surplus columns are zero."""
+    if not rows:
         return np.zeros((0, count))
-    dimension, rows = commonest
 
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         sums = np.zeros((dimension + 1, dimension))

@@ -46,12 +46,9 @@ def join_intervals(
         second = first if right is None else range(first.stop, len(places))
         partners, forest = np.zeros(len(places), np.int64), Forest(len(places))
 
-        positions = _matrix(members.field("position").take(places))
-        for rows, columns in close_leaves(positions, first, second, epsilon(min_cosine)):
-            linked = units[rows.start : rows.stop] @ units[columns.start : columns.stop].T >= min_cosine
-            row, column = np.divmod(np.flatnonzero(linked), len(columns))
-            row, column = row + rows.start, column + columns.start
-            row, column = row[row < column], column[row < column]
+        positions, rough = _matrix(members.field("position").take(places)), units.astype(np.float32)
+        for leaves in close_leaves(positions, first, second, epsilon(min_cosine)):
+            row, column = _links(units, rough, *leaves, min_cosine)
             np.add.at(partners, row, copies[column])
             np.add.at(partners, column, copies[row])
             forest.join(row, column)
@@ -74,6 +71,15 @@ def close_leaves(positions: np.ndarray, left: range, right: range, reach: float)
             yield from close_leaves(positions, left_part, right_part, reach)
 
 
+def _links(units: np.ndarray, rough: np.ndarray, left: range, right: range, min_cosine: float) -> np.ndarray:
+    """The linked pairs of two leaves. Single precision, less its worst error, rules most out; double decides."""
+    error = (units.shape[1] + 2) * float(np.finfo(np.float32).eps)
+    possible = rough[left.start : left.stop] @ rough[right.start : right.stop].T >= min_cosine - error
+    rows, columns = np.flatnonzero(possible.any(1)) + left.start, np.flatnonzero(possible.any(0)) + right.start
+    row, column = np.nonzero((units[rows] @ units[columns].T >= min_cosine) & (rows[:, None] < columns))
+    return np.array([rows[row], columns[column]])
+
+
 def _halves(interval: range) -> list[range]:
     middle = len(interval) // 2
     return [interval] if len(interval) <= LEAF_ROWS else [interval[:middle], interval[middle:]]

@@ -25,7 +25,7 @@ def all_pairs(vectors: np.ndarray, min_cosine: float) -> list[tuple]:
     [
         (np.ones(12), GridJoin()),
         (0.5 ** np.arange(12), GridJoin(min_cosine=0.995)),
-        (0.5 ** np.arange(12), GridJoin(min_cosine=0.995, axes=3, interval_rows=70)),
+        (0.5 ** np.arange(12), GridJoin(min_cosine=0.995, axes=3, interval_values=12 * 70)),
     ],
     ids=["even", "flat", "flat with two levels in Spark"],
 )

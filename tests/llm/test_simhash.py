@@ -12,7 +12,7 @@ from plumehouse.llm import golay
 from plumehouse.llm.linking import components
 from plumehouse.llm.simhash import SimHash, drop_near_duplicates, link_fingerprints, near_duplicate_components
 from tests import brute_force
-from tests.llm.corpus import ODD_TEXTS, documents, identified, prose, records, with_clutter, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, identified, prose, with_clutter, words_of
 from tests.support import frame, rows_of
 
 
