@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from plumehouse.llm.frames import restore, shield
 from plumehouse.operators.lookup import join_summary
+from plumehouse.session import shuffle_partitions
 from plumehouse.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -60,8 +61,7 @@ class UrlModels:
     @classmethod
     def fit(cls, examples: DataFrame, max_order: int = 5, min_context_count: int = 3) -> UrlModels:
         """Learn from rows of ``url`` and the boolean ``accepted``; rows that lack either are ignored."""
-        grams = examples.select("accepted", F.explode(_grams(max_order)).alias("gram"))
-        longest = grams.groupBy("gram").agg(
+        longest = _grams(examples, "accepted", max_order).groupBy("gram").agg(
             F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected")
         )
         by_suffix = _with_suffixes(longest, max_order).groupBy("context", "character")
@@ -75,7 +75,7 @@ class UrlModels:
 
     def log_ratios(self, urls: DataFrame) -> DataFrame:
         """For rows of a unique ``url_id`` and a ``url``: the mean log of P(accepted model) / P(rejected model)."""
-        grams = urls.select("url_id", F.explode(_grams(self.max_order)).alias("gram"))
+        grams = _grams(urls, "url_id", self.max_order)
         scored = join_summary(grams, self._gram_ratios(grams.select("gram").distinct()), ["gram"], "left")
         total = F.sum(F.coalesce("units", F.lit(0)))
         return scored.groupBy("url_id").agg((total * _UNIT / F.count("*")).alias("log_ratio"))
@@ -174,10 +174,12 @@ def _calibration(examples: DataFrame) -> tuple[float, float]:
     return slope, math.log(good.held / bad.held) - slope * (good.mean + bad.mean) / 2
 
 
-def _grams(order: int) -> Column:
-    """Each character of ``url``, and its end, together with the ``order`` characters before it."""
+def _grams(urls: DataFrame, carried: str, order: int) -> DataFrame:
+    """A ``gram`` for each character of each ``url``, and for its end, with the ``order`` characters before it."""
     padded = F.concat(F.lit(_START * order), "url", F.lit(_END))
-    return F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))."), 1)
+    grams = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))."), 1)
+    spread = urls.repartition(shuffle_partitions(urls.sparkSession), "url")
+    return spread.select(carried, F.explode(grams).alias("gram"))
 
 
 def _with_suffixes(grams: DataFrame, order: int) -> DataFrame:
