@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +18,10 @@ from plumehouse.plans.trajectories import cell_hours, forecast_trajectories
 from plumehouse.schemas import CELL, CYCLE, POSITION
 from plumehouse.sources.scratch import materialize, materialize_all
 
-# The starting weights of the blend count as much as one case with an excess of this many ug/m3.
-_PRIOR_EXCESS = 200.0
+# The starting weights of the blend count as much as this many cases, with an excess of this many ug/m3.
+_PRIOR_CASES, _PRIOR_EXCESS = 16, 50.0
+
+_ISSUE = ["lead_hours", "issue_hour"]
 
 
 @dataclass(frozen=True)
@@ -106,27 +109,37 @@ def _with_outcome(forecast: DataFrame, levels: DataFrame) -> DataFrame:
 
 
 def _blend(plumes: DataFrame, levels: DataFrame) -> DataFrame:
-    """Add ``expected_pm25``: per lead time, a least-squares mix of the cell's own excess and the arriving smoke.
+    """Add ``expected_pm25``: per lead time, a least-squares line in the cell's own excess and the arriving smoke.
 
-    The sums of the normal equations accumulate hour by hour, so every forecast is fitted on its own past alone. They
-    start at half of each. A cell without a measurement gets the best weight for the smoke by itself, starting at one.
+    The weights start at one half each. A cell without a measurement gets the line in the smoke alone, starting at one.
     """
-    own, excess = (F.col(name) - F.col("background") for name in ("measured_pm25", "outcome"))
-    smoke = F.col("smoke_pm25")
-    products = {"own_own": own * own, "own_smoke": own * smoke, "smoke_smoke": smoke * smoke}
-    products |= {"own_excess": own * excess, "smoke_excess": smoke * excess}
-    hour = ["lead_hours", "issue_hour"]
-    learned = _with_outcome(plumes, levels).withColumns({**products, "issue_hour": F.col("forecast_time")})
-    hours = learned.select(*hour, *products).unionByName(plumes.select(hour), allowMissingColumns=True).groupBy(*hour)
+    own, smoke = F.col("measured_pm25") - F.col("background"), F.col("smoke_pm25")
+    terms = {"one": F.lit(1.0), "own": own, "smoke": smoke, "excess": F.col("outcome") - F.col("background")}
+    cases, prior = F.col("one_one") + _PRIOR_CASES, _PRIOR_CASES * _PRIOR_EXCESS**2
+
+    def mean(term: str) -> Column:
+        return F.col(f"one_{term}") / cases
+
+    def centred(first: str, second: str) -> Column:
+        return F.col(f"{first}_{second}") - cases * mean(first) * mean(second)
+
+    own_own, smoke_smoke = centred("own", "own") + prior, centred("smoke", "smoke") + prior
+    own_excess, smoke_excess = centred("own", "excess") + prior / 2, centred("smoke", "excess") + prior / 2
+    own_smoke = centred("own", "smoke")
+    from_own = (own_excess * smoke_smoke - smoke_excess * own_smoke) * (own - mean("own"))
+    from_smoke = (smoke_excess * own_own - own_excess * own_smoke) * (smoke - mean("smoke"))
+    from_both = (from_own + from_smoke) / (own_own * smoke_smoke - own_smoke * own_smoke)
+    excess = mean("excess") + F.coalesce(from_both, (smoke_excess + prior / 2) / smoke_smoke * (smoke - mean("smoke")))
+
+    fitted = attach(plumes, _sums_so_far(plumes, levels, terms), _ISSUE)
+    return fitted.withColumn("expected_pm25", F.col("background") + F.greatest(excess, F.lit(0)))
+
+
+def _sums_so_far(plumes: DataFrame, levels: DataFrame, terms: dict[str, Column]) -> DataFrame:
+    """Per lead and hour of issue, the product of each two terms, summed over the cases with a known outcome."""
+    products = {f"{one}_{other}": terms[one] * terms[other] for one, other in combinations_with_replacement(terms, 2)}
+    known = _with_outcome(plumes, levels).withColumns({**products, "issue_hour": F.col("forecast_time")})
+    hours = known.select(*_ISSUE, *products).unionByName(plumes.select(_ISSUE), allowMissingColumns=True)
+    sums = hours.groupBy(*_ISSUE).agg(*[F.sum(name).alias(name) for name in products]).fillna(0)
     so_far = Window.partitionBy("lead_hours").orderBy("issue_hour")
-    sums = hours.agg(*[F.sum(name).alias(name) for name in products]).fillna(0)
-    sums = sums.withColumns({name: F.sum(name).over(so_far) for name in products})
-
-    prior = _PRIOR_EXCESS**2
-    own_own, own_smoke, smoke_smoke = F.col("own_own") + prior, F.col("own_smoke"), F.col("smoke_smoke") + prior
-    own_excess, smoke_excess = F.col("own_excess") + prior / 2, F.col("smoke_excess") + prior / 2
-    determinant = own_own * smoke_smoke - own_smoke * own_smoke
-    own_weight = (own_excess * smoke_smoke - smoke_excess * own_smoke) / determinant
-    smoke_weight = (smoke_excess * own_own - own_excess * own_smoke) / determinant
-    expected = F.coalesce(own_weight * own + smoke_weight * smoke, (smoke_excess + prior / 2) / smoke_smoke * smoke)
-    return attach(plumes, sums, hour).withColumn("expected_pm25", F.col("background") + F.greatest(expected, F.lit(0)))
+    return sums.withColumns({name: F.sum(name).over(so_far) for name in products})
