@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plumehouse.schemas import BIGINT, columns
+from plumehouse.schemas import BIGINT, TIMESTAMP, columns
 from plumehouse.session import side_by_side
 from plumehouse.sources.table import Table
 from plumehouse.sources.updates import Journal
 
 log = logging.getLogger("plumehouse.streaming")
 
-_SEEN_RECORDS = Journal(columns(sequence_number=BIGINT), "ingest_date")
+_SEEN_RECORDS = Journal(columns(sequence_number=BIGINT, arrived_at=TIMESTAMP), "ingest_date")
 
 
 @dataclass(frozen=True)
@@ -49,17 +49,19 @@ class Consumer:
     def for_new_records(self, rows: DataFrame, process: Callable[[DataFrame, int], object]) -> StreamingQuery:
         """``for_each_batch`` without second deliveries of a ``sequence_number``, however late they come.
 
-        Copies are equal in every column, so they share their day of arrival, which is added as ``ingest_date``. A batch
-        is checked against the stored numbers of its own days alone. Each task drops its own copies before the shuffle.
+        Copies are equal in every column, so a batch is checked only against the stored numbers of its own span of
+        arrival. Each task drops its own copies before the shuffle. The day of arrival is added as ``ingest_date``.
         """
         seen = self.path("seen")
 
         def process_new(batch: DataFrame, number: int) -> None:
             fresh = batch.distinct()
             if number:
-                earlier = _SEEN_RECORDS.days_of(batch, seen).where(F.col("batch") < number)
+                first, last = (batch.agg(end("arrived_at")).scalar() for end in (F.min, F.max))
+                in_span = F.col("arrived_at").between(first, last)
+                earlier = _SEEN_RECORDS.days_of(batch, seen).where((F.col("batch") < number) & in_span)
                 fresh = fresh.join(earlier, "sequence_number", "anti")
-            numbers = batch.select("sequence_number", "ingest_date").distinct()
+            numbers = batch.select("sequence_number", "arrived_at", "ingest_date").distinct()
             side_by_side(
                 batch.sparkSession, lambda: process(fresh, number), lambda: _SEEN_RECORDS.write(numbers, seen, number)
             )
