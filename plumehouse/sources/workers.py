@@ -18,6 +18,9 @@ from plumehouse.sources.filesystem import Location
 from plumehouse.sources.scratch import scratch_folder
 
 _PACKAGE = __name__.partition(".")[0]
+# Hadoop's names for stores that Arrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 _shipping = threading.Lock()
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -39,7 +42,8 @@ def ship_library(spark: SparkSession) -> None:
 
 def locate(folder_uri: str, key: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for a file under a folder. ``key`` is literal: no character in it is special."""
-    store, folder = FileSystem.from_uri(folder_uri)
+    scheme, colon, rest = folder_uri.partition(":")
+    store, folder = FileSystem.from_uri(_ARROW_SCHEMES.get(scheme, scheme) + colon + rest)
     return store, f"{folder.rstrip('/')}/{key}"
 
 
