@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plumehouse.functions.parsing import parse_date
 from plumehouse.functions.times import EPOCH, MICROSECOND, as_utc, period_start, utc_literal
 from plumehouse.jobs import Report, job, refine
-from plumehouse.jobs.refine import BEGINNING, Progress, arrival_summary
+from plumehouse.jobs.refine import BEGINNING, Progress
 from plumehouse.plans import corrections
 from plumehouse.plans.readings import READING_KEY, first_deliveries, is_usable, standardise
 from plumehouse.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, columns
@@ -77,10 +77,11 @@ def merge_new_readings(
 def catch_up_readings(spark: SparkSession, raw_readings: str, refined_readings: str) -> Report:
     """Bring the refined readings to what a full refinement would give, refining only new arrivals where that will do.
 
-    It won't if the table doesn't say how far it has come, or if raw rows have appeared or vanished behind that mark.
+    It won't if the table doesn't say how far it has come, or if the raw rows behind that mark are no longer the same.
     """
     known = Progress.of(spark, refined_readings)
-    if not known or _arrived_between(spark, raw_readings, None, _moment(known.mark)).count() != known.raw_rows:
+    behind = known and Progress().after(_arrived_between(spark, raw_readings, None, _moment(known.mark)))
+    if not known or (behind.raw_rows, behind.checksum) != (known.raw_rows, known.checksum):
         return refine.refine_readings(spark, raw_readings, refined_readings)
     after = _Merge(spark, raw_readings, refined_readings).apply()
     after.save(spark, refined_readings)
@@ -140,23 +141,21 @@ class _Merge:
     def apply(self) -> Progress:
         """Add the new readings and their keys. Returns the progress, which the caller saves once all else is stored."""
         spark, before, readings = self._spark, self.before, standardise(self.firsts)
-        (arrived, last), usable = side_by_side(spark, self.arrivals.agg(*arrival_summary()).first, readings.count)
-        attempt = replace(before, attempted=max(before.attempted, last))
+        after, usable = side_by_side(spark, lambda: before.after(self.arrivals), readings.count)
         if before.attempted > before.mark:
             readings = readings.join(lake.REFINED_READINGS.read_if_present(spark, self._table), "record_id", "anti")
-        attempt.save(spark, self._table)
+        replace(before, attempted=after.attempted).save(spark, self._table)
         side_by_side(
             spark,
             lambda: usable and lake.REFINED_READINGS.append(readings, self._table),
             lambda: SEEN_KEYS.write(self.firsts, self._keys, before.mark),
         )
-        totals = {"raw_rows": before.raw_rows + arrived, "table_rows": before.table_rows + usable}
-        return replace(attempt, mark=max(before.mark, last), **totals)
+        return replace(after, table_rows=before.table_rows + usable)
 
     def _last_arrival_if_stored(self, raw_readings: str) -> int:
         if not Location(self._spark, self._table).exists():
             return BEGINNING
-        return lake.RAW_READINGS.read(self._spark, raw_readings).agg(*arrival_summary()).first()[1]
+        return Progress().after(lake.RAW_READINGS.read(self._spark, raw_readings)).mark
 
     def _list_earlier_keys(self, earlier: DataFrame) -> None:
         """A full refinement stores no keys, so the first merge after it lists them."""

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from plumehouse.jobs import Report, job
@@ -26,13 +26,14 @@ BEGINNING = -62_135_596_800_000_000
 class Progress:
     """How far a table of refined readings has come. It lies in the table's folder, so a rebuild replaces it too.
 
-    The table's ``table_rows`` stem from the ``raw_rows`` that arrived before ``mark``, in microseconds. An interrupted
-    merge may have added some of the readings that arrived before ``attempted``.
+    The table's ``table_rows`` stem from the ``raw_rows`` that arrived before ``mark``, in microseconds, whose ids,
+    arrivals and values have the ``checksum``. An interrupted merge may have added some arrivals before ``attempted``.
     """
 
     mark: int = BEGINNING
     attempted: int = BEGINNING
     raw_rows: int = 0
+    checksum: int = 0
     table_rows: int = 0
 
     @classmethod
@@ -44,23 +45,26 @@ class Progress:
     def save(self, spark: SparkSession, refined_readings: str) -> None:
         Location(spark, f"{refined_readings}/_progress").write_text(json.dumps(asdict(self)))
 
-
-def arrival_summary() -> list[Column]:
-    """Aggregates over raw readings: their number, and the first microsecond after the last arrival."""
-    return [F.count("*"), F.coalesce(F.max(F.unix_micros("arrived_at")) + 1, F.lit(BEGINNING))]
+    def after(self, arrivals: DataFrame) -> Progress:
+        """The progress once these raw readings are taken in as well, apart from the ``table_rows`` that they add."""
+        checksum = F.bit_xor(F.xxhash64("record_id", "arrived_at", "value"))
+        rows, end, added = arrivals.agg(F.count("*"), F.max(F.unix_micros("arrived_at")) + 1, checksum).first()
+        if not rows:
+            return self
+        return Progress(end, max(self.attempted, end), self.raw_rows + rows, self.checksum ^ added, self.table_rows)
 
 
 @job
 def refine_readings(spark: SparkSession, raw_readings: str, refined_readings: str) -> Report:
     """Replace the refined readings with the deduplicated, typed and standardised raw ones."""
     raw = lake.RAW_READINGS.read(spark, raw_readings)
-    written, (taken, mark) = side_by_side(
+    written, progress = side_by_side(
         spark,
         lambda: lake.REFINED_READINGS.overwrite(readings.refine_readings(raw), refined_readings),
-        raw.agg(*arrival_summary()).first,
+        lambda: Progress().after(raw),
     )
-    Progress(mark, mark, taken, written).save(spark, refined_readings)
-    return {"raw_rows": taken, "rows_written": written}
+    replace(progress, table_rows=written).save(spark, refined_readings)
+    return {"raw_rows": progress.raw_rows, "rows_written": written}
 
 
 @job

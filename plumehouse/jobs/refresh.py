@@ -69,7 +69,7 @@ def scheduled_refresh(
 ) -> Report:
     """Add the newest cycle to the lake's raw weather, bring the refined layer up to date and rebuild the curated one.
 
-    Only new readings and changed cycles are refined. After raw readings were edited in place, ask for a ``rebuild``.
+    Only new readings and changed cycles are refined. After editing old raw readings, ask for a ``rebuild``.
     Any run can be repeated, and a write that fails leaves the previous table. Giving the ``run_id`` of a stopped run
     resumes it after its last finished stage. A stage that fails ``retries`` more times, with doubling waits, halts it.
     """

@@ -200,10 +200,10 @@ def test_merging_goes_on_from_a_full_refinement(spark, landing, tmp_path, progre
     assert_same_table(spark.read.parquet(refined), landing.readings)
 
 
-def test_catching_up_rebuilds_when_raw_rows_appear_behind_its_mark(spark, landing, tmp_path):
+def test_catching_up_rebuilds_when_raw_rows_appear_or_change_behind_its_mark(spark, landing, tmp_path):
     raw, refined, rows = str(tmp_path / "raw"), str(tmp_path / "refined"), landing.table("raw_readings")
-    for half in ("record_id % 2 = 0", "record_id % 2 != 0"):
-        rows.where(half).write.mode("append").parquet(raw)
+    for version in (rows.where("record_id % 2 = 0"), rows.withColumn("value", rows["value"] + 1), rows):
+        version.write.mode("overwrite").parquet(raw)
         report = incremental.catch_up_readings(spark, raw, refined)
     assert report["raw_rows"] == rows.count()
     assert incremental.catch_up_readings(spark, raw, refined) == {"raw_rows": 0, "rows_written": 0}
