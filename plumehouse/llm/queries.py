@@ -96,8 +96,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's piece ids, a digest of the text that they decode to, and whether that is the original."""
-    model_file = vocabulary_file(PIECE_VOCABULARY)
-    return unigram.decode_ids(unigram.encode_texts(_texts(spark, data_dir), model_file), model_file).select(
+    return unigram.encode_and_decode(_texts(spark, data_dir), vocabulary_file(PIECE_VOCABULARY)).select(
         "doc_id",
         "ids",
         F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens"),

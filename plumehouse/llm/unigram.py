@@ -57,6 +57,17 @@ def decode_ids(rows: DataFrame, model_file: str) -> DataFrame:
     return with_computed(rows, F.col("ids"), lambda ids: [load_model(content).decode(ids)], "decoded_text string")
 
 
+def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, to audit an encoding. It takes one Python worker per task, not two."""
+    content = Path(model_file).read_bytes()
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        ids = load_model(content).encode(texts)
+        return [ids, load_model(content).decode(ids)]
+
+    return with_computed(docs, F.col("text"), both, "ids array<int>, decoded_text string")
+
+
 @lru_cache(maxsize=1)
 def load_model(content: bytes) -> UnigramModel:
     """The model in a SentencePiece file. The ``sentencepiece`` library only reads the vocabulary."""

@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from plumehouse.llm.double_array import DoubleArrayTrie
 from plumehouse.llm.queries import PIECE_VOCABULARY
 from plumehouse.llm.tokenizing import vocabulary_file
-from plumehouse.llm.unigram import UNKNOWN_TEXT, decode_ids, encode_texts, load_model
+from plumehouse.llm.unigram import UNKNOWN_TEXT, decode_ids, encode_and_decode, encode_texts, load_model
 from tests.llm.corpus import ODD_TEXTS, identified, prose, records, with_clutter
 from tests.support import frame
 
@@ -75,6 +75,7 @@ def test_every_text_survives_the_round_trip(spark):
     docs = with_clutter(identified(spark, [*enumerate(texts), (None, "one"), (None, "one")]), "ids", "decoded_text")
     rows = records(decode_ids(encode_texts(docs, file), file))
     assert [row["decoded_text"] for row in rows] == [*texts, "one", "one"]
+    assert records(encode_and_decode(docs, file)) == rows
     assert (rows[0]["ids"], rows[1]["ids"], len(rows[3]["ids"])) == (None, [], 1)
 
 
