@@ -6,13 +6,15 @@ import os
 from array import array
 from collections.abc import Callable
 from functools import lru_cache, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from plumehouse.llm.arrays import Words, bytes_of, python_values
+from plumehouse.llm.arrays import Words, bytes_of, cut_bytes, python_values
 
 # Token ids are stored as little-endian unsigned 32-bit numbers.
 ID = np.dtype("<u4")
@@ -20,8 +22,10 @@ ID = np.dtype("<u4")
 # A function from texts to all their ids in a row, and the bounds of each text's share.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
-_STRINGS_PER_CALL = 1_000
-_SPACING_PROBE = " It's a\ttest,  of 12\n\nspaces \r\x0b\x0c. "
+_STRINGS_PER_CALL = 100
+_WORDS_PER_STRING = 64
+_DIVIDER = b" ^ "
+_PROBE = " It's a\tTest,  of 12\n\nÉTUDES. The end, \r\x0b\x0cetc. and so on. "
 
 
 def vocabulary_file(name: str) -> str:
@@ -76,18 +80,33 @@ def _loaded(definition: str, special_tokens_as_text: bool) -> Encoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = special_tokens_as_text
-    encode, probe = partial(_packed_ids, tokenizer), _SPACING_PROBE.encode()
+    cache = WordCache(partial(_packed_words, tokenizer))
 
     def by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _unpacked(pa.array(encode(python_values(texts.fill_null("").cast(pa.binary()))), pa.large_binary()))
+        packed = _packed_ids(tokenizer, python_values(texts.fill_null("").cast(pa.binary())))
+        return _unpacked(pa.array(packed, pa.large_binary()))
 
     def by_word(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts)
-        return cache.encode(words.flat, words.bounds)
+        coded = words.flat.dictionary_encode()
+        halves = _stems_and_marks(coded.dictionary)
+        packed = cut_bytes(*cache.encode(halves, np.arange(0, len(halves) + 1, 2)))
+        ids, word_bounds = _unpacked(packed.take(coded.indices))
+        return ids, word_bounds[words.bounds]
 
-    # Words can be encoded on their own only if the tokenizer splits at white space and drops it.
-    cache = WordCache(encode)
-    return by_word if encode([probe]) == [b"".join(encode(probe.split()))] else by_text
+    # The shortcut holds only for tokenizers that ignore case, drop white space and split off punctuation.
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probe = pa.array([_PROBE, *added])
+    return by_word if np.array_equal(by_word(probe)[0], by_text(probe)[0]) else by_text
+
+
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Two strings per word, so that "Rain", "rain," and "rain." share one. Unusual words stay whole, beside ""."""
+    is_plain = pc.match_substring_regex(words, "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$")
+    stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, ".,")), words)
+    has_mark = pc.less(pc.binary_length(stems), pc.binary_length(words))
+    marks = pc.if_else(has_mark, pc.utf8_slice_codeunits(words, -1), "")
+    return pa.concat_arrays([stems, marks]).take(np.arange(2 * len(words)).reshape(2, -1).T.ravel())
 
 
 def _packed_ids(tokenizer: Tokenizer, strings: list[bytes]) -> list[bytes]:
@@ -99,6 +118,20 @@ def _packed_ids(tokenizer: Tokenizer, strings: list[bytes]) -> list[bytes]:
     return packed
 
 
+def _packed_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
+    """``_packed_ids`` with less overhead: words share a string, and their ids are cut apart at those of a divider."""
+    groups = [words[first : first + _WORDS_PER_STRING] for first in range(0, len(words), _WORDS_PER_STRING)]
+    divider, *joined = _packed_ids(tokenizer, [_DIVIDER, *map(_DIVIDER.join, groups)])
+    packed = []
+    for group, ids in zip(groups, joined):
+        cuts = (np.flatnonzero(np.frombuffer(ids, ID) == int.from_bytes(divider, "little")) * ID.itemsize).tolist()
+        if len(divider) == ID.itemsize and len(cuts) == len(group) - 1:
+            packed += [ids[start + ID.itemsize : end] for start, end in pairwise([-ID.itemsize, *cuts, len(ids)])]
+        else:
+            packed += _packed_ids(tokenizer, group)
+    return packed
+
+
 def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = bytes_of(packed)
     return data.view(ID), bounds // ID.itemsize

@@ -27,7 +27,8 @@ def unpacked(ids: bytes) -> list[int]:
 def test_encoding_equals_that_of_the_whole_text(name):
     random, tokenizer = Random(1), Tokenizer.from_file(vocabulary_file(name))
     pieces = ["It", "'s", "'", "Σ", "İ", "\u0301", "12", "!?", "<|endoftext|>", " ", " ", "\n", "\xa0", "\x1c", "語"]
-    texts = [*ODD_TEXTS, *["".join(random.choices(pieces, k=random.randrange(30))) for _ in range(500)]]
+    pieces += ["<|ENDOFTEXT|>", ". ", ", ", ".", "É", "ß", "×", " Àÿ"]
+    texts = [*ODD_TEXTS, "x^2 ^", *["".join(random.choices(pieces, k=random.randrange(30))) for _ in range(500)]]
     ids, bounds = text_encoder(vocabulary_file(name))(pa.array(texts))
     expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
