@@ -58,7 +58,7 @@ def find_spans(text: str) -> list[Span]:
     normal, spans = Deobfuscated(text), []
     for kind, detect in _DETECTORS.items():
         plain = list(detect(text))
-        revealed = [normal.source_span(*span) for span in detect(normal.text)] if normal.text != text else []
+        revealed = [normal.source_span(*span) for span in detect(normal.text)]
         added = [Span(kind, *span, True) for span in revealed if not _is_covered(span, plain)]
         spans += sorted([Span(kind, *span, False) for span in plain] + added)
     return spans

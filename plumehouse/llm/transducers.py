@@ -82,29 +82,39 @@ def _plain(character: str) -> str:
     return folded if len(folded) == 1 and folded.isascii() else character
 
 
-def _bracketed(word: str) -> str:
-    return rf" ?[(\[{{<] ?(?:{word}) ?[)\]}}>] ?"
+def _runs_of(characters: str) -> re.Pattern:
+    """Spelled like this, unlike with a plus, the search skips all other characters in a tight loop."""
+    return re.compile(f"{characters}{characters}*")
 
 
-INVISIBLES = Transducer(re.compile(r"[\xad\u200b-\u200f\u2060\ufeff]+"), "")
+def _stand_in(words: str, *others: str) -> str:
+    """The words in any brackets, or other spellings. Each branch starts with a literal, which lets the search skip."""
+    inside = rf" ?(?:{words}) ?[)\]}}>] ?"
+    return "|".join([rf" [(\[{{<]{inside}", *(re.escape(bracket) + inside for bracket in "([{<"), *others])
+
+
+INVISIBLES = Transducer(_runs_of(r"[\xad\u200b-\u200f\u2060\ufeff]"), "")
 
 # Accented Latin letters stand for nothing else, and are skipped.
-HOMOGLYPHS = Transducer(re.compile(r"[^\x00-\x7f\xc0-\u024f]+"), lambda match: "".join(map(_plain, match[0])))
+HOMOGLYPHS = Transducer(_runs_of(r"[^\x00-\x7f\xc0-\u024f]"), lambda match: "".join(map(_plain, match[0])))
+
+# Lower-casing A-Z once is several times cheaper than ignoring case in each of the patterns below.
+CAPITALS = Transducer(re.compile(r"(?s).+"), lambda match: match[0].encode().lower().decode())
 
 # Spelled digits in a row close up. One beside a long number is taken for a word of the sentence around it.
 SPELLED_DIGITS = Transducer(
-    re.compile(rf"\b(?<![0-9]{{5}} )({_NAME})(?! [0-9]{{5}})(?:[ -](?={_NAME}))?", re.IGNORECASE),
-    lambda match: _DIGITS.get(match[1].lower(), match[0]),
+    re.compile(rf"(?<!\w)(?={_NAME})(?<![0-9]{{5}} )({_NAME})(?! [0-9]{{5}})(?:[ -](?={_NAME}))?"),
+    lambda match: _DIGITS[match[1]],
 )
 
-PLUS_SIGNS = Transducer(re.compile(r"\bplus ?(?=[0-9])", re.IGNORECASE), "+")
+PLUS_SIGNS = Transducer(re.compile(r"plus(?<!\wplus) ?(?=[0-9])"), "+")
 
 # A bare "at" is ordinary prose, unless the dot of the domain after it is disguised as well.
-_DOT = rf"{_bracketed('dot|[.]')}| dot (?=\w)|&#46;"
-AT_SIGNS = Transducer(re.compile(rf"{_bracketed('at|@')}| @ |&#64;|%40| at (?=[\w-]++(?:{_DOT}))", re.IGNORECASE), "@")
-DOTS = Transducer(re.compile(_DOT, re.IGNORECASE), ".")
+_DOT = _stand_in("dot|[.]", r" dot (?=\w)", "&#46;")
+AT_SIGNS = Transducer(re.compile(_stand_in("at|@", " @ ", "&#64;", "%40", rf" at (?=[\w-]++(?:{_DOT}))")), "@")
+DOTS = Transducer(re.compile(_DOT), ".")
 
-DISGUISES = (INVISIBLES, HOMOGLYPHS, SPELLED_DIGITS, PLUS_SIGNS, AT_SIGNS, DOTS)
+DISGUISES = (INVISIBLES, HOMOGLYPHS, CAPITALS, SPELLED_DIGITS, PLUS_SIGNS, AT_SIGNS, DOTS)
 
 
 class Deobfuscated:
