@@ -15,10 +15,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +28,9 @@ from plumehouse.llm.grid_join import by_dimension, epsilon, join_intervals
 from plumehouse.llm.linking import components
 from plumehouse.operators.lookup import join_summary
 from plumehouse.session import shuffle_partitions
-from plumehouse.sources.scratch import materialize
+from plumehouse.sources.filesystem import Location
+from plumehouse.sources.scratch import materialize, scratch_folder
+from plumehouse.sources.workers import locate
 
 # Each level of the recursion in Spark splits an interval into this many.
 _FAN_OUT = 16
@@ -126,27 +129,36 @@ def _in_grid_order(vectors: DataFrame, settings: GridJoin) -> DataFrame:
     node = F.col("before") + F.col("serial") % 2**_PARTITION_SHIFT
     numbered = ordered.join(F.broadcast(materialize(before)), "part").withColumn("node", node)
 
-    # Each interval is copied once per pair, so there are as few as memory allows while the pairs still fill all tasks.
+    # Each interval is read once per pair, so there are as few as memory allows while the pairs still fill all tasks.
     intervals = math.isqrt(2 * shuffle_partitions(vectors.sparkSession)) + 1
     interval_rows = min(sum(by_size.values()) // intervals, settings.interval_values // max(by_size)) + 1
     return numbered.withColumn("interval", F.expr(f"node DIV {interval_rows}"))
 
 
 def _linked_nodes(ordered: DataFrame, settings: GridJoin) -> DataFrame:
-    """Per pair of intervals, each linked ``node`` with its number of ``partners`` and one ``other`` connected node."""
-    members = F.collect_list(F.struct("node", "copies", "position", "vector"))
-    packed = ordered.repartition("interval").groupBy("interval").agg(members)
-    wanted, pair = materialize(close_intervals(ordered, settings)), ["left", "right"]
-    width = shuffle_partitions(ordered.sparkSession)
-    lefts, rights = (join_summary(wanted, packed.toDF(side, f"{side}_members"), [side]) for side in pair)
-    pairs = lefts.repartition(width, *pair).join(rights.where("left < right").repartition(width, *pair), pair, "left")
+    """Per pair of intervals, each linked ``node`` with its number of ``partners`` and one ``other`` connected node.
+
+    Each interval is stored once in the shared folder, and tasks read it from there. A join would copy it per pair.
+    """
+    spark = ordered.sparkSession
+    folder = scratch_folder(spark, "intervals")
+    members = ordered.select("interval", "node", "copies", "position", "vector")
+    members.write.mode("append").partitionBy("interval").parquet(folder)
+    address = Location(spark, folder).uri()
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        read = lru_cache(maxsize=2)(partial(_read_interval, address))
         for batch in batches:
-            for left, right in zip(*batch.columns):
-                yield from join_intervals(left.values, right.values if right.is_valid else None, settings.min_cosine)
+            for left, right in zip(batch["left"].to_pylist(), batch["right"].to_pylist()):
+                yield from join_intervals(read(left), read(right) if right != left else None, settings.min_cosine)
+
+    pairs = close_intervals(ordered, settings).repartition(shuffle_partitions(spark), "left", "right")
+    return map_batches(pairs.sortWithinPartitions("left"), link, "node long, partners long, other long")
+
 
-    return map_batches(pairs.select("left_members", "right_members"), link, "node long, partners long, other long")
+def _read_interval(address: str, interval: int) -> pa.StructArray:
+    store, path = locate(address, f"interval={interval}")
+    return pq.read_table(path, filesystem=store, use_threads=False).to_struct_array().combine_chunks()
 
 
 def _principal_axes(vectors: DataFrame, dimension: int, rows: int, count: int) -> np.ndarray:
