@@ -5,7 +5,11 @@ Everything is a column expression on the document's own row: no shuffle, and no
 
 from __future__ import annotations
 
+import re
+import string
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +17,11 @@ from pyspark.sql import functions as F
 from plumehouse.llm.frames import restore, shield
 from plumehouse.operators.columns import compute_once
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 # Marks that end a sentence in Latin, CJK, Devanagari, Arabic, Armenian and Ethiopic script.
 _SENTENCE_END = "[.!?…。！？।؟۔։።]"
 _PILED_MARKS = r"[!?#*$%&~^=+<>]{2,}"
-_MENU_SEPARATOR = r"[|»›•·]| [>/] "
+_WITHOUT_PILES = r"^(?:[^!?#*$%&~^=+<>]++|[!?](?![!?#*$%&~^=+<>]))*+\z"
+_MENU_SEPARATORS = ("|", "»", "›", "•", "·", " > ", " / ")
 
 # Whole lines that are links or buttons.
 MENU_ITEMS = (
@@ -57,20 +60,25 @@ def line_fault(line: Column, rules: LineRules = LineRules()) -> Column:
     * ``boilerplate``: it contains a standing notice.
     * ``punctuation``: no sentence ends in it, or it is crowded with piles of marks such as ``!!`` and ``###``.
     """
+    is_short = F.substring(line, rules.notice_chars + 1, 1) == ""
 
-    def crowded_with(pattern: str) -> Column:
-        marks = F.regexp_count(line, F.lit(pattern))
-        return (marks >= 2) & (marks * rules.words_per_mark >= F.regexp_count(line, F.lit(WORD)))
+    def crowded_with(marks: Column) -> Column:
+        return (marks >= 2) & (marks * rules.words_per_mark >= F.size(_words(line)))
 
     def short_and_matches(template: str, phrases: tuple[str, ...]) -> Column:
         literals = "|".join(rf"\Q{phrase}\E" for phrase in phrases) or "(?!)"
-        return (F.length(line) <= rules.notice_chars) & line.rlike(template.format(literals))
+        return is_short & line.rlike(template.format(literals))
 
+    # Counting is costly, so a quick scan comes first.
+    separators = F.regexp_count(line, F.lit("|".join(map(re.escape, _MENU_SEPARATORS))))
+    is_menu = reduce(or_, map(line.contains, _MENU_SEPARATORS)) & crowded_with(separators)
+    is_loud = ~line.rlike(_WITHOUT_PILES) & crowded_with(F.regexp_count(line, F.lit(_PILED_MARKS)))
+    is_unfinished = ~line.contains(".") & ~line.rlike(_SENTENCE_END)
     return (
-        F.when(~line.rlike(WORD), F.lit(None))
-        .when(crowded_with(_MENU_SEPARATOR) | short_and_matches(r"(?iU)^\W*({})\W*$", rules.menu_items), "navigation")
+        F.when(_is_blank(line), F.lit(None))
+        .when(is_menu | short_and_matches(r"(?iU)^\W*({})\W*$", rules.menu_items), "navigation")
         .when(short_and_matches(r"(?iu)\b({})\b", rules.notices), "boilerplate")
-        .when(~line.rlike(_SENTENCE_END) | crowded_with(_PILED_MARKS), "punctuation")
+        .when(is_unfinished | is_loud, "punctuation")
     )
 
 
@@ -92,10 +100,11 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     judged = F.transform(
         F.split(text, "\n"), lambda line: F.struct(line.alias("text"), line_fault(line, rules).alias("fault"))
     )
-    parsed = compute_once(safe, words=F.regexp_extract_all(text, F.lit(WORD), 0), lines=judged)
-    parsed = compute_once(parsed, trigrams=_sorted_trigrams(words))
+    parsed = compute_once(safe, words=_words(text), lines=judged)
+    parsed = parsed.withColumn("trigrams", _sorted_trigrams(words))
+    parsed = compute_once(parsed, last_words=F.col("trigrams")["2"])
 
-    worded = F.filter(lines["text"], lambda line: line.rlike(WORD))
+    worded = F.filter(lines["text"], lambda line: ~_is_blank(line))
     passed = F.filter(lines, lambda line: line["fault"].isNull())["text"]
     failed = F.filter(lines, lambda line: line["fault"].isNotNull())["text"]
     measures = {
@@ -103,7 +112,7 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")),
         "n_dup_lines": F.size(worded) - F.size(F.array_distinct(worded)),
-        "n_repeat_words": _repeated_words(F.col("trigrams")),
+        "n_repeat_words": _repeated_words(F.col("trigrams"), F.col("last_words")),
         **{f"n_{rule}_lines": _count(lines["fault"], rule) for rule in ("navigation", "boilerplate", "punctuation")},
         "lost_chars": F.length(F.array_join(failed, "")),
     }
@@ -117,20 +126,35 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     return restore(compute_once(parsed, **results), originals, **added, base_failed=base_failed, kept=kept)
 
 
+def _words(text: Column) -> Column:
+    """The runs of anything but ASCII white space."""
+    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+
+
+def _is_blank(line: Column) -> Column:
+    return F.ltrim(line, F.lit(string.whitespace)) == ""
+
+
 def _count(values: Column, wanted: str) -> Column:
     return F.size(F.filter(values, lambda value: value == wanted))
 
 
 def _sorted_trigrams(words: Column) -> Column:
-    """Each run of three words (field ``0``) with its place (field ``1``), sorted so that equal runs are neighbours."""
+    """Each run of three words (fields 0 to 2) with its place (field 3), sorted so that equal runs are neighbours."""
     count = F.greatest(F.size(words) - 2, F.lit(0))
-    runs = F.arrays_zip(*[F.slice(words, first, count) for first in (1, 2, 3)])
-    return F.sort_array(F.arrays_zip(runs, F.slice(F.sequence(F.lit(0), count), 1, count)))
+    shifted = [F.slice(words, first, count) for first in (1, 2, 3)]
+    return F.sort_array(F.arrays_zip(*shifted, F.slice(F.sequence(F.lit(0), count), 1, count)))
+
 
+def _repeated_words(trigrams: Column, last_words: Column) -> Column:
+    """Neighbours in sort order mostly differ in their last word, which is cheaper to read from an array of its own."""
 
-def _repeated_words(trigrams: Column) -> Column:
-    def has_twin(trigram: Column, place: Column) -> Column:
-        return (trigram["0"] == F.get(trigrams, place - 1)["0"]) | (trigram["0"] == F.get(trigrams, place + 1)["0"])
+    def repeats_previous(rank: Column) -> Column:
+        one, other = trigrams[rank], trigrams[rank - 1]
+        return (last_words[rank] == last_words[rank - 1]) & (one["1"] == other["1"]) & (one["0"] == other["0"])
 
-    covered = F.transform(F.filter(trigrams, has_twin)["1"], lambda first: F.array(first, first + 1, first + 2))
+    ranks = F.slice(F.sequence(F.lit(0), F.size(trigrams)), 2, F.greatest(F.size(trigrams) - 1, F.lit(0)))
+    twins = F.filter(ranks, repeats_previous)
+    starts = F.flatten(F.transform(twins, lambda rank: F.array(trigrams[rank]["3"], trigrams[rank - 1]["3"])))
+    covered = F.transform(F.array_distinct(starts), lambda start: F.array(start, start + 1, start + 2))
     return F.size(F.array_distinct(F.flatten(covered)))
