@@ -7,6 +7,7 @@ for good where there is none. Results have one row per parcel and ``step`` reach
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ POLAR_LIMIT = 89.0
 
 _TILE_DEGREES = 2
 _TILE = ["_row", "_column"]
+# Winds take many times their stored size in memory, so more rows than these are not broadcast, however small the files.
+_BROADCAST_SLOTS = 200_000
 
 
 def cell_at(lat: Column, lon: Column) -> dict[str, Column]:
@@ -109,27 +112,25 @@ class _Flight:
         return materialize(needed.drop(*_TILE, time, *newest_last))
 
     def through(self, slots: DataFrame, known_at: str = "now", wind: Sequence[Column] = ()) -> DataFrame:
-        """Move the parcels. The path rides along in the row, so this is one chain of joins that reads no step twice."""
+        """Move the parcels. Each step is stored, so a task holds one join at a time and no row grows with its path."""
         carried = [name for name in self._parcels.columns if name not in POSITION]
-        path, direction = F.col("path"), -1 if self._hours < 0 else 1
-        lat, lon = (F.element_at(path, -1)[name] for name in POSITION)
+        (lat, lon), direction = map(F.col, POSITION), -1 if self._hours < 0 else 1
         east_kmh, north_kmh = (direction * KMH_PER_METRE_PER_SECOND * part for part in wind or wind_components())
-        next_position = F.struct(
+        next_position = [
             (lat + north_kmh / KM_PER_DEGREE).alias("latitude"),
             wrap_longitude(lon + east_kmh / (KM_PER_DEGREE * F.cos(F.radians(lat)))).alias("longitude"),
-        )
+        ]
         can_move = east_kmh.isNotNull() & north_kmh.isNotNull() & (F.abs(lat) <= POLAR_LIMIT)
-        path_after_step = F.when(can_move, F.concat(path, F.array(next_position))).otherwise(path)
+        now = plus_hours(F.col("hour_start"), direction * F.col("step"))
+        if slots.count() > _BROADCAST_SLOTS:
+            slots = slots.hint("merge")
 
-        moving = self._parcels.select(*carried, F.array(F.struct(*POSITION)).alias("path"))
-        here = {**cell_at(lat, lon), "now": plus_hours(F.col("hour_start"), direction * (F.array_size(path) - 1))}
+        reached = [self._parcels.select(*carried, F.lit(0).alias("step"), *POSITION)]
         for _ in range(abs(self._hours)):
-            blown = as_of_join(moving.withColumns(here), slots, CELL, known_at)
-            moving = blown.select(*carried, path_after_step.alias("path"))
-
-        reached = moving.select(*carried, F.posexplode(path).alias("step", "position"))
-        position_time = plus_hours(F.col("hour_start"), direction * F.col("step")).alias("position_time")
-        return reached.select(*carried, "step", position_time, "position.*")
+            blown = as_of_join(reached[-1].withColumns({**cell_at(lat, lon), "now": now}), slots, CELL, known_at)
+            moved = blown.where(can_move).select(*carried, (F.col("step") + 1).alias("step"), *next_position)
+            reached.append(materialize(moved))
+        return reduce(DataFrame.union, reached).select(*carried, "step", now.alias("position_time"), *POSITION)
 
     def _span(self, start: Column) -> list[Column]:
         return [plus_hours(start, F.lit(hours)) for hours in sorted([0, self._hours])]
