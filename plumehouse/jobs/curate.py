@@ -40,7 +40,8 @@ def build_fact(
     """Replace the fact table: each reading with a variable interpolated from its nearest forecast cells."""
     readings = lake.REFINED_READINGS.read(spark, refined_readings)
     rows = curated_fact(readings, Forecasts(lake.REFINED_WEATHER.read(spark, refined_weather)), method)
-    total, written = side_by_side(spark, readings.count, lambda: lake.FACT.overwrite(rows, fact))
+    table = lake.FACT.sized_for(readings, F.to_date("timestamp"))
+    total, written = side_by_side(spark, readings.count, lambda: table.overwrite(rows, fact))
     return {"rows_written": written, "readings_without_cell": total - written}
 
 

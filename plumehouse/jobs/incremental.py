@@ -12,6 +12,7 @@ from plumehouse.functions.parsing import parse_date
 from plumehouse.functions.times import EPOCH, MICROSECOND, as_utc, period_start, utc_literal
 from plumehouse.jobs import Report, job, refine
 from plumehouse.jobs.refine import BEGINNING, Progress
+from plumehouse.operators.lookup import attach
 from plumehouse.plans import corrections
 from plumehouse.plans.readings import READING_KEY, first_deliveries, is_usable, standardise
 from plumehouse.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, columns
@@ -133,8 +134,11 @@ class _Merge:
         self._list_earlier_keys(_with_day(_arrived_between(spark, raw_readings, None, since)))
 
         self.arrivals = _with_day(_arrived_between(spark, raw_readings, since, until))
-        # Known keys take part without an arrival, which ranks them first, so one shuffle finds old and new repeats.
         seen = SEEN_KEYS.days_of(self.arrivals, self._keys).where(F.col("batch") < self.before.mark)
+        # A late reading needs only its own location's keys of that day. As a hash, the pair matches with nulls too.
+        visit = F.xxhash64("location", "reading_date").alias("visit")
+        seen = attach(seen.select("*", visit), self.arrivals.select(visit).distinct(), ["visit"], "semi")
+        # Known keys take part without an arrival, which ranks them first, so one shuffle finds old and new repeats.
         deliveries = self.arrivals.unionByName(seen.select(READING_KEY), allowMissingColumns=True)
         self.firsts = materialize(first_deliveries(deliveries).where(F.col("arrived_at").isNotNull()))
 
@@ -158,11 +162,11 @@ class _Merge:
         return Progress().after(lake.RAW_READINGS.read(self._spark, raw_readings)).mark
 
     def _list_earlier_keys(self, earlier: DataFrame) -> None:
-        """A full refinement stores no keys, so the first merge after it lists them."""
+        """A full refinement stores no keys, so the first merge after it lists them. Repeats among them do no harm."""
         listed = Location(self._spark, f"{self._keys}/_listed")
         if not listed.exists():
             if self.before.raw_rows:
-                SEEN_KEYS.write(earlier.select(*READING_KEY, "reading_date").distinct(), self._keys, BEGINNING)
+                SEEN_KEYS.load(earlier.select(*READING_KEY, "reading_date"), self._keys, BEGINNING)
             listed.write_text("")
 
 

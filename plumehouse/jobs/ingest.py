@@ -81,9 +81,9 @@ def decode_all_cycles(spark: SparkSession, grid_messages: str, raw_weather: str)
 
 @job
 def land_raw_weather(spark: SparkSession, delivery: str, raw_weather: str) -> Report:
-    """Make a Parquet table of forecast rows the raw weather layer: JSON lines in a folder per cycle."""
+    """Make a Parquet table of forecast rows the raw weather layer: gzipped JSON lines in a folder per cycle."""
     rows = Table(schemas.RAW_WEATHER).read(spark, delivery)
-    return {"rows_written": lake.RAW_WEATHER.overwrite(rows, raw_weather)}
+    return {"rows_written": lake.RAW_WEATHER.sized_for(rows, "cycle_date").overwrite(rows, raw_weather)}
 
 
 @job
@@ -101,7 +101,8 @@ def land_new_readings(spark: SparkSession, delivery: str, raw_readings: str, bef
     if since >= before.isoformat():
         return {"rows_written": 0}
     rows = rows.where(arrived >= date.fromisoformat(since)) if since else rows
-    written = lake.RAW_READINGS.overwrite_partitions(rows.withColumn("ingest_date", F.to_date(arrived)), raw_readings)
+    rows = rows.withColumn("ingest_date", F.to_date(arrived))
+    written = lake.RAW_READINGS.sized_for(rows, "ingest_date").overwrite_partitions(rows, raw_readings)
     mark.write_text(before.isoformat())
     return {"rows_written": written}
 

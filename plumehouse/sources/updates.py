@@ -30,6 +30,10 @@ class Journal:
     def write(self, rows: DataFrame, path: str, batch: int) -> int:
         return self.table.overwrite_partitions(rows.withColumn("batch", F.lit(batch)), path)
 
+    def load(self, rows: DataFrame, path: str, batch: int) -> int:
+        """``write`` for a large batch that is cheap to read again. Its busy days are not shuffled."""
+        return self.table.sized_for(rows, self.day).overwrite_partitions(rows.withColumn("batch", F.lit(batch)), path)
+
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         return self.table.read_if_present(spark, path).drop(self.day, "batch")
 

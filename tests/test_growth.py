@@ -73,3 +73,31 @@ def test_a_task_looks_up_the_winds_of_one_step_only(spark, tmp_path, written, mo
     plans = [final_plan(rows).splitlines() for rows in [*written, visits]]
     lookups = [sum(join in line and "_version_grid_lat" in line for line in plan) for plan in plans]
     assert (max(lookups), sum(lookups)) == (1, 12)
+
+
+def test_landing_new_readings_shuffles_only_the_quiet_days(spark, busy_folder, tmp_path, written):
+    report = ingest.land_new_readings(spark, f"{busy_folder}/raw_readings.parquet", str(tmp_path), date(2026, 4, 3))
+    assert report["rows_written"] == lake.RAW_READINGS.read(spark, str(tmp_path)).count() == BUSY_ROWS + 2
+    assert rows_entering("RebalancePartitions", written, "ingest_date") == 2
+
+
+def test_rebuilding_the_fact_shuffles_only_the_quiet_days(spark, busy_folder, tmp_path, written):
+    refined = Workspace(spark, busy_folder).store_refined_layer()
+    for _ in range(2):
+        written.clear()
+        curate.build_fact(spark, *refined, str(tmp_path))
+        assert rows_entering("RebalancePartitions", written, "event_date") == 2
+    days = lake.FACT.read(spark, str(tmp_path)).groupBy("event_date").count()
+    assert rows_of(days) == [("2023-02-24", 1), ("2026-04-01", BUSY_ROWS), (None, 1)]
+
+
+def test_a_merge_ranks_only_the_known_keys_of_the_locations_that_sent_something(spark, tmp_path, written):
+    raw, refined, noon = str(tmp_path / "raw_readings.parquet"), str(tmp_path / "refined"), "2026-04-01T12:00:00Z"
+    earlier = [raw_reading(n, 1, f"loc_{n}", noon) for n in range(50)] + [raw_reading(50, 1, None, None)]
+    write_table(tmp_path, "raw_readings", earlier)
+    refine.refine_readings(spark, raw, refined)
+    later = [raw_reading(51, 2, "loc_1", noon), raw_reading(52, 2, None, None), raw_reading(53, 2, "loc_99", noon)]
+    write_table(tmp_path, "raw_readings", earlier + later)
+    written.clear()
+    assert incremental.catch_up_readings(spark, raw, refined) == {"raw_rows": 3, "rows_written": 1}
+    assert rows_entering("Window", written, "arrived_at") == 5
