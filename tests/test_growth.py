@@ -101,3 +101,26 @@ def test_a_merge_ranks_only_the_known_keys_of_the_locations_that_sent_something(
     written.clear()
     assert incremental.catch_up_readings(spark, raw, refined) == {"raw_rows": 3, "rows_written": 1}
     assert rows_entering("Window", written, "arrived_at") == 5
+
+
+def test_a_task_reads_a_bounded_part_of_a_large_table(spark, tmp_path):
+    session, path = spark.newSession(), str(tmp_path / "raw_readings.parquet")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.range(2_500_000, numPartitions=8).selectExpr("xxhash64(id) record_id", "rand(1) value").write.parquet(path)
+    assert Workspace(session, str(tmp_path)).table("raw_readings").rdd.getNumPartitions() >= 3
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "catalog_schema_drift",
+    ],
+)
+def test_splits_are_bounded_before_a_query_writes_anything(spark, folders, monkeypatch, name):
+    def stop(writer, *args, **options):
+        raise InterruptedError(writer._spark.conf.get("spark.sql.files.maxPartitionBytes"))
+
+    for method in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, method, stop)
+    with pytest.raises(InterruptedError, match="^16m$"):
+        queries.by_name()[name](spark.newSession(), folders["awkward"])
