@@ -116,6 +116,7 @@ def test_a_task_reads_a_bounded_part_of_a_large_table(spark, tmp_path):
         "catalog_schema_drift",
         "current_station_map",
         "dim_station",
+        "quality_report",
     ],
 )
 def test_splits_are_bounded_before_a_query_writes_anything(spark, folders, monkeypatch, name):
