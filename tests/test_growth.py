@@ -117,6 +117,7 @@ def test_a_task_reads_a_bounded_part_of_a_large_table(spark, tmp_path):
         "current_station_map",
         "dim_station",
         "quality_report",
+        "refine_readings",
     ],
 )
 def test_splits_are_bounded_before_a_query_writes_anything(spark, folders, monkeypatch, name):
