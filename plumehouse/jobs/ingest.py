@@ -90,7 +90,7 @@ def land_raw_weather(spark: SparkSession, delivery: str, raw_weather: str) -> Re
 def land_raw_readings(spark: SparkSession, delivery: str, raw_readings: str) -> Report:
     """Make a Parquet table of readings the raw readings layer, with a folder per day of arrival."""
     rows = Table(schemas.RAW_READINGS).read(spark, delivery).withColumn("ingest_date", F.to_date("arrived_at"))
-    return {"rows_written": lake.RAW_READINGS.overwrite(rows, raw_readings)}
+    return {"rows_written": lake.RAW_READINGS.sized_for(rows, "ingest_date").overwrite(rows, raw_readings)}
 
 
 @job

@@ -129,3 +129,9 @@ def test_splits_are_bounded_before_a_query_writes_anything(spark, folders, monke
         monkeypatch.setattr(DataFrameWriter, method, stop)
     with pytest.raises(InterruptedError, match="^16m$"):
         queries.by_name()[name](spark.newSession(), folders["awkward"])
+
+
+def test_landing_a_whole_delivery_shuffles_only_the_quiet_days(spark, busy_folder, tmp_path, written):
+    report = ingest.land_raw_readings(spark, f"{busy_folder}/raw_readings.parquet", str(tmp_path))
+    assert report["rows_written"] == lake.RAW_READINGS.read(spark, str(tmp_path)).count() == BUSY_ROWS + 2
+    assert rows_entering("RebalancePartitions", written, "ingest_date") == 2
