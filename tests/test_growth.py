@@ -119,6 +119,7 @@ def test_a_task_reads_a_bounded_part_of_a_large_table(spark, tmp_path):
         "quality_report",
         "refine_readings",
         "station_profile_clusters",
+        "low_emission_triggers",
     ],
 )
 def test_splits_are_bounded_before_a_query_writes_anything(spark, folders, monkeypatch, name):
