@@ -120,6 +120,7 @@ def test_a_task_reads_a_bounded_part_of_a_large_table(spark, tmp_path):
         "refine_readings",
         "station_profile_clusters",
         "low_emission_triggers",
+        "refine_readings_incremental",
     ],
 )
 def test_splits_are_bounded_before_a_query_writes_anything(spark, folders, monkeypatch, name):
