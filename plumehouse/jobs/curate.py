@@ -15,6 +15,7 @@ from plumehouse.plans.weather import Forecasts
 from plumehouse.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, columns
 from plumehouse.session import side_by_side
 from plumehouse.sources import lake
+from plumehouse.sources.scratch import materialize
 from plumehouse.sources.table import Table, days_in
 from plumehouse.sources.updates import not_among
 
@@ -59,8 +60,12 @@ def extend_fact(
         lambda: curated_fact(readings, Forecasts(lake.REFINED_WEATHER.read(spark, refined_weather)), method),
         lambda: days_in(readings, F.to_date("timestamp")),
     )
-    missing = not_among(offered, lake.FACT.read_days(spark, fact, days), ["record_id"])
-    return {"rows_written": lake.FACT.append(missing, fact), "days_checked": len(days)}
+    # Ids alone are compared first. Mostly none is stored yet, and then the full rows need no shuffle.
+    stored = lake.FACT.read_days(spark, fact, days).select("record_id")
+    repeated = materialize(stored.join(readings, stored["record_id"].eqNullSafe(readings["record_id"]), "semi"))
+    missing = not_among(offered, repeated, ["record_id"])
+    table = lake.FACT.sized_for(readings, F.to_date("timestamp"))
+    return {"rows_written": table.append(missing, fact), "days_checked": len(days)}
 
 
 @job

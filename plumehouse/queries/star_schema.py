@@ -15,11 +15,10 @@ from plumehouse.jobs import catalog, curate, ingest, refresh
 from plumehouse.plans import dimensions, readings
 from plumehouse.plans.fact import Interpolation
 from plumehouse.queries.landing import RUN_DATE, Landing, Workspace
-from plumehouse.schemas import BOOLEAN, REFINED_READINGS, columns
+from plumehouse.schemas import REFINED_READINGS
 from plumehouse.session import side_by_side
 from plumehouse.sources.lake import FACT
 from plumehouse.sources.scratch import materialize
-from plumehouse.sources.table import Table
 
 # Where a caller names none: a first run, one on the next day, and one that has a missed day to catch up on.
 _RUN_DATES = (date(2026, 4, 2), date(2026, 4, 3), date(2026, 4, 5))
@@ -76,10 +75,11 @@ def fact_late_refresh(spark: SparkSession, data_dir: str, split: datetime = date
     work = Workspace(spark, data_dir)
     fact, arrivals = work.lake.path("curated_fact"), work.output("arrivals")
     refined = readings.standardise(readings.first_deliveries(work.table("raw_readings")))
-    by_arrival = refined.withColumn("late", F.col("arrived_at") >= utc_literal(split))
+    by_arrival = refined.select(*REFINED_READINGS.names, (F.col("arrived_at") >= utc_literal(split)).alias("late"))
     _, weather = side_by_side(
         spark,
-        lambda: Table(columns(REFINED_READINGS, late=BOOLEAN), ("late",)).overwrite(by_arrival, arrivals),
+        # Two folders are too few to be worth gathering, so each task writes its own part of both.
+        lambda: by_arrival.write.parquet(arrivals, partitionBy="late", compression="zstd"),
         work.store_weather,
     )
 

@@ -137,3 +137,16 @@ def test_landing_a_whole_delivery_shuffles_only_the_quiet_days(spark, busy_folde
     report = ingest.land_raw_readings(spark, f"{busy_folder}/raw_readings.parquet", str(tmp_path))
     assert report["rows_written"] == lake.RAW_READINGS.read(spark, str(tmp_path)).count() == BUSY_ROWS + 2
     assert rows_entering("RebalancePartitions", written, "ingest_date") == 2
+
+
+def test_extending_the_fact_shuffles_only_the_quiet_days_and_adds_nothing_twice(spark, busy_folder, tmp_path, written):
+    refined = Workspace(spark, busy_folder).store_refined_layer()
+    assert [curate.extend_fact(spark, *refined, str(tmp_path))["rows_written"] for _ in range(2)] == [BUSY_ROWS + 2, 0]
+    assert rows_entering("RebalancePartitions", written, "event_date") == 2
+    assert lake.FACT.read(spark, str(tmp_path)).count() == BUSY_ROWS + 2
+
+
+def test_early_and_late_readings_are_stored_without_being_gathered(spark, busy_folder, written):
+    added = queries.by_name()["fact_late_refresh"](spark, busy_folder).select("event_date", "rows_added")
+    assert rows_of(added) == [("2023-02-24", 1), ("2026-04-01", 0), (None, 1)]
+    assert rows_entering("RebalancePartitions", written, "late") == 0
