@@ -150,3 +150,13 @@ def test_early_and_late_readings_are_stored_without_being_gathered(spark, busy_f
     added = queries.by_name()["fact_late_refresh"](spark, busy_folder).select("event_date", "rows_added")
     assert rows_of(added) == [("2023-02-24", 1), ("2026-04-01", 0), (None, 1)]
     assert rows_entering("RebalancePartitions", written, "late") == 0
+
+
+def test_raw_weather_is_landed_compressed_and_plain_cycles_stay_readable(spark, busy_folder, tmp_path):
+    ingest.land_raw_weather(spark, f"{busy_folder}/raw_weather.parquet", str(tmp_path))
+    assert [file.endswith(".json.gz") for file in data_files(tmp_path)] == [True]
+    plain = tmp_path / "cycle_date=2026-04-01/cycle_hour=06"
+    plain.mkdir()
+    (plain / "data.json").write_text('{"variable": "sst", "value": 290.0}\n')
+    stored = lake.RAW_WEATHER.read(spark, str(tmp_path)).select("variable", "value", "cycle_hour")
+    assert rows_of(stored) == [("sst", 290, "06"), ("temp_2m", 280, "00")]
