@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumehouse import queries
 from plumehouse.queries.landing import Landing
 from plumehouse.session import configure, shuffle_partitions
 from tests.awkward_data import write_table
@@ -58,3 +59,7 @@ def test_a_session_that_is_wide_enough_keeps_its_width(narrow, split_folder):
     narrow.conf.set("spark.sql.shuffle.partitions", "20")
     assert_spread(Landing(narrow, split_folder).readings)
     assert shuffle_partitions(narrow) == 20
+
+
+def test_refining_drops_resent_readings_in_as_many_tasks_as_read_them(narrow, split_folder):
+    assert_spread(queries.by_name()["refine_readings"](narrow, split_folder))
