@@ -13,7 +13,7 @@ from plumehouse.plans import dimensions
 from plumehouse.plans.fact import Interpolation, curated_fact
 from plumehouse.plans.weather import Forecasts
 from plumehouse.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, columns
-from plumehouse.session import side_by_side
+from plumehouse.session import side_by_side, widen_shuffles
 from plumehouse.sources import lake
 from plumehouse.sources.scratch import materialize
 from plumehouse.sources.table import Table, days_in
@@ -71,7 +71,7 @@ def extend_fact(
 @job
 def build_dim_station(spark: SparkSession, refined_readings: str, dim_station: str) -> Report:
     """Replace the station dimension."""
-    stations = dimensions.dim_station(lake.REFINED_READINGS.read(spark, refined_readings))
+    stations = dimensions.dim_station(widen_shuffles(lake.REFINED_READINGS.read(spark, refined_readings)))
     return {"rows_written": lake.DIM_STATION.overwrite(stations, dim_station)}
 
 

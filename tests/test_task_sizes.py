@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumehouse import queries
-from plumehouse.queries.landing import Landing
+from plumehouse.jobs import curate
+from plumehouse.queries.landing import Landing, Workspace
 from plumehouse.session import configure, shuffle_partitions
+from plumehouse.sources import lake
 from tests.awkward_data import write_table
 
 STATIONS = 400
@@ -30,6 +32,14 @@ def split_folder(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def split_lake(spark, split_folder) -> lake.Lake:
+    """A lake with the refined readings in eight files."""
+    work = Workspace(spark, split_folder)
+    work.store("refine_readings", work.readings.repartition(8))
+    return work.lake
+
+
 @pytest.fixture
 def narrow(spark) -> SparkSession:
     """A session with one shuffle partition. It merges no partitions, as if they were all large."""
@@ -63,3 +73,8 @@ def test_a_session_that_is_wide_enough_keeps_its_width(narrow, split_folder):
 
 def test_refining_drops_resent_readings_in_as_many_tasks_as_read_them(narrow, split_folder):
     assert_spread(queries.by_name()["refine_readings"](narrow, split_folder))
+
+
+def test_the_first_readings_of_stations_are_ranked_in_many_tasks(narrow, split_lake, tmp_path):
+    curate.build_dim_station(narrow, split_lake.path("refine_readings"), f"{tmp_path}/stations")
+    assert_spread(lake.DIM_STATION.read(narrow, f"{tmp_path}/stations"))
