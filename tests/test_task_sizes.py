@@ -78,3 +78,7 @@ def test_refining_drops_resent_readings_in_as_many_tasks_as_read_them(narrow, sp
 def test_the_first_readings_of_stations_are_ranked_in_many_tasks(narrow, split_lake, tmp_path):
     curate.build_dim_station(narrow, split_lake.path("refine_readings"), f"{tmp_path}/stations")
     assert_spread(lake.DIM_STATION.read(narrow, f"{tmp_path}/stations"))
+
+
+def test_repeated_forecasts_are_dropped_in_as_many_tasks_as_read_them(narrow, split_folder):
+    assert_spread(Landing(narrow, split_folder).forecasts.weather)
