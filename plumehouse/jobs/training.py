@@ -20,6 +20,7 @@ from plumehouse.plans.readings import hourly_means
 from plumehouse.plans.smoke import station_hours
 from plumehouse.plans.weather import Forecasts
 from plumehouse.schemas import BIGINT, BOOLEAN, DOUBLE, DOUBLES, INT, STRING, TIMESTAMP, columns
+from plumehouse.session import widen_shuffles
 from plumehouse.sources import lake
 from plumehouse.sources.scratch import materialize
 from plumehouse.sources.table import Table
@@ -82,7 +83,7 @@ def cluster_stations(
     spark: SparkSession, refined_readings: str, mean_profiles: str, station_clusters: str, clusters: int = 4
 ) -> Report:
     """Group stations by their daily PM2.5 rhythm, and store each group's mean profile and each station's group."""
-    readings = lake.REFINED_READINGS.read(spark, refined_readings)
+    readings = widen_shuffles(lake.REFINED_READINGS.read(spark, refined_readings))
     rhythms = materialize(profiles.daily_profiles(hourly_means(readings), dim_station(readings)))
     assigned = profiles.assign_clusters(rhythms, clusters)
     found = MEAN_PROFILES.overwrite(profiles.mean_profiles(assigned), mean_profiles)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumehouse import queries
-from plumehouse.jobs import curate
+from plumehouse.jobs import curate, training
+from plumehouse.models import profiles
 from plumehouse.queries.landing import Landing, Workspace
 from plumehouse.session import configure, shuffle_partitions
 from plumehouse.sources import lake
@@ -82,3 +83,12 @@ def test_the_first_readings_of_stations_are_ranked_in_many_tasks(narrow, split_l
 
 def test_repeated_forecasts_are_dropped_in_as_many_tasks_as_read_them(narrow, split_folder):
     assert_spread(Landing(narrow, split_folder).forecasts.weather)
+
+
+def test_the_hours_behind_daily_profiles_are_averaged_in_many_tasks(narrow, split_lake, tmp_path, monkeypatch):
+    daily_profiles, inputs = profiles.daily_profiles, []
+    monkeypatch.setattr(profiles, "daily_profiles", lambda *tables: inputs.extend(tables) or daily_profiles(*tables))
+    training.cluster_stations(narrow, split_lake.path("refine_readings"), f"{tmp_path}/means", f"{tmp_path}/clusters")
+    hourly, stations = inputs
+    assert_spread(hourly)
+    assert_spread(stations)
