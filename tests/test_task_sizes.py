@@ -92,3 +92,7 @@ def test_the_hours_behind_daily_profiles_are_averaged_in_many_tasks(narrow, spli
     hourly, stations = inputs
     assert_spread(hourly)
     assert_spread(stations)
+
+
+def test_reports_on_a_stored_lake_average_its_hours_in_many_tasks(narrow, split_lake):
+    assert_spread(Landing(narrow, split_lake.root).refine_once().hourly)
