@@ -16,7 +16,7 @@ from plumehouse.operators.lookup import attach
 from plumehouse.plans import corrections
 from plumehouse.plans.readings import READING_KEY, first_deliveries, is_usable, standardise
 from plumehouse.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, columns
-from plumehouse.session import side_by_side
+from plumehouse.session import side_by_side, widen_shuffles
 from plumehouse.sources import lake
 from plumehouse.sources.filesystem import Location
 from plumehouse.sources.scratch import materialize
@@ -133,7 +133,7 @@ class _Merge:
         since = _moment(self.before.mark)
         self._list_earlier_keys(_with_day(_arrived_between(spark, raw_readings, None, since)))
 
-        self.arrivals = _with_day(_arrived_between(spark, raw_readings, since, until))
+        self.arrivals = _with_day(widen_shuffles(_arrived_between(spark, raw_readings, since, until)))
         seen = SEEN_KEYS.days_of(self.arrivals, self._keys).where(F.col("batch") < self.before.mark)
         # A late reading needs only its own location's keys of that day. As a hash, the pair matches with nulls too.
         visit = F.xxhash64("location", "reading_date").alias("visit")
@@ -152,7 +152,7 @@ class _Merge:
         side_by_side(
             spark,
             lambda: usable and lake.REFINED_READINGS.append(readings, self._table),
-            lambda: SEEN_KEYS.write(self.firsts, self._keys, before.mark),
+            lambda: SEEN_KEYS.load(self.firsts, self._keys, before.mark),
         )
         return replace(after, table_rows=before.table_rows + usable)
 

@@ -160,3 +160,10 @@ def test_raw_weather_is_landed_compressed_and_plain_cycles_stay_readable(spark,
     (plain / "data.json").write_text('{"variable": "sst", "value": 290.0}\n')
     stored = lake.RAW_WEATHER.read(spark, str(tmp_path)).select("variable", "value", "cycle_hour")
     assert rows_of(stored) == [("sst", 290, "06"), ("temp_2m", 280, "00")]
+
+
+def test_a_merge_shuffles_only_the_keys_of_quiet_days_to_store_them(spark, busy_folder, tmp_path, written):
+    raw, refined = f"{busy_folder}/raw_readings.parquet", f"{tmp_path}/refined"
+    incremental.merge_new_readings(spark, raw, refined, f"{tmp_path}/state", datetime(2026, 4, 3))
+    assert incremental.SEEN_KEYS.read(spark, f"{refined}/_keys").count() == BUSY_ROWS + 2
+    assert rows_entering("RebalancePartitions", written, "batch") == 2

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumehouse import queries
-from plumehouse.jobs import curate, training
+from plumehouse.jobs import curate, incremental, training
 from plumehouse.models import profiles
 from plumehouse.queries.landing import Landing, Workspace
 from plumehouse.session import configure, shuffle_partitions
@@ -96,3 +96,9 @@ def test_the_hours_behind_daily_profiles_are_averaged_in_many_tasks(narrow, spli
 
 def test_reports_on_a_stored_lake_average_its_hours_in_many_tasks(narrow, split_lake):
     assert_spread(Landing(narrow, split_lake.root).refine_once().hourly)
+
+
+def test_a_merge_ranks_its_arrivals_in_as_many_tasks_as_read_them(narrow, split_folder, tmp_path):
+    raw, refined = f"{split_folder}/raw_readings.parquet", f"{tmp_path}/refined"
+    incremental.merge_new_readings(narrow, raw, refined, f"{tmp_path}/state", datetime(2026, 4, 2))
+    assert_spread(lake.REFINED_READINGS.read(narrow, refined))
