@@ -167,3 +167,16 @@ def test_a_merge_shuffles_only_the_keys_of_quiet_days_to_store_them(spark, busy_
     incremental.merge_new_readings(spark, raw, refined, f"{tmp_path}/state", datetime(2026, 4, 3))
     assert incremental.SEEN_KEYS.read(spark, f"{refined}/_keys").count() == BUSY_ROWS + 2
     assert rows_entering("RebalancePartitions", written, "batch") == 2
+
+
+def test_grid_cells_are_added_after_the_shuffle_that_drops_repeated_forecasts(spark, busy_folder):
+    refined = Workspace(spark, busy_folder).forecasts.weather
+    _, before_shuffle = final_plan(refined).split("Exchange")
+    assert "grid_l" not in before_shuffle
+    assert rows_of(refined.select("grid_lat", "grid_lon")) == [(40, -74)]
+
+
+def test_the_fact_lists_the_positions_of_the_readings_once(spark, busy_folder, written):
+    assert Workspace(spark, busy_folder).fact.count() == BUSY_ROWS + 2
+    plans = "".join(rows._jdf.queryExecution().analyzed().toString() for rows in written)
+    assert plans.count("Relation [record_id") == 1
